@@ -1,0 +1,202 @@
+"""The sparse arithmetic that runs inside tasks, on Arrow batches of term vectors."""
+
+import sys
+from collections.abc import Iterator
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+from shelfmark.functions.scores import SCORE_SCALE
+
+# Tasks carry this module's code with them, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+MATCH_SCHEMA = "seed_row_id bigint, row_id bigint, score double"
+
+# Bounds are relaxed by this much, so that neither float error nor a tie at nine decimals loses a match.
+SLACK = 4 / SCORE_SCALE
+
+_PRODUCTS_AT_ONCE = 500_000
+
+
+class Rows:
+    """A batch of sparse vectors: row ``i`` has ``terms`` and ``weights`` from ``starts[i]`` on."""
+
+    def __init__(self, batch: pa.RecordBatch | pa.Table):
+        columns = pa.table(batch).select(["row_id", "term_ids", "weights"]).columns
+        ids, terms, weights = (column.combine_chunks() for column in columns)
+        self.ids = ids.to_numpy()
+        self.lengths = terms.value_lengths().to_numpy()
+        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
+        self.terms = terms.flatten().to_numpy()
+        self.weights = weights.flatten().to_numpy()
+
+    def __len__(self) -> int:
+        return len(self.ids)
+
+    @cached_property
+    def owners(self) -> np.ndarray:
+        """The row of each entry."""
+        return np.repeat(np.arange(len(self)), self.lengths)
+
+    def sq_distances(self, centres: np.ndarray, sq_lengths: np.ndarray) -> np.ndarray:
+        """Rows by centres. ``sq_lengths`` may cover terms that the matrix of centres has no column for."""
+        own = np.bincount(self.owners, self.weights**2, len(self))
+        dots = [np.bincount(self.owners, centre[self.terms] * self.weights, len(self)) for centre in centres]
+        return np.maximum(own[:, None] + sq_lengths - 2 * np.stack(dots, axis=1), 0)
+
+
+def comparable(scores: np.ndarray) -> np.ndarray:
+    return np.rint(scores * SCORE_SCALE)
+
+
+def nearest(sq_distances: np.ndarray) -> np.ndarray:
+    return comparable(sq_distances).argmin(axis=1)
+
+
+def add_moves(changes: np.ndarray, rows: Rows, before: np.ndarray | None, after: np.ndarray) -> None:
+    """Add to each cluster what its arrivals bring and its leavers take away.
+
+    ``changes`` has a column per term, then one for the cluster's size and one that counts arrivals.
+    """
+    moved = np.ones(len(rows), bool) if before is None else before != after
+    entries = moved[rows.owners]
+    owners, terms, weights = rows.owners[entries], rows.terms[entries], rows.weights[entries]
+    for labels, sign in ((after, 1), (before, -1)):
+        if labels is not None:
+            np.add.at(changes.reshape(-1), labels[owners] * changes.shape[1] + terms, sign * weights)
+            changes[:, -2] += sign * np.bincount(labels[moved], minlength=len(changes))
+    changes[:, -1] += np.bincount(after[moved], minlength=len(changes))
+
+
+def starting_centres(sample: pa.Table, k: int, seed: int, attempts: int, max_steps: int = 30) -> pa.Table:
+    """Cluster a small sample several times, and return the centres of the cheapest attempt.
+
+    Sparse texts are nearer to a mean that includes them than to any other, which freezes plain k-means
+    where it starts. So rows move by the true change in cost (Hartigan's rule), most of them at each step.
+    """
+    rows = Rows(sample.sort_by("row_id"))
+    used_terms, rows.terms = np.unique(rows.terms, return_inverse=True)
+    everyone, width = np.arange(len(rows)), len(used_terms)
+    random = np.random.default_rng(seed)
+
+    def attempt() -> tuple[float, np.ndarray]:
+        labels = random.permutation(len(rows)) % k
+        for _ in range(max_steps):
+            sizes = np.bincount(labels, minlength=k)
+            sums = np.bincount(labels[rows.owners] * width + rows.terms, rows.weights, k * width)
+            means = sums.reshape(k, width) / np.maximum(sizes, 1)[:, None]
+            distances = rows.sq_distances(means, (means**2).sum(axis=1))
+            own = distances[everyone, labels]
+            costs = distances * (sizes / (sizes + 1))
+            costs[everyone, labels] = own * (sizes / np.maximum(sizes - 1, 1))[labels] - SLACK
+            better = costs.argmin(axis=1)
+            if (better != labels).mean() < 0.002:
+                break
+            labels = np.where(random.random(len(rows)) < 0.7, better, labels)
+        return round(own.sum(), 6), means[sizes > 0]
+
+    _, centres = min((attempt() for _ in range(attempts)), key=lambda result: result[0])
+    return pa.table(
+        {
+            "model": pa.array([k] * len(centres), pa.int32()),
+            "cluster": pa.array(range(len(centres)), pa.int32()),
+            "term_ids": pa.array([used_terms[centre > 0] for centre in centres], pa.list_(pa.int64())),
+            "weights": pa.array([centre[centre > 0] for centre in centres], pa.list_(pa.float64())),
+        }
+    )
+
+
+def invert(books: Rows, n_terms: int) -> tuple[np.ndarray, ...]:
+    """A term index: the books' ids, where each term's entries start, and the entries' rows and weights."""
+    by_term = np.argsort(books.terms, kind="stable")
+    starts = np.concatenate([[0], np.cumsum(np.bincount(books.terms, minlength=n_terms))])
+    return books.ids, starts, books.owners[by_term], books.weights[by_term]
+
+
+def search_index(seeds: Rows, index: tuple[np.ndarray, ...], n: int) -> pa.RecordBatch:
+    """Each seed's ``n`` best books among those that share a term with it."""
+    ids, starts, owners, weights = index
+    begins, ends = starts[seeds.terms], starts[seeds.terms + 1]
+    counts, listed, listed_scores = np.zeros(len(seeds), int), [ids[:0]], [weights[:0]]
+    for seed in np.flatnonzero(seeds.lengths):
+        own = slice(seeds.starts[seed], seeds.starts[seed + 1])
+        spans = list(map(slice, begins[own].tolist(), ends[own].tolist()))
+        products = np.concatenate([weights[span] for span in spans])
+        products *= np.repeat(seeds.weights[own], ends[own] - begins[own])
+        scores = np.bincount(np.concatenate([owners[span] for span in spans]), products)
+        # The n-th largest of the maxima of short stretches is a quick lower bound on the n-th best score.
+        maxima = np.maximum.reduceat(scores, np.arange(0, len(scores), max(len(scores) // (8 * n), 1)))
+        floor = np.sort(maxima)[-n] - SLACK if len(maxima) >= n else 0
+        contenders = np.flatnonzero(scores > max(floor, 0))
+        best = contenders[np.lexsort((ids[contenders], -comparable(scores[contenders])))[:n]]
+        counts[seed] = len(best)
+        listed.append(ids[best])
+        listed_scores.append(scores[best])
+    return _matches(np.repeat(seeds.ids, counts), np.concatenate(listed), np.concatenate(listed_scores))
+
+
+def whole_buckets(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Re-cut batches that are sorted by ``keys`` at bucket ends; yield each with its rows' bucket numbers."""
+    held = None
+    for batch in batches:
+        table = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        is_new = np.any([np.diff(table[key].to_numpy()) != 0 for key in keys], axis=0)
+        buckets = np.concatenate([[0], np.cumsum(is_new)])
+        last = int(np.searchsorted(buckets, buckets[-1]))
+        held = table.slice(last)
+        if last:
+            yield table.slice(0, last), buckets[:last]
+    if held is not None:
+        yield held, np.zeros(held.num_rows, int)
+
+
+def score_buckets(table: pa.Table, buckets: np.ndarray, n: int | None) -> Iterator[pa.RecordBatch]:
+    """Score the seeds of each bucket against its books, keeping per seed the best ``n`` that reach its floor.
+
+    The seeds are the rows that have a ``floor``.
+    """
+    is_seed = table["floor"].is_valid().to_numpy()
+    seeds, books = Rows(table.filter(is_seed)), Rows(table.filter(~is_seed))
+    floors = np.maximum(table["floor"].drop_null().to_numpy() - SLACK, 0)
+    first_book, n_books = _equal_spans(buckets[~is_seed], buckets[is_seed])
+
+    stride = max(seeds.terms.max(initial=0), books.terms.max(initial=0)) + 1
+    book_keys = buckets[~is_seed][books.owners] * stride + books.terms
+    by_key = np.argsort(book_keys, kind="stable")
+    owners, weights = books.owners[by_key], books.weights[by_key]
+    first_hit, n_hits = _equal_spans(book_keys[by_key], buckets[is_seed][seeds.owners] * stride + seeds.terms)
+
+    work = np.cumsum(np.bincount(seeds.owners, n_hits, len(seeds)) + n_books) // _PRODUCTS_AT_ONCE
+    cuts = np.unique([0, *(np.flatnonzero(np.diff(work)) + 1), len(seeds)])
+    for low, high in zip(cuts, cuts[1:]):
+        # Each seed has a run of cells, one for every book of its bucket.
+        cell_seeds = np.repeat(np.arange(low, high), n_books[low:high])
+        shifts = np.cumsum(n_books[low:high]) - n_books[low:high] - first_book[low:high]
+        own = slice(seeds.starts[low], seeds.starts[high])
+        hits = _ranges(first_hit[own], n_hits[own])
+        cells = np.repeat(shifts[seeds.owners[own] - low], n_hits[own]) + owners[hits]
+        scores = np.bincount(cells, np.repeat(seeds.weights[own], n_hits[own]) * weights[hits], len(cell_seeds))
+
+        kept = np.flatnonzero(scores > floors[cell_seeds])
+        seed, score = cell_seeds[kept], scores[kept]
+        book = books.ids[kept - shifts[seed - low]]
+        if n is not None:
+            best = np.lexsort((book, -comparable(score), seed))[np.arange(len(seed)) - np.searchsorted(seed, seed) < n]
+            seed, book, score = seed[best], book[best], score[best]
+        yield _matches(seeds.ids[seed], book, score)
+
+
+def _equal_spans(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    first = np.searchsorted(ascending, wanted)
+    return first, np.searchsorted(ascending, wanted, side="right") - first
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _matches(seed_ids: np.ndarray, row_ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"seed_row_id": seed_ids, "row_id": row_ids, "score": scores.astype(float)})
