@@ -78,11 +78,11 @@ def tile(
     rows of either side.
     """
     rows_per_slice = HOT_KEY_ROWS.of(left.sparkSession)
-    key = F.xxhash64(*on).alias("_key")
+    key = F.xxhash64(*on).alias("_tiled_key")
     hot = stage(
         left.select(key, F.lit(True).alias("is_left"))
         .union(right.select(key, F.lit(False)))
-        .groupBy("_key")
+        .groupBy("_tiled_key")
         .agg(
             F.expr(f"greatest(ceil(count_if(is_left) / {rows_per_slice}), 1) AS _left_slices"),
             F.expr(f"greatest(ceil(count_if(NOT is_left) / {rows_per_slice}), 1) AS _right_slices"),
@@ -93,7 +93,7 @@ def tile(
     def tiled(side: DataFrame, row_id: str, left_choice: Column, right_choice: Column) -> DataFrame:
         if not hot.rows:
             return side.selectExpr("*", *(f"0L AS {name}" for name in TILE))
-        sized = lookup(side.select("*", key), hot, ["_key"], "left", [row_id])
+        sized = lookup(side.select("*", key), hot, ["_tiled_key"], "left", [row_id])
         placed = sized.withColumn(TILE[0], left_choice).withColumn(TILE[1], right_choice)
         return placed.drop(*hot.frame.columns)
 
