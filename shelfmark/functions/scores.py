@@ -8,6 +8,9 @@ from shelfmark.functions.books import GOOD_RATING, as_column
 # Scores and distances are compared at nine decimals, so that the order of a sum never decides a tie.
 SCORE_SCALE = 1e9
 
+# Bounds on scores are relaxed by this much, so that neither float error nor such a tie loses a match.
+SLACK = 4 / SCORE_SCALE
+
 
 def comparable(score: Column | str) -> Column:
     return F.rint(as_column(score) * SCORE_SCALE) / SCORE_SCALE

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.books import NO_DESCRIPTION, blend_ratings, quoted
-from shelfmark.operators.joins import pair_up
+from shelfmark.operators.joins import hot_keys, pair_up
 from shelfmark.operators.ordering import number_rows
 from shelfmark.sources.schemas import BOOK_KEY, TABLES, require_columns, strip_column_names
+from shelfmark.sources.staging import Staged
 
 # The feed rows that a merged row came from. In this order they give the order of the cleaned catalog.
 PAIR_IDS = ["base_row_id", "detail_row_id"]
@@ -39,13 +40,17 @@ def dedupe_rows(frame: DataFrame, ids: Sequence[str] = ("row_id",), count_as: st
 
 
 def merge_catalogs(
-    base: DataFrame, detail: DataFrame, keys: Sequence[str] = BOOK_KEY, nulls_match: bool = True
+    base: DataFrame,
+    detail: DataFrame,
+    keys: Sequence[str] = BOOK_KEY,
+    nulls_match: bool = True,
+    hot: Staged | None = None,
 ) -> DataFrame:
     """Pair every base row with every detail row of its key. Shared columns get ``_x`` and ``_y``."""
     shared = (set(base.columns) & set(detail.columns)) - {"row_id", *keys}
     left = base.withColumnsRenamed({"row_id": PAIR_IDS[0]} | {name: f"{name}_x" for name in shared})
     right = detail.withColumnsRenamed({"row_id": PAIR_IDS[1]} | {name: f"{name}_y" for name in shared})
-    pairs = pair_up(left, right, keys, *PAIR_IDS, nulls_match=nulls_match)
+    pairs = pair_up(left, right, keys, *PAIR_IDS, nulls_match, hot)
     return pairs.select(*PAIR_IDS, *(quoted(name) for name in pairs.columns if name not in PAIR_IDS))
 
 
@@ -57,9 +62,9 @@ def distinct_listings(feed: DataFrame) -> DataFrame:
     return dedupe_rows(drop_null_keys(feed))
 
 
-def blended_pairs(base: DataFrame, detail: DataFrame) -> DataFrame:
+def blended_pairs(base: DataFrame, detail: DataFrame, hot: Staged | None = None) -> DataFrame:
     """Merge keyed listings, with one blended rating in place of the feeds' own."""
-    pairs = merge_catalogs(base, detail, nulls_match=False)
+    pairs = merge_catalogs(base, detail, nulls_match=False, hot=hot)
     return drop_source_ratings(pairs.withColumn("rating", blend_ratings()))
 
 
@@ -72,10 +77,17 @@ def clean_catalog(base: DataFrame, detail: DataFrame) -> DataFrame:
     base, detail = strip_column_names(base), strip_column_names(detail)
     require_columns(base, TABLES["catalog_base"], "the base feed")
     require_columns(detail, TABLES["catalog_detail"], "the detail feed")
-    pairs = blended_pairs(distinct_listings(base), distinct_listings(detail))
+    hot = hot_keys(_by_content(base), _by_content(detail), BOOK_KEY, "content", "content")
+    pairs = blended_pairs(distinct_listings(base), distinct_listings(detail), hot)
     return fill_description(dedupe_rows(pairs, PAIR_IDS))
 
 
+def _by_content(feed: DataFrame) -> DataFrame:
+    """Keys with a hash that copies share: enough to count distinct listings without shuffling their text."""
+    values = [quoted(name) for name in feed.columns if name != "row_id"]
+    return drop_null_keys(feed).select(*BOOK_KEY, F.xxhash64(*values).alias("content"))
+
+
 def with_row_ids(cleaned: DataFrame, start: int = 0) -> DataFrame:
     """Give a cleaned catalog consecutive row ids in its order."""
     return number_rows(cleaned, PAIR_IDS, "row_id", start).frame

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.scores import best_first
+from shelfmark.functions.scores import SLACK, best_first
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.kernels import SLACK, comparable
+from shelfmark.operators.kernels.rows import comparable
 from shelfmark.operators.ordering import number_rows, top_per_group
 from shelfmark.settings import BROADCAST_MODEL_BYTES
 from shelfmark.sources.staging import Staged, checkpoint, stage

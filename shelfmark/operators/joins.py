@@ -1,12 +1,11 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Slices are always chosen by a hash of row values, never at random, so a task that is run again after an
+Busy keys are spotted in a sample, which only steers where rows go: every row is joined either way. Samples
+and slices are chosen by a hash of row values, never at random, so a task that is run again after an
 executor is lost sends its rows to the same places.
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,11 @@ from shelfmark.sources.staging import Staged, checkpoint, stage
 TILE = ["_left_slice", "_right_slice"]
 
 # A lookup slices this many of its busiest keys: a broadcast of under 2 MB, after which no key that is
-# left whole can hold more than 1/100,000 of the rows.
-_MAX_SLICED_KEYS = 100_000
+# left whole holds much more than 1/100,000 of the rows.
+_BUSIEST_KEYS = 100_000
 _MAX_LOOKUP_SLICES = 10_000
 
+_SAMPLED_ROWS_PER_SLICE = 20
 _MAX_FILTER_IDS = 2000
 
 
@@ -40,23 +40,35 @@ def lookup(
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(on), how)
 
-    rows_per_slice = HOT_KEY_ROWS.of(rows.sparkSession)
-    busiest = checkpoint(
-        rows.groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.least(F.ceil(F.count("*") / rows_per_slice), F.lit(_MAX_LOOKUP_SLICES)).alias("_slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"))
-        .limit(_MAX_SLICED_KEYS)
-    )
+    busiest = _busiest_keys(rows, on, spread_by)
 
     def sliced(side: DataFrame, choice: Column) -> DataFrame:
-        sized = side.withColumn("_key", F.xxhash64(*on)).join(F.broadcast(busiest), "_key", "left")
+        sized = side.withColumn("_key", F.xxhash64(*on)).join(busiest, "_key", "left")
         return sized.withColumn("_slice", choice).drop("_key", "_slices")
 
     spread_rows = sliced(rows, _one_slice(spread_by, "_slices"))
     return spread_rows.join(sliced(table.frame, _every_slice("_slices")), [*on, "_slice"], how).drop("_slice")
 
 
+def lookup_in_place(rows: DataFrame, table: Staged, on: Sequence[str], partitioned_by: str) -> DataFrame:
+    """An inner ``lookup`` for rows that a few keys dominate, as words do text; it keeps their partitioning.
+
+    Of a table too large to broadcast, the part for the busiest keys still is. Only the rows of all other
+    keys go to the table and come back.
+    """
+    if table.fits_broadcast:
+        return lookup(rows, table, on)
+
+    busiest = _busiest_keys(rows, on, [partitioned_by])
+
+    def by_busiest(side: DataFrame, how: str) -> DataFrame:
+        return side.join(busiest, F.xxhash64(*on) == F.col("_key"), how)
+
+    common = lookup(rows, by_busiest(table.frame, "left_semi"), on, spread_by=[partitioned_by])
+    rare = by_busiest(rows, "left_anti").join(table.frame, list(on))
+    return common.unionByName(rare.repartition(partitioned_by))
+
+
 def attach_rows(catalog: DataFrame, wanted: DataFrame | Staged) -> DataFrame:
     """Add to each row of ``wanted`` the rows of ``catalog`` that have its ``row_id``.
 
@@ -69,31 +81,40 @@ def attach_rows(catalog: DataFrame, wanted: DataFrame | Staged) -> DataFrame:
     return lookup(catalog, wanted, ["row_id"])
 
 
+def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> Staged:
+    """The keys with over ``HOT_KEY_ROWS`` distinct ids on either side, and the slices that each side needs."""
+
+    def sampled(side: DataFrame, row_id: str, is_left: bool) -> DataFrame:
+        columns = {"_hot_key": F.xxhash64(*on), "id": F.xxhash64(row_id), "is_left": F.lit(is_left)}
+        return _sample(side, [row_id]).select("_share", *(value.alias(name) for name, value in columns.items()))
+
+    return stage(
+        sampled(left, left_id, True)
+        .union(sampled(right, right_id, False))
+        .distinct()
+        .groupBy("_hot_key")
+        .agg(
+            F.expr("greatest(ceil(sum(IF(is_left, _share, 0))), 1) AS _left_slices"),
+            F.expr("greatest(ceil(sum(IF(is_left, 0, _share))), 1) AS _right_slices"),
+        )
+        .where("_left_slices > 1 OR _right_slices > 1")
+    )
+
+
 def tile(
-    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str, hot: Staged | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Add the ``TILE`` columns to both sides of a many-to-many match.
 
     Any two rows of one key meet in exactly one tile, and no tile holds much more than ``HOT_KEY_ROWS``
-    rows of either side.
+    rows of either side. Pass ``hot`` if the hot keys can be found more cheaply than from the sides.
     """
-    rows_per_slice = HOT_KEY_ROWS.of(left.sparkSession)
-    key = F.xxhash64(*on).alias("_tiled_key")
-    hot = stage(
-        left.select(key, F.lit(True).alias("is_left"))
-        .union(right.select(key, F.lit(False)))
-        .groupBy("_tiled_key")
-        .agg(
-            F.expr(f"greatest(ceil(count_if(is_left) / {rows_per_slice}), 1) AS _left_slices"),
-            F.expr(f"greatest(ceil(count_if(NOT is_left) / {rows_per_slice}), 1) AS _right_slices"),
-        )
-        .where("_left_slices > 1 OR _right_slices > 1")
-    )
+    hot = hot or hot_keys(left, right, on, left_id, right_id)
 
     def tiled(side: DataFrame, row_id: str, left_choice: Column, right_choice: Column) -> DataFrame:
         if not hot.rows:
             return side.selectExpr("*", *(f"0L AS {name}" for name in TILE))
-        sized = lookup(side.select("*", key), hot, ["_tiled_key"], "left", [row_id])
+        sized = lookup(side.withColumn("_hot_key", F.xxhash64(*on)), hot, ["_hot_key"], "left", [row_id])
         placed = sized.withColumn(TILE[0], left_choice).withColumn(TILE[1], right_choice)
         return placed.drop(*hot.frame.columns)
 
@@ -110,12 +131,13 @@ def pair_up(
     left_id: str,
     right_id: str,
     nulls_match: bool = False,
+    hot: Staged | None = None,
 ) -> DataFrame:
     """Many-to-many inner join in which the pairs of a hot key are made by many tasks."""
-    left, right = tile(left, right, on, left_id, right_id)
+    left, right = tile(left, right, on, left_id, right_id, hot)
     renamed = {name: f"_other_{name}" for name in [*on, *TILE]}
     equals = "<=>" if nulls_match else "="
-    condition = reduce(and_, (F.expr(f"{name} {equals} {other}") for name, other in renamed.items()))
+    condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition).drop(*TILE, *renamed.values())
 
 
@@ -125,6 +147,24 @@ def spread(frame: DataFrame, by: str = "row_id") -> DataFrame:
     return frame.repartition(cores, by) if 0 < len(frame.inputFiles()) < cores else frame
 
 
+def _sample(rows: DataFrame, chosen_by: Sequence[str]) -> DataFrame:
+    """Some of the rows, each with the ``_share`` of a slice that it stands for."""
+    rows_per_slice = HOT_KEY_ROWS.of(rows.sparkSession)
+    one_in = max(rows_per_slice // _SAMPLED_ROWS_PER_SLICE, 1)
+    drawn = rows.where(f"pmod(xxhash64({', '.join(chosen_by)}), {one_in}) = 0")
+    return drawn.withColumn("_share", F.lit(one_in / rows_per_slice))
+
+
+def _busiest_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    busy = (
+        _sample(rows, spread_by)
+        .groupBy(F.xxhash64(*on).alias("_key"))
+        .agg(F.expr(f"least(ceil(sum(_share)), {_MAX_LOOKUP_SLICES}) AS _slices"))
+        .where("_slices > 1")
+    )
+    return F.broadcast(checkpoint(busy.orderBy(F.desc("_slices")).limit(_BUSIEST_KEYS)))
+
+
 def _one_slice(chosen_by: Sequence[str], slices: str) -> Column:
     return F.pmod(F.xxhash64(*chosen_by), F.coalesce(slices, F.lit(1)))
 

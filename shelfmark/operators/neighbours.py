@@ -12,16 +12,16 @@ Three ideas keep the work down:
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.scores import comparable
-from shelfmark.operators import kernels
-from shelfmark.operators.joins import TILE, lookup, pair_up, tile
-from shelfmark.operators.kernels import SLACK, Rows, score_buckets, search_index, whole_buckets
+from shelfmark.functions.scores import SLACK, comparable
+from shelfmark.operators.joins import TILE, lookup, lookup_in_place, pair_up, tile
+from shelfmark.operators.kernels import cosines
+from shelfmark.operators.kernels.rows import Rows
 from shelfmark.operators.ordering import stack, top_per_group
 from shelfmark.operators.similarity import best_matches, cosine_scores, top_similar
-from shelfmark.operators.tfidf import Vectors, postings
+from shelfmark.operators.tfidf import VECTOR, Vectors, postings
 from shelfmark.settings import BROADCAST_MODEL_BYTES
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
@@ -32,6 +32,7 @@ CANDIDATES_PER_ENTRY = 3
 # Sending a vector to each of its terms costs the square of its length, so longer ones take a plain join.
 LONG_VECTOR = 400
 
+# Two 64-bit hashes of a vector, which stand for it when twins are looked for.
 _DIGEST = ["_hash", "_second_hash"]
 
 
@@ -39,18 +40,17 @@ class _Twins:
     """A set of vectors with one representative, the first in table order, for all that are equal."""
 
     def __init__(self, vectors: Vectors, n: int):
-        self.n_terms = vectors.vocabulary.rows
         self._all = vectors.frame.selectExpr(
             "*", f"xxhash64(term_ids, weights) AS {_DIGEST[0]}", f"xxhash64(weights, term_ids) AS {_DIGEST[1]}"
         )
         firsts = top_per_group(self._all, _DIGEST, ["row_id"], max(n, 2))
         members = F.collect_list("row_id").over(Window.partitionBy(*_DIGEST))
-        self.representatives = stage(firsts.withColumn("members", members).where("rank = 1").drop("rank"))
+        self._groups = stage(firsts.withColumn("members", members).where("rank = 1"))
+        self.representatives = self._groups.narrowed(lambda groups: groups.select(*VECTOR))
 
     @cached_property
     def _shared(self) -> Staged:
-        shared = self.representatives.frame.where("array_size(members) > 1")
-        return stage(shared.select(*_DIGEST, "row_id", "members"))
+        return stage(self._groups.frame.where("array_size(members) > 1").select(*_DIGEST, "row_id", "members"))
 
     def as_results(self, matches: DataFrame) -> DataFrame:
         """Replace each matched representative by its first ``n`` twins; no list has room for more."""
@@ -61,81 +61,84 @@ class _Twins:
 
     def as_seeds(self, lists: DataFrame) -> DataFrame:
         """Give every book the list of its representative."""
-        firsts = self._shared.narrowed(lambda shared: shared.selectExpr(*_DIGEST, "row_id AS first_twin"))
-        seeds = lookup(self._all, firsts, _DIGEST, "left").selectExpr(
-            "row_id AS seed_row_id", "coalesce(first_twin, row_id) AS representative"
+        firsts = self._shared.narrowed(lambda shared: shared.selectExpr(*_DIGEST, "row_id AS seed_row_id"))
+        twins = lookup(self._all, firsts, _DIGEST).where("row_id <> seed_row_id")
+        lists = checkpoint(lists)
+        copied = lookup(
+            twins.selectExpr("row_id AS twin", "seed_row_id"),
+            lookup(lists, firsts, ["seed_row_id"], "left_semi"),
+            ["seed_row_id"],
+            spread_by=["twin"],
         )
-        by_representative = lists.withColumnRenamed("seed_row_id", "representative")
-        listed = lookup(seeds, by_representative, ["representative"], spread_by=["seed_row_id"])
-        return listed.select("seed_row_id", "rank", "row_id", "score")
+        return lists.unionByName(copied.drop("seed_row_id").withColumnRenamed("twin", "seed_row_id"))
 
 
 def similar_books(vectors: Vectors, n: int = 10) -> DataFrame:
     """The exact content list of every book, by the rule of ``top_similar``."""
-    books = _Twins(vectors, n + 1)
-    scores = books.as_results(_exact_matches(books.representatives.frame, books, n + 1))
-    seeds = books.representatives.frame.selectExpr("row_id AS seed_row_id")
-    return books.as_seeds(top_similar(scores, vectors.frame, seeds, n))
+    twins = _Twins(vectors, n + 1)
+    books = twins.representatives
+    scores = twins.as_results(_exact_matches(books.frame, books, vectors.vocabulary.rows, n + 1))
+    return twins.as_seeds(top_similar(scores, vectors.frame, books.frame.selectExpr("row_id AS seed_row_id"), n))
 
 
-def nearest_books(seed_vectors: Vectors, vectors: Vectors, n: int = 5) -> DataFrame:
+def nearest_books(seeds: Vectors, vectors: Vectors, n: int = 5) -> DataFrame:
     """For each vector from outside the catalog, exactly the ``n`` best books that share a term with it."""
-    books = _Twins(vectors, n)
-    return best_matches(books.as_results(_exact_matches(seed_vectors.frame, books, n)), n)
+    twins = _Twins(vectors, n)
+    scores = _exact_matches(seeds.frame, twins.representatives, vectors.vocabulary.rows, n)
+    return best_matches(twins.as_results(scores), n)
 
 
 def approx_similar_books(vectors: Vectors, n: int = 10, champions: int = CHAMPIONS) -> DataFrame:
     """Nearly the best ``n`` other books of every book, with their true scores, in linear time."""
-    books = _Twins(vectors, n + 1)
-    distinct = books.representatives.frame
-    itself = distinct.selectExpr("row_id AS seed_row_id", "row_id")
-    others = _champion_candidates(distinct, distinct, n + 1, champions).where("row_id <> seed_row_id")
-    scores = books.as_results(_score_candidates(others.unionByName(itself), distinct, books.representatives, n + 1))
-    return best_matches(books.as_seeds(best_matches(scores, n + 1)).where("row_id <> seed_row_id"), n)
+    twins = _Twins(vectors, n + 1)
+    books = twins.representatives
+    itself = books.frame.selectExpr("row_id AS seed_row_id", "row_id")
+    others = _champion_candidates(books.frame, books.frame, n + 1, champions).where("row_id <> seed_row_id")
+    scores = twins.as_results(_score_book_pairs(others.unionByName(itself), books).where("score > 0"))
+    entries = twins.as_seeds(best_matches(scores, n + 1)).where("row_id <> seed_row_id")
+    return best_matches(entries, n).select("seed_row_id", "rank", "row_id", "score")
 
 
 def similar_pairs(vectors: Vectors, threshold: float = 0.8) -> DataFrame:
     """Every pair of vectors whose cosine is at least ``threshold``, as ``left_id < right_id``."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    books = vectors.table
     rare = checkpoint(
-        _with_reach(postings(books.frame.repartition("row_id"), "array_size(term_ids) AS length"))
+        _with_reach(postings(vectors.frame.repartition("row_id"), "array_size(term_ids) AS length"))
         .where(f"reach >= {threshold - SLACK}")
-        .selectExpr("term_id", "row_id", "length", "weight", "sqrt(abs(reach * reach - weight * weight)) AS rest")
+        .select("term_id", "row_id", "length", "weight", "rest")
     )
     other = rare.toDF("term_id", *(f"seed_{name}" for name in rare.columns[1:]))
-    # The longer book of a pair acts as its seed, whose vector is sent once however many candidates it has.
+    # The longer book of a pair acts as its seed, whose vector is handled once for all its candidates.
     candidates = (
         pair_up(rare, other, ["term_id"], "row_id", "seed_row_id")
         .where("seed_length > length OR (seed_length = length AND seed_row_id < row_id)")
-        .where(f"weight * seed_weight + rest * seed_rest >= {threshold - 1e-6}")
+        .where(f"weight * seed_weight + rest * seed_rest >= {threshold - SLACK}")
         .select("seed_row_id", "row_id")
         .distinct()
     )
-    return (
-        _score_candidates(candidates, books.frame, books, floor=threshold)
-        .where(comparable("score") >= threshold)
-        .selectExpr("least(seed_row_id, row_id) AS left_id", "greatest(seed_row_id, row_id) AS right_id", "score")
+    strong = _score_book_pairs(candidates, vectors.table).where(comparable("score") >= threshold)
+    return strong.selectExpr(
+        "least(seed_row_id, row_id) AS left_id", "greatest(seed_row_id, row_id) AS right_id", "score"
     )
 
 
-def _exact_matches(seeds: DataFrame, books: _Twins, n: int) -> DataFrame:
-    """True scores that include each seed's best ``n`` representatives."""
-    seeds = seeds.select("row_id", "term_ids", "weights")
-    if books.representatives.bytes + 8 * books.n_terms <= BROADCAST_MODEL_BYTES.of(seeds.sparkSession):
-        return _search_broadcast_index(seeds, books, n)
-    return _search_by_term(seeds, books.representatives, n)
+def _fits_in_memory(books: Staged, n_terms: int = 0) -> bool:
+    return books.bytes + 8 * n_terms <= BROADCAST_MODEL_BYTES.of(books.frame.sparkSession)
 
 
-def _search_broadcast_index(seeds: DataFrame, books: _Twins, n: int) -> DataFrame:
-    rows = Rows(books.representatives.frame.select(*seeds.columns).toArrow())
-    index = seeds.sparkSession.sparkContext.broadcast(kernels.invert(rows, books.n_terms))
+def _exact_matches(seeds: DataFrame, books: Staged, n_terms: int, n: int) -> DataFrame:
+    """True scores that include those of each seed's best ``n`` books."""
+    if not _fits_in_memory(books, n_terms):
+        return checkpoint(best_matches(_search_by_term(seeds, books, n), n).drop("rank"))
+
+    rows = Rows(books.frame.toArrow().sort_by("row_id"))
+    index = seeds.sparkSession.sparkContext.broadcast((rows.ids, cosines.term_index(rows, n_terms)))
 
     def search(batches):
-        return (search_index(Rows(batch), index.value, n) for batch in batches)
+        return (cosines.search_index(Rows(batch), *index.value, n) for batch in batches)
 
-    return seeds.mapInArrow(search, kernels.MATCH_SCHEMA)
+    return seeds.mapInArrow(search, cosines.MATCH_SCHEMA)
 
 
 def _search_by_term(seeds: DataFrame, books: Staged, n: int) -> DataFrame:
@@ -144,79 +147,95 @@ def _search_by_term(seeds: DataFrame, books: Staged, n: int) -> DataFrame:
     The approximate search gives each seed a floor, a score that its ``n`` best books are known to attain.
     Seeds and books then meet under those shared terms whose reach allows that score.
     """
-    guesses = _score_candidates(_champion_candidates(seeds, books.frame, n, CHAMPIONS), seeds, books, n)
-    floors = guesses.groupBy(F.col("seed_row_id").alias("row_id")).agg(
-        F.expr(f"IF(count(*) = {n}, min(score), 0D) AS floor")
-    )
-    is_short = f"array_size(term_ids) <= {LONG_VECTOR}"
-    short_seeds = checkpoint(seeds.where(is_short).join(floors, "row_id"))
-    lowest_floor = short_seeds.selectExpr("coalesce(min(floor), 1D)").first()[0]
-
-    members = tile(
-        _up_to_each_term(short_seeds, "floor").where(f"reach >= floor - {SLACK}"),
-        _up_to_each_term(books.frame.where(is_short)).where(f"reach >= {lowest_floor - SLACK}"),
-        ["term_id"],
-        "row_id",
-        "row_id",
-    )
+    is_short = F.array_size("term_ids") <= LONG_VECTOR
+    guesses = _score_by_shuffle(_champion_candidates(seeds.where(is_short), books.frame, n, CHAMPIONS), seeds, books)
+    floors = best_matches(guesses, n).where(f"rank = {n}").selectExpr("seed_row_id AS row_id", "score AS floor")
+    short_seeds = checkpoint(seeds.where(is_short).join(floors, "row_id", "left").fillna({"floor": 0.0}))
+
+    asking = _up_to_each_term(short_seeds, "floor").where(f"reach >= floor - {SLACK}")
+    needs = asking.groupBy("term_id").agg(F.expr(f"min((floor - {SLACK}) / reach) AS needed_reach"))
+    offered = lookup(_up_to_each_term(books.frame.where(is_short)), needs, ["term_id"]).where("reach >= needed_reach")
+    members = stack(tile(asking, offered, ["term_id"], "row_id", "row_id"))
     # A pair's score is whole under its rarest shared term, and falls short under all others.
-    partial = _score_within(stack(members), ["term_id", *TILE], n)
+    partial = _score_within(members, ["term_id", *TILE], n)
+
+    of_long_seeds = cosine_scores(postings(seeds.where(~is_short)), postings(books.frame), "term_id")
+    of_long_books = cosine_scores(postings(books.frame.where(~is_short)), postings(short_seeds), "term_id")
     return stack(
         [
             partial.groupBy("seed_row_id", "row_id").agg(F.max("score").alias("score")),
-            cosine_scores(postings(seeds.where(f"NOT {is_short}")), postings(books.frame), "term_id"),
-            _mirrored(cosine_scores(postings(books.frame.where(f"NOT {is_short}")), postings(short_seeds), "term_id")),
+            of_long_seeds,
+            of_long_books.toDF("row_id", "seed_row_id", "score"),
         ]
     )
 
 
-def _mirrored(scores: DataFrame) -> DataFrame:
-    return scores.selectExpr("row_id AS seed_row_id", "seed_row_id AS row_id", "score")
-
-
-def _so_far(aggregate: Callable, value):
-    return aggregate(value).over(Window.partitionBy("row_id").orderBy("term_id").rowsBetween(Window.unboundedPreceding, 0))
+def _over_terms(aggregate: Column, last: int = 0) -> Column:
+    """An aggregate of a vector's entries, from its commonest term up to the current one plus ``last``."""
+    in_order = Window.partitionBy("row_id").orderBy("term_id")
+    return aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, last))
 
 
 def _with_reach(entries: DataFrame) -> DataFrame:
-    return entries.withColumn("reach", F.sqrt(_so_far(F.sum, F.expr("weight * weight"))))
+    """Add each entry's ``reach``, and ``rest``, the same length without the entry itself."""
+    rest = F.sqrt(F.coalesce(_over_terms(F.sum(F.expr("weight * weight")), last=-1), F.lit(0.0)))
+    return entries.withColumn("rest", rest).withColumn("reach", F.expr("sqrt(rest * rest + weight * weight)"))
 
 
 def _up_to_each_term(vectors: DataFrame, *also: str) -> DataFrame:
     """One row per vector and term, with the reach and the part of the vector that ends at this term."""
     return _with_reach(postings(vectors.repartition("row_id"), *also)).withColumns(
-        {"term_ids": _so_far(F.collect_list, "term_id"), "weights": _so_far(F.collect_list, "weight")}
+        {"term_ids": _over_terms(F.collect_list("term_id")), "weights": _over_terms(F.collect_list("weight"))}
     )
 
 
 def _champion_candidates(seeds: DataFrame, books: DataFrame, n: int, champions: int) -> DataFrame:
     """Per seed the books that score best when each of its terms counts only for that term's champions."""
-    leading = top_per_group(postings(books), ["term_id"], [F.desc("weight"), "row_id"], champions)
-    per_term = leading.groupBy("term_id").agg(F.expr("collect_list(struct(row_id, weight)) AS champions"))
-    asking = postings(seeds.repartition("row_id")).toDF("seed_row_id", "term_id", "seed_weight")
-    partial = (
-        lookup(asking, per_term, ["term_id"], spread_by=["seed_row_id"])
-        .repartition("seed_row_id")
-        .selectExpr("seed_row_id", "seed_weight", "inline(champions)")
-        .groupBy("seed_row_id", "row_id")
-        .agg(F.expr("sum(seed_weight * weight) AS score"))
+    per_term = (
+        top_per_group(postings(books), ["term_id"], [F.desc("weight"), "row_id"], champions)
+        .groupBy("term_id")
+        .agg(F.expr("collect_list(struct(row_id, weight)) AS entries"))
+        .selectExpr("term_id", "entries.row_id AS champions", "entries.weight AS champion_weights")
     )
-    return best_matches(partial, CANDIDATES_PER_ENTRY * n).select("seed_row_id", "row_id")
+    asking = postings(seeds.repartition("row_id")).toDF("seed_row_id", "term_id", "seed_weight")
+    offers = lookup_in_place(asking, stage(per_term), ["term_id"], "seed_row_id")
+    by_seed = offers.repartition("seed_row_id").sortWithinPartitions("seed_row_id")
+    return _map_buckets(by_seed, ["seed_row_id"], cosines.sum_champions, CANDIDATES_PER_ENTRY * n).drop("score")
 
 
-def _score_candidates(
-    candidates: DataFrame, seeds: DataFrame, books: Staged, n: int | None = None, floor: float = 0.0
-) -> DataFrame:
-    """The true scores of candidate pairs: each seed is brought together with its candidates' vectors."""
-    offered = lookup(candidates, books, ["row_id"], spread_by=["seed_row_id"])
-    asking = seeds.selectExpr("row_id AS seed_row_id", "row_id", "term_ids", "weights", f"{floor}D AS floor")
-    return _score_within(stack([asking, offered]), ["seed_row_id"], n)
+def _score_book_pairs(candidates: DataFrame, books: Staged) -> DataFrame:
+    """The true scores of pairs of ``books``."""
+    if not _fits_in_memory(books):
+        return _score_by_shuffle(candidates, books.frame, books)
 
+    shared = candidates.sparkSession.sparkContext.broadcast(books.frame.toArrow().sort_by("row_id").combine_chunks())
 
-def _score_within(members: DataFrame, bucket: Sequence[str], n: int | None) -> DataFrame:
     def score(batches):
-        for table, buckets in whole_buckets(batches, bucket):
-            yield from score_buckets(table, buckets, n)
+        rows = Rows(shared.value)
+        for batch in batches:
+            yield from cosines.score_pairs(batch, rows)
+
+    return candidates.mapInArrow(score, cosines.MATCH_SCHEMA)
+
+
+def _score_by_shuffle(candidates: DataFrame, seeds: DataFrame, books: Staged) -> DataFrame:
+    """The true scores of candidate pairs: each seed is brought together with its candidates' vectors."""
+    asking = seeds.selectExpr("row_id AS seed_row_id", *VECTOR, "0D AS floor")
+    asking, pairs = tile(asking, checkpoint(candidates), ["seed_row_id"], "row_id", "row_id")
+    offered = lookup(pairs, books, ["row_id"], spread_by=["seed_row_id"])
+    return _score_within(stack([asking, offered]), ["seed_row_id", *TILE])
+
+
+def _score_within(members: DataFrame, bucket: Sequence[str], n: int | None = None) -> DataFrame:
+    together = members.select(*bucket, *VECTOR, "floor").repartition(*bucket).sortWithinPartitions(*bucket, "row_id")
+    return _map_buckets(together, bucket, cosines.score_buckets, n)
+
+
+def _map_buckets(sorted_rows: DataFrame, bucket: Sequence[str], kernel: Callable, n: int | None) -> DataFrame:
+    """Buckets are many and mostly tiny, so a kernel takes a batch of them at a time, not one per call."""
+
+    def apply(batches):
+        for table, buckets in cosines.whole_buckets(batches, bucket):
+            yield from kernel(table, buckets, n)
 
-    needed = members.select(*bucket, "row_id", "term_ids", "weights", "floor")
-    return needed.repartition(*bucket).sortWithinPartitions(*bucket).mapInArrow(score, kernels.MATCH_SCHEMA)
+    return sorted_rows.mapInArrow(apply, cosines.MATCH_SCHEMA)

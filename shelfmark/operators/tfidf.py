@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import terms
-from shelfmark.operators.joins import lookup, spread
-from shelfmark.operators.ordering import number_rows
+from shelfmark.operators.joins import lookup_in_place, spread
+from shelfmark.operators.ordering import number_rows, stack
 from shelfmark.sources.staging import Staged, stage
 
 TEXT = "combined_features"
+VECTOR = ["row_id", "term_ids", "weights"]
 
 
 @dataclass(frozen=True)
@@ -33,9 +34,17 @@ class Vectors:
         return self.table.frame
 
 
-def _by_document(documents: DataFrame, text: str) -> DataFrame:
-    """Shuffle the texts, which are far smaller than their terms; all sums per document are then local."""
-    return documents.select("row_id", text).repartition("row_id")
+def _counts(documents: DataFrame, text: str) -> DataFrame:
+    """``row_id``, ``term`` and ``n``, stop words included. Sorting a text's terms counts them without a shuffle."""
+    run_ends = "filter(sequence(0, array_size(terms) - 1), i -> NOT get(terms, i) <=> get(terms, i + 1))"
+    return (
+        documents.select("row_id", F.sort_array(terms(text)).alias("terms"))
+        .selectExpr("*", f"{run_ends} AS ends")
+        # With a plain explode Spark would split every text a second time, to filter out the empty ones.
+        .selectExpr("*", "posexplode_outer(ends) AS (run, last)")
+        .where("run IS NOT NULL")
+        .selectExpr("row_id", "get(terms, last) AS term", "last - coalesce(get(ends, run - 1), -1L) AS n")
+    )
 
 
 def _without_stop_words(frame: DataFrame, stop_words: DataFrame) -> DataFrame:
@@ -43,8 +52,7 @@ def _without_stop_words(frame: DataFrame, stop_words: DataFrame) -> DataFrame:
 
 
 def term_counts(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -> DataFrame:
-    occurrences = _by_document(documents, text).select("row_id", F.explode(terms(text)).alias("term"))
-    return _without_stop_words(occurrences, stop_words).groupBy("row_id", "term").agg(F.count("*").alias("n"))
+    return _without_stop_words(_counts(spread(documents), text), stop_words).select("row_id", "term", "n")
 
 
 def document_frequencies(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -> DataFrame:
@@ -70,17 +78,20 @@ def extend_vocabulary(vocabulary: DataFrame, added: DataFrame, n_documents: int)
     return with_idf(old.unionByName(new).groupBy("term").agg(*sums), n_documents)
 
 
-def _raw_weights(documents: DataFrame, vocabulary: Staged, text: str, term: str, how: str) -> DataFrame:
-    """Count times idf per document and known ``term``. A left join also keeps documents that have none."""
-    occurrences = _by_document(documents, text).select("row_id", F.explode_outer(terms(text)).alias("term"))
-    known = lookup(occurrences, vocabulary, ["term"], how)
-    return known.groupBy("row_id", term).agg(F.expr("count(*) * max(idf) AS raw"))
+def _raw_weights(documents: DataFrame, vocabulary: Staged, text: str) -> DataFrame:
+    """Count times idf per document and known term.
+
+    The texts are shuffled by document first. They are far smaller than their terms, and all sums per
+    document are then local.
+    """
+    counts = _counts(documents.select("row_id", text).repartition("row_id"), text)
+    return lookup_in_place(counts, vocabulary, ["term"], "row_id").withColumn("raw", F.expr("n * idf"))
 
 
 def tfidf_weights(documents: DataFrame, vocabulary: DataFrame | Staged, text: str = TEXT) -> DataFrame:
     """Unit-length weights in long form. Terms that the vocabulary lacks are dropped before scaling."""
     length = F.sqrt(F.sum(F.expr("raw * raw")).over(Window.partitionBy("row_id")))
-    raw = _raw_weights(documents, stage(vocabulary), text, "term", "inner")
+    raw = _raw_weights(documents, stage(vocabulary), text)
     return raw.select("row_id", "term", (F.col("raw") / length).alias("weight"))
 
 
@@ -97,8 +108,9 @@ def tfidf_vectors(documents: DataFrame, vocabulary: Staged, text: str = TEXT) ->
 
     Lengths are summed in term order, so equal texts get vectors that are equal to the last bit.
     """
+    everyone = documents.select("row_id").repartition("row_id")
     vectors = (
-        _raw_weights(documents, vocabulary, text, "term_id", "left")
+        stack([_raw_weights(documents, vocabulary, text).select("row_id", "term_id", "raw"), everyone])
         .groupBy("row_id")
         .agg(F.expr("sort_array(collect_list(IF(raw IS NULL, NULL, struct(term_id, raw)))) AS entries"))
         .selectExpr("row_id", "entries.term_id AS term_ids", "entries.raw AS raw")

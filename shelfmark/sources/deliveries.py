@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import csv_text
+from shelfmark.operators.joins import spread
 from shelfmark.sources.schemas import BOOK_KEY, FEED_COLUMNS, FEED_HEADERS
 
 _COLUMNS = FEED_COLUMNS["detail"]
@@ -35,7 +36,7 @@ def rejection(well_quoted: Column, header: Column) -> Column:
 def split_deliveries(files: DataFrame) -> DataFrame:
     """Turn one row per file into the table of records, spread evenly however uneven the files are."""
     text = csv_text.without_byte_order_mark(F.col("csv_text"))
-    split = files.withColumns(
+    split = spread(files, "file_name").withColumns(
         {"well_quoted": csv_text.is_well_quoted(text), "records": csv_text.split_records(text)}
     )
     checked = split.withColumn("header", header_names(F.get("records", 0))).withColumn(
@@ -67,15 +68,16 @@ def parse_records(records: DataFrame) -> DataFrame:
     fault = F.when(F.expr("array_size(fields) > array_size(header)"), "too_many_fields")
     for name in numbers:
         fault = fault.when(F.expr(f"{name} IS NULL AND {name}_text IS NOT NULL"), f"bad_{name}")
-    return typed.select(
-        "file_name",
-        "record_no",
-        "feed",
+    reason = F.coalesce("rejected", fault)
+    outcome = F.struct(
         *_COLUMNS,
         F.when(F.col("record_no") > 0, _other_columns()).alias("other_columns"),
-        F.coalesce("rejected", fault).alias("reason"),
-        F.when(F.coalesce("rejected", fault).isNotNull(), F.col("text")).alias("text"),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("text")).alias("text"),
     )
+    # Spark would push a filter on these columns down, with a copy of the whole parse for each field that it
+    # touches. It pushes none through a generator.
+    return typed.select("file_name", "record_no", "feed", F.inline(F.array(outcome)))
 
 
 def _other_columns() -> Column:
