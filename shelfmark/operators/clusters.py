@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.books import is_hidden_gem
 from shelfmark.functions.scores import SCORE_SCALE, best_first
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import lookup, lookup_in_place
 from shelfmark.operators.ordering import top_per_group
 from shelfmark.sources.staging import checkpoint, stage
 
@@ -28,7 +28,7 @@ def with_sq_distances(catalog: DataFrame, weights: DataFrame, centres: DataFrame
         *(F.expr(f"sum(IF(cluster = {cluster}, weight, 0)) AS {column}") for cluster, column in columns.items())
     )
     own_parts = (
-        lookup(weights, by_term, [term], "left")
+        lookup_in_place(weights, by_term, [term], "left")
         .groupBy("row_id")
         .agg(*(F.expr(f"sum(weight * (weight - 2 * coalesce({name}, 0))) AS {name}") for name in columns.values()))
     )

@@ -56,10 +56,8 @@ def cosine_knn(matrix: DataFrame, item: str, feature: str, n: int = 5, seeds: Da
     settled, depth = [], n + 2
     while True:
         candidates = _off_anchor(asking, cells).unionByName(_to_depth(pending, items, cells, depth))
-        scored = (
-            candidates.repartition("seed")
-            .groupBy("seed", "item", "is_bound")
-            .agg(F.expr("coalesce(max(off_anchor), 0) + coalesce(max(on_anchor), 0) AS score"))
+        scored = candidates.groupBy("seed", "item", "is_bound").agg(
+            F.expr("coalesce(max(off_anchor), 0) + coalesce(max(on_anchor), 0) AS score")
         )
         best = top_per_group(scored, ["seed"], [*best_first("item"), "is_bound"], n)
         lists = checkpoint(best.withColumn("is_open", F.max("is_bound").over(Window.partitionBy("seed"))))

@@ -35,7 +35,9 @@ class Factors:
     titles: Staged
 
 
-def factorize(matrix: DataFrame, rank: int = 6, iterations: int = 4, shrinkage: float = 0.05, seed: int = 42) -> Factors:
+def factorize(
+    matrix: DataFrame, rank: int = 6, iterations: int = 4, shrinkage: float = 0.05, seed: int = 42
+) -> Factors:
     """Fit the rated cells. The penalty on a row's factors grows with its number of ratings."""
     mean = matrix.selectExpr("coalesce(avg(rating), 0D)").first()[0]
     cells = matrix.select("author", "book_name", (F.col("rating") - mean).alias("residual"))

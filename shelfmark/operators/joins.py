@@ -50,22 +50,25 @@ def lookup(
     return spread_rows.join(sliced(table.frame, _every_slice("_slices")), [*on, "_slice"], how).drop("_slice")
 
 
-def lookup_in_place(rows: DataFrame, table: Staged, on: Sequence[str], partitioned_by: str) -> DataFrame:
-    """An inner ``lookup`` for rows that a few keys dominate, as words do text; it keeps their partitioning.
+def lookup_in_place(
+    rows: DataFrame, table: DataFrame | Staged, on: Sequence[str], how: str = "inner", partitioned_by: str = "row_id"
+) -> DataFrame:
+    """A ``lookup`` for rows that a few keys dominate, as common words do text. It keeps their partitioning.
 
     Of a table too large to broadcast, the part for the busiest keys still is. Only the rows of all other
     keys go to the table and come back.
     """
+    table = stage(table)
     if table.fits_broadcast:
-        return lookup(rows, table, on)
+        return lookup(rows, table, on, how)
 
     busiest = _busiest_keys(rows, on, [partitioned_by])
 
-    def by_busiest(side: DataFrame, how: str) -> DataFrame:
-        return side.join(busiest, F.xxhash64(*on) == F.col("_key"), how)
+    def part(side: DataFrame, is_busy: bool) -> DataFrame:
+        return side.join(busiest, F.xxhash64(*on) == F.col("_key"), "left_semi" if is_busy else "left_anti")
 
-    common = lookup(rows, by_busiest(table.frame, "left_semi"), on, spread_by=[partitioned_by])
-    rare = by_busiest(rows, "left_anti").join(table.frame, list(on))
+    common = lookup(part(rows, is_busy=True), part(table.frame, is_busy=True), on, how, [partitioned_by])
+    rare = part(rows, is_busy=False).join(table.frame, list(on), how)
     return common.unionByName(rare.repartition(partitioned_by))
 
 
@@ -134,7 +137,13 @@ def pair_up(
     hot: Staged | None = None,
 ) -> DataFrame:
     """Many-to-many inner join in which the pairs of a hot key are made by many tasks."""
+    hot = hot or hot_keys(left, right, on, left_id, right_id)
     left, right = tile(left, right, on, left_id, right_id, hot)
+    if hot.rows:
+        # Spark sizes tasks by their input, which says nothing about the number of pairs.
+        spark = left.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+        left = left.repartition(tasks, *on, *TILE)
     renamed = {name: f"_other_{name}" for name in [*on, *TILE]}
     equals = "<=>" if nulls_match else "="
     condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in renamed.items()))

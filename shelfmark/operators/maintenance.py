@@ -23,16 +23,16 @@ _UPDATED_FROM = {
 }
 
 
-def next_row_id(catalog: DataFrame) -> int:
-    return catalog.selectExpr("coalesce(max(row_id) + 1, 0)").first()[0]
+def next_row_id(*tables: DataFrame) -> int:
+    return stack([table.select("row_id") for table in tables]).selectExpr("coalesce(max(row_id) + 1, 0)").first()[0]
 
 
-def upsert_catalog(catalog: DataFrame, cleaned: DataFrame) -> DataFrame:
+def upsert_catalog(catalog: DataFrame, cleaned: DataFrame, first_new_id: int) -> DataFrame:
     """Replace all books whose key is in a cleaned delivery by its rows, which go to the end of the table.
 
     ``status`` tells ``kept``, ``replaced`` and ``inserted`` rows apart.
     """
-    delivery = with_row_ids(cleaned, next_row_id(catalog)).drop(*PAIR_IDS)
+    delivery = with_row_ids(cleaned, first_new_id).drop(*PAIR_IDS)
     outdated = lookup(catalog, delivery.select(*BOOK_KEY).distinct(), BOOK_KEY, "left_semi")
     replaced = stage(outdated.select(*BOOK_KEY, F.lit("replaced").alias("status")).distinct())
     kept = lookup(catalog, replaced, BOOK_KEY, "left_anti").withColumn("status", F.lit("kept"))

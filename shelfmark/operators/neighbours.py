@@ -3,7 +3,7 @@
 Three ideas keep the work down:
 
 * Books with equal vectors (*twins*) are searched for, and searched among, as one.
-* A term's *champions*, the few books that weigh it most, give good neighbours in linear time.
+* A term's *champions*, the few books that weigh it most, give good neighbours in near-linear time.
 * Order all terms from common to rare. Two books score at most the product of their *reaches* at their
   rarest shared term, a reach being the length of a vector up to and including a term. So a pair that must
   attain a given score need only be sought under terms of high reach, which the common terms are not.
@@ -25,9 +25,8 @@ from shelfmark.operators.tfidf import VECTOR, Vectors, postings
 from shelfmark.settings import BROADCAST_MODEL_BYTES
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
-# The effort of the approximate search: champions per term, and candidates scored in full per list entry.
+# Champions per term. More of them make the approximate search slower and a little better.
 CHAMPIONS = 12
-CANDIDATES_PER_ENTRY = 3
 
 # Sending a vector to each of its terms costs the square of its length, so longer ones take a plain join.
 LONG_VECTOR = 400
@@ -89,11 +88,11 @@ def nearest_books(seeds: Vectors, vectors: Vectors, n: int = 5) -> DataFrame:
 
 
 def approx_similar_books(vectors: Vectors, n: int = 10, champions: int = CHAMPIONS) -> DataFrame:
-    """Nearly the best ``n`` other books of every book, with their true scores, in linear time."""
+    """Nearly the best ``n`` other books of every book, with their true scores, in near-linear time."""
     twins = _Twins(vectors, n + 1)
     books = twins.representatives
     itself = books.frame.selectExpr("row_id AS seed_row_id", "row_id")
-    others = _champion_candidates(books.frame, books.frame, n + 1, champions).where("row_id <> seed_row_id")
+    others = _champion_candidates(books.frame, books, n + 1, champions).where("row_id <> seed_row_id")
     scores = twins.as_results(_score_book_pairs(others.unionByName(itself), books).where("score > 0"))
     entries = twins.as_seeds(best_matches(scores, n + 1)).where("row_id <> seed_row_id")
     return best_matches(entries, n).select("seed_row_id", "rank", "row_id", "score")
@@ -148,7 +147,7 @@ def _search_by_term(seeds: DataFrame, books: Staged, n: int) -> DataFrame:
     Seeds and books then meet under those shared terms whose reach allows that score.
     """
     is_short = F.array_size("term_ids") <= LONG_VECTOR
-    guesses = _score_by_shuffle(_champion_candidates(seeds.where(is_short), books.frame, n, CHAMPIONS), seeds, books)
+    guesses = _score_by_shuffle(_champion_candidates(seeds.where(is_short), books, n, CHAMPIONS), seeds, books)
     floors = best_matches(guesses, n).where(f"rank = {n}").selectExpr("seed_row_id AS row_id", "score AS floor")
     short_seeds = checkpoint(seeds.where(is_short).join(floors, "row_id", "left").fillna({"floor": 0.0}))
 
@@ -189,18 +188,29 @@ def _up_to_each_term(vectors: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def _champion_candidates(seeds: DataFrame, books: DataFrame, n: int, champions: int) -> DataFrame:
-    """Per seed the books that score best when each of its terms counts only for that term's champions."""
-    per_term = (
-        top_per_group(postings(books), ["term_id"], [F.desc("weight"), "row_id"], champions)
+def _champion_candidates(seeds: DataFrame, books: Staged, n: int, champions: int) -> DataFrame:
+    """Per seed the books that score best when each of its terms counts only for that term's champions.
+
+    A larger catalog hides its best ``n`` among more near misses, so their number grows with its logarithm.
+    """
+    per_term = stage(
+        top_per_group(postings(books.frame), ["term_id"], [F.desc("weight"), "row_id"], champions)
         .groupBy("term_id")
         .agg(F.expr("collect_list(struct(row_id, weight)) AS entries"))
         .selectExpr("term_id", "entries.row_id AS champions", "entries.weight AS champion_weights")
     )
-    asking = postings(seeds.repartition("row_id")).toDF("seed_row_id", "term_id", "seed_weight")
-    offers = lookup_in_place(asking, stage(per_term), ["term_id"], "seed_row_id")
-    by_seed = offers.repartition("seed_row_id").sortWithinPartitions("seed_row_id")
-    return _map_buckets(by_seed, ["seed_row_id"], cosines.sum_champions, CANDIDATES_PER_ENTRY * n).drop("score")
+
+    def offers(vectors: DataFrame) -> DataFrame:
+        asking = postings(vectors).toDF("seed_row_id", "term_id", "seed_weight")
+        return lookup_in_place(asking, per_term, ["term_id"], partitioned_by="seed_row_id")
+
+    if per_term.fits_broadcast:
+        # A broadcast join leaves the rows of each seed next to each other.
+        by_seed = offers(seeds)
+    else:
+        by_seed = offers(seeds.repartition("row_id")).repartition("seed_row_id").sortWithinPartitions("seed_row_id")
+    wanted = n * max(3, books.rows.bit_length() // 3)
+    return _map_buckets(by_seed, ["seed_row_id"], cosines.sum_champions, wanted).drop("score")
 
 
 def _score_book_pairs(candidates: DataFrame, books: Staged) -> DataFrame:

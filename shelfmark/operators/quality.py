@@ -68,6 +68,22 @@ def unmatched_listings(base: DataFrame, detail: DataFrame) -> DataFrame:
     return keyless.unionByName(alone)
 
 
+def near_miss_listings(base: DataFrame, detail: DataFrame) -> DataFrame:
+    """The partnerless rows whose key the other feed has with different case, spacing or punctuation.
+
+    ``partner_row_id`` is the first such row of the other feed.
+    """
+    loose = {f"loose_{key}": F.regexp_replace(F.lower(key), r"[\p{P}\p{Z}\p{Cc}]", "") for key in BOOK_KEY}
+    partners = (
+        drop_null_keys(both_feeds(base, detail))
+        .withColumns(loose | {"feed": F.expr("IF(feed = 'base', 'detail', 'base')")})
+        .groupBy("feed", *loose)
+        .agg(F.min("row_id").alias("partner_row_id"))
+    )
+    lost = unmatched_listings(base, detail).where("reason = 'no_partner'").withColumns(loose)
+    return lookup(lost, partners, ["feed", *loose]).select("feed", "row_id", *BOOK_KEY, "partner_row_id")
+
+
 def merge_conflicts(base: DataFrame, detail: DataFrame) -> DataFrame:
     """The keys where the merge multiplies rows or the feeds disagree on rating or price.
 
@@ -133,7 +149,7 @@ def _rating_classes(feed: DataFrame, suffix: str, undescribed: str) -> DataFrame
     own_class = F.when(F.count("*").over(listing) > 1, F.min("row_id").over(listing))
     classes = (
         dedupe_rows(feed, count_as="_copies")
-        .select(*BOOK_KEY, "row_id", "rating", "_copies", own_class.alias("_own"), F.expr(undescribed).alias("undescribed"))
+        .withColumns({"_own": own_class, "undescribed": F.expr(undescribed)})
         .groupBy(*BOOK_KEY, "_own", "rating", "undescribed")
         .agg(
             F.expr("coalesce(_own, min(row_id)) AS class"),

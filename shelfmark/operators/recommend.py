@@ -3,8 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from shelfmark.functions.scores import best_first
 from shelfmark.operators.clusters import cluster_sizes
 from shelfmark.operators.joins import attach_rows, lookup
 from shelfmark.operators.ordering import priority_union, top_per_group
@@ -43,11 +43,11 @@ class Recommender:
 
     def content(self, n: int = 10) -> DataFrame:
         """The books whose text is closest to the seed's, with their ``score``."""
-        return self._listed(self._content_lists, n)
+        return attach_rows(self._catalog, self._staged(self._content_lists, n))
 
     def cluster(self, n: int = CLUSTER_LIST_LENGTH) -> DataFrame:
         """The first books of the seed's ``cluster`` in table order, which may include the seed."""
-        return self._listed(self._cluster_lists, n)
+        return attach_rows(self._catalog, self._staged(self._cluster_lists, n))
 
     def hybrid(self, n: int = 5) -> DataFrame:
         """The content list without repeated books, topped up from the cluster list. Scores are not blended."""
@@ -73,6 +73,15 @@ class Recommender:
         lists = best_matches(others.select("seed_row_id", "row_id", "score"), n)
         return attach_rows(self._catalog, self._per_query(lists))
 
+    def reasons(self, n: int = 10, n_terms: int = 3) -> DataFrame:
+        """Per entry of the content lists, the shared terms with the largest ``contribution`` to its score."""
+        entries = self._staged(self._content_lists, n).frame.join(self.seeds.frame, "query_id").drop("score")
+        seeds = weights_of_seeds(self._weights, self.seeds).toDF("seed_row_id", "term", "seed_weight")
+        shared = lookup(attach_rows(self._weights, entries), seeds, ["seed_row_id", "term"]).selectExpr(
+            "query_id", "rank", "row_id", "term", "seed_weight * weight AS contribution"
+        )
+        return top_per_group(shared, ["query_id", "rank"], best_first("term", "contribution"), n_terms, "position")
+
     def similarities(self) -> DataFrame:
         """``query_id``, ``seed_row_id``, ``row_id`` and ``score`` of all books that share a term with the seed."""
         return lookup(self._scores(self._weights), self.seeds, ["seed_row_id"])
@@ -96,13 +105,13 @@ class Recommender:
         firsts = top_per_group(self._labels, ["cluster"], ["row_id"], n).join(cluster_sizes(self._labels), "cluster")
         return self.seed_clusters().join(firsts, "cluster")
 
-    def _listed(self, build: Callable[[int], DataFrame], n: int) -> DataFrame:
-        """Catalog rows for lists of length ``n``, cut from longer ones if these are at hand."""
+    def _staged(self, build: Callable[[int], DataFrame], n: int) -> Staged:
+        """Lists of length ``n``, cut from longer ones if these are at hand."""
         length, lists = self._lists.get(build.__name__, (-1, None))
         if length < n:
             lists = stage(build(n))
             self._lists[build.__name__] = n, lists
-        return attach_rows(self._catalog, lists.narrowed(lambda entries: entries.where(f"rank <= {n}")))
+        return lists.narrowed(lambda entries: entries.where(f"rank <= {n}"))
 
 
 def same_cluster_rows(labelled: DataFrame, seeds: DataFrame) -> DataFrame:

@@ -109,5 +109,12 @@ def price_vs_rating(catalog: DataFrame) -> DataFrame:
 
 
 def uniform_sample(catalog: DataFrame, n: int = 1000, seed: int = 42) -> DataFrame:
-    """Exactly ``n`` rows, all equally likely, and the same ones however the table is stored or split."""
-    return catalog.orderBy(F.xxhash64(F.lit(seed), "row_id"), "row_id").limit(n)
+    """Exactly ``n`` rows, all equally likely, and the same ones however the table is stored or split.
+
+    The rows with the lowest hashes are drawn. Only those whose hash is low enough to stand a chance are
+    sorted, so that thousands of tasks do not send ``n`` rows each to one.
+    """
+    lot = F.xxhash64(F.lit(seed), "row_id")
+    # About 2n + 100 rows stay in the draw; the chance that fewer than n do is below 1e-40.
+    share = (2 * n + 100) / max(catalog.count(), 1)
+    return catalog.where(lot / 2.0**64 + 0.5 <= share).orderBy(lot, "row_id").limit(n)

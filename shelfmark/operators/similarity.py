@@ -49,4 +49,5 @@ def top_similar(scores: DataFrame, catalog: DataFrame, seeds: DataFrame, n: int)
         .groupBy("seed_row_id", "row_id")
         .agg(F.max("score").alias("score"))
     )
-    return best_matches(entries, n + 1).where("rank > 1").selectExpr("seed_row_id", "rank - 1 AS rank", "row_id", "score")
+    listed = best_matches(entries, n + 1).where("rank > 1")
+    return listed.selectExpr("seed_row_id", "rank - 1 AS rank", "row_id", "score")

@@ -45,8 +45,9 @@ def fit_rating_model(
     if not deviation:
         return RatingModel(mean, {})
 
-    explained = f"pow(sum(weight * (rating - {mean!r}D)) / (sum(weight * weight) + {penalty}), 2) * sum(weight * weight)"
-    alone = weights.join(rated, "row_id").groupBy("term").agg(F.expr(f"{explained} AS score"))
+    slope = f"sum(weight * (rating - {mean!r}D)) / (sum(weight * weight) + {penalty})"
+    explained = F.expr(f"pow({slope}, 2) * sum(weight * weight) AS score")
+    alone = weights.join(rated, "row_id").groupBy("term").agg(explained)
     chosen = [row.term for row in alone.orderBy(*best_first("term")).take(n_terms)]
     if not chosen:
         return RatingModel(mean, {})

@@ -85,7 +85,7 @@ def _raw_weights(documents: DataFrame, vocabulary: Staged, text: str) -> DataFra
     document are then local.
     """
     counts = _counts(documents.select("row_id", text).repartition("row_id"), text)
-    return lookup_in_place(counts, vocabulary, ["term"], "row_id").withColumn("raw", F.expr("n * idf"))
+    return lookup_in_place(counts, vocabulary, ["term"]).withColumn("raw", F.expr("n * idf"))
 
 
 def tfidf_weights(documents: DataFrame, vocabulary: DataFrame | Staged, text: str = TEXT) -> DataFrame:

@@ -53,7 +53,7 @@ def predict_rating_from_text(spark: SparkSession, data_dir: DataDir, out_dir: st
 
 def recommender_precision(spark: SparkSession, data_dir: DataDir, n: int = 5) -> DataFrame:
     """Score the content, cluster and hybrid recommenders by the share of well-rated books they list."""
-    recommender = Inputs(spark, data_dir).recommender()
+    recommender = Inputs(spark, data_dir).hybrid_recommender()
     lists = {"hybrid": recommender.hybrid(n), "content": recommender.content(n), "cluster": recommender.cluster(n)}
     return evaluation.list_precision(lists)
 
@@ -64,8 +64,8 @@ def compare_recommenders(spark: SparkSession, data_dir: DataDir, n: int = 5) ->
     labels = kmeans.fit_labels(inputs.vectors)
     weights = tfidf.postings(inputs.vectors.frame.repartition("row_id")).withColumnRenamed("term_id", "term")
     recommender = Recommender(inputs.books, inputs.queries(), weights, labels)
-    lists = {"content": recommender.content(n), "cluster": recommender.cluster(n), "hybrid": recommender.hybrid_cards(n)}
+    methods = {"content": recommender.content, "cluster": recommender.cluster, "hybrid": recommender.hybrid_cards}
     shown = ["query_id", "method", "rank", "row_id", *BOOK_CARD]
-    entries = stack([rows.withColumn("method", F.lit(method)).select(*shown) for method, rows in lists.items()])
+    entries = stack([method(n).withColumn("method", F.lit(name)).select(*shown) for name, method in methods.items()])
     seeds = recommender.seed_clusters().withColumnRenamed("cluster", "seed_cluster")
     return attach_rows(labels, entries).join(seeds, "query_id").select(*shown, "cluster", "seed_cluster")

@@ -52,7 +52,8 @@ def top_rated_books(
     spark: SparkSession, data_dir: DataDir, genre: str = ALL_GENRES, min_rating: float = GOOD_RATING, n: int = 5
 ) -> DataFrame:
     """List the best-rated books under one setting of the dashboard's controls."""
-    shown = selection.filter_min_rating(selection.filter_genre(Inputs(spark, data_dir).books_with_genre, genre), min_rating)
+    of_genre = selection.filter_genre(Inputs(spark, data_dir).books_with_genre, genre)
+    shown = selection.filter_min_rating(of_genre, min_rating)
     return selection.book_cards(selection.top_rated_books(shown, n), "position", "row_id")
 
 

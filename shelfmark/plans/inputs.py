@@ -4,6 +4,7 @@ import os
 from collections.abc import Sequence
 from functools import cached_property
 
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import tfidf
@@ -14,7 +15,7 @@ from shelfmark.operators.recommend import Recommender
 from shelfmark.operators.search import title_query
 from shelfmark.sources.staging import checkpoint
 from shelfmark.sources.store import Store, Version
-from shelfmark.sources.tables import checked, stream_table, table_path
+from shelfmark.sources.tables import checked, literal_table, stream_table, table_path
 
 DataDir = str | Sequence[str]
 
@@ -79,7 +80,11 @@ class Inputs:
 
     @cached_property
     def stop_words(self) -> DataFrame:
-        return self.table("stop_words")
+        """The table of that name, or Spark's English list if there is none."""
+        try:
+            return self.table("stop_words")
+        except FileNotFoundError:
+            return literal_table(self._spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
 
     @cached_property
     def centres(self) -> DataFrame:
@@ -117,7 +122,9 @@ class Inputs:
     def queries(self, title: str | None = None, literal: bool = False) -> DataFrame:
         return self.table("title_queries") if title is None else title_query(self._spark, title, not literal)
 
-    def recommender(self, title: str | None = None, literal: bool = False) -> Recommender:
-        """A recommender that has both weights and labels."""
+    def content_recommender(self, title: str | None = None, literal: bool = False) -> Recommender:
+        return Recommender(self.books, self.queries(title, literal), self.weights)
+
+    def hybrid_recommender(self, title: str | None = None, literal: bool = False) -> Recommender:
         weights = self.shared_weights
         return Recommender(self.books, self.queries(title, literal), weights, self.labels(weights))

@@ -15,8 +15,11 @@ def upsert_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     applied = stored.notes.get("deliveries", [])
     if delivery not in applied:
         catalog = stored.read("books") if "books" in stored else inputs.books
+        withdrawn = [stored.read("withdrawn_books")] if "withdrawn_books" in stored else []
+        first_new_id = maintenance.next_row_id(catalog, *withdrawn)
+        cleaned = cleaning.clean_catalog(*inputs.feeds)
         with store.commit(deliveries=[*applied, delivery]) as draft:
-            draft.overwrite("books", maintenance.upsert_catalog(catalog, cleaning.clean_catalog(*inputs.feeds)))
+            draft.overwrite("books", maintenance.upsert_catalog(catalog, cleaned, first_new_id))
     return store.read("books")
 
 

@@ -12,8 +12,8 @@ from shelfmark.sources.store import Store
 def profile_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Show the shape, column names and null counts of both feeds and the stored catalog."""
     inputs = Inputs(spark, data_dir)
-    names = ["catalog_base", "catalog_detail", "books"]
-    return stack([quality.profile_table(inputs.table(name)).select(F.lit(name).alias("table_name"), "*") for name in names])
+    profiles = {name: quality.profile_table(inputs.table(name)) for name in ("catalog_base", "catalog_detail", "books")}
+    return stack([profile.select(F.lit(name).alias("table_name"), "*") for name, profile in profiles.items()])
 
 
 def validate_listings(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -29,6 +29,11 @@ def unmatched_listings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return quality.unmatched_listings(*Inputs(spark, data_dir).feeds)
 
 
+def near_miss_listings(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """List the lost feed rows that would have a partner if case, spacing and punctuation were ignored."""
+    return quality.near_miss_listings(*Inputs(spark, data_dir).feeds)
+
+
 def merge_conflicts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the keys where the merge multiplies rows or the feeds disagree on rating or price."""
     return quality.merge_conflicts(*Inputs(spark, data_dir).feeds)

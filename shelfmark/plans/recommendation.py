@@ -28,24 +28,41 @@ def resolve_seed(spark: SparkSession, data_dir: DataDir, title: str | None = Non
     return stack([outcomes.where("row_id IS NULL"), attach_rows(books, outcomes)])
 
 
-def seed_similarity(spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False) -> DataFrame:
+def seed_similarity(
+    spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False
+) -> DataFrame:
     """Score the whole catalog against the book that each query resolves to."""
-    inputs = Inputs(spark, data_dir)
-    scores = Recommender(inputs.books, inputs.queries(title, literal), inputs.weights).similarities()
+    scores = Inputs(spark, data_dir).content_recommender(title, literal).similarities()
     return scores.select("query_id", "row_id", "seed_row_id", "score")
 
 
 def recommend_content(
-    spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 10, full_rows: bool = False
+    spark: SparkSession,
+    data_dir: DataDir,
+    title: str | None = None,
+    literal: bool = False,
+    n: int = 10,
+    full_rows: bool = False,
 ) -> DataFrame:
     """Recommend the books whose text is closest to that of the matched book."""
-    inputs = Inputs(spark, data_dir)
-    lists = Recommender(inputs.books, inputs.queries(title, literal), inputs.weights).content(n)
+    lists = Inputs(spark, data_dir).content_recommender(title, literal).content(n)
     return lists if full_rows else lists.select(*_ENTRY, "score")
 
 
+def explain_recommendations(
+    spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 10
+) -> DataFrame:
+    """Show why each book of a content list is there: the three shared terms that add most to its score."""
+    return Inputs(spark, data_dir).content_recommender(title, literal).reasons(n)
+
+
 def recommend_cluster(
-    spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 10, full_rows: bool = False
+    spark: SparkSession,
+    data_dir: DataDir,
+    title: str | None = None,
+    literal: bool = False,
+    n: int = 10,
+    full_rows: bool = False,
 ) -> DataFrame:
     """Recommend the first books of the matched book's cluster."""
     inputs = Inputs(spark, data_dir)
@@ -57,22 +74,21 @@ def recommend_hybrid(
     spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 5
 ) -> DataFrame:
     """The dashboard's recommender: books of similar text first, then books of the same cluster."""
-    return Inputs(spark, data_dir).recommender(title, literal).hybrid(n).select(*_ENTRY, "leg")
+    return Inputs(spark, data_dir).hybrid_recommender(title, literal).hybrid(n).select(*_ENTRY, "leg")
 
 
 def recommend_hybrid_cards(
     spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 5
 ) -> DataFrame:
     """A hybrid whose content results are told apart only by title, author and rating."""
-    return Inputs(spark, data_dir).recommender(title, literal).hybrid_cards(n).select(*_ENTRY, "leg")
+    return Inputs(spark, data_dir).hybrid_recommender(title, literal).hybrid_cards(n).select(*_ENTRY, "leg")
 
 
 def recommend_hidden_gems(
     spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 5
 ) -> DataFrame:
     """Recommend the hidden gems that are closest in text to the matched book."""
-    inputs = Inputs(spark, data_dir)
-    return Recommender(inputs.books, inputs.queries(title, literal), inputs.weights).hidden_gems(n).select(*_ENTRY, "score")
+    return Inputs(spark, data_dir).content_recommender(title, literal).hidden_gems(n).select(*_ENTRY, "score")
 
 
 def recommend_from_feeds(
@@ -118,7 +134,9 @@ def author_neighbours(spark: SparkSession, data_dir: DataDir, n: int = 5) -> Dat
     return collaborative.cosine_knn(rating_matrix(spark, data_dir), "author", "book_name", n)
 
 
-def factorize_rating_matrix(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, n: int = 5) -> DataFrame:
+def factorize_rating_matrix(
+    spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, n: int = 5
+) -> DataFrame:
     """Learn and store latent factors, and list for each author the other titles predicted to rate best."""
     matrix = checkpoint(rating_matrix(spark, data_dir))
     model = factorization.factorize(matrix)

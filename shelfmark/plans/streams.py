@@ -78,7 +78,7 @@ def stream_recommendations(spark: SparkSession, data_dir: DataDir, out_dir: str
     """Answer each request once, from the hybrid lists that the first run stores as ``lists``."""
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     if "lists" not in store.current():
-        store.overwrite(lists=inputs.recommender().hybrid().select("query_id", "rank", "row_id", *BOOK_CARD))
+        store.overwrite(lists=inputs.hybrid_recommender().hybrid().select("query_id", "rank", "row_id", *BOOK_CARD))
     return requests.follow_requests(inputs.stream("app_requests"), store.read("lists"), store).drain().read("answers")
 
 

@@ -42,16 +42,20 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_delivery_folder(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the ``path`` of each new file. Files must be moved into the folder complete."""
+    """A stream of each new file's ``path`` and ``file_name``. Files must be moved into the folder complete.
+
+    A name with a glob character makes Spark deliver the folder's other files again, so expect repeats.
+    """
     reader = file_stream(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return reader.option("pathGlobFilter", _FEED_FILES).load(folder).select("path")
+    arrivals = reader.option("pathGlobFilter", _FEED_FILES).load(folder)
+    return arrivals.selectExpr("path", "substring_index(path, '/', -1) AS file_name")
 
 
 def read_arrivals(batch: DataFrame) -> DataFrame:
-    """The records of one batch of ``watch_delivery_folder``, which has at most ``files_per_batch`` rows."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.collect()]
+    """The records of the files that one batch of ``watch_delivery_folder`` names."""
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.select("path").distinct().collect()]
     if not paths:
-        return split_deliveries(batch.selectExpr("path AS file_name", "path AS feed", "path AS csv_text"))
+        return split_deliveries(batch.selectExpr("file_name", "'' AS feed", "'' AS csv_text"))
     return _records(batch.sparkSession, paths)
 
 
@@ -75,6 +79,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
         "file_name",
         "feed",
         "place",
+        "quotes",
         "IF((so_far - quotes) % 2 = 1, '\"', '') AS reopening",
         "IF(so_far % 2 = 1, '\"', '') AS closing",
         r"IF(so_far % 2 = 1, value, regexp_replace(value, r'\r\z', '')) AS line",
@@ -82,8 +87,9 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     filled = marked.where("line <> '' OR reopening <> ''").withColumn("starts", F.expr("IF(reopening = '', 1, 0)"))
     numbered = checkpoint(running_total(filled, ["file_name"], "place", "starts", "number"))
 
-    well_quoted = csv_text.is_well_quoted(F.concat("reopening", "line", "closing"))
-    files = stage(marked.groupBy("file_name", "feed").agg(F.every(well_quoted).alias("well_quoted")))
+    all_lines_sound = F.every(csv_text.is_well_quoted(F.concat("reopening", "line", "closing")))
+    well_quoted = all_lines_sound & (F.sum("quotes") % 2 == 0)
+    files = stage(marked.groupBy("file_name", "feed").agg(well_quoted.alias("well_quoted")))
     sound = lookup(numbered, files, ["file_name", "feed"], spread_by=["place"]).where("well_quoted")
     records = sound.groupBy("file_name", "feed", F.expr("number - 1 AS record_no")).agg(
         F.array_join(F.expr("sort_array(collect_list(struct(place, line))).line"), "\n").alias("text")

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from shelfmark.settings import BROADCAST_TABLE_BYTES
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"
 
 _ROW_OVERHEAD_BYTES = 32
+_REPORT_SECONDS = 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -63,12 +65,19 @@ def stage(table: DataFrame | Staged) -> Staged:
     if isinstance(table, Staged):
         return table
     widths = [str(_ROW_OVERHEAD_BYTES), *(_width(field) for field in table.schema)]
-    size = Observation()
-    frame = checkpoint(
-        table.observe(size, F.expr("count(*) AS rows"), F.expr(f"sum(0L + {' + '.join(widths)}) AS bytes"))
-    )
-    measured = size.get
-    return Staged(frame, measured["rows"], measured["bytes"] or 0)
+    measures = [F.expr("count(*) AS rows"), F.expr(f"coalesce(sum(0L + {' + '.join(widths)}), 0) AS bytes")]
+    observation = Observation()
+    frame = checkpoint(table.observe(observation, *measures))
+    return Staged(frame, **(_reported(observation) or frame.agg(*measures).first().asDict()))
+
+
+def _reported(observation: Observation) -> dict:
+    """The observed values, or none. They travel as an event, which a busy cluster may drop for good."""
+    values = {}
+    waiting = Thread(target=lambda: values.update(observation.get), daemon=True)
+    waiting.start()
+    waiting.join(_REPORT_SECONDS)
+    return values
 
 
 def _width(field: T.StructField) -> str:

@@ -35,10 +35,10 @@ def follow_delivery_folder(folder: str, store: Store) -> StreamJob:
     """The same for the files that land in a folder."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        empty = empty_files(store.spark, folder)
-        if "file_log" in draft:
-            empty = empty.join(draft.read("file_log"), "file_name", "left_anti")
-        _load(read_arrivals(batch).unionByName(empty), draft)
+        def unseen(files: DataFrame) -> DataFrame:
+            return files.join(draft.read("file_log"), "file_name", "left_anti") if "file_log" in draft else files
+
+        _load(read_arrivals(unseen(batch)).unionByName(unseen(empty_files(store.spark, folder))), draft)
 
     return StreamJob(watch_delivery_folder(store.spark, folder), store, update)
 

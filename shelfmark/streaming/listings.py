@@ -38,6 +38,10 @@ def current_listings(version: Version) -> DataFrame:
     return listed.select(*BOOK_KEY, "rating", "number_of_reviews", "price", "update_id", "observed_at")
 
 
+def set_aside_updates(version: Version) -> DataFrame:
+    return _IGNORED.read(version)
+
+
 def follow_hidden_gems(updates: DataFrame, store: Store) -> StreamJob:
     """Keep the moments at which listings entered and left the hidden gems; read them with ``gem_history``.
 

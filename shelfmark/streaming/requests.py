@@ -19,8 +19,8 @@ def follow_requests(requests: DataFrame, lists: DataFrame | Staged, store: Store
     lists = stage(lists)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        answers = lookup(checkpoint(batch), lists, ["query_id"], "left", spread_by=["request_id"])
-        draft.append("answers", answers.fillna({"rank": 0}).select("request_id", "rank", "query_id", "row_id", *BOOK_CARD))
+        answers = lookup(checkpoint(batch), lists, ["query_id"], "left", spread_by=["request_id"]).fillna({"rank": 0})
+        draft.append("answers", answers.select("request_id", "rank", "query_id", "row_id", *BOOK_CARD))
 
     return StreamJob(requests.select("request_id", "query_id").dropDuplicates(["request_id"]), store, update)
 
