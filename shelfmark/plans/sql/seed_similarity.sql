@@ -1,5 +1,4 @@
-SELECT query_id, b.row_id, s.row_id AS seed_row_id, sum(a.weight * b.weight) AS score
-FROM resolve_seed s
-JOIN tfidf_weights a ON a.row_id = s.row_id
-JOIN tfidf_weights b ON b.term = a.term
-GROUP BY query_id, b.row_id, s.row_id
+SELECT query_id, b.row_id, seed_row_id, sum(a.weight * b.weight) AS score
+FROM seed_weights a
+JOIN tfidf_weights b USING (term)
+GROUP BY query_id, b.row_id, seed_row_id
