@@ -1,18 +1,12 @@
 """Collaborative filtering. The catalog knows no readers, so authors stand in for them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.scores import best_first
-from shelfmark.operators.joins import lookup, pair_up
-from shelfmark.operators.ordering import number_rows, stack, top_per_group, top_rows
-from shelfmark.sources.staging import Staged, checkpoint, stage
-
-# Unit weights are rounded here, so that values which differ only by float noise count as equal.
-_WEIGHT_DECIMALS = 14
-
-_DEEPENING = 16
-_MAX_TOP_ROWS = 10_000
+from shelfmark.operators.joins import lookup
+from shelfmark.operators.ordering import number_rows
+from shelfmark.operators.rating_neighbours import cosine_knn
+from shelfmark.sources.staging import Staged
 
 
 def rating_matrix(catalog: DataFrame) -> DataFrame:
@@ -35,124 +29,8 @@ def widen(matrix: DataFrame, columns: Staged) -> DataFrame:
     return placed.groupBy("author").agg(F.expr(cells)).selectExpr("author", f"{ratings} AS ratings")
 
 
-def cosine_knn(matrix: DataFrame, item: str, feature: str, n: int = 5, seeds: DataFrame | None = None) -> DataFrame:
-    """The exact ``n`` nearest items of each item (or of ``seeds``), as ``rank``, ``neighbour`` and ``score``.
-
-    All items compete, the seed itself and those that share nothing with it too; ties go by name.
-
-    Pairing all titles of a prolific author would take quadratic time. So a seed's most widely shared
-    feature, its *anchor*, is never expanded: of the items that share only the anchor, just the heaviest can
-    be listed, and of the items that share nothing, just the first by name. Both lists are read to some
-    depth, and *bounds* stand in for the best that their unread rest could offer. A seed whose top ``n``
-    holds no bound is settled; the few others are tried again at a greater depth.
-    """
-    items, cells = _unit_vectors(matrix.selectExpr(f"{item} AS item", f"{feature} AS feature", "rating"))
-    pending, asking = items.frame, cells.frame
-    if seeds is not None:
-        wanted = stage(seeds.selectExpr(f"{item} AS item").distinct())
-        pending = lookup(pending, wanted, ["item"], "left_semi", spread_by=["item"])
-        asking = lookup(asking, wanted, ["item"], "left_semi", spread_by=["feature"])
-
-    settled, depth = [], n + 2
-    while True:
-        candidates = _off_anchor(asking, cells).unionByName(_to_depth(pending, items, cells, depth))
-        scored = candidates.groupBy("seed", "item", "is_bound").agg(
-            F.expr("coalesce(max(off_anchor), 0) + coalesce(max(on_anchor), 0) AS score")
-        )
-        best = top_per_group(scored, ["seed"], [*best_first("item"), "is_bound"], n)
-        lists = checkpoint(best.withColumn("is_open", F.max("is_bound").over(Window.partitionBy("seed"))))
-        settled.append(lists.where("NOT is_open").selectExpr(f"seed AS {item}", "rank", "item AS neighbour", "score"))
-        still_open = stage(lists.where("is_open AND rank = 1").selectExpr("seed AS item"))
-        if not still_open.rows:
-            return stack(settled)
-        pending = lookup(items.frame, still_open, ["item"], "left_semi", spread_by=["item"])
-        asking = lookup(cells.frame, still_open, ["item"], "left_semi", spread_by=["feature"])
-        depth *= _DEEPENING
-
-
-def _unit_vectors(entries: DataFrame) -> tuple[Staged, Staged]:
-    """All items with their ``anchor`` and ``anchor_weight``, and the same for each non-zero unit ``weight``."""
-    entries = checkpoint(entries)
-    shared = entries.groupBy("feature").agg(F.count("*").alias("sharers")).where("sharers > 1")
-    anchor = "max(IF(rating = 0, NULL, struct(coalesce(sharers, 1) AS sharers, feature, rating))) AS anchor"
-
-    def unit(rating: str) -> str:
-        return f"rint(try_divide({rating}, length) * 1e{_WEIGHT_DECIMALS}) / 1e{_WEIGHT_DECIMALS}"
-
-    items = stage(
-        lookup(entries, shared, ["feature"], "left", spread_by=["item"])
-        .groupBy("item")
-        .agg(F.expr("sqrt(sum(rating * rating)) AS length"), F.expr(anchor))
-        .selectExpr("item", "length", "anchor.feature AS anchor", f"{unit('anchor.rating')} AS anchor_weight")
-    )
-    cells = lookup(entries, items, ["item"], spread_by=["feature"]).selectExpr(
-        "item", "feature", f"{unit('rating')} AS weight", "anchor", "anchor_weight"
-    )
-    return items, stage(cells.where("weight <> 0"))
-
-
-def _off_anchor(asking: DataFrame, cells: Staged) -> DataFrame:
-    """All items that share with a seed some feature other than its anchor, with both parts of the score."""
-    seeds = asking.where("feature <> anchor").withColumnsRenamed({"item": "seed", "weight": "seed_weight"})
-    weights = cells.narrowed(lambda rows: rows.select("item", "feature", "weight"))
-    partners = (
-        pair_up(seeds, weights.frame, ["feature"], "seed", "item")
-        .groupBy("seed", "item", F.col("anchor").alias("feature"), "anchor_weight")
-        .agg(F.expr("sum(seed_weight * weight) AS off_anchor"))
-    )
-    return lookup(partners, weights, ["item", "feature"], "left", spread_by=["seed"]).selectExpr(
-        "seed", "item", "false AS is_bound", "off_anchor", "anchor_weight * weight AS on_anchor"
-    )
-
-
-def _to_depth(pending: DataFrame, items: Staged, cells: Staged, depth: int) -> DataFrame:
-    """For each seed the first ``depth`` items by name and by weight on its anchor, and bounds for the rest."""
-    names = items.frame.select("item")
-    if depth < _MAX_TOP_ROWS:
-        first_names = stage(top_rows(names, ["item"], depth + 1, "place"))
-    else:
-        first_names = stage(number_rows(names, ["item"], "place", start=1).frame.where(f"place <= {depth + 1}"))
-    seeds = pending.selectExpr("item AS seed", "anchor AS feature", "sign(anchor_weight) AS sign", "anchor_weight")
-    places = seeds.selectExpr("seed", f"explode(sequence(1, {first_names.rows})) AS place")
-    by_name = lookup(places, first_names, ["place"], spread_by=["seed"]).selectExpr(
-        "seed", "item", f"place > {depth} AS is_bound"
-    )
-
-    # The first names need their true scores, so seeds of either sign are offered their cells too.
-    named = first_names.narrowed(lambda rows: rows.where(f"place <= {depth}"))
-    named_cells = lookup(cells.frame, named, ["item"], "left_semi", spread_by=["feature"]).selectExpr(
-        "feature", "explode(array(1D, -1D)) AS sign", "item", "weight", "false AS is_bound"
-    )
-    offers = _heaviest(cells.frame, depth).unionByName(named_cells)
-    by_weight = lookup(seeds, offers, ["feature", "sign"], spread_by=["seed"]).selectExpr(
-        "seed", "item", "is_bound", "CAST(NULL AS double) AS off_anchor", "anchor_weight * weight AS on_anchor"
-    )
-    return stack([by_weight, by_name])
-
-
-def _heaviest(cells: DataFrame, depth: int) -> DataFrame:
-    """Per feature and sign the ``depth`` heaviest cells, and two bounds if there are more.
-
-    One bound is the next cell. The other has the next lower weight and no name, which sorts first: scores
-    are compared rounded, so a slightly lighter item could still win a tie by its name.
-    """
-    group, heaviest_first = ["feature", "sign"], F.abs("weight").desc()
-    signed = cells.selectExpr("feature", "sign(weight) AS sign", "item", "weight")
-    leading = top_per_group(signed, group, [heaviest_first, "item"], depth + 1)
-    levels = top_per_group(signed.drop("item").distinct(), group, [heaviest_first], depth + 2).select(
-        *group, "weight", F.lead("weight").over(Window.partitionBy(*group).orderBy(heaviest_first)).alias("lighter")
-    )
-    lighter = leading.where(f"rank > {depth}").join(levels.where("lighter IS NOT NULL"), [*group, "weight"])
-    return stack(
-        [
-            leading.selectExpr(*group, "item", "weight", f"rank > {depth} AS is_bound"),
-            lighter.selectExpr(*group, "lighter AS weight", "true AS is_bound"),
-        ]
-    )
-
-
 def recommend_titles(matrix: DataFrame, queries: DataFrame, n: int = 5) -> DataFrame:
     """Per title query the nearest titles. Here ``title_pattern`` is an exact, case-sensitive title."""
     asked = queries.selectExpr("query_id", "title_pattern AS book_name")
-    lists = cosine_knn(matrix, "book_name", "author", n, seeds=asked)
+    lists = cosine_knn(matrix, "book_name", "author", n, wanted=asked)
     return asked.join(lists, "book_name").selectExpr("query_id", "rank", "neighbour AS book_name", "score")

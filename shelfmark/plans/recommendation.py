@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators import cleaning, collaborative, factorization, features, search, tfidf
 from shelfmark.operators.joins import attach_rows
 from shelfmark.operators.ordering import stack
+from shelfmark.operators.rating_neighbours import cosine_knn
 from shelfmark.operators.recommend import Recommender
 from shelfmark.plans.inputs import DataDir, Inputs
 from shelfmark.sources.schemas import BOOK_CARD, BOOK_KEY
@@ -124,14 +125,14 @@ def recommend_collaborative(spark: SparkSession, data_dir: DataDir, title: str |
 
 def title_neighbours(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, n: int = 5) -> DataFrame:
     """Store every title's collaborative recommendations as ``title_neighbours``, sorted for lookup."""
-    lists = collaborative.cosine_knn(rating_matrix(spark, data_dir), "book_name", "author", n)
+    lists = cosine_knn(rating_matrix(spark, data_dir), "book_name", "author", n)
     by_title = lists.repartitionByRange("book_name").sortWithinPartitions("book_name", "rank")
     return Store(spark, out_dir).overwrite(title_neighbours=by_title).read("title_neighbours")
 
 
 def author_neighbours(spark: SparkSession, data_dir: DataDir, n: int = 5) -> DataFrame:
     """Find every author's nearest authors by the titles they share."""
-    return collaborative.cosine_knn(rating_matrix(spark, data_dir), "author", "book_name", n)
+    return cosine_knn(rating_matrix(spark, data_dir), "author", "book_name", n)
 
 
 def factorize_rating_matrix(

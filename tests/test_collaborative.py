@@ -5,6 +5,7 @@ import pytest
 
 from shelfmark.functions.scores import rmse
 from shelfmark.operators import collaborative, factorization
+from shelfmark.operators.rating_neighbours import cosine_knn
 from shelfmark.operators.search import title_query
 from shelfmark.plans import recommendation
 from shelfmark.sources.store import Store
@@ -33,8 +34,8 @@ def mixed_signs() -> list[tuple]:
 
 HARD_MATRICES = {
     "mixed signs": mixed_signs(),
-    "zeros lie far down the alphabet": [("A", f"T{i:03}", 4.0) for i in range(150)]
-    + [("A", "U", -1.0), ("B", "V", 4.0), ("B", "W", 0.0)],
+    "zeros lie far down the alphabet": [("A", "U", -1.0), ("B", "V", 4.0), ("B", "W", 0.0)]
+    + [(author, f"T{i:03}", 4.0) for i in range(150) for author in ("A", f"C{i}")],
     "lighter titles win rounded ties by name": [("A", "Z", 4.0)]
     + [cell for i in range(30) for cell in (("A", f"T{i:02}", 4.0), (f"B{i}", f"T{i:02}", 3.0 - i * 1e-11))],
 }
@@ -53,10 +54,17 @@ def test_neighbours_stay_exact_where_shallow_lists_would_mislead(spark, tmp_path
 
 def test_the_titles_of_a_prolific_author_are_never_paired(spark):
     matrix = spark.range(60_000).selectExpr("'A' AS author", "lpad(id, 5, '0') AS book_name", "1D + id % 4 AS rating")
-    lists = collaborative.cosine_knn(matrix, "book_name", "author", n=2).groupBy("rank", "neighbour").count()
+    lists = cosine_knn(matrix, "book_name", "author", n=2).groupBy("rank", "neighbour").count()
     assert_same_rows(lists, [(1, "00000", 60_000), (2, "00001", 60_000)])
 
 
+def test_nor_are_the_titles_that_two_prolific_authors_share(spark):
+    titles = spark.range(60_000).selectExpr("explode(array('A', 'B')) AS author", "lpad(id, 5, '0') AS book_name", "id")
+    matrix = titles.selectExpr("*", "IF(author = 'A', 5D, 1D + id % 3) AS rating")
+    lists = cosine_knn(matrix, "book_name", "author", n=1).groupBy("neighbour").count()
+    assert_same_rows(lists, [(f"0000{first}", 20_000) for first in range(3)])
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     """A matrix of rank two, cut into known and held-out cells, and the factors learnt from the known ones."""
