@@ -97,7 +97,8 @@ class Inputs:
     @cached_property
     def _stored_weights(self) -> DataFrame | None:
         home = self._home_of_books
-        return home.read("term_weights") if isinstance(home, Version) and "term_weights" in home else None
+        are_current = isinstance(home, Version) and home.written_together("books", "term_weights")
+        return home.read("term_weights") if are_current else None
 
     @cached_property
     def weights(self) -> DataFrame:

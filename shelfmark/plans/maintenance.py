@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import cleaning, maintenance
 from shelfmark.plans.inputs import DataDir, Inputs
-from shelfmark.sources.store import Store
+from shelfmark.sources.store import Store, Version
 from shelfmark.sources.tables import fingerprint
 
+# Changing the catalog outdates these columns. The later preparation stages add them again.
+_DERIVED = ["genre", "combined_features", "popularity", "cluster"]
+
+
+def _catalog(stored: Version, inputs: Inputs) -> DataFrame:
+    return (stored.read("books") if "books" in stored else inputs.books).drop(*_DERIVED)
+
 
 def upsert_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Clean the delivered feeds and let them replace the books they list. A known delivery is passed over."""
@@ -14,7 +21,7 @@ def upsert_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str | None =
     stored, delivery = store.current(), fingerprint(*inputs.feeds)
     applied = stored.notes.get("deliveries", [])
     if delivery not in applied:
-        catalog = stored.read("books") if "books" in stored else inputs.books
+        catalog = _catalog(stored, inputs)
         withdrawn = [stored.read("withdrawn_books")] if "withdrawn_books" in stored else []
         first_new_id = maintenance.next_row_id(catalog, *withdrawn)
         cleaned = cleaning.clean_catalog(*inputs.feeds)
@@ -31,7 +38,7 @@ def apply_listing_updates(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     stored, updates = store.current(), inputs.table("listing_updates")
-    catalog = maintenance.with_update_columns(stored.read("books") if "books" in stored else inputs.books)
+    catalog = maintenance.with_update_columns(_catalog(stored, inputs))
     ignored = updates
     if "withdrawn_books" in stored:
         catalog = maintenance.with_withdrawn(catalog, stored.read("withdrawn_books"))

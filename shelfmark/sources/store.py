@@ -8,7 +8,7 @@ subfolders make up the current tables. Nothing is ever deleted. A store has one
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 from shelfmark.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from shelfmark.sources.staging import fresh_folder
 
+PARTS_PER_MERGE = 16
+
 
 @dataclass
 class Version:
@@ -40,6 +42,10 @@ class Version:
             raise LookupError(f"{self.root} has no table {name!r}; it has {sorted(self.tables)}")
         return [f"{self.root}/{folder}" for folder in self.tables[name]["folders"]]
 
+    def written_together(self, *names: str) -> bool:
+        """Whether all these tables exist and come from one commit."""
+        return all(name in self for name in names) and len({self.tables[name]["version"] for name in names}) == 1
+
     def read(self, name: str) -> DataFrame:
         folders = self.folders(name)
         schema = StructType.fromJson(self.tables[name]["schema"])
@@ -61,11 +67,22 @@ class Draft(Version):
         write_catalog_csv(frame, self._start_table(name, frame, "csv"))
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to a table, and return the added rows as they were written."""
-        earlier = self.tables[name]["folders"] if name in self else []
+    def append(self, name: str, frame: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """Add rows to a table, and return the added rows as they were written.
+
+        Every ``PARTS_PER_MERGE`` parts of one generation are rewritten as one part of the next, through
+        ``merge`` if given. So a table that grows for years has few parts, and a row is seldom rewritten.
+        """
+        earlier = self.tables.get(name, {"folders": []})
         added = self.overwrite(name, frame)
-        self.tables[name]["folders"][:0] = earlier
+        folders = earlier["folders"] + self.tables[name]["folders"]
+        appends = carry = earlier.get("appends", 0) + 1
+        while carry % PARTS_PER_MERGE == 0:
+            self.tables[name]["folders"] = folders[-PARTS_PER_MERGE:]
+            self.overwrite(name, merge(self.read(name)) if merge else self.read(name))
+            folders[-PARTS_PER_MERGE:] = self.tables[name]["folders"]
+            carry //= PARTS_PER_MERGE
+        self.tables[name] |= {"folders": folders, "appends": appends}
         return added
 
     def overwrite_all(self, **frames: DataFrame) -> None:
@@ -84,7 +101,8 @@ class Draft(Version):
 
     def _start_table(self, name: str, frame: DataFrame, file_format: str) -> str:
         folder = f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
-        self.tables[name] = {"format": file_format, "schema": frame.schema.jsonValue(), "folders": [folder]}
+        schema = frame.schema.jsonValue()
+        self.tables[name] = {"version": self.number, "format": file_format, "schema": schema, "folders": [folder]}
         return f"{self.root}/{folder}"
 
 

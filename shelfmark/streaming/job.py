@@ -11,9 +11,6 @@ from shelfmark.operators.ordering import top_per_group
 from shelfmark.sources.store import Draft, Store, Version
 from shelfmark.sources.tables import literal_table
 
-# A table that batches have added this many parts to is rewritten as one.
-MAX_PARTS = 32
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -71,10 +68,7 @@ class ChangeLog:
 
     def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
         """Store changes that are already merged among themselves, and return them as stored."""
-        added = draft.append(self.name, changes)
-        if len(draft.folders(self.name)) >= MAX_PARTS:
-            draft.overwrite(self.name, self.read(draft))
-        return added
+        return draft.append(self.name, changes, self.merge)
 
     def read(self, version: Version) -> DataFrame:
         changes = version.read(self.name)

@@ -35,6 +35,31 @@ def test_a_failing_write_fails_the_whole_commit(spark, tmp_path):
     assert store.current().number == 0
 
 
+def test_appended_parts_are_merged_generation_by_generation(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfmark.sources.store.PARTS_PER_MERGE", 2)
+    store, parts = Store(spark, tmp_path), []
+    for number in range(6):
+        with store.commit() as draft:
+            draft.append("numbers", spark.range(number, number + 1))
+        parts.append(store.current().folders("numbers"))
+    assert [len(folders) for folders in parts] == [1, 1, 2, 1, 2, 2]
+    assert parts[3][0] == parts[5][0]
+    assert sorted(row.id for row in store.read("numbers").collect()) == list(range(6))
+
+
+def test_weights_are_not_reused_once_the_books_have_changed(spark, tmp_path):
+    store, weights = Store(spark, tmp_path), spark.sql("SELECT 0L AS row_id, 'stored' AS term, 1D AS weight")
+    store.overwrite(books=shop.frame(spark, "books", shop.books_about("old")), term_weights=weights)
+    assert Inputs(spark, tmp_path).weights.first().term == "stored"
+    store.overwrite(books=shop.frame(spark, "books", shop.books_about("fresh")))
+    assert Inputs(spark, tmp_path).weights.first().term == "fresh"
+
+
+def test_a_table_is_measured_again_if_its_report_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("shelfmark.sources.staging._reported", lambda observation: {})
+    assert stage(spark.range(7)).rows == 7
+
+
 def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
     store = Store(spark, tmp_path)
     with pytest.raises(RuntimeError, match="another writer"), store.commit():

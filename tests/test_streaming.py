@@ -11,7 +11,6 @@ from shelfmark.plans import streams
 from shelfmark.sources.schemas import TABLES
 from shelfmark.sources.store import Store
 from shelfmark.sources.tables import stream_table
-from shelfmark.streaming import job as stream_job
 from shelfmark.streaming import listings
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
@@ -64,7 +63,7 @@ def stop_once(monkeypatch, after_commit: bool) -> None:
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_nothing_is_lost_or_doubled_by_batches_and_stops(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(stream_job, "MAX_PARTS", 3 if "updates" in name else 99)
+    monkeypatch.setattr("shelfmark.sources.store.PARTS_PER_MERGE", 2)
     job, folder = getattr(streams, name), GrowingFolder(tmp_path / "in", STREAMED_TABLES[name])
     folder.add_third(0)
     job(spark, folder.path, tmp_path / "out")
@@ -80,7 +79,7 @@ def test_nothing_is_lost_or_doubled_by_batches_and_stops(spark, awkward_dir, tmp
 
 
 def test_a_late_update_cancels_changes_even_after_the_parts_were_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stream_job, "MAX_PARTS", 2)
+    monkeypatch.setattr("shelfmark.sources.store.PARTS_PER_MERGE", 2)
     folder, gem = GrowingFolder(tmp_path / "in", ["listing_updates"]), {"rating": 5.0, "number_of_reviews": 1}
     steps = [
         (update(1, 5, **gem), [(1, "entered")]),
@@ -91,7 +90,7 @@ def test_a_late_update_cancels_changes_even_after_the_parts_were_merged(spark, t
         folder.add("listing_updates", [arrival])
         changes = streams.stream_hidden_gems(spark, folder.path, tmp_path / "out")
         assert_same_rows(changes.select("update_id", "change"), expected)
-    assert len(Store(spark, tmp_path / "out").current().folders("gem_changes")) == 1
+    assert len(Store(spark, tmp_path / "out").current().folders("gem_changes")) == 2
 
 
 def test_only_a_newer_update_revives_a_listing_however_old_its_file(spark, tmp_path):
