@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfmark.functions.columns import as_column
+
 NO_DESCRIPTION = "No description"
 ALL_GENRES = "All"
 UNKNOWN_GENRE = "Unknown"
@@ -15,15 +17,6 @@ GEM_RATING_ABOVE = 4.5
 GEM_REVIEWS_BELOW = 500
 
 
-def as_column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
-def quoted(name: str) -> str:
-    """Protect a column name that came from the data, which may hold dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def blend_ratings(first: Column | str = "rating_x", second: Column | str = "rating_y") -> Column:
     """The mean of two feeds' ratings; null if either is."""
     return (as_column(first) + as_column(second)) / 2

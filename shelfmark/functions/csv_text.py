@@ -64,7 +64,7 @@ def _unquote(field: Column) -> Column:
 
 
 def null_if_missing(field: Column) -> Column:
-    return F.when(~F.array_contains(F.split(F.lit("|".join(MISSING_MARKERS)), r"\|"), field), field)
+    return F.when(~field.isin(*MISSING_MARKERS), field)
 
 
 def trim_name(name: Column) -> Column:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfmark.functions.books import GOOD_RATING, as_column
+from shelfmark.functions.books import GOOD_RATING
+from shelfmark.functions.columns import as_column
 
 # Scores and distances are compared at nine decimals, so that the order of a sum never decides a tie.
 SCORE_SCALE = 1e9

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.functions.books import NO_DESCRIPTION, blend_ratings, quoted
+from shelfmark.functions.books import NO_DESCRIPTION, blend_ratings
+from shelfmark.functions.columns import quoted
 from shelfmark.operators.joins import hot_keys, pair_up
 from shelfmark.operators.ordering import number_rows
 from shelfmark.sources.schemas import BOOK_KEY, TABLES, require_columns, strip_column_names

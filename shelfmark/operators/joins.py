@@ -15,9 +15,9 @@ from shelfmark.sources.staging import Staged, checkpoint, stage
 
 TILE = ["_left_slice", "_right_slice"]
 
-# A lookup slices this many of its busiest keys: a broadcast of under 2 MB, after which no key that is
-# left whole holds much more than 1/100,000 of the rows.
-_BUSIEST_KEYS = 100_000
+# To a lookup, a key is busy only if it has more than one part in this many of the rows. That bounds the
+# number of busy keys, and with it their broadcast (16 MB), whatever the size of the table.
+_MAX_BUSY_KEYS = 1_000_000
 _MAX_LOOKUP_SLICES = 10_000
 
 _SAMPLED_ROWS_PER_SLICE = 20
@@ -40,10 +40,10 @@ def lookup(
     if table.fits_broadcast:
         return rows.join(F.broadcast(table.frame), list(on), how)
 
-    busiest = _busiest_keys(rows, on, spread_by)
+    busy = _busy_keys(rows, on, spread_by)
 
     def sliced(side: DataFrame, choice: Column) -> DataFrame:
-        sized = side.withColumn("_key", F.xxhash64(*on)).join(busiest, "_key", "left")
+        sized = side.withColumn("_key", F.xxhash64(*on)).join(busy, "_key", "left")
         return sized.withColumn("_slice", choice).drop("_key", "_slices")
 
     spread_rows = sliced(rows, _one_slice(spread_by, "_slices"))
@@ -55,17 +55,17 @@ def lookup_in_place(
 ) -> DataFrame:
     """A ``lookup`` for rows that a few keys dominate, as common words do text. It keeps their partitioning.
 
-    Of a table too large to broadcast, the part for the busiest keys still is. Only the rows of all other
+    Of a table too large to broadcast, the part for the busy keys still is. Only the rows of all other
     keys go to the table and come back.
     """
     table = stage(table)
     if table.fits_broadcast:
         return lookup(rows, table, on, how)
 
-    busiest = _busiest_keys(rows, on, [partitioned_by])
+    busy = _busy_keys(rows, on, [partitioned_by])
 
     def part(side: DataFrame, is_busy: bool) -> DataFrame:
-        return side.join(busiest, F.xxhash64(*on) == F.col("_key"), "left_semi" if is_busy else "left_anti")
+        return side.join(busy, F.xxhash64(*on) == F.col("_key"), "left_semi" if is_busy else "left_anti")
 
     common = lookup(part(rows, is_busy=True), part(table.frame, is_busy=True), on, how, [partitioned_by])
     rare = part(rows, is_busy=False).join(table.frame, list(on), how)
@@ -164,14 +164,11 @@ def _sample(rows: DataFrame, chosen_by: Sequence[str]) -> DataFrame:
     return drawn.withColumn("_share", F.lit(one_in / rows_per_slice))
 
 
-def _busiest_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    busy = (
-        _sample(rows, spread_by)
-        .groupBy(F.xxhash64(*on).alias("_key"))
-        .agg(F.expr(f"least(ceil(sum(_share)), {_MAX_LOOKUP_SLICES}) AS _slices"))
-        .where("_slices > 1")
-    )
-    return F.broadcast(checkpoint(busy.orderBy(F.desc("_slices")).limit(_BUSIEST_KEYS)))
+def _busy_keys(rows: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    loads = _sample(rows, spread_by).groupBy(F.xxhash64(*on).alias("_key")).agg(F.sum("_share").alias("load"))
+    least_load = loads.selectExpr(f"greatest(sum(load) / {_MAX_BUSY_KEYS}, 1)").scalar()
+    slices = F.least(F.ceil("load"), F.lit(_MAX_LOOKUP_SLICES)).alias("_slices")
+    return F.broadcast(checkpoint(loads.where(F.col("load") > least_load).select("_key", slices)))
 
 
 def _one_slice(chosen_by: Sequence[str], slices: str) -> Column:

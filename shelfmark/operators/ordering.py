@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.books import quoted
+from shelfmark.functions.columns import quoted
 from shelfmark.operators.joins import lookup
 from shelfmark.sources.staging import Staged, checkpoint, stage
 from shelfmark.sources.tables import literal_table
@@ -38,7 +38,8 @@ def top_per_group(frame: DataFrame, group: Order, order: Order, n: int, name: st
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Staged:
     """Number all rows without gaps. ``order`` must tell all rows apart.
 
-    The rows are cut into sorted ranges; each range counts on from the total of the ranges before it.
+    The rows are cut into sorted ranges, and each range counts on from the total of the ranges before it.
+    Only one row per range is collected and broadcast.
     """
     ranges = stage(
         frame.repartitionByRange(*order)

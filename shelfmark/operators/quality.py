@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.functions.books import blend_ratings, quoted
+from shelfmark.functions.books import blend_ratings
+from shelfmark.functions.columns import quoted
 from shelfmark.operators.cleaning import dedupe_rows, drop_null_keys
 from shelfmark.operators.joins import lookup, pair_up
 from shelfmark.operators.ordering import stack

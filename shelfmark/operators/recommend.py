@@ -21,8 +21,8 @@ class Recommender:
     """Answers one title pattern, or a table of title queries, from a catalog.
 
     Each query starts from its *seed*, the first book whose title matches; a query without one gets no rows.
-    Content lists need the catalog's long-form ``weights``, cluster lists its ``labels``. Every method
-    returns ``query_id``, ``rank`` and the catalog rows of the listed books, and methods share their work.
+    Content lists need the catalog's long-form ``weights``, cluster lists its ``labels``. A list comes as
+    ``query_id``, ``rank`` and the catalog row of each listed book, and is computed once for all methods.
     """
 
     def __init__(

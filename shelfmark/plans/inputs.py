@@ -1,5 +1,6 @@
 """The tables that jobs read, and what several jobs derive from them."""
 
+import logging
 import os
 from collections.abc import Sequence
 from functools import cached_property
@@ -83,7 +84,8 @@ class Inputs:
         """The table of that name, or Spark's English list if there is none."""
         try:
             return self.table("stop_words")
-        except FileNotFoundError:
+        except FileNotFoundError as missing:
+            logging.getLogger(__name__).warning("%s; using Spark's English stop words", missing)
             return literal_table(self._spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
 
     @cached_property

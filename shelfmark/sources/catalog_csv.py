@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from shelfmark.functions.books import quoted
+from shelfmark.functions.columns import quoted
 from shelfmark.functions.csv_text import null_if_missing
 
 # A file with quoted line ends cannot be split among tasks, so no file is allowed to grow large.

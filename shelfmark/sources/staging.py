@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmark.functions.books import quoted
+from shelfmark.functions.columns import quoted
 from shelfmark.settings import BROADCAST_TABLE_BYTES
 
 SHARED_FOLDER_KEY = "spark.checkpoint.dir"

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from shelfmark.functions.books import quoted
+from shelfmark.functions.columns import quoted
 from shelfmark.sources.schemas import TABLES, conform, ddl, strip_column_names
 
 FILES_PER_BATCH = 1000

@@ -1,5 +1,6 @@
 """Answering and counting the dashboard's recommendation requests. A repeated ``request_id`` counts once."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,16 @@ _HOUR_MICROS = 3_600_000_000
 _COUNTS = KeyedTable("request_counts", ["hour_start", "query_id"])
 
 
+def _once_each(requests: DataFrame) -> DataFrame:
+    """A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned where they lie."""
+
+    def thin(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
+
+
 def follow_requests(requests: DataFrame, lists: DataFrame | Staged, store: Store) -> StreamJob:
     """Append to ``answers`` the list of each request's query, or one row of rank 0 if there is none."""
     lists = stage(lists)
@@ -22,19 +33,16 @@ def follow_requests(requests: DataFrame, lists: DataFrame | Staged, store: Store
         answers = lookup(checkpoint(batch), lists, ["query_id"], "left", spread_by=["request_id"]).fillna({"rank": 0})
         draft.append("answers", answers.select("request_id", "rank", "query_id", "row_id", *BOOK_CARD))
 
-    return StreamJob(requests.select("request_id", "query_id").dropDuplicates(["request_id"]), store, update)
+    return StreamJob(_once_each(requests.select("request_id", "query_id")), store, update)
 
 
 def follow_request_counts(requests: DataFrame, seeds: Staged, store: Store) -> StreamJob:
     """Keep the number of requests per query and UTC hour; read them with ``request_counts``."""
     # Whole hours since the epoch are UTC hours whatever the session's time zone is.
     hour = f"timestamp_micros(unix_micros(requested_at) - pmod(unix_micros(requested_at), {_HOUR_MICROS}))"
-    counts = (
-        requests.where("query_id IS NOT NULL AND requested_at IS NOT NULL")
-        .dropDuplicates(["request_id"])
-        .groupBy(F.expr(hour).alias("hour_start"), "query_id")
-        .agg(F.count("*").alias("n_requests"))
-    )
+    usable = requests.where("query_id IS NOT NULL AND requested_at IS NOT NULL")
+    by_hour = _once_each(usable.selectExpr("request_id", "query_id", f"{hour} AS hour_start"))
+    counts = by_hour.groupBy("hour_start", "query_id").agg(F.count("*").alias("n_requests"))
 
     def update(batch: DataFrame, draft: Draft) -> None:
         seeded = lookup(checkpoint(batch), seeds, ["query_id"], "left", spread_by=["hour_start"])
