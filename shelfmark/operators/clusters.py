@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.books import is_hidden_gem
 from shelfmark.functions.scores import SCORE_SCALE, best_first
 from shelfmark.operators.joins import lookup, lookup_in_place
-from shelfmark.operators.ordering import top_per_group
+from shelfmark.operators.ordering import stack, top_per_group
 from shelfmark.sources.staging import checkpoint, stage
 
 
@@ -71,9 +71,8 @@ def cluster_means(weights: DataFrame, labels: DataFrame, term: str = "term") ->
     )
     sizes = stage(cluster_sizes(labels))
     origins = sizes.frame.selectExpr("cluster", "0D AS total", "0L AS n_books")
-    return lookup(sums.unionByName(origins, allowMissingColumns=True), sizes, ["cluster"], spread_by=[term]).selectExpr(
-        "cluster", term, "total / cluster_size AS weight", "n_books", "cluster_size"
-    )
+    sized = lookup(stack([sums, origins]), sizes, ["cluster"], spread_by=[term])
+    return sized.selectExpr("cluster", term, "total / cluster_size AS weight", "n_books", "cluster_size")
 
 
 def absorb(centres: DataFrame, weights: DataFrame, labels: DataFrame) -> DataFrame:
@@ -127,13 +126,13 @@ def silhouette(weights: DataFrame, labels: DataFrame) -> DataFrame:
     clusters = books.groupBy("cluster").agg(F.count("*").alias("size"), F.expr(f"avg({own}) AS spread"))
     by_cluster = clusters.selectExpr("map_from_entries(collect_list(struct(cluster, struct(size, spread))))")
 
-    to_others = "transform(filter(distances, d -> d.cluster <> cluster), d -> d.sq_distance + of[d.cluster].spread)"
+    others = "filter(distances, d -> d.cluster <> cluster)"
     scores = (
-        books.withColumn("of", by_cluster.scalar())
+        books.withColumn("stats", by_cluster.scalar())
         .selectExpr(
             "cluster",
-            f"try_divide(({own} + of[cluster].spread) * of[cluster].size, of[cluster].size - 1) AS a",
-            f"array_min({to_others}) AS b",
+            f"try_divide(({own} + stats[cluster].spread) * stats[cluster].size, stats[cluster].size - 1) AS a",
+            f"array_min(transform({others}, d -> d.sq_distance + stats[d.cluster].spread)) AS b",
         )
         .selectExpr(
             "cluster",

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.text import terms
-from shelfmark.operators.joins import lookup_in_place, spread
+from shelfmark.operators.joins import lookup, lookup_in_place, spread
 from shelfmark.operators.ordering import number_rows, stack
 from shelfmark.sources.staging import Staged, stage
 
@@ -48,7 +48,7 @@ def _counts(documents: DataFrame, text: str) -> DataFrame:
 
 
 def _without_stop_words(frame: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return frame.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
+    return lookup(frame, stop_words.selectExpr("word AS term"), ["term"], "left_anti")
 
 
 def term_counts(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -> DataFrame:
@@ -56,7 +56,7 @@ def term_counts(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -
 
 
 def document_frequencies(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -> DataFrame:
-    present = spread(documents).select(F.explode(F.array_distinct(terms(text))).alias("term"))
+    present = spread(documents).select("row_id", F.explode(F.array_distinct(terms(text))).alias("term"))
     return _without_stop_words(present, stop_words).groupBy("term").agg(F.count("*").alias("doc_freq"))
 
 

@@ -1,6 +1,7 @@
 """Comparing results without regard to row order, with a tolerance for floats."""
 
 import math
+from functools import cache
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,7 @@ def run_sql(data_dir, query: str) -> pa.Table:
         return pa.table(connection.sql(query))
 
 
+@cache
 def defined_result(data_dir, job: str) -> pa.Table:
     return run_sql(data_dir, definition(job))
 

@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
             "spark.sql.crossJoin.enabled": "false",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )
@@ -54,7 +55,7 @@ def either_spark(request):
 @pytest.fixture(scope="session")
 def pool():
     """Small jobs mostly wait for their plans, so independent ones are run side by side."""
-    with ThreadPoolExecutor(4) as threads:
+    with ThreadPoolExecutor(6) as threads:
         yield threads
         threads.shutdown(cancel_futures=True)
 

@@ -144,49 +144,59 @@ def land(folder, files: list[dict]) -> str:
     return str(folder)
 
 
-@pytest.fixture(params=["sample table", "damaged table", "folder", "folder of large files"])
-def delivery(request, spark, spark_at_scale, small_dir, tmp_path):
-    """A function that runs a job on some deliveries, and what should come of them."""
-    files, data_dir, options = damaged_files(), [], {}
+JOBS = [
+    exchange.read_catalog_csv,
+    exchange.quarantine_feed_records,
+    exchange.infer_feed_schema,
+    exchange.clean_feed_files,
+    streams.stream_feed_files,
+]
+
+
+@pytest.fixture(scope="module", params=["sample table", "damaged table", "folder", "folder of large files"])
+def delivery(request, spark, spark_at_scale, medium_dir, tmp_path_factory, pool):
+    """What each job made of some deliveries, and what should come of them."""
+    files, data_dir, options, folder = damaged_files(), [], {}, tmp_path_factory.mktemp("deliveries")
     if request.param == "sample table":
-        files, data_dir = run_sql(small_dir, "SELECT * FROM feed_files").to_pylist(), small_dir
+        files, data_dir = run_sql(medium_dir, "SELECT * FROM feed_files").to_pylist(), medium_dir
     elif request.param == "damaged table":
-        data_dir = shop.write(tmp_path / "tables", feed_files=files)
+        data_dir = shop.write(folder, feed_files=files)
     else:
-        options = {"csv_dir": land(tmp_path / "landed", files)}
+        options = {"csv_dir": land(folder, files)}
     session = spark_at_scale if "large" in request.param else spark
-    return lambda job: job(session, data_dir, **options), Expected(files)
+    results = {job: pool.submit(lambda job=job: job(session, data_dir, **options).toArrow()) for job in JOBS}
+    return lambda job: results[job].result(), Expected(files)
 
 
 def test_good_records_are_loaded(delivery):
-    run, expected = delivery
-    assert_same_rows(run(exchange.read_catalog_csv), expected.loaded)
+    result_of, expected = delivery
+    assert_same_rows(result_of(exchange.read_catalog_csv), expected.loaded)
 
 
 def test_bad_records_and_files_are_quarantined(delivery):
-    run, expected = delivery
-    assert_same_rows(run(exchange.quarantine_feed_records), expected.faults)
+    result_of, expected = delivery
+    assert_same_rows(result_of(exchange.quarantine_feed_records), expected.faults)
 
 
 def test_schemas_are_inferred_over_all_files(delivery):
-    run, expected = delivery
-    assert_same_rows(run(exchange.infer_feed_schema), expected.schema())
+    result_of, expected = delivery
+    assert_same_rows(result_of(exchange.infer_feed_schema), expected.schema())
 
 
 def test_streamed_files_are_all_accounted_for(delivery):
-    run, expected = delivery
-    assert_same_rows(run(streams.stream_feed_files), expected.log)
+    result_of, expected = delivery
+    assert_same_rows(result_of(streams.stream_feed_files), expected.log)
 
 
 def test_cleaning_files_equals_cleaning_their_rows(delivery, tmp_path):
-    run, expected = delivery
+    result_of, expected = delivery
     feeds = defaultdict(list)
     for row_id, (_, _, feed, *values) in enumerate(expected.loaded):
         feeds[f"catalog_{feed}"].append({"row_id": row_id, **dict(zip(FEED_HEADERS, values))})
     cleaned = rows_of(defined_result(shop.write(tmp_path / "feeds", **feeds), "clean_catalog"))
     in_order = sorted(cleaned, key=lambda row: row[:2])
     assert in_order
-    assert_same_rows(run(exchange.clean_feed_files), [(place, *row[2:]) for place, row in enumerate(in_order)])
+    assert_same_rows(result_of(exchange.clean_feed_files), [(place, *row[2:]) for place, row in enumerate(in_order)])
 
 
 def test_unknown_columns_and_faulty_text_are_stored(spark, tmp_path):

@@ -3,7 +3,6 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators import joins
 from shelfmark.settings import HOT_KEY_ROWS
-from shelfmark.sources.staging import stage
 from tests.comparison import assert_same_rows
 
 
@@ -18,9 +17,10 @@ def test_lookup_equals_a_plain_join(either_spark, how):
     assert_same_rows(joins.lookup(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
-def test_lookup_in_place_equals_a_plain_join(either_spark):
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_in_place_equals_a_plain_join(either_spark, how):
     rows, table = skewed(either_spark, 400).repartition("row_id"), either_spark.range(15).toDF("key")
-    assert_same_rows(joins.lookup_in_place(rows, stage(table), ["key"], "row_id"), rows.join(table, "key"))
+    assert_same_rows(joins.lookup_in_place(rows, table, ["key"], how), rows.join(table, "key", how))
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark, spark_at_scale):

@@ -9,7 +9,7 @@ from shelfmark.plans import preparation, recommendation
 from shelfmark.plans.inputs import Inputs
 from shelfmark.sources.store import Draft, Store
 from tests import shop
-from tests.comparison import assert_same_rows, defined_result
+from tests.comparison import assert_same_rows, defined_result, run_sql
 from tests.dense import DenseBooks
 
 
@@ -25,12 +25,14 @@ def test_the_prepared_catalog_is_cleaned_engineered_and_well_clustered(prepared,
     assert_same_rows(result.select(shared), defined_result(small_dir, "clean_catalog").select(shared))
 
     books = store.read("books").toArrow()
-    words = Inputs(spark, small_dir).stop_words.toArrow().to_pylist()
-    data_dir = shop.write(tmp_path, books=books.to_pylist(), stop_words=words)
+    given = {name: run_sql(small_dir, f"SELECT * FROM {name}").to_pylist() for name in shop.FIXED_TABLES}
+    data_dir = shop.write(tmp_path, books=books.to_pylist(), **given)
     engineered = defined_result(data_dir, "engineer_features")
     assert_same_rows(books.select(engineered.column_names), engineered)
     dense = DenseBooks(data_dir)
-    dense.assert_is_good_clustering(dense.labels(books.select(["row_id", "cluster"])), 5)
+    labels = dense.labels(books.select(["row_id", "cluster"]))
+    dense.assert_is_good_clustering(labels, 5)
+    assert dense.gain(labels) >= dense.gain(dense.nearest(dense.given_centres))
 
 
 def test_a_stopped_run_resumes_with_the_stage_that_did_not_finish(prepared, spark, small_dir, tmp_path, monkeypatch):
