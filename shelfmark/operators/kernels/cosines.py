@@ -1,7 +1,4 @@
-"""Dot products of unit-length vectors, and the best few of them per seed.
-
-Books always come sorted by id, so that a stable sort by score breaks ties in table order.
-"""
+"""Dot products of unit-length vectors, and the best few of them per seed; ties go to the lowest book id."""
 
 from collections.abc import Iterator, Sequence
 
@@ -27,7 +24,7 @@ def term_index(books: Rows, n_terms: int) -> TermIndex:
 
 
 def search_index(seeds: Rows, ids: np.ndarray, index: TermIndex, n: int) -> pa.RecordBatch:
-    """Each seed's ``n`` best books among those that share a term with it."""
+    """Each seed's ``n`` best books among those that share a term with it; ``ids`` ascend."""
     starts, owners, weights = index
     begins, ends = starts[seeds.terms], starts[seeds.terms + 1]
     counts, listed, listed_scores = np.zeros(len(seeds), int), [ids[:0]], [weights[:0]]
@@ -61,7 +58,7 @@ def sum_champions(table: pa.Table, buckets: np.ndarray, n: int) -> Iterator[pa.R
 
 
 def score_pairs(pairs: pa.RecordBatch, books: Rows) -> Iterator[pa.RecordBatch]:
-    """The scores of given pairs of books."""
+    """The scores of given pairs of ``books``, which are sorted by id."""
     seed_ids, row_ids = pairs["seed_row_id"].to_numpy(), pairs["row_id"].to_numpy()
     by_seed = np.argsort(seed_ids)
     seeds, others = np.searchsorted(books.ids, seed_ids[by_seed]), np.searchsorted(books.ids, row_ids[by_seed])
@@ -71,42 +68,51 @@ def score_pairs(pairs: pa.RecordBatch, books: Rows) -> Iterator[pa.RecordBatch]:
         offered = _ranges(books.starts[others[piece]], books.lengths[others[piece]])
         pair_of = np.repeat(np.arange(len(places)), books.lengths[others[piece]])
         own_keys = _keys(np.repeat(np.arange(len(asking)), books.lengths[asking]), books.terms[own])
-        keys = _keys(places[pair_of], books.terms[offered])
-        found = np.searchsorted(own_keys, keys)
-        shared = np.flatnonzero(np.append(own_keys, -1)[found] == keys)
+        found, shared = _find(own_keys, _keys(places[pair_of], books.terms[offered]))
         products = books.weights[own[found[shared]]] * books.weights[offered[shared]]
         scores = np.bincount(pair_of[shared], products, len(places))
         yield _matches(books.ids[seeds[piece]], books.ids[others[piece]], scores)
 
 
 def score_buckets(table: pa.Table, buckets: np.ndarray, n: int | None) -> Iterator[pa.RecordBatch]:
-    """Score the seeds of each bucket against its books, keeping per seed the best ``n`` that reach its floor.
+    """Score the seeds of each bucket against its books, keeping per seed the best ``n`` that attain its floor.
 
-    The seeds are the rows that have a ``floor``.
+    The seeds are the rows that have a ``floor``. A bucket's books come by falling ``reach``, and a seed is
+    scored only against those whose reach, times its own, is at least its floor.
     """
-    is_seed = table["floor"].is_valid().to_numpy()
+    is_seed, reach = table["floor"].is_valid().to_numpy(), table["reach"].to_numpy()
     seeds, books = Rows(table.filter(is_seed)), Rows(table.filter(~is_seed))
+    seed_buckets, book_buckets = buckets[is_seed], buckets[~is_seed]
     floors = np.maximum(table["floor"].drop_null().to_numpy() - SLACK, 0)
-    first_book, n_books = _equal_spans(buckets[~is_seed], buckets[is_seed])
-
-    book_keys = _keys(buckets[~is_seed][books.owners], books.terms)
-    by_key = np.argsort(book_keys, kind="stable")
-    owners, weights = books.owners[by_key], books.weights[by_key]
-    first_hit, n_hits = _equal_spans(book_keys[by_key], _keys(buckets[is_seed][seeds.owners], seeds.terms))
+    first_book = np.searchsorted(book_buckets, seed_buckets)
+    needed = _falling(seed_buckets, floors / reach[is_seed])
+    end_book = np.searchsorted(_falling(book_buckets, reach[~is_seed]), needed, side="right")
+    n_books = end_book - first_book
+
+    # The books' entries by bucket and term, then by book. A seed's entry hits one stretch of them.
+    lists, list_of = np.unique(_keys(book_buckets[books.owners], books.terms), return_inverse=True)
+    by_list = np.argsort(list_of * len(books) + books.owners)
+    owners, weights = books.owners[by_list], books.weights[by_list]
+    places = list_of[by_list] * len(books) + owners
+    found, is_found = _find(lists, _keys(seed_buckets[seeds.owners], seeds.terms))
+    first_hit = np.searchsorted(places, found * len(books))
+    n_hits = is_found * (np.searchsorted(places, found * len(books) + end_book[seeds.owners]) - first_hit)
 
     for piece in _pieces(seeds.totals(n_hits) + n_books):
-        # Each seed has a run of cells, one for every book of its bucket.
+        # Each seed has a run of cells, one for every book that it is scored against.
         cell_seeds = np.repeat(np.arange(piece.stop - piece.start), n_books[piece])
-        shifts = np.cumsum(n_books[piece]) - n_books[piece] - first_book[piece]
+        shifts = np.cumsum(n_books[piece]) - end_book[piece]
         own = slice(seeds.starts[piece.start], seeds.starts[piece.stop])
         hits = _ranges(first_hit[own], n_hits[own])
         cells = np.repeat(shifts[seeds.owners[own] - piece.start], n_hits[own]) + owners[hits]
         scores = np.bincount(cells, np.repeat(seeds.weights[own], n_hits[own]) * weights[hits], len(cell_seeds))
 
         kept = np.flatnonzero(scores > floors[piece][cell_seeds])
+        seed, book_ids = cell_seeds[kept], books.ids[kept - shifts[cell_seeds[kept]]]
+        best = np.lexsort((book_ids, seed))
         if n is not None:
-            kept = kept[_best_per_seed(cell_seeds[kept], scores[kept], n)]
-        yield _matches(seeds.ids[piece][cell_seeds[kept]], books.ids[kept - shifts[cell_seeds[kept]]], scores[kept])
+            best = best[_best_per_seed(seed, scores[kept[best]], n)]
+        yield _matches(seeds.ids[piece][seed[best]], book_ids[best], scores[kept[best]])
 
 
 def whole_buckets(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -125,8 +131,8 @@ def whole_buckets(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
 
 
 def _best_per_seed(seeds: np.ndarray, scores: np.ndarray, n: int) -> np.ndarray:
-    """The places of each seed's ``n`` best scores; ``seeds`` ascend."""
-    ranked = np.argsort(_keys(seeds, -comparable(scores).astype(int)), kind="stable")
+    """The places of each seed's ``n`` best scores, ties to the earlier place; ``seeds`` ascend."""
+    ranked = np.argsort(_falling(seeds, scores), kind="stable")
     return ranked[np.arange(len(seeds)) - np.searchsorted(seeds, np.arange(seeds.max(initial=0) + 1))[seeds] < n]
 
 
@@ -135,14 +141,19 @@ def _keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return (major << 40) + minor
 
 
+def _falling(major: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    return _keys(major, -comparable(scores).astype(int))
+
+
 def _pieces(work: np.ndarray) -> list[slice]:
     cuts = np.unique([0, *(np.flatnonzero(np.diff(np.cumsum(work) // _PRODUCTS_AT_ONCE)) + 1), len(work)])
     return list(map(slice, cuts, cuts[1:]))
 
 
-def _equal_spans(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    first = np.searchsorted(ascending, wanted)
-    return first, np.searchsorted(ascending, wanted, side="right") - first
+def _find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted key is or would be, and whether it is there."""
+    places = np.searchsorted(ascending, wanted)
+    return places, np.append(ascending, -1)[places] == wanted
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -92,8 +92,10 @@ def approx_similar_books(vectors: Vectors, n: int = 10, champions: int = CHAMPIO
     twins = _Twins(vectors, n + 1)
     books = twins.representatives
     itself = books.frame.selectExpr("row_id AS seed_row_id", "row_id")
-    others = _champion_candidates(books.frame, books, n + 1, champions).where("row_id <> seed_row_id")
-    scores = twins.as_results(_score_book_pairs(others.unionByName(itself), books).where("score > 0"))
+    # A larger catalog hides its best matches among more near misses, so more candidates are scored in full.
+    n_candidates = (n + 1) * max(3, books.rows.bit_length() // 3)
+    others = _champion_scores(books.frame, books.frame, n_candidates, champions).where("row_id <> seed_row_id")
+    scores = twins.as_results(_score_book_pairs(others.drop("score").union(itself), books).where("score > 0"))
     entries = twins.as_seeds(best_matches(scores, n + 1)).where("row_id <> seed_row_id")
     return best_matches(entries, n).select("seed_row_id", "rank", "row_id", "score")
 
@@ -143,11 +145,11 @@ def _exact_matches(seeds: DataFrame, books: Staged, n_terms: int, n: int) -> Dat
 def _search_by_term(seeds: DataFrame, books: Staged, n: int) -> DataFrame:
     """The exact search for catalogs of any size.
 
-    The approximate search gives each seed a floor, a score that its ``n`` best books are known to attain.
+    Its terms' champions give each seed a floor, a score that its ``n`` best books are known to attain.
     Seeds and books then meet under those shared terms whose reach allows that score.
     """
     is_short = F.array_size("term_ids") <= LONG_VECTOR
-    guesses = _score_by_shuffle(_champion_candidates(seeds.where(is_short), books, n, CHAMPIONS), seeds, books)
+    guesses = _champion_scores(seeds.where(is_short), books.frame, n, CHAMPIONS)
     floors = best_matches(guesses, n).where(f"rank = {n}").selectExpr("seed_row_id AS row_id", "score AS floor")
     short_seeds = checkpoint(seeds.where(is_short).join(floors, "row_id", "left").fillna({"floor": 0.0}))
 
@@ -188,13 +190,10 @@ def _up_to_each_term(vectors: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def _champion_candidates(seeds: DataFrame, books: Staged, n: int, champions: int) -> DataFrame:
-    """Per seed the books that score best when each of its terms counts only for that term's champions.
-
-    A larger catalog hides its best ``n`` among more near misses, so their number grows with its logarithm.
-    """
+def _champion_scores(seeds: DataFrame, books: DataFrame, n: int, champions: int) -> DataFrame:
+    """Per seed the ``n`` best scores when each term counts only for its champions. True scores are no lower."""
     per_term = stage(
-        top_per_group(postings(books.frame), ["term_id"], [F.desc("weight"), "row_id"], champions)
+        top_per_group(postings(books), ["term_id"], [F.desc("weight"), "row_id"], champions)
         .groupBy("term_id")
         .agg(F.expr("collect_list(struct(row_id, weight)) AS entries"))
         .selectExpr("term_id", "entries.row_id AS champions", "entries.weight AS champion_weights")
@@ -209,8 +208,7 @@ def _champion_candidates(seeds: DataFrame, books: Staged, n: int, champions: int
         by_seed = offers(seeds)
     else:
         by_seed = offers(seeds.repartition("row_id")).repartition("seed_row_id").sortWithinPartitions("seed_row_id")
-    wanted = n * max(3, books.rows.bit_length() // 3)
-    return _map_buckets(by_seed, ["seed_row_id"], cosines.sum_champions, wanted).drop("score")
+    return _map_buckets(by_seed, ["seed_row_id"], cosines.sum_champions, n)
 
 
 def _score_book_pairs(candidates: DataFrame, books: Staged) -> DataFrame:
@@ -233,12 +231,12 @@ def _score_by_shuffle(candidates: DataFrame, seeds: DataFrame, books: Staged) ->
     asking = seeds.selectExpr("row_id AS seed_row_id", *VECTOR, "0D AS floor")
     asking, pairs = tile(asking, checkpoint(candidates), ["seed_row_id"], "row_id", "row_id")
     offered = lookup(pairs, books, ["row_id"], spread_by=["seed_row_id"])
-    return _score_within(stack([asking, offered]), ["seed_row_id", *TILE])
+    return _score_within(stack([asking, offered]).withColumn("reach", F.lit(1.0)), ["seed_row_id", *TILE])
 
 
 def _score_within(members: DataFrame, bucket: Sequence[str], n: int | None = None) -> DataFrame:
-    together = members.select(*bucket, *VECTOR, "floor").repartition(*bucket).sortWithinPartitions(*bucket, "row_id")
-    return _map_buckets(together, bucket, cosines.score_buckets, n)
+    together = members.select(*bucket, *VECTOR, "floor", "reach").repartition(*bucket)
+    return _map_buckets(together.sortWithinPartitions(*bucket, F.desc("reach")), bucket, cosines.score_buckets, n)
 
 
 def _map_buckets(sorted_rows: DataFrame, bucket: Sequence[str], kernel: Callable, n: int | None) -> DataFrame:
