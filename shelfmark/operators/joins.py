@@ -84,12 +84,17 @@ def attach_rows(catalog: DataFrame, wanted: DataFrame | Staged) -> DataFrame:
     return lookup(catalog, wanted, ["row_id"])
 
 
-def hot_keys(left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str) -> Staged:
-    """The keys with over ``HOT_KEY_ROWS`` distinct ids on either side, and the slices that each side needs."""
+def hot_keys(
+    left: DataFrame, right: DataFrame, on: Sequence[str], left_id: str, right_id: str, widen: int = 1
+) -> Staged:
+    """The keys that fill more than one slice on either side, and the number of slices that each side needs.
+
+    A slice takes ``widen`` times ``HOT_KEY_ROWS`` distinct ids.
+    """
 
     def sampled(side: DataFrame, row_id: str, is_left: bool) -> DataFrame:
         columns = {"_hot_key": F.xxhash64(*on), "id": F.xxhash64(row_id), "is_left": F.lit(is_left)}
-        return _sample(side, [row_id]).select("_share", *(value.alias(name) for name, value in columns.items()))
+        return _sample(side, [row_id], widen).select("_share", *(value.alias(name) for name, value in columns.items()))
 
     return stage(
         sampled(left, left_id, True)
@@ -109,8 +114,8 @@ def tile(
 ) -> tuple[DataFrame, DataFrame]:
     """Add the ``TILE`` columns to both sides of a many-to-many match.
 
-    Any two rows of one key meet in exactly one tile, and no tile holds much more than ``HOT_KEY_ROWS``
-    rows of either side. Pass ``hot`` if the hot keys can be found more cheaply than from the sides.
+    Any two rows of one key meet in exactly one tile, and no tile holds much more than one slice of
+    either side. ``hot`` defaults to the sides' own ``hot_keys``.
     """
     hot = hot or hot_keys(left, right, on, left_id, right_id)
 
@@ -156,9 +161,9 @@ def spread(frame: DataFrame, by: str = "row_id") -> DataFrame:
     return frame.repartition(cores, by) if 0 < len(frame.inputFiles()) < cores else frame
 
 
-def _sample(rows: DataFrame, chosen_by: Sequence[str]) -> DataFrame:
+def _sample(rows: DataFrame, chosen_by: Sequence[str], widen: int = 1) -> DataFrame:
     """Some of the rows, each with the ``_share`` of a slice that it stands for."""
-    rows_per_slice = HOT_KEY_ROWS.of(rows.sparkSession)
+    rows_per_slice = widen * HOT_KEY_ROWS.of(rows.sparkSession)
     one_in = max(rows_per_slice // _SAMPLED_ROWS_PER_SLICE, 1)
     drawn = rows.where(f"pmod(xxhash64({', '.join(chosen_by)}), {one_in}) = 0")
     return drawn.withColumn("_share", F.lit(one_in / rows_per_slice))

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SLACK, comparable
-from shelfmark.operators.joins import TILE, lookup, lookup_in_place, pair_up, tile
+from shelfmark.operators.joins import TILE, hot_keys, lookup, lookup_in_place, pair_up, tile
 from shelfmark.operators.kernels import cosines
 from shelfmark.operators.kernels.rows import Rows
 from shelfmark.operators.ordering import stack, top_per_group
@@ -31,6 +31,9 @@ CHAMPIONS = 12
 # Sending a vector to each of its terms costs the square of its length, so longer ones take a plain join.
 LONG_VECTOR = 400
 
+# A bucket puts out only its best few pairs, so it may be this many times wider than the tile of a join.
+_BUCKET_WIDENING = 8
+
 # Two 64-bit hashes of a vector, which stand for it when twins are looked for.
 _DIGEST = ["_hash", "_second_hash"]
 
@@ -156,7 +159,8 @@ def _search_by_term(seeds: DataFrame, books: Staged, n: int) -> DataFrame:
     asking = _up_to_each_term(short_seeds, "floor").where(f"reach >= floor - {SLACK}")
     needs = asking.groupBy("term_id").agg(F.expr(f"min((floor - {SLACK}) / reach) AS needed_reach"))
     offered = lookup(_up_to_each_term(books.frame.where(is_short)), needs, ["term_id"]).where("reach >= needed_reach")
-    members = stack(tile(asking, offered, ["term_id"], "row_id", "row_id"))
+    sides = asking, offered, ["term_id"], "row_id", "row_id"
+    members = stack(tile(*sides, hot=hot_keys(*sides, widen=_BUCKET_WIDENING)))
     # A pair's score is whole under its rarest shared term, and falls short under all others.
     partial = _score_within(members, ["term_id", *TILE], n)
 

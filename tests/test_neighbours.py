@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from shelfmark.plans import text
+from shelfmark.settings import BROADCAST_MODEL_BYTES, HOT_KEY_ROWS
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.dense import DenseBooks
@@ -33,8 +34,12 @@ def test_approximate_lists_do_not_depend_on_the_plan(spark, spark_at_scale, awkw
     assert_same_rows(*(text.approx_similar_books(session, awkward_dir) for session in (spark, spark_at_scale)))
 
 
-def test_the_search_by_term_is_exact_on_the_sample(spark_at_scale, small_dir):
-    assert_same_rows(text.similar_books(spark_at_scale, small_dir), defined_result(small_dir, "similar_books"))
+def test_the_search_by_term_is_exact_when_common_terms_are_tiled(spark, small_dir):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_MODEL_BYTES.key, "0")
+    session.conf.set(HOT_KEY_ROWS.key, "1")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    assert_same_rows(text.similar_books(session, small_dir), defined_result(small_dir, "similar_books"))
 
 
 @pytest.mark.parametrize("threshold", [0.2, 1.0])

@@ -108,6 +108,13 @@ def test_only_a_newer_update_revives_a_listing_however_old_its_file(spark, tmp_p
     assert rows_of(listings.set_aside_updates(Store(spark, tmp_path / "out").current()).select("update_id")) == [(9,)]
 
 
+def test_a_stream_that_has_lost_its_place_is_refused(spark, awkward_dir, tmp_path):
+    with Store(spark, tmp_path).commit(batch=7):
+        pass
+    with pytest.raises(Exception, match="is at batch 7, but its stream restarts at 0"):
+        streams.stream_listing_updates(spark, awkward_dir, tmp_path)
+
+
 def test_a_running_job_keeps_its_table_current(spark, tmp_path):
     folder, store = GrowingFolder(tmp_path / "in", ["books"]), Store(spark, tmp_path / "out")
     folder.add("books", shop.books_about("one", "two"))
