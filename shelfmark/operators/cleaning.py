@@ -10,7 +10,7 @@ from shelfmark.functions.columns import quoted
 from shelfmark.operators.joins import hot_keys, pair_up
 from shelfmark.operators.ordering import number_rows
 from shelfmark.sources.schemas import BOOK_KEY, TABLES, require_columns, strip_column_names
-from shelfmark.sources.staging import Staged
+from shelfmark.sources.staging import Staged, checkpoint
 
 # The feed rows that a merged row came from. In this order they give the order of the cleaned catalog.
 PAIR_IDS = ["base_row_id", "detail_row_id"]
@@ -31,11 +31,12 @@ def drop_source_ratings(frame: DataFrame) -> DataFrame:
 def dedupe_rows(frame: DataFrame, ids: Sequence[str] = ("row_id",), count_as: str | None = None) -> DataFrame:
     """Keep the first of the rows that are equal in everything but ``ids``. Nulls equal each other."""
     values = [quoted(name) for name in frame.columns if name not in ids]
-    copies = frame.groupBy(*values)
     counted = [F.count("*").alias(count_as)] if count_as else []
     if len(ids) == 1:
-        firsts = copies.agg(F.min(*ids).alias(*ids), *counted)
+        firsts = frame.groupBy(*values).agg(F.min(*ids).alias(*ids), *counted)
     else:
+        # Spark finds the least struct by sorting, which a leading hash makes far cheaper for rows that look alike.
+        copies = frame.groupBy(F.xxhash64(*values), *values)
         firsts = copies.agg(F.min(F.struct(*ids)).alias("_first"), *counted).select("*", "_first.*")
     return firsts.select(*ids, *values, *([count_as] if count_as else []))
 
@@ -52,7 +53,7 @@ def merge_catalogs(
     left = base.withColumnsRenamed({"row_id": PAIR_IDS[0]} | {name: f"{name}_x" for name in shared})
     right = detail.withColumnsRenamed({"row_id": PAIR_IDS[1]} | {name: f"{name}_y" for name in shared})
     pairs = pair_up(left, right, keys, *PAIR_IDS, nulls_match, hot)
-    return pairs.select(*PAIR_IDS, *(quoted(name) for name in pairs.columns if name not in PAIR_IDS))
+    return pairs.select(*map(quoted, dict.fromkeys([*PAIR_IDS, *keys, *pairs.columns])))
 
 
 def distinct_listings(feed: DataFrame) -> DataFrame:
@@ -63,10 +64,24 @@ def distinct_listings(feed: DataFrame) -> DataFrame:
     return dedupe_rows(drop_null_keys(feed))
 
 
-def blended_pairs(base: DataFrame, detail: DataFrame, hot: Staged | None = None) -> DataFrame:
-    """Merge keyed listings, with one blended rating in place of the feeds' own."""
-    pairs = merge_catalogs(base, detail, nulls_match=False, hot=hot)
-    return drop_source_ratings(pairs.withColumn("rating", blend_ratings()))
+def distinct_pairs(base: DataFrame, detail: DataFrame) -> DataFrame:
+    """Merge keyed listings, blend their ratings and drop repeats.
+
+    Until the pairs are settled, a SHA-256 digest stands in for the detail feed's texts. They are most of
+    the data, and so are shuffled once per listing, however many pairs a listing is in.
+    """
+    texts = [quoted(name) for name, kind in detail.dtypes if kind == "string" and name not in base.columns]
+    slim = detail.withColumn("_texts", F.unhex(F.sha2(F.to_json(F.struct(*texts)), 256))).drop(*map(F.col, texts))
+    hot = hot_keys(_by_content(base), _by_content(detail), BOOK_KEY, "content", "content")
+    merged = merge_catalogs(distinct_listings(base), distinct_listings(slim), nulls_match=False, hot=hot)
+    kept = dedupe_rows(drop_source_ratings(merged.withColumn("rating", blend_ratings())), PAIR_IDS).drop("_texts")
+
+    by_listing = detail.select(F.col("row_id").alias(PAIR_IDS[1]), *texts)
+    if hot.rows:
+        restored = pair_up(checkpoint(kept), by_listing, PAIR_IDS[1:], *PAIR_IDS)
+    else:
+        restored = kept.join(by_listing, PAIR_IDS[1])
+    return restored.select(*map(quoted, kept.drop("rating").columns), *texts, "rating")
 
 
 def clean_catalog(base: DataFrame, detail: DataFrame) -> DataFrame:
@@ -78,9 +93,7 @@ def clean_catalog(base: DataFrame, detail: DataFrame) -> DataFrame:
     base, detail = strip_column_names(base), strip_column_names(detail)
     require_columns(base, TABLES["catalog_base"], "the base feed")
     require_columns(detail, TABLES["catalog_detail"], "the detail feed")
-    hot = hot_keys(_by_content(base), _by_content(detail), BOOK_KEY, "content", "content")
-    pairs = blended_pairs(distinct_listings(base), distinct_listings(detail), hot)
-    return fill_description(dedupe_rows(pairs, PAIR_IDS))
+    return fill_description(distinct_pairs(base, detail))
 
 
 def _by_content(feed: DataFrame) -> DataFrame:

@@ -144,15 +144,16 @@ def pair_up(
     """Many-to-many inner join in which the pairs of a hot key are made by many tasks."""
     hot = hot or hot_keys(left, right, on, left_id, right_id)
     left, right = tile(left, right, on, left_id, right_id, hot)
+    if nulls_match:
+        # Structs are equal if their fields are equal or both null.
+        left, right = (side.withColumn("_whole_key", F.struct(*on)) for side in (left, right))
+        right, on = right.drop(*on), ["_whole_key"]
     if hot.rows:
         # Spark sizes tasks by their input, which says nothing about the number of pairs.
         spark = left.sparkSession
         tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        left = left.repartition(tasks, *on, *TILE)
-    renamed = {name: f"_other_{name}" for name in [*on, *TILE]}
-    equals = "<=>" if nulls_match else "="
-    condition = F.expr(" AND ".join(f"{name} {equals} {other}" for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition).drop(*TILE, *renamed.values())
+        left, right = (side.repartition(tasks, *on, *TILE) for side in (left, right))
+    return left.join(right, [*on, *TILE]).drop("_whole_key", *TILE)
 
 
 def spread(frame: DataFrame, by: str = "row_id") -> DataFrame:

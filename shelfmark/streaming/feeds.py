@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.cleaning import (
     PAIR_IDS,
-    blended_pairs,
     dedupe_rows,
     distinct_listings,
+    distinct_pairs,
     fill_description,
 )
 from shelfmark.operators.joins import lookup
@@ -68,14 +68,17 @@ def _merge_arrivals(batch: DataFrame, draft: Draft) -> None:
         log.add(draft, distinct_listings(batch.select(f"{feed}.*")))
         for log, feed in ((_BASE, "base"), (_DETAIL, "detail"))
     )
-    pairs = [blended_pairs(new_base, _partners(draft.read(_DETAIL.name), new_base) if earlier_base else new_detail)]
-    if earlier_base:
-        pairs.append(blended_pairs(_partners(earlier_base, new_detail), new_detail))
-    _PAIRS.add(draft, _PAIRS.merge(stack(pairs)))
+    if earlier_base is None:
+        pairs = distinct_pairs(new_base, new_detail)
+    else:
+        of_new_base = distinct_pairs(new_base, _partners(draft.read(_DETAIL.name), new_base))
+        of_new_detail = distinct_pairs(_partners(earlier_base, new_detail), new_detail)
+        pairs = _PAIRS.merge(of_new_base.union(of_new_detail))
+    _PAIRS.add(draft, pairs)
 
 
 def _partners(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return dedupe_rows(lookup(history, arrivals.select(*BOOK_KEY).distinct(), BOOK_KEY, "left_semi"))
+    return lookup(history, arrivals.select(*BOOK_KEY).distinct(), BOOK_KEY, "left_semi")
 
 
 def cleaned_catalog(version: Version) -> DataFrame:
