@@ -4,6 +4,7 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,10 +49,10 @@ _OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -68,12 +69,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfmark", description="Book catalog jobs on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfmark", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        command.set_defaults(function=job)
         command.add_argument(
             "--data-dir",
             action="append",
@@ -96,7 +98,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = jobs()[arguments.job]
+    job = arguments.function
     options = {option.name: getattr(arguments, option.name) for option in _options(job)}
     result = job(spark, arguments.data_dir, **options)
     if arguments.save:
@@ -111,8 +113,8 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(f"{table}: {' '.join(stored.folders(table))}")
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    parser = build_parser(modules)
     arguments = parser.parse_args(argv)
     try:
         run(build_session(arguments.cores, dict(arguments.conf)), arguments)

@@ -2,19 +2,19 @@
 
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfmark.plans.definitions import definition
-from shelfmark.sources.schemas import TABLES
 
 
 def run_sql(data_dir, query: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(query))
 
 
