@@ -9,6 +9,9 @@ NO_DESCRIPTION = "No description"
 ALL_GENRES = "All"
 UNKNOWN_GENRE = "Unknown"
 
+# The ends of the scale on which readers give stars.
+LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
+
 # A rating from here up counts as good. It is also where the dashboard's rating control starts.
 GOOD_RATING = 4.0
 

@@ -6,8 +6,9 @@ executor is lost sends its rows to the same places.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.settings import HOT_KEY_ROWS
@@ -18,6 +19,7 @@ TILE = ["_left_slice", "_right_slice"]
 # To a lookup, a key is busy only if it has more than one part in this many of the rows. That bounds the
 # number of busy keys, and with it their broadcast (16 MB), whatever the size of the table.
 _MAX_BUSY_KEYS = 1_000_000
+_MAX_COUNTED_BUSY_KEYS = 200_000
 _MAX_LOOKUP_SLICES = 10_000
 
 _SAMPLED_ROWS_PER_SLICE = 20
@@ -51,18 +53,29 @@ def lookup(
 
 
 def lookup_in_place(
-    rows: DataFrame, table: DataFrame | Staged, on: Sequence[str], how: str = "inner", partitioned_by: str = "row_id"
+    rows: DataFrame,
+    table: DataFrame | Staged,
+    on: Sequence[str],
+    how: str = "inner",
+    partitioned_by: str = "row_id",
+    load: str | None = None,
 ) -> DataFrame:
     """A ``lookup`` for rows that a few keys dominate, as common words do text. It keeps their partitioning.
 
     Of a table too large to broadcast, the part for the busy keys still is. Only the rows of all other
-    keys go to the table and come back.
+    keys go to the table and come back. If a column of the table, ``load``, counts each key's rows, the busy
+    keys are read from it and the rows need not be sampled.
     """
     table = stage(table)
     if table.fits_broadcast:
         return lookup(rows, table, on, how)
 
-    busy = _busy_keys(rows, on, [partitioned_by])
+    if load:
+        hot = table.frame.where(F.col(load) > HOT_KEY_ROWS.of(rows.sparkSession))
+        busiest = hot.orderBy(F.desc(load), *on).limit(_MAX_COUNTED_BUSY_KEYS)
+        busy = F.broadcast(checkpoint(busiest.select(F.xxhash64(*on).alias("_key"))))
+    else:
+        busy = _busy_keys(rows, on, [partitioned_by])
 
     def part(side: DataFrame, is_busy: bool) -> DataFrame:
         return side.join(busy, F.xxhash64(*on) == F.col("_key"), "left_semi" if is_busy else "left_anti")
@@ -150,12 +163,57 @@ def pair_up(
         right, on = right.drop(*on), ["_whole_key"]
     if hot.rows:
         # Spark sizes tasks by their input, which says nothing about the number of pairs.
-        spark = left.sparkSession
-        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-        left, right = (side.repartition(tasks, *on, *TILE) for side in (left, right))
+        left, right = (side.repartition(task_count(side.sparkSession), *on, *TILE) for side in (left, right))
     return left.join(right, [*on, *TILE]).drop("_whole_key", *TILE)
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle of the session has, or the cluster's cores if those are more."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def each_group(rows: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column that counts ``groups`` costly groups from 0, dealt out to the tasks in turn."""
+    tasks = min(groups, task_count(rows.sparkSession))
+    dealt = rows.withColumn("_task", (F.col(number) % tasks).cast("int")).repartitionById(tasks, "_task")
+    return dealt.groupBy("_task", number)
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Cuts two tables into blocks by hash, so that every left block meets every right block in one tile.
+
+    This is for searches that must look at all pairs, yet put out only the best few. The methods give SQL for
+    the number of a row's tiles.
+    """
+
+    left_blocks: int
+    right_blocks: int
+
+    def of_pair(self, left_id: str, right_id: str) -> str:
+        return self._tile(self._left_block(left_id), self._right_block(right_id))
+
+    def of_left(self, left_id: str) -> str:
+        tile = self._tile(self._left_block(left_id), "block")
+        return f"explode(transform(sequence(0L, {self.right_blocks - 1}), block -> {tile}))"
+
+    def of_right(self, right_id: str) -> str:
+        tile = self._tile("block", self._right_block(right_id))
+        return f"explode(transform(sequence(0L, {self.left_blocks - 1}), block -> {tile}))"
+
+    def each_tile(self, members: DataFrame) -> GroupedData:
+        return each_group(members, "tile", self.left_blocks * self.right_blocks)
+
+    def _left_block(self, left_id: str) -> str:
+        return f"pmod(xxhash64({left_id}), {self.left_blocks})"
+
+    def _right_block(self, right_id: str) -> str:
+        return f"pmod(xxhash64({right_id}), {self.right_blocks})"
+
+    def _tile(self, left_block: str, right_block: str) -> str:
+        return f"{left_block} * {self.right_blocks} + {right_block}"
+
+
 def spread(frame: DataFrame, by: str = "row_id") -> DataFrame:
     """Ahead of costly per-row work, give every core a share of a table that has fewer files than cores."""
     cores = frame.sparkSession.sparkContext.defaultParallelism

@@ -35,6 +35,13 @@ def top_per_group(frame: DataFrame, group: Order, order: Order, n: int, name: st
     return frame.withColumn(name, rank).where(f"{name} <= {n}")
 
 
+def first_per_group(frame: DataFrame, group: Sequence[str], order: Order, n: int) -> DataFrame:
+    """``top_per_group`` for any ``n``, also one too large for Spark to apply before the shuffle."""
+    if n <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return top_per_group(frame, group, order, n)
+    return number_within(frame, group, order, "rank").where(f"rank <= {n}")
+
+
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 0) -> Staged:
     """Number all rows without gaps. ``order`` must tell all rows apart.
 

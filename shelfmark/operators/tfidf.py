@@ -47,17 +47,15 @@ def _counts(documents: DataFrame, text: str) -> DataFrame:
     )
 
 
-def _without_stop_words(frame: DataFrame, stop_words: DataFrame) -> DataFrame:
-    return lookup(frame, stop_words.selectExpr("word AS term"), ["term"], "left_anti")
-
-
 def term_counts(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -> DataFrame:
-    return _without_stop_words(_counts(spread(documents), text), stop_words).select("row_id", "term", "n")
+    ignored = stop_words.selectExpr("word AS term")
+    return lookup(_counts(spread(documents), text), ignored, ["term"], "left_anti").select("row_id", "term", "n")
 
 
 def document_frequencies(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -> DataFrame:
-    present = spread(documents).select("row_id", F.explode(F.array_distinct(terms(text))).alias("term"))
-    return _without_stop_words(present, stop_words).groupBy("term").agg(F.count("*").alias("doc_freq"))
+    present = spread(documents).select(F.explode(F.array_distinct(terms(text))).alias("term"))
+    counted = present.groupBy("term").agg(F.count("*").alias("doc_freq"))
+    return counted.join(stop_words.selectExpr("word AS term"), "term", "left_anti")
 
 
 def with_idf(frequencies: DataFrame, n_documents: Column | int) -> DataFrame:
@@ -85,7 +83,8 @@ def _raw_weights(documents: DataFrame, vocabulary: Staged, text: str) -> DataFra
     document are then local.
     """
     counts = _counts(documents.select("row_id", text).repartition("row_id"), text)
-    return lookup_in_place(counts, vocabulary, ["term"]).withColumn("raw", F.expr("n * idf"))
+    load = "doc_freq" if "doc_freq" in vocabulary.frame.columns else None
+    return lookup_in_place(counts, vocabulary, ["term"], load=load).withColumn("raw", F.expr("n * idf"))
 
 
 def tfidf_weights(documents: DataFrame, vocabulary: DataFrame | Staged, text: str = TEXT) -> DataFrame:
@@ -128,6 +127,12 @@ def fit_vectors(documents: DataFrame, stop_words: DataFrame, text: str = TEXT) -
     return tfidf_vectors(documents, number_terms(fit_vocabulary(documents, stop_words, text)), text)
 
 
+def by_term(vectors: Vectors) -> DataFrame:
+    """Array form back to the long form of ``tfidf_weights``, without reading the texts again."""
+    entries = postings(vectors.frame.repartition("row_id"))
+    return lookup_in_place(entries, vectors.vocabulary, ["term_id"], load="doc_freq").select("row_id", "term", "weight")
+
+
 def postings(vectors: DataFrame, *also: str) -> DataFrame:
     """Array form back to long form: ``row_id``, ``term_id`` and ``weight``."""
     return vectors.selectExpr("row_id", *also, "inline(arrays_zip(term_ids, weights)) AS (term_id, weight)")

@@ -19,9 +19,15 @@ class Limit:
 # The largest measured table that a join sends to every executor. Larger ones are shuffled.
 BROADCAST_TABLE_BYTES = Limit("spark.shelfmark.broadcastTableBytes", 64 * MIB)
 
-# The largest numeric model (cluster centres, a term index) sent to every executor. Larger ones stay tables.
+# The largest numeric model (cluster centres) sent to every executor. Larger ones stay tables.
 BROADCAST_MODEL_BYTES = Limit("spark.shelfmark.broadcastModelBytes", 256 * MIB)
 
+# The size of the blocks of vectors that meet in one task of a neighbour search.
+BLOCK_BYTES = Limit("spark.shelfmark.blockBytes", 48 * MIB)
+
+# The number of buckets of a new table that a stream keeps current. A batch rewrites only those it touches.
+TABLE_BUCKETS = Limit("spark.shelfmark.tableBuckets", 16)
+
 # A join key with more rows than this is cut into slices of about this size.
 HOT_KEY_ROWS = Limit("spark.shelfmark.hotKeyRows", 1000)
 

@@ -56,12 +56,23 @@ TABLES = {
         "sent_at": "timestamp",
     },
     "app_requests": {"request_id": "bigint", "query_id": "bigint", "requested_at": "timestamp"},
+    "reader_ratings": {
+        "rating_id": "bigint",
+        "reader_id": "bigint",
+        "book_name": "string",
+        "author": "string",
+        "rating": "double",
+        "rated_at": "timestamp",
+    },
     "title_queries": {"query_id": "bigint", "title_pattern": "string", "is_literal": "boolean"},
     "dashboard_filters": {"filter_id": "bigint", "genre": "string", "min_rating": "double"},
     "stop_words": {"word": "string"},
     "start_centroids": {"cluster_no": "int", "term": "string", "weight": "double"},
 }
 
+# What the later preparation stages add to the books.
+DERIVED_COLUMNS = {"genre": "string", "combined_features": "string", "popularity": "double", "cluster": "int"}
+
 # Stored types that are read as the required one.
 _ALSO_ACCEPTED = {
     "int": {"tinyint", "smallint", "bigint"},

@@ -1,5 +1,6 @@
 """Input tables. A data folder holds each as ``<name>.parquet``, either one file or a folder of files."""
 
+import re
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
@@ -19,6 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def checked(frame: DataFrame, name: str) -> DataFrame:
     """Trim the column names of an input table, and fail clearly if they are not the required ones."""
     return conform(strip_column_names(frame), TABLES[name], name)

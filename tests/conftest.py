@@ -12,6 +12,7 @@ from tests import shop
 AT_SCALE = {
     settings.BROADCAST_TABLE_BYTES.key: "-1",
     settings.BROADCAST_MODEL_BYTES.key: "-1",
+    settings.BLOCK_BYTES.key: "12000",
     settings.HOT_KEY_ROWS.key: "25",
     settings.WHOLE_FILE_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
     session = build_session(
         min(os.cpu_count(), 8),
         {
+            settings.TABLE_BUCKETS.key: "4",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.default.parallelism": "3",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn512m",

@@ -165,10 +165,17 @@ def awkward_tables(seed: int = 7, size: int = 120) -> dict[str, list[dict]]:
     ]
     asked = [None, 5, *(query["query_id"] for query in FIXED_TABLES["title_queries"]), *[2**33] * 8]
     requests = [{"query_id": chance.choice(asked), "requested_at": when()} for _ in range(size)]
+
+    def rated() -> dict:
+        stars = chance.choice([None, 0.0, 1.0, 3.5, 10.0, *[4.0, 5.0] * 6])
+        reader = chance.choice([None, *[2**40] * 8, *range(15)])
+        return key(True) | {"reader_id": reader, "rating": stars, "rated_at": when()}
+
     return {
         "books": with_copies_and_ids([stored() for _ in range(size)] + unusual, "row_id"),
         "catalog_base": with_copies_and_ids([key(True) | figures() for _ in range(size)], "row_id"),
         "catalog_detail": with_copies_and_ids([key(True) | figures() | details(True) for _ in range(size)], "row_id"),
         "listing_updates": delivered_twice(with_copies_and_ids(updates, "update_id")),
         "app_requests": delivered_twice(with_copies_and_ids(requests, "request_id")),
+        "reader_ratings": delivered_twice(with_copies_and_ids([rated() for _ in range(8 * size)], "rating_id")),
     }
