@@ -29,25 +29,25 @@ def stream_clean_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str |
     """Keep the cleaned catalog current while both feeds arrive."""
     inputs = Inputs(spark, data_dir)
     job = feeds.follow_feeds(inputs.stream("catalog_base"), inputs.stream("catalog_detail"), Store(spark, out_dir))
-    return feeds.cleaned_catalog(job.drain())
+    return job.drain().read("books")
 
 
 def stream_listing_updates(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Maintain the table of current listings from late and repeated updates."""
     updates = Inputs(spark, data_dir).stream("listing_updates")
-    return listings.current_listings(listings.follow_listing_updates(updates, Store(spark, out_dir)).drain())
+    return listings.follow_listing_updates(updates, Store(spark, out_dir)).drain().read("listings")
 
 
 def stream_hidden_gems(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Track when listings become hidden gems and when they stop being so."""
     updates = Inputs(spark, data_dir).stream("listing_updates")
-    return listings.gem_history(listings.follow_hidden_gems(updates, Store(spark, out_dir)).drain())
+    return listings.follow_hidden_gems(updates, Store(spark, out_dir)).drain().read("gem_changes")
 
 
 def stream_genre_stats(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Keep the dashboard's figures per genre current while books arrive."""
     books = Inputs(spark, data_dir).stream("books")
-    return listings.genre_stats(listings.follow_genres(books, Store(spark, out_dir)).drain())
+    return listings.follow_genres(books, Store(spark, out_dir)).drain().read("genre_stats")
 
 
 def stream_assign_clusters(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -87,4 +87,4 @@ def stream_request_counts(spark: SparkSession, data_dir: DataDir, out_dir: str |
     inputs = Inputs(spark, data_dir)
     seeds = search.resolve_seeds(inputs.books, inputs.queries())
     job = requests.follow_request_counts(inputs.stream("app_requests"), seeds, Store(spark, out_dir))
-    return requests.request_counts(job.drain())
+    return job.drain().read("request_counts")

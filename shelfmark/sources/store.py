@@ -8,19 +8,19 @@ subfolders make up the current tables. Nothing is ever deleted. A store has one
 import copy
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmark.sources.catalog_csv import read_catalog_csv, write_catalog_csv
 from shelfmark.sources.staging import fresh_folder
-
-PARTS_PER_MERGE = 16
+from shelfmark.sources.tables import escape_glob, literal_table
 
 
 @dataclass
@@ -32,6 +32,7 @@ class Version:
     number: int = 0
     tables: dict[str, dict] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    made_from: str | None = None
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -46,9 +47,16 @@ class Version:
         """Whether all these tables exist and come from one commit."""
         return all(name in self for name in names) and len({self.tables[name]["version"] for name in names}) == 1
 
-    def read(self, name: str) -> DataFrame:
-        folders = self.folders(name)
+    def was_made_from(self, source: str) -> bool:
+        """Whether this very commit named ``source``, so that doing it again would only add a copy."""
+        return self.made_from == source
+
+    def read(self, name: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A table, or only some buckets of one that is stored by ``overwrite_buckets``."""
+        folders = [folder for folder in self.folders(name) if buckets is None or _bucket_of(folder) in buckets]
         schema = StructType.fromJson(self.tables[name]["schema"])
+        if not folders:
+            return literal_table(self.spark, [], schema.toDDL())
         if self.tables[name]["format"] == "csv":
             return read_catalog_csv(self.spark, folders, schema)
         return self.spark.read.schema(schema).parquet(*folders)
@@ -67,24 +75,23 @@ class Draft(Version):
         write_catalog_csv(frame, self._start_table(name, frame, "csv"))
         return self.read(name)
 
-    def append(self, name: str, frame: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """Add rows to a table, and return the added rows as they were written.
-
-        Every ``PARTS_PER_MERGE`` parts of one generation are rewritten as one part of the next, through
-        ``merge`` if given. So a table that grows for years has few parts, and a row is seldom rewritten.
-        """
-        earlier = self.tables.get(name, {"folders": []})
+    def append(self, name: str, frame: DataFrame) -> DataFrame:
+        """Add rows to a table, and return the added rows as they were written."""
+        earlier = self.tables[name]["folders"] if name in self else []
         added = self.overwrite(name, frame)
-        folders = earlier["folders"] + self.tables[name]["folders"]
-        appends = carry = earlier.get("appends", 0) + 1
-        while carry % PARTS_PER_MERGE == 0:
-            self.tables[name]["folders"] = folders[-PARTS_PER_MERGE:]
-            self.overwrite(name, merge(self.read(name)) if merge else self.read(name))
-            folders[-PARTS_PER_MERGE:] = self.tables[name]["folders"]
-            carry //= PARTS_PER_MERGE
-        self.tables[name] |= {"folders": folders, "appends": appends}
+        self.tables[name]["folders"][:0] = earlier
         return added
 
+    def overwrite_buckets(self, name: str, frame: DataFrame, bucket: Column, buckets: Collection[int]) -> DataFrame:
+        """Let ``frame`` replace some buckets of a table that has a folder per bucket, and return it as written."""
+        earlier = self.tables[name]["folders"] if name in self else []
+        rows = frame.withColumn("_bucket", bucket).hint("rebalance", "_bucket")
+        target = self._start_table(name, frame, "parquet")
+        rows.write.partitionBy("_bucket").parquet(target)
+        written = Store(self.spark, self.root).find(f"{self.tables[name]['folders'][0]}/_bucket=*")
+        self.tables[name]["folders"] = [folder for folder in earlier if _bucket_of(folder) not in buckets] + written
+        return self.read(name, buckets)
+
     def overwrite_all(self, **frames: DataFrame) -> None:
         self._side_by_side(self.overwrite, frames)
 
@@ -120,10 +127,18 @@ class Store:
 
     def current(self) -> Version:
         """The last committed version; an empty one, numbered 0, before the first commit."""
-        manifests = self._files.globStatus(self._path(f"{self.root}/_versions/*.json"))
-        if not manifests:
+
+        def is_missing(number: int) -> bool:
+            return not self._files.exists(self._manifest(number))
+
+        # Versions are numbered without gaps, so the last is found by halving rather than by listing them all.
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        if beyond == 1:
             return Version(self.spark, self.root)
-        stream = self._files.open(manifests[len(manifests) - 1].getPath())
+        last = bisect_left(range(beyond), True, lo=beyond // 2, key=is_missing) - 1
+        stream = self._files.open(self._manifest(last))
         try:
             return Version(self.spark, self.root, **json.loads(stream.readAllBytes()))
         finally:
@@ -133,10 +148,13 @@ class Store:
         return self.current().read(name)
 
     @contextmanager
-    def commit(self, **notes) -> Iterator[Draft]:
-        """Yield a draft that starts as the current version and replaces it if the block ends normally."""
+    def commit(self, made_from: str | None = None, **notes) -> Iterator[Draft]:
+        """Yield a draft that starts as the current version and replaces it if the block ends normally.
+
+        Later versions inherit the ``notes``, but not ``made_from``.
+        """
         last = self.current()
-        draft = Draft(self.spark, self.root, last.number + 1, copy.deepcopy(last.tables), last.notes | notes)
+        draft = Draft(self.spark, self.root, last.number + 1, copy.deepcopy(last.tables), last.notes | notes, made_from)
         yield draft
         self._publish(draft)
 
@@ -150,22 +168,35 @@ class Store:
         """The folders of earlier versions and failed runs, for a retention job to expire."""
         version = self.current()
         in_use = {folder for table in version.tables.values() for folder in table["folders"]}
-        found = self._files.globStatus(self._path(f"{self.root}/*/{'[0-9]' * 8}-{'[0-9a-f]' * 12}")) or []
-        folders = [(status.getPath().getParent().getName(), status.getPath().getName()) for status in found]
-        return [
-            f"{self.root}/{table}/{folder}"
-            for table, folder in folders
-            if f"{table}/{folder}" not in in_use and int(folder[:8]) <= version.number
-        ]
+        writes = f"*/{'[0-9]' * 8}-{'[0-9a-f]' * 12}"
+        buckets = self.find(f"{writes}/_bucket=*")
+        found = {*self.find(writes), *buckets} - {bucket.rpartition("/")[0] for bucket in buckets}
+        ended = (folder for folder in found - in_use if int(folder.split("/")[1][:8]) <= version.number)
+        return sorted(f"{self.root}/{folder}" for folder in ended)
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths below the root that match a glob, both relative to it."""
+        paths = (status.getPath().toString() for status in self._files.globStatus(self._in_root(pattern)) or [])
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
+
+    def _in_root(self, pattern: str):
+        return self._path(f"{escape_glob(self.root)}/{pattern}")
+
+    def _manifest(self, number: int):
+        return self._path(f"{self.root}/_versions/{number:08d}.json")
 
     def _publish(self, draft: Draft) -> None:
-        manifest = {"number": draft.number, "tables": draft.tables, "notes": draft.notes}
+        manifest = {"number": draft.number, "tables": draft.tables, "notes": draft.notes, "made_from": draft.made_from}
         pending = self._path(f"{self.root}/_versions/{uuid.uuid4().hex}.pending")
         stream = self._files.create(pending, False)
         try:
             stream.write(json.dumps(manifest).encode())
         finally:
             stream.close()
-        final = self._path(f"{self.root}/_versions/{draft.number:08d}.json")
+        final = self._manifest(draft.number)
         if self._files.exists(final) or not self._files.rename(pending, final):
             raise RuntimeError(f"another writer has committed version {draft.number} of {self.root}")
+
+
+def _bucket_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])

@@ -3,27 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.cleaning import (
-    PAIR_IDS,
-    dedupe_rows,
-    distinct_listings,
-    distinct_pairs,
-    fill_description,
-)
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.cleaning import clean_catalog, distinct_listings, drop_null_keys
 from shelfmark.operators.ordering import stack
 from shelfmark.sources import deliveries
 from shelfmark.sources.delivery_folder import empty_files, read_arrivals, watch_delivery_folder
 from shelfmark.sources.schemas import BOOK_KEY, FEED_COLUMNS
 from shelfmark.sources.staging import checkpoint
-from shelfmark.sources.store import Draft, Store, Version
-from shelfmark.streaming.job import ChangeLog, StreamJob
-
-_BASE = ChangeLog("base_listings", dedupe_rows)
-_DETAIL = ChangeLog("detail_listings", dedupe_rows)
-
-# Descriptions are filled on reading, because a missing one must stay distinct from the filler text.
-_PAIRS = ChangeLog("pairs", lambda pairs: dedupe_rows(pairs, PAIR_IDS))
+from shelfmark.sources.store import Draft, Store
+from shelfmark.streaming.job import StreamJob, Touched
 
 
 def follow_deliveries(files: DataFrame, store: Store) -> StreamJob:
@@ -53,33 +40,17 @@ def _load(records: DataFrame, draft: Draft) -> None:
 
 
 def follow_feeds(base: DataFrame, detail: DataFrame, store: Store) -> StreamJob:
-    """Keep the cleaned catalog current; read it with ``cleaned_catalog``.
+    """Keep the cleaned catalog current in ``books``.
 
     A stream-stream join would hold every row for ever, and all rows of a key in one task. Here the feeds'
-    history is a pair of tables, and each batch goes through the skew-proof batch merge.
+    history is a pair of tables, and the keys that a batch touches go through the skew-proof batch merge again.
     """
     arrivals = stack([base.selectExpr("struct(*) AS base"), detail.selectExpr("struct(*) AS detail")])
     return StreamJob(arrivals, store, _merge_arrivals)
 
 
 def _merge_arrivals(batch: DataFrame, draft: Draft) -> None:
-    earlier_base = draft.read(_BASE.name) if _BASE.name in draft else None
-    new_base, new_detail = (
-        log.add(draft, distinct_listings(batch.select(f"{feed}.*")))
-        for log, feed in ((_BASE, "base"), (_DETAIL, "detail"))
-    )
-    if earlier_base is None:
-        pairs = distinct_pairs(new_base, new_detail)
-    else:
-        of_new_base = distinct_pairs(new_base, _partners(draft.read(_DETAIL.name), new_base))
-        of_new_detail = distinct_pairs(_partners(earlier_base, new_detail), new_detail)
-        pairs = _PAIRS.merge(of_new_base.union(of_new_detail))
-    _PAIRS.add(draft, pairs)
-
-
-def _partners(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return lookup(history, arrivals.select(*BOOK_KEY).distinct(), BOOK_KEY, "left_semi")
-
-
-def cleaned_catalog(version: Version) -> DataFrame:
-    return fill_description(_PAIRS.read(version))
+    arrivals = {feed: drop_null_keys(batch.select(f"{feed}.*")) for feed in FEED_COLUMNS}
+    touched = Touched(draft, stack(list(arrivals.values())), BOOK_KEY)
+    feeds = [touched.merge(f"{feed}_listings", rows, distinct_listings) for feed, rows in arrivals.items()]
+    touched.replace("books", clean_catalog(*feeds))

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.operators.ordering import top_per_group
+from shelfmark.operators.joins import lookup
+from shelfmark.settings import TABLE_BUCKETS
+from shelfmark.sources.staging import stage
 from shelfmark.sources.store import Draft, Store, Version
 from shelfmark.sources.tables import literal_table
 
@@ -55,34 +57,37 @@ class StreamJob:
             self.update(batch, draft)
 
 
-@dataclass(frozen=True)
-class ChangeLog:
-    """A table that is stored as its changes, so that a batch writes only what it touches.
+class Touched:
+    """The keys that a batch touches, and the part of a store's tables that holds them.
 
-    ``merge`` reduces any run of changes to their net effect. It is applied on reading, and now and then to
-    the stored parts themselves.
+    These tables are plain Parquet with a folder per hash bucket of the key. A batch reads and rewrites only its
+    own buckets, and leaves behind exactly the current rows. Keys must not be null.
     """
 
-    name: str
-    merge: Callable[[DataFrame], DataFrame]
-
-    def add(self, draft: Draft, changes: DataFrame) -> DataFrame:
-        """Store changes that are already merged among themselves, and return them as stored."""
-        return draft.append(self.name, changes, self.merge)
-
-    def read(self, version: Version) -> DataFrame:
-        changes = version.read(self.name)
-        return self.merge(changes) if len(version.folders(self.name)) > 1 else changes
-
-
-class KeyedTable:
-    """A change log in which a row replaces the earlier row of its key."""
-
-    def __init__(self, name: str, key: Sequence[str]):
-        self._log = ChangeLog(name, lambda rows: top_per_group(rows, key, [F.desc("_version")], 1).drop("rank"))
-
-    def upsert(self, rows: DataFrame, draft: Draft) -> None:
-        self._log.add(draft, rows.withColumn("_version", F.lit(draft.number)))
-
-    def read(self, version: Version) -> DataFrame:
-        return self._log.read(version).drop("_version")
+    def __init__(self, draft: Draft, arrivals: DataFrame, key: Sequence[str]):
+        count = draft.notes.setdefault("buckets", TABLE_BUCKETS.of(draft.spark))
+        self._draft, self._key = draft, key
+        self._bucket = F.pmod(F.xxhash64(*key), F.lit(count))
+        self._keys = stage(arrivals.select(*key).distinct())
+        self._buckets = {bucket for (bucket,) in self._keys.frame.select(self._bucket).distinct().collect()}
+
+    def stored(self, name: str, like: DataFrame) -> DataFrame:
+        """The rows that a table has for the touched keys. Before its first batch it has the columns of ``like``."""
+        return self._stored(name, "left_semi") if name in self._draft else like.limit(0)
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` all that a table has for the touched keys."""
+        if name in self._draft:
+            if not self._buckets:
+                return
+            rows = rows.unionByName(self._stored(name, "left_anti"))
+        self._draft.overwrite_buckets(name, rows, self._bucket, self._buckets)
+
+    def merge(self, name: str, arrivals: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Store what ``reduce`` makes of the touched keys' old and new rows, and return that."""
+        self.replace(name, reduce(arrivals.unionByName(self.stored(name, arrivals))))
+        return self.stored(name, arrivals)
+
+    def _stored(self, name: str, how: str) -> DataFrame:
+        rows = self._draft.read(name, self._buckets)
+        return lookup(rows, self._keys, self._key, how, spread_by=rows.columns).select(*rows.columns)

@@ -5,73 +5,53 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.books import GOOD_RATING, is_hidden_gem
 from shelfmark.operators.features import with_genre
-from shelfmark.operators.joins import lookup
 from shelfmark.operators.maintenance import gem_changes, gem_states, ignored_updates, latest_updates
 from shelfmark.operators.ordering import stack
 from shelfmark.sources.schemas import BOOK_KEY
-from shelfmark.sources.staging import checkpoint, stage
-from shelfmark.sources.store import Draft, Store, Version
-from shelfmark.streaming.job import ChangeLog, KeyedTable, StreamJob
+from shelfmark.sources.staging import checkpoint
+from shelfmark.sources.store import Draft, Store
+from shelfmark.streaming.job import StreamJob, Touched
 
-# Withdrawals stay in this log, so that an older update which arrives late cannot bring a listing back.
-_LISTINGS = ChangeLog("listings", latest_updates)
-_IGNORED = ChangeLog("ignored_updates", lambda updates: updates.distinct())
-
-_GEM_STATES = ChangeLog("gem_states", lambda states: states.distinct())
-_GEM_CHANGES = KeyedTable("gem_changes", ["update_id"])
-
-_GENRES = KeyedTable("genre_stats", ["genre"])
+_LISTING = [*BOOK_KEY, "rating", "number_of_reviews", "price", "update_id", "observed_at"]
+_WITHDRAWAL = [*BOOK_KEY, "update_id", "observed_at", "withdrawn"]
 
 
 def follow_listing_updates(updates: DataFrame, store: Store) -> StreamJob:
-    """Keep the latest figures of every listing; read them with ``current_listings``."""
-
-    def update(batch: DataFrame, draft: Draft) -> None:
-        _LISTINGS.add(draft, latest_updates(batch))
-        _IGNORED.add(draft, ignored_updates(batch))
-
-    return StreamJob(updates, store, update)
+    """Keep the latest figures of every listing in ``listings``, and unusable updates in ``ignored_updates``.
 
+    A withdrawn listing moves to ``withdrawals``, so that an older update which arrives late cannot bring it back.
+    """
 
-def current_listings(version: Version) -> DataFrame:
-    listed = _LISTINGS.read(version).where("NOT withdrawn")
-    return listed.select(*BOOK_KEY, "rating", "number_of_reviews", "price", "update_id", "observed_at")
+    def update(batch: DataFrame, draft: Draft) -> None:
+        arrivals = checkpoint(latest_updates(batch))
+        touched = Touched(draft, arrivals, BOOK_KEY)
+        earlier = (touched.stored(name, arrivals) for name in ("listings", "withdrawals"))
+        latest = checkpoint(latest_updates(stack([arrivals, *earlier])))
+        touched.replace("listings", latest.where("withdrawn IS NOT TRUE").select(*_LISTING))
+        touched.replace("withdrawals", latest.where("withdrawn").select(*_WITHDRAWAL))
 
+        ignored = ignored_updates(batch)
+        Touched(draft, ignored, ["update_id"]).merge("ignored_updates", ignored, lambda rows: rows.distinct())
 
-def set_aside_updates(version: Version) -> DataFrame:
-    return _IGNORED.read(version)
+    return StreamJob(updates, store, update)
 
 
 def follow_hidden_gems(updates: DataFrame, store: Store) -> StreamJob:
-    """Keep the moments at which listings entered and left the hidden gems; read them with ``gem_history``.
+    """Keep in ``gem_changes`` the moments at which listings entered and left the hidden gems.
 
     A late update can fall anywhere in a listing's past, so the listings that a batch touches are replayed.
     """
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        has_history = _GEM_STATES.name in draft
-        arrived = _GEM_STATES.add(draft, gem_states(batch).distinct())
-        if not has_history:
-            _GEM_CHANGES.upsert(gem_changes(arrived), draft)
-            return
-        touched = stage(arrived.select(*BOOK_KEY).distinct())
-        states, earlier = (
-            lookup(rows, touched, BOOK_KEY, "left_semi", spread_by=["update_id"])
-            for rows in (draft.read(_GEM_STATES.name), gem_history(draft))
-        )
-        changes = checkpoint(gem_changes(states.distinct()))
-        cancelled = earlier.join(changes, "update_id", "left_anti").drop("change")
-        _GEM_CHANGES.upsert(stack([changes, cancelled]), draft)
+        arrivals = gem_states(batch)
+        touched = Touched(draft, arrivals, BOOK_KEY)
+        touched.replace("gem_changes", gem_changes(touched.merge("gem_states", arrivals, lambda rows: rows.distinct())))
 
     return StreamJob(updates, store, update)
 
 
-def gem_history(version: Version) -> DataFrame:
-    return _GEM_CHANGES.read(version).where("change IS NOT NULL")
-
-
 def follow_genres(books: DataFrame, store: Store) -> StreamJob:
-    """Keep the dashboard's figures per genre; read them with ``genre_stats``."""
+    """Keep the dashboard's figures per genre in ``genre_stats``."""
     figures = (
         with_genre(books)
         .groupBy("genre")
@@ -82,8 +62,9 @@ def follow_genres(books: DataFrame, store: Store) -> StreamJob:
             F.avg("rating").alias("mean_rating"),
         )
     )
-    return StreamJob(figures, store, _GENRES.upsert, output_mode="update")
 
+    def update(batch: DataFrame, draft: Draft) -> None:
+        changed = checkpoint(batch)
+        Touched(draft, changed, ["genre"]).replace("genre_stats", changed)
 
-def genre_stats(version: Version) -> DataFrame:
-    return _GENRES.read(version)
+    return StreamJob(figures, store, update, output_mode="update")

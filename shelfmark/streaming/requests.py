@@ -1,28 +1,21 @@
-"""Answering and counting the dashboard's recommendation requests. A repeated ``request_id`` counts once."""
+"""Answering and counting the dashboard's recommendation requests. A repeated ``request_id`` counts once.
+
+The requests seen so far are a stored table, not state in the executors' memory. Copies of a request agree in
+their time, so the table is keyed by hour and a batch reads only the hours that it touches.
+"""
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup
 from shelfmark.sources.schemas import BOOK_CARD
 from shelfmark.sources.staging import Staged, checkpoint, stage
-from shelfmark.sources.store import Draft, Store, Version
-from shelfmark.streaming.job import KeyedTable, StreamJob
-
-_HOUR_MICROS = 3_600_000_000
-
-_COUNTS = KeyedTable("request_counts", ["hour_start", "query_id"])
-
-
-def _once_each(requests: DataFrame) -> DataFrame:
-    """A stream's ``dropDuplicates`` sends all copies of a row to one task, so they are thinned where they lie."""
+from shelfmark.sources.store import Draft, Store
+from shelfmark.streaming.job import StreamJob, Touched
 
-    def thin(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return requests.mapInArrow(thin, requests.schema).dropDuplicates(["request_id"])
+# Whole hours since the epoch are UTC hours whatever the session's time zone is. No time counts as the first.
+_MICROS = "coalesce(unix_micros(requested_at), 0)"
+_HOUR_START = f"timestamp_micros({_MICROS} - pmod({_MICROS}, 3600000000)) AS hour_start"
 
 
 def follow_requests(requests: DataFrame, lists: DataFrame | Staged, store: Store) -> StreamJob:
@@ -30,26 +23,25 @@ def follow_requests(requests: DataFrame, lists: DataFrame | Staged, store: Store
     lists = stage(lists)
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        answers = lookup(checkpoint(batch), lists, ["query_id"], "left", spread_by=["request_id"]).fillna({"rank": 0})
+        touched = Touched(draft, batch, ["hour_start"])
+        seen = touched.stored("requests", batch)
+        new = checkpoint(batch.distinct().join(seen, "request_id", "left_anti"))
+        touched.replace("requests", new.unionByName(seen))
+        answers = lookup(new, lists, ["query_id"], "left", spread_by=["request_id"]).fillna({"rank": 0})
         draft.append("answers", answers.select("request_id", "rank", "query_id", "row_id", *BOOK_CARD))
 
-    return StreamJob(_once_each(requests.select("request_id", "query_id")), store, update)
+    return StreamJob(requests.selectExpr("request_id", "query_id", _HOUR_START), store, update)
 
 
 def follow_request_counts(requests: DataFrame, seeds: Staged, store: Store) -> StreamJob:
-    """Keep the number of requests per query and UTC hour; read them with ``request_counts``."""
-    # Whole hours since the epoch are UTC hours whatever the session's time zone is.
-    hour = f"timestamp_micros(unix_micros(requested_at) - pmod(unix_micros(requested_at), {_HOUR_MICROS}))"
-    usable = requests.where("query_id IS NOT NULL AND requested_at IS NOT NULL")
-    by_hour = _once_each(usable.selectExpr("request_id", "query_id", f"{hour} AS hour_start"))
-    counts = by_hour.groupBy("hour_start", "query_id").agg(F.count("*").alias("n_requests"))
+    """Keep the number of requests per query and UTC hour in ``request_counts``."""
 
     def update(batch: DataFrame, draft: Draft) -> None:
-        seeded = lookup(checkpoint(batch), seeds, ["query_id"], "left", spread_by=["hour_start"])
-        _COUNTS.upsert(seeded.selectExpr(*batch.columns, "seed_row_id IS NOT NULL AS answered"), draft)
-
-    return StreamJob(counts, store, update, output_mode="update")
+        touched = Touched(draft, batch, ["hour_start"])
+        seen = touched.merge("requests", batch, lambda rows: rows.distinct())
+        counts = seen.groupBy("hour_start", "query_id").agg(F.count("*").alias("n_requests"))
+        seeded = lookup(counts, seeds, ["query_id"], "left", spread_by=["hour_start"])
+        touched.replace("request_counts", seeded.selectExpr(*counts.columns, "seed_row_id IS NOT NULL AS answered"))
 
-
-def request_counts(version: Version) -> DataFrame:
-    return _COUNTS.read(version)
+    usable = requests.where("query_id IS NOT NULL AND requested_at IS NOT NULL")
+    return StreamJob(usable.selectExpr("request_id", "query_id", _HOUR_START), store, update)

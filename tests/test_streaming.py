@@ -26,6 +26,15 @@ STREAMED_TABLES = {
     "stream_recommendations": ["app_requests"],
     "stream_request_counts": ["app_requests"],
 }
+RESULT_TABLES = {
+    "stream_clean_catalog": "books",
+    "stream_listing_updates": "listings",
+    "stream_hidden_gems": "gem_changes",
+    "stream_genre_stats": "genre_stats",
+    "stream_assign_clusters": "labelled_listings",
+    "stream_recommendations": "answers",
+    "stream_request_counts": "request_counts",
+}
 
 
 class GrowingFolder:
@@ -63,23 +72,44 @@ def stop_once(monkeypatch, after_commit: bool) -> None:
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
 def test_nothing_is_lost_or_doubled_by_batches_and_stops(spark, awkward_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr("shelfmark.sources.store.PARTS_PER_MERGE", 2)
     job, folder = getattr(streams, name), GrowingFolder(tmp_path / "in", STREAMED_TABLES[name])
+
+    def assert_stored_as_plain_parquet(thirds: int) -> None:
+        arrived = {
+            table: [row for place, row in enumerate(folder.tables[table]) if place % 3 < thirds]
+            for table in folder.streamed
+        }
+        expected = defined_result(shop.write(tmp_path / f"after {thirds}", **folder.tables | arrived), name)
+        stored = spark.read.parquet(*Store(spark, tmp_path / "out").current().folders(RESULT_TABLES[name]))
+        assert_same_rows(stored, expected)
+
     folder.add_third(0)
     job(spark, folder.path, tmp_path / "out")
+    assert_stored_as_plain_parquet(1)
 
     folder.add_third(1)
     for after_commit in (False, True):
         stop_once(monkeypatch, after_commit)
         with pytest.raises(Exception, match="stopped by the test"):
             job(spark, folder.path, tmp_path / "out")
+    assert_stored_as_plain_parquet(2)
 
     folder.add_third(2)
     assert_same_rows(job(spark, folder.path, tmp_path / "out"), defined_result(awkward_dir, name))
+    assert_stored_as_plain_parquet(3)
+
+
+def test_a_batch_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
+    folder, store, folders = GrowingFolder(tmp_path / "in", ["listing_updates"]), Store(spark, tmp_path / "out"), []
+    for arrivals in ([update(number, 1, book_name=f"Title {number}") for number in range(50)], [update(99, 2)]):
+        folder.add("listing_updates", arrivals)
+        assert streams.stream_listing_updates(spark, folder.path, store.root).count() == 50
+        folders.append(set(store.current().folders("listings")))
+    assert len(folders[0] & folders[1]) == 3 and folders[0] - folders[1] <= set(store.superseded_folders())
+    assert not any(current.startswith(old) for old in store.superseded_folders() for current in folders[1])
 
 
-def test_a_late_update_cancels_changes_even_after_the_parts_were_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfmark.sources.store.PARTS_PER_MERGE", 2)
+def test_a_late_update_cancels_changes(spark, tmp_path):
     folder, gem = GrowingFolder(tmp_path / "in", ["listing_updates"]), {"rating": 5.0, "number_of_reviews": 1}
     steps = [
         (update(1, 5, **gem), [(1, "entered")]),
@@ -90,7 +120,7 @@ def test_a_late_update_cancels_changes_even_after_the_parts_were_merged(spark, t
         folder.add("listing_updates", [arrival])
         changes = streams.stream_hidden_gems(spark, folder.path, tmp_path / "out")
         assert_same_rows(changes.select("update_id", "change"), expected)
-    assert len(Store(spark, tmp_path / "out").current().folders("gem_changes")) == 2
+    assert len(Store(spark, tmp_path / "out").current().folders("gem_changes")) == 1
 
 
 def test_only_a_newer_update_revives_a_listing_however_old_its_file(spark, tmp_path):
@@ -105,7 +135,7 @@ def test_only_a_newer_update_revives_a_listing_however_old_its_file(spark, tmp_p
         assert current() == []
     os.utime(folder.add("listing_updates", [update(3, 6)]), (86_400, 86_400))
     assert current() == [(3,)]
-    assert rows_of(listings.set_aside_updates(Store(spark, tmp_path / "out").current()).select("update_id")) == [(9,)]
+    assert rows_of(Store(spark, tmp_path / "out").read("ignored_updates").select("update_id")) == [(9,)]
 
 
 def test_a_stream_that_has_lost_its_place_is_refused(spark, awkward_dir, tmp_path):
@@ -121,7 +151,7 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
     query = listings.follow_genres(stream_table(spark, folder.path, "books"), store).start("100 milliseconds")
     try:
         query.processAllAvailable()
-        assert listings.genre_stats(store.current()).first().n_books == 2
+        assert store.read("genre_stats").first().n_books == 2
     finally:
         query.stop()
 
