@@ -37,25 +37,22 @@ def cluster_catalog(
     out_dir: str | None = None,
     k: int = kmeans.CLUSTERS,
     seed: int = kmeans.SEED,
+    tolerance: float = kmeans.TOLERANCE,
 ) -> DataFrame:
     """Stage 3: group the books into clusters by their text."""
     inputs = Inputs(spark, data_dir)
-    clustered = _clustered(inputs.engineered, inputs.stop_words, k, seed)
+    clustered = kmeans.with_clusters(inputs.engineered, inputs.stop_words, k, seed, tolerance)
     stored = Store(spark, out_dir).overwrite(books=clustered).read("books")
     return stored.select("row_id", "book_name", "author", "cluster")
 
 
-def _clustered(engineered: DataFrame, stop_words: DataFrame, k: int, seed: int) -> DataFrame:
-    labels = kmeans.fit_labels(tfidf.fit_vectors(engineered, stop_words), k, seed)
-    return engineered.drop("cluster").join(labels, "row_id")
-
-
 def prepare_catalog(
     spark: SparkSession,
     data_dir: DataDir,
     out_dir: str | None = None,
     k: int = kmeans.CLUSTERS,
     seed: int = kmeans.SEED,
+    tolerance: float = kmeans.TOLERANCE,
 ) -> DataFrame:
     """Run all three stages, storing ``cleaned``, ``engineered`` and ``books``, and resume after a stop.
 
@@ -64,11 +61,11 @@ def prepare_catalog(
     """
     inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
     feeds = fingerprint(*inputs.feeds)
-    model = f"{feeds} {fingerprint(inputs.stop_words)} k={k} seed={seed}"
+    model = f"{feeds} {fingerprint(inputs.stop_words)} k={k} seed={seed} tolerance={tolerance}"
     stages = [
         ("cleaned", feeds, lambda: cleaning.with_row_ids(cleaning.clean_catalog(*inputs.feeds))),
         ("engineered", feeds, lambda: features.engineer_features(store.read("cleaned"))),
-        ("books", model, lambda: _clustered(store.read("engineered"), inputs.stop_words, k, seed)),
+        ("books", model, lambda: kmeans.with_clusters(store.read("engineered"), inputs.stop_words, k, seed, tolerance)),
     ]
     for table, made_from, build in stages:
         note = f"{table} made from"
@@ -83,19 +80,23 @@ def prepare_catalog(
 def publish_clustered_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
     """Publish ``books`` with a folder per cluster, ``vocabulary`` and ``term_weights`` as one version.
 
-    Recommenders that are pointed at ``out_dir`` then fit nothing. Returns what was stored, per cluster.
+    Recommenders that are pointed at ``out_dir`` then fit nothing. Publishing the same input again writes
+    nothing. Returns what is stored, per cluster.
     """
-    inputs = Inputs(spark, data_dir)
-    with Store(spark, out_dir).commit() as draft:
-        vocabulary = draft.overwrite("vocabulary", inputs.vocabulary)
-        weights = draft.overwrite("term_weights", tfidf.tfidf_weights(inputs.engineered, vocabulary))
-        labelled = inputs.engineered.drop("cluster").join(inputs.labels(weights), "row_id")
-        books = draft.overwrite("books", labelled, partition_by=["cluster"])
-        written, expected = books.count(), inputs.books.count()
-        if written != expected:
-            raise RuntimeError(f"{written} of {expected} books were written, so nothing is published")
-
-    per_book = weights.groupBy("row_id").agg(F.count("*").alias("n_weights"))
+    inputs, store = Inputs(spark, data_dir), Store(spark, out_dir)
+    model = [] if "cluster" in inputs.books.columns else [inputs.centres]
+    source = fingerprint(inputs.books, inputs.stop_words, *model)
+    if not store.current().was_made_from(source):
+        with store.commit(made_from=source) as draft:
+            vocabulary = draft.overwrite("vocabulary", inputs.vocabulary)
+            weights = draft.overwrite("term_weights", tfidf.tfidf_weights(inputs.engineered, vocabulary))
+            labelled = inputs.engineered.drop("cluster").join(inputs.labels(weights), "row_id")
+            written = draft.overwrite("books", labelled, partition_by=["cluster"]).count()
+            if written != (expected := inputs.books.count()):
+                raise RuntimeError(f"{written} of {expected} books were written, so nothing is published")
+
+    books = store.read("books")
+    per_book = store.read("term_weights").groupBy("row_id").agg(F.count("*").alias("n_weights"))
     return (
         books.join(per_book, "row_id", "left")
         .groupBy("cluster")

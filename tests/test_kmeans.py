@@ -46,8 +46,25 @@ def test_groups_with_disjoint_words_get_a_cluster_each(spark, tmp_path):
     assert fitted(spark, data_dir) == [(row_id, row_id % 5) for row_id in range(20)]
 
 
-def test_no_cluster_stays_empty_when_the_sample_misses_the_rare_vectors(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(kmeans, "SAMPLE_ROWS", 20)
+def test_starts_merged_from_many_shards_are_as_good_under_any_partitioning(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(kmeans, "SHARD_ROWS", 300)
+    monkeypatch.setattr(kmeans, "SHARDS_PER_MERGE", 3)
+    finer = spark.newSession()
+    finer.conf.set("spark.sql.shuffle.partitions", "7")
+    dense, rows = DenseBooks(medium_dir), fitted(spark, medium_dir)
+    dense.assert_is_good_clustering(dense.labels(rows), 5)
+    assert dense.gain(dense.labels(rows)) >= dense.gain(dense.nearest(dense.given_centres))
+    assert fitted(finer, medium_dir) == rows
+
+
+def test_the_restart_with_the_lowest_cost_over_all_books_wins(spark, small_dir):
+    vectors, dense = Inputs(spark, small_dir).vectors, DenseBooks(small_dir)
+    fits = (kmeans.fit_models(vectors, [7], tolerance=0, restarts=restarts) for restarts in (1, 3, 9))
+    costs = [dense.cost(dense.labels(fit.select("row_id", "cluster"))) for fit in fits]
+    assert costs[0] >= costs[1] >= costs[2] and costs[0] > costs[2]
+
+
+def test_no_cluster_stays_empty_when_nearly_all_vectors_are_equal(spark, tmp_path):
     data_dir = shop.write(tmp_path, books=shop.books_about(*["red fox"] * 3000, "blue owl", "the"))
     assert [cluster for _, cluster in fitted(spark, data_dir, k=3)] == [0] * 3000 + [1, 2]
 
