@@ -1,6 +1,6 @@
 """Dot products of unit-length vectors, and the best few of them per seed; ties go to the lowest book id."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -9,26 +9,19 @@ from shelfmark.functions.scores import SLACK
 from shelfmark.operators.kernels.rows import Rows, comparable
 
 MATCH_SCHEMA = "seed_row_id bigint, row_id bigint, score double"
+SIGNATURE_SCHEMA = "row_id bigint, order_no bigint, signature array<bigint>"
 
 # Work is cut into pieces of about this many products, which bounds memory and stays in the processor's cache.
 _PRODUCTS_AT_ONCE = 100_000
 
-# Where each term's entries start, then the row and the weight of every entry.
-TermIndex = tuple[np.ndarray, np.ndarray, np.ndarray]
 
-
-def term_index(books: Rows, n_terms: int) -> TermIndex:
+def best_books(seeds: Rows, books: Rows, n: int) -> pa.Table:
+    """Each seed's ``n`` best books among those that share a term with it; ``books`` are sorted by id."""
     by_term = np.argsort(books.terms, kind="stable")
-    starts = np.concatenate([[0], np.cumsum(np.bincount(books.terms, minlength=n_terms))])
-    return starts, books.owners[by_term], books.weights[by_term]
-
-
-def search_index(seeds: Rows, ids: np.ndarray, index: TermIndex, n: int) -> pa.RecordBatch:
-    """Each seed's ``n`` best books among those that share a term with it; ``ids`` ascend."""
-    starts, owners, weights = index
-    begins, ends = starts[seeds.terms], starts[seeds.terms + 1]
+    ids, terms, owners, weights = books.ids, books.terms[by_term], books.owners[by_term], books.weights[by_term]
+    begins, ends = np.searchsorted(terms, seeds.terms), np.searchsorted(terms, seeds.terms, side="right")
     counts, listed, listed_scores = np.zeros(len(seeds), int), [ids[:0]], [weights[:0]]
-    for seed in np.flatnonzero(seeds.lengths):
+    for seed in np.flatnonzero(seeds.totals(ends - begins)):
         own = slice(seeds.starts[seed], seeds.starts[seed + 1])
         spans = list(map(slice, begins[own].tolist(), ends[own].tolist()))
         products = np.concatenate([weights[span] for span in spans])
@@ -42,10 +35,30 @@ def search_index(seeds: Rows, ids: np.ndarray, index: TermIndex, n: int) -> pa.R
         counts[seed] = len(best)
         listed.append(ids[best])
         listed_scores.append(scores[best])
-    return _matches(np.repeat(seeds.ids, counts), np.concatenate(listed), np.concatenate(listed_scores))
-
-
-def sum_champions(table: pa.Table, buckets: np.ndarray, n: int) -> Iterator[pa.RecordBatch]:
+    return pa.table(_matches(np.repeat(seeds.ids, counts), np.concatenate(listed), np.concatenate(listed_scores)))
+
+
+def signatures(books: Rows, orders: int, hashes: int) -> pa.RecordBatch:
+    """Per book and order, the terms that win ``hashes`` races in which a term's speed is its squared weight."""
+    terms, places = np.unique(books.terms, return_inverse=True)
+    slowness, winners = books.weights**-2, []
+    for salt, factor in np.random.default_rng(0).integers(0, 2**64, (orders * hashes, 2), np.uint64) | 1:
+        mixed = (terms.view(np.uint64) + salt) * factor
+        draws = ((mixed ^ mixed >> 32) * factor >> 11) + 1
+        times = -np.log(draws / 2**53)[places] * slowness
+        is_first = times == np.minimum.reduceat(times, books.starts[:-1])[books.owners]
+        winners.append(np.maximum.reduceat(books.terms * is_first, books.starts[:-1]))
+    flat = np.stack(winners, axis=1).ravel()
+    return pa.record_batch(
+        {
+            "row_id": np.repeat(books.ids, orders),
+            "order_no": np.tile(np.arange(orders), len(books)),
+            "signature": pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, hashes), flat),
+        }
+    )
+
+
+def sum_champions(table: pa.Table, buckets: np.ndarray, n: int) -> pa.RecordBatch:
     """Each seed's ``n`` best books by partial score. A row is a term of a seed with that term's champions."""
     champions, weights = (table[name].combine_chunks() for name in ("champions", "champion_weights"))
     rows = champions.value_parent_indices().to_numpy()
@@ -54,10 +67,10 @@ def sum_champions(table: pa.Table, buckets: np.ndarray, n: int) -> Iterator[pa.R
     scores = np.bincount(cells, table["seed_weight"].to_numpy()[rows] * weights.flatten().to_numpy())
     best = _best_per_seed(pairs // len(ids), scores, n)
     seeds, books = np.divmod(pairs[best], len(ids))
-    yield _matches(table["seed_row_id"].to_numpy()[np.searchsorted(buckets, seeds)], ids[books], scores[best])
+    return _matches(table["seed_row_id"].to_numpy()[np.searchsorted(buckets, seeds)], ids[books], scores[best])
 
 
-def score_pairs(pairs: pa.RecordBatch, books: Rows) -> Iterator[pa.RecordBatch]:
+def score_pairs(pairs: pa.Table, books: Rows) -> Iterator[pa.RecordBatch]:
     """The scores of given pairs of ``books``, which are sorted by id."""
     seed_ids, row_ids = pairs["seed_row_id"].to_numpy(), pairs["row_id"].to_numpy()
     by_seed = np.argsort(seed_ids)
@@ -74,53 +87,12 @@ def score_pairs(pairs: pa.RecordBatch, books: Rows) -> Iterator[pa.RecordBatch]:
         yield _matches(books.ids[seeds[piece]], books.ids[others[piece]], scores)
 
 
-def score_buckets(table: pa.Table, buckets: np.ndarray, n: int | None) -> Iterator[pa.RecordBatch]:
-    """Score the seeds of each bucket against its books, keeping per seed the best ``n`` that attain its floor.
-
-    The seeds are the rows that have a ``floor``. A bucket's books come by falling ``reach``, and a seed is
-    scored only against those whose reach, times its own, is at least its floor.
-    """
-    is_seed, reach = table["floor"].is_valid().to_numpy(), table["reach"].to_numpy()
-    seeds, books = Rows(table.filter(is_seed)), Rows(table.filter(~is_seed))
-    seed_buckets, book_buckets = buckets[is_seed], buckets[~is_seed]
-    floors = np.maximum(table["floor"].drop_null().to_numpy() - SLACK, 0)
-    first_book = np.searchsorted(book_buckets, seed_buckets)
-    needed = _falling(seed_buckets, floors / reach[is_seed])
-    end_book = np.searchsorted(_falling(book_buckets, reach[~is_seed]), needed, side="right")
-    n_books = end_book - first_book
-
-    # The books' entries by bucket and term, then by book. A seed's entry hits one stretch of them.
-    lists, list_of = np.unique(_keys(book_buckets[books.owners], books.terms), return_inverse=True)
-    by_list = np.argsort(list_of * len(books) + books.owners)
-    owners, weights = books.owners[by_list], books.weights[by_list]
-    places = list_of[by_list] * len(books) + owners
-    found, is_found = _find(lists, _keys(seed_buckets[seeds.owners], seeds.terms))
-    first_hit = np.searchsorted(places, found * len(books))
-    n_hits = is_found * (np.searchsorted(places, found * len(books) + end_book[seeds.owners]) - first_hit)
-
-    for piece in _pieces(seeds.totals(n_hits) + n_books):
-        # Each seed has a run of cells, one for every book that it is scored against.
-        cell_seeds = np.repeat(np.arange(piece.stop - piece.start), n_books[piece])
-        shifts = np.cumsum(n_books[piece]) - end_book[piece]
-        own = slice(seeds.starts[piece.start], seeds.starts[piece.stop])
-        hits = _ranges(first_hit[own], n_hits[own])
-        cells = np.repeat(shifts[seeds.owners[own] - piece.start], n_hits[own]) + owners[hits]
-        scores = np.bincount(cells, np.repeat(seeds.weights[own], n_hits[own]) * weights[hits], len(cell_seeds))
-
-        kept = np.flatnonzero(scores > floors[piece][cell_seeds])
-        seed, book_ids = cell_seeds[kept], books.ids[kept - shifts[cell_seeds[kept]]]
-        best = np.lexsort((book_ids, seed))
-        if n is not None:
-            best = best[_best_per_seed(seed, scores[kept[best]], n)]
-        yield _matches(seeds.ids[piece][seed[best]], book_ids[best], scores[kept[best]])
-
-
-def whole_buckets(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Re-cut batches that are sorted by ``keys`` at bucket ends; yield each with its rows' bucket numbers."""
+def whole_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Re-cut batches between the runs of one seed's rows; yield each with its rows' run numbers."""
     held = None
     for batch in batches:
         table = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
-        is_new = np.any([np.diff(table[key].to_numpy()) != 0 for key in keys], axis=0)
+        is_new = np.diff(table["seed_row_id"].to_numpy()) != 0
         buckets = np.concatenate([[0], np.cumsum(is_new)])
         last = int(np.searchsorted(buckets, buckets[-1]))
         held = table.slice(last)

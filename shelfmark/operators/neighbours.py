@@ -1,38 +1,42 @@
 """The closest books of every book, without forming the all-pairs cosine matrix.
 
-Three ideas keep the work down:
-
-* Books with equal vectors (*twins*) are searched for, and searched among, as one.
-* A term's *champions*, the few books that weigh it most, give good neighbours in near-linear time.
-* Order all terms from common to rare. Two books score at most the product of their *reaches* at their
-  rarest shared term, a reach being the length of a vector up to and including a term. So a pair that must
-  attain a given score need only be sought under terms of high reach, which the common terms are not.
+Books with equal vectors (*twins*) are searched for, and searched among, as one. There are three searches:
+
+* Exact lists. Blocks of seeds meet blocks of books in tiles. A task goes through shared terms only, and puts
+  out each seed's best few. The work is quadratic, as it must be when the best matches are faint.
+* Approximate lists, in linear time. Candidates are a term's *champions*, the few books that weigh it most;
+  the books that lie nearby in orders by MinHash, which needs no rare terms; and the neighbours of neighbours.
+* Strong pairs. Order all terms from common to rare. Two books score at most the product of their *reaches* at
+  their rarest shared term, a reach being the length of a vector up to and including a term. So a strong pair
+  need only be sought under terms of high reach, which the common terms are not.
 """
 
-from collections.abc import Callable, Sequence
+import math
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import SLACK, comparable
-from shelfmark.operators.joins import TILE, hot_keys, lookup, lookup_in_place, pair_up, tile
+from shelfmark.operators.joins import Grid, each_group, lookup, lookup_in_place, pair_up
 from shelfmark.operators.kernels import cosines
 from shelfmark.operators.kernels.rows import Rows
-from shelfmark.operators.ordering import stack, top_per_group
-from shelfmark.operators.similarity import best_matches, cosine_scores, top_similar
+from shelfmark.operators.ordering import number_rows, stack, top_per_group
+from shelfmark.operators.similarity import best_matches, top_similar
 from shelfmark.operators.tfidf import VECTOR, Vectors, postings
-from shelfmark.settings import BROADCAST_MODEL_BYTES
+from shelfmark.settings import BLOCK_BYTES
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
-# Champions per term. More of them make the approximate search slower and a little better.
-CHAMPIONS = 12
-
-# Sending a vector to each of its terms costs the square of its length, so longer ones take a plain join.
-LONG_VECTOR = 400
+# The effort of the approximate search, the same for a catalog of any size: champions per term, how many of them
+# are scored in full per entry of a list, orders by MinHash, and the length of the runs compared in each order.
+CHAMPIONS = 24
+CANDIDATES_PER_ENTRY = 4
+ORDERS = 8
+RUN_ROWS = 512
 
-# A bucket puts out only its best few pairs, so it may be this many times wider than the tile of a join.
-_BUCKET_WIDENING = 8
+_HASHES_PER_ORDER = 4
+_INTRODUCERS = 4
 
 # Two 64-bit hashes of a vector, which stand for it when twins are looked for.
 _DIGEST = ["_hash", "_second_hash"]
@@ -79,27 +83,29 @@ def similar_books(vectors: Vectors, n: int = 10) -> DataFrame:
     """The exact content list of every book, by the rule of ``top_similar``."""
     twins = _Twins(vectors, n + 1)
     books = twins.representatives
-    scores = twins.as_results(_exact_matches(books.frame, books, vectors.vocabulary.rows, n + 1))
+    scores = twins.as_results(_exact_matches(books, books, n + 1))
     return twins.as_seeds(top_similar(scores, vectors.frame, books.frame.selectExpr("row_id AS seed_row_id"), n))
 
 
-def nearest_books(seeds: Vectors, vectors: Vectors, n: int = 5) -> DataFrame:
-    """For each vector from outside the catalog, exactly the ``n`` best books that share a term with it."""
+def nearest_books(seeds: Staged, vectors: Vectors, n: int = 5) -> DataFrame:
+    """For each of some vectors, exactly the ``n`` best books that share a term with it."""
     twins = _Twins(vectors, n)
-    scores = _exact_matches(seeds.frame, twins.representatives, vectors.vocabulary.rows, n)
-    return best_matches(twins.as_results(scores), n)
+    return best_matches(twins.as_results(_exact_matches(seeds, twins.representatives, n)), n)
 
 
-def approx_similar_books(vectors: Vectors, n: int = 10, champions: int = CHAMPIONS) -> DataFrame:
-    """Nearly the best ``n`` other books of every book, with their true scores, in near-linear time."""
+def approx_similar_books(vectors: Vectors, n: int = 10, champions: int = CHAMPIONS, orders: int = ORDERS) -> DataFrame:
+    """Nearly the best ``n`` other books of every book, with their true scores, in linear time."""
     twins = _Twins(vectors, n + 1)
     books = twins.representatives
-    itself = books.frame.selectExpr("row_id AS seed_row_id", "row_id")
-    # A larger catalog hides its best matches among more near misses, so more candidates are scored in full.
-    n_candidates = (n + 1) * max(3, books.rows.bit_length() // 3)
-    others = _champion_scores(books.frame, books.frame, n_candidates, champions).where("row_id <> seed_row_id")
-    scores = twins.as_results(_score_book_pairs(others.drop("score").union(itself), books).where("score > 0"))
-    entries = twins.as_seeds(best_matches(scores, n + 1)).where("row_id <> seed_row_id")
+
+    def best_of(*scored: DataFrame) -> DataFrame:
+        pairs = stack(scored).repartition("seed_row_id").groupBy("seed_row_id", "row_id")
+        return checkpoint(best_matches(pairs.agg(F.max("score").alias("score")).where("score > 0"), n + 1))
+
+    by_champions = _champion_pairs(books.frame, CANDIDATES_PER_ENTRY * (n + 1), champions)
+    lists = best_of(_score_pairs(by_champions, books), _matches_in_runs(books, n + 1, orders))
+    lists = best_of(lists.drop("rank"), _score_pairs(_neighbours_of_neighbours(lists), books))
+    entries = twins.as_seeds(best_matches(twins.as_results(lists), n + 1)).where("row_id <> seed_row_id")
     return best_matches(entries, n).select("seed_row_id", "rank", "row_id", "score")
 
 
@@ -121,133 +127,101 @@ def similar_pairs(vectors: Vectors, threshold: float = 0.8) -> DataFrame:
         .select("seed_row_id", "row_id")
         .distinct()
     )
-    strong = _score_book_pairs(candidates, vectors.table).where(comparable("score") >= threshold)
+    strong = _score_pairs(candidates, vectors.table).where(comparable("score") >= threshold)
     return strong.selectExpr(
         "least(seed_row_id, row_id) AS left_id", "greatest(seed_row_id, row_id) AS right_id", "score"
     )
 
 
-def _fits_in_memory(books: Staged, n_terms: int = 0) -> bool:
-    return books.bytes + 8 * n_terms <= BROADCAST_MODEL_BYTES.of(books.frame.sparkSession)
-
-
-def _exact_matches(seeds: DataFrame, books: Staged, n_terms: int, n: int) -> DataFrame:
-    """True scores that include those of each seed's best ``n`` books."""
-    if not _fits_in_memory(books, n_terms):
-        return checkpoint(best_matches(_search_by_term(seeds, books, n), n).drop("rank"))
-
-    rows = Rows(books.frame.toArrow().sort_by("row_id"))
-    index = seeds.sparkSession.sparkContext.broadcast((rows.ids, cosines.term_index(rows, n_terms)))
-
-    def search(batches):
-        return (cosines.search_index(Rows(batch), *index.value, n) for batch in batches)
-
-    return seeds.mapInArrow(search, cosines.MATCH_SCHEMA)
+def _exact_matches(seeds: Staged, books: Staged, n: int) -> DataFrame:
+    """Each seed's best ``n`` books among those that share a term with it."""
+    spark = seeds.frame.sparkSession
+    seed_blocks, book_blocks = (max(math.ceil(side.bytes / BLOCK_BYTES.of(spark)), 1) for side in (seeds, books))
+    grid = Grid(max(seed_blocks, math.ceil(spark.sparkContext.defaultParallelism / book_blocks)), book_blocks)
+    asking = seeds.frame.selectExpr(*VECTOR, "true AS is_seed", f"{grid.of_left('row_id')} AS tile")
+    offered = books.frame.selectExpr(*VECTOR, "false AS is_seed", f"{grid.of_right('row_id')} AS tile")
 
+    def search(tile: pa.Table) -> pa.Table:
+        is_seed = tile["is_seed"].to_numpy()
+        return cosines.best_books(Rows(tile.filter(is_seed)), Rows(tile.filter(~is_seed).sort_by("row_id")), n)
 
-def _search_by_term(seeds: DataFrame, books: Staged, n: int) -> DataFrame:
-    """The exact search for catalogs of any size.
-
-    Its terms' champions give each seed a floor, a score that its ``n`` best books are known to attain.
-    Seeds and books then meet under those shared terms whose reach allows that score.
-    """
-    is_short = F.array_size("term_ids") <= LONG_VECTOR
-    guesses = _champion_scores(seeds.where(is_short), books.frame, n, CHAMPIONS)
-    floors = best_matches(guesses, n).where(f"rank = {n}").selectExpr("seed_row_id AS row_id", "score AS floor")
-    short_seeds = checkpoint(seeds.where(is_short).join(floors, "row_id", "left").fillna({"floor": 0.0}))
-
-    asking = _up_to_each_term(short_seeds, "floor").where(f"reach >= floor - {SLACK}")
-    needs = asking.groupBy("term_id").agg(F.expr(f"min((floor - {SLACK}) / reach) AS needed_reach"))
-    offered = lookup(_up_to_each_term(books.frame.where(is_short)), needs, ["term_id"]).where("reach >= needed_reach")
-    sides = asking, offered, ["term_id"], "row_id", "row_id"
-    members = stack(tile(*sides, hot=hot_keys(*sides, widen=_BUCKET_WIDENING)))
-    # A pair's score is whole under its rarest shared term, and falls short under all others.
-    partial = _score_within(members, ["term_id", *TILE], n)
-
-    of_long_seeds = cosine_scores(postings(seeds.where(~is_short)), postings(books.frame), "term_id")
-    of_long_books = cosine_scores(postings(books.frame.where(~is_short)), postings(short_seeds), "term_id")
-    return stack(
-        [
-            partial.groupBy("seed_row_id", "row_id").agg(F.max("score").alias("score")),
-            of_long_seeds,
-            of_long_books.toDF("row_id", "seed_row_id", "score"),
-        ]
-    )
-
-
-def _over_terms(aggregate: Column, last: int = 0) -> Column:
-    """An aggregate of a vector's entries, from its commonest term up to the current one plus ``last``."""
-    in_order = Window.partitionBy("row_id").orderBy("term_id")
-    return aggregate.over(in_order.rowsBetween(Window.unboundedPreceding, last))
+    matches = grid.each_tile(asking.union(offered)).applyInArrow(search, cosines.MATCH_SCHEMA)
+    return checkpoint(best_matches(matches, n).drop("rank") if book_blocks > 1 else matches)
 
 
 def _with_reach(entries: DataFrame) -> DataFrame:
     """Add each entry's ``reach``, and ``rest``, the same length without the entry itself."""
-    rest = F.sqrt(F.coalesce(_over_terms(F.sum(F.expr("weight * weight")), last=-1), F.lit(0.0)))
+    commoner = Window.partitionBy("row_id").orderBy("term_id").rowsBetween(Window.unboundedPreceding, -1)
+    rest = F.sqrt(F.coalesce(F.sum(F.expr("weight * weight")).over(commoner), F.lit(0.0)))
     return entries.withColumn("rest", rest).withColumn("reach", F.expr("sqrt(rest * rest + weight * weight)"))
 
 
-def _up_to_each_term(vectors: DataFrame, *also: str) -> DataFrame:
-    """One row per vector and term, with the reach and the part of the vector that ends at this term."""
-    return _with_reach(postings(vectors.repartition("row_id"), *also)).withColumns(
-        {"term_ids": _over_terms(F.collect_list("term_id")), "weights": _over_terms(F.collect_list("weight"))}
-    )
-
-
-def _champion_scores(seeds: DataFrame, books: DataFrame, n: int, champions: int) -> DataFrame:
-    """Per seed the ``n`` best scores when each term counts only for its champions. True scores are no lower."""
+def _champion_pairs(books: DataFrame, n: int, champions: int) -> DataFrame:
+    """Per book the ``n`` best others when each term counts only for its champions."""
     per_term = stage(
         top_per_group(postings(books), ["term_id"], [F.desc("weight"), "row_id"], champions)
         .groupBy("term_id")
         .agg(F.expr("collect_list(struct(row_id, weight)) AS entries"))
+        .where("array_size(entries) > 1")
         .selectExpr("term_id", "entries.row_id AS champions", "entries.weight AS champion_weights")
     )
+    asking = postings(books.repartition("row_id")).toDF("seed_row_id", "term_id", "seed_weight")
+    offers = lookup_in_place(asking, per_term, ["term_id"], partitioned_by="seed_row_id")
+    if not per_term.fits_broadcast:
+        # Only a broadcast join leaves the rows of each seed next to each other.
+        offers = offers.repartition("seed_row_id").sortWithinPartitions("seed_row_id")
 
-    def offers(vectors: DataFrame) -> DataFrame:
-        asking = postings(vectors).toDF("seed_row_id", "term_id", "seed_weight")
-        return lookup_in_place(asking, per_term, ["term_id"], partitioned_by="seed_row_id")
+    def add_up(batches):
+        return (cosines.sum_champions(*seeds, n) for seeds in cosines.whole_seeds(batches))
 
-    if per_term.fits_broadcast:
-        # A broadcast join leaves the rows of each seed next to each other.
-        by_seed = offers(seeds)
-    else:
-        by_seed = offers(seeds.repartition("row_id")).repartition("seed_row_id").sortWithinPartitions("seed_row_id")
-    return _map_buckets(by_seed, ["seed_row_id"], cosines.sum_champions, n)
+    return offers.mapInArrow(add_up, cosines.MATCH_SCHEMA).drop("score")
 
 
-def _score_book_pairs(candidates: DataFrame, books: Staged) -> DataFrame:
-    """The true scores of pairs of ``books``."""
-    if not _fits_in_memory(books):
-        return _score_by_shuffle(candidates, books.frame, books)
+def _matches_in_runs(books: Staged, n: int, orders: int) -> DataFrame:
+    """Sort the books by weighted MinHash signatures, and search exactly within even runs of each order.
 
-    shared = candidates.sparkSession.sparkContext.broadcast(books.frame.toArrow().sort_by("row_id").combine_chunks())
+    A hash picks one term of a book, each with a chance of its squared weight, so close books pick alike. Runs
+    have the same length however many books agree, which makes common terms as good a guide as rare ones.
+    """
 
-    def score(batches):
-        rows = Rows(shared.value)
-        for batch in batches:
-            yield from cosines.score_pairs(batch, rows)
+    def sign(batches):
+        return (cosines.signatures(Rows(batch), orders, _HASHES_PER_ORDER) for batch in batches)
 
-    return candidates.mapInArrow(score, cosines.MATCH_SCHEMA)
+    signed = books.frame.where("array_size(term_ids) > 0").mapInArrow(sign, cosines.SIGNATURE_SCHEMA)
+    placed = number_rows(checkpoint(signed), ["order_no", "signature", "row_id"], "place")
+    runs = placed.frame.selectExpr("row_id", f"place div {RUN_ROWS} + order_no AS run")
 
+    def search(run: pa.Table) -> pa.Table:
+        rows = Rows(run.sort_by("row_id"))
+        return cosines.best_books(rows, rows, n)
 
-def _score_by_shuffle(candidates: DataFrame, seeds: DataFrame, books: Staged) -> DataFrame:
-    """The true scores of candidate pairs: each seed is brought together with its candidates' vectors."""
-    asking = seeds.selectExpr("row_id AS seed_row_id", *VECTOR, "0D AS floor")
-    asking, pairs = tile(asking, checkpoint(candidates), ["seed_row_id"], "row_id", "row_id")
-    offered = lookup(pairs, books, ["row_id"], spread_by=["seed_row_id"])
-    return _score_within(stack([asking, offered]).withColumn("reach", F.lit(1.0)), ["seed_row_id", *TILE])
+    members = runs.join(books.frame, "row_id")
+    return each_group(members, "run", placed.rows // RUN_ROWS + orders).applyInArrow(search, cosines.MATCH_SCHEMA)
 
 
-def _score_within(members: DataFrame, bucket: Sequence[str], n: int | None = None) -> DataFrame:
-    together = members.select(*bucket, *VECTOR, "floor", "reach").repartition(*bucket)
-    return _map_buckets(together.sortWithinPartitions(*bucket, F.desc("reach")), bucket, cosines.score_buckets, n)
+def _neighbours_of_neighbours(lists: DataFrame) -> DataFrame:
+    """The new pairs of a book and the closest books of its closest books."""
+    closest = lists.where(f"rank <= {_INTRODUCERS + 1} AND row_id <> seed_row_id").select("seed_row_id", "row_id")
+    first_steps, second_steps = closest.toDF("seed_row_id", "via"), closest.toDF("via", "row_id")
+    onward = lookup(first_steps, second_steps, ["via"], spread_by=["seed_row_id"])
+    pairs = onward.where("row_id <> seed_row_id").select(*closest.columns).distinct()
+    return pairs.join(lists, closest.columns, "left_anti")
 
 
-def _map_buckets(sorted_rows: DataFrame, bucket: Sequence[str], kernel: Callable, n: int | None) -> DataFrame:
-    """Buckets are many and mostly tiny, so a kernel takes a batch of them at a time, not one per call."""
+def _score_pairs(pairs: DataFrame, books: Staged) -> DataFrame:
+    """The true scores of pairs of ``books``. A task gets some seeds' pairs, and once each vector that they name."""
+    pairs, spark = stage(pairs), books.frame.sparkSession
+    named_bytes = pairs.rows * books.bytes / max(books.rows, 1)
+    # A task is never sent more than the whole catalog, however many pairs it has.
+    blocks = math.ceil(named_bytes / BLOCK_BYTES.of(spark)) if books.bytes > BLOCK_BYTES.of(spark) else 1
+    blocks = max(blocks, spark.sparkContext.defaultParallelism)
+    placed = pairs.frame.selectExpr("seed_row_id", "row_id", f"pmod(xxhash64(seed_row_id), {blocks}) AS block")
+    named = placed.selectExpr("block", "explode(array(seed_row_id, row_id)) AS row_id").distinct()
 
-    def apply(batches):
-        for table, buckets in cosines.whole_buckets(batches, bucket):
-            yield from kernel(table, buckets, n)
+    def score(block: pa.Table) -> pa.Table:
+        is_pair = block["seed_row_id"].is_valid().to_numpy()
+        scored = cosines.score_pairs(block.filter(is_pair), Rows(block.filter(~is_pair).sort_by("row_id")))
+        return pa.Table.from_batches(scored)
 
-    return sorted_rows.mapInArrow(apply, cosines.MATCH_SCHEMA)
+    members = stack([placed, lookup(named, books, ["row_id"], spread_by=["block"])])
+    return each_group(members, "block", blocks).applyInArrow(score, cosines.MATCH_SCHEMA)

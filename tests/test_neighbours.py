@@ -1,16 +1,27 @@
+import random
 from itertools import groupby
 
 import numpy as np
 import pytest
 
 from shelfmark.plans import text
-from shelfmark.settings import BROADCAST_MODEL_BYTES, HOT_KEY_ROWS
+from shelfmark.settings import BLOCK_BYTES
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.dense import DenseBooks
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
+@pytest.fixture
+def common_words_dir(tmp_path) -> str:
+    """No term is rare: 3,000 books of 40 words out of 200, in pairs that share 38."""
+    chance, texts = random.Random(8), []
+    for _ in range(1500):
+        words = [f"w{number}" for number in chance.sample(range(200), 42)]
+        texts += [" ".join(words[:40]), " ".join(words[2:])]
+    return shop.write(tmp_path, books=shop.books_about(*chance.sample(texts, len(texts))))
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir", "common_words_dir"])
 def test_approximate_lists_hold_true_scores_and_nearly_the_best(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     dense = DenseBooks(data_dir)
@@ -34,10 +45,9 @@ def test_approximate_lists_do_not_depend_on_the_plan(spark, spark_at_scale, awkw
     assert_same_rows(*(text.approx_similar_books(session, awkward_dir) for session in (spark, spark_at_scale)))
 
 
-def test_the_search_by_term_is_exact_when_common_terms_are_tiled(spark, small_dir):
+def test_the_search_is_exact_in_many_small_tiles(spark, small_dir):
     session = spark.newSession()
-    session.conf.set(BROADCAST_MODEL_BYTES.key, "0")
-    session.conf.set(HOT_KEY_ROWS.key, "1")
+    session.conf.set(BLOCK_BYTES.key, "10000")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
     assert_same_rows(text.similar_books(session, small_dir), defined_result(small_dir, "similar_books"))
 
