@@ -1,31 +1,33 @@
-"""Predicting a book's rating from its text, by ridge regression on TF-IDF weights."""
+"""Predicting a book's rating from its text, by ridge regression on TF-IDF weights.
+
+Every term of the vocabulary has a coefficient. The normal equations are solved by conjugate gradients, with the
+coefficients as a table, so neither the books nor the vocabulary have to fit in one process.
+"""
 
 from dataclasses import dataclass
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from shelfmark.functions.scores import best_first
-from shelfmark.sources.staging import checkpoint
-from shelfmark.sources.tables import literal_table
+from shelfmark.operators.joins import lookup_in_place
+from shelfmark.operators.ordering import stack
+from shelfmark.sources.staging import Staged, checkpoint, stage
 
-# With this few terms MLlib solves the regression exactly, in one pass over the books.
-MODEL_TERMS = 512
-PENALTY = 2.0
+PENALTY = 4.0
+TOLERANCE = 0.02
+MAX_STEPS = 50
 
 
 @dataclass(frozen=True)
 class RatingModel:
+    """``coefficients`` has a ``coefficient`` for each ``term`` of the training books."""
+
     intercept: float
-    coefficients: dict[str, float]
+    coefficients: Staged
 
     def predict(self, catalog: DataFrame, weights: DataFrame) -> DataFrame:
         """Add a ``prediction`` to each book; one without any of the model's terms gets the intercept."""
-        terms = literal_table(catalog.sparkSession, self.coefficients.items(), "term string, coefficient double")
-        effects = weights.join(F.broadcast(terms), "term").groupBy("row_id").agg(
+        effects = lookup_in_place(weights, self.coefficients, ["term"], load="n_books").groupBy("row_id").agg(
             F.expr("round(sum(weight * coefficient), 12) AS prediction")
         )
         return catalog.join(effects, "row_id", "left").withColumn(
@@ -34,40 +36,56 @@ class RatingModel:
 
 
 def fit_rating_model(
-    training: DataFrame, weights: DataFrame, n_terms: int = MODEL_TERMS, penalty: float = PENALTY
+    training: DataFrame, weights: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> RatingModel:
-    """Learn from the rated rows of ``training``.
+    """Learn from the rated rows of ``training``, until the gradient is down to the ``tolerance`` share.
 
-    Every term of the vocabulary is tried alone; the ``n_terms`` that explain most are then fitted together.
+    Most terms say nothing about a rating. So ``penalty`` is that of a term which alone explains no more than
+    chance would, and it falls for terms that explain more.
     """
     rated = training.where("rating IS NOT NULL").select("row_id", "rating")
-    count, mean, deviation = rated.selectExpr("count(*)", "coalesce(avg(rating), 0D)", "stddev_pop(rating)").first()
-    if not deviation:
-        return RatingModel(mean, {})
-
-    slope = f"sum(weight * (rating - {mean!r}D)) / (sum(weight * weight) + {penalty})"
-    explained = F.expr(f"pow({slope}, 2) * sum(weight * weight) AS score")
-    alone = weights.join(rated, "row_id").groupBy("term").agg(explained)
-    chosen = [row.term for row in alone.orderBy(*best_first("term")).take(n_terms)]
-    if not chosen:
-        return RatingModel(mean, {})
-
-    places = literal_table(training.sparkSession, enumerate(chosen), "place int, term string")
-    entries = weights.join(F.broadcast(places), "term").groupBy("row_id").agg(
-        F.expr("sort_array(collect_list(struct(place, weight))) AS entries")
+    mean, variance = rated.selectExpr("coalesce(avg(rating), 0D)", "var_pop(rating)").first()
+    cells = checkpoint(weights.join(rated, "row_id"))
+
+    alone = cells.groupBy("term").agg(
+        F.expr("count(*) AS n_books"),
+        F.expr("sum(weight * weight) AS squares"),
+        F.expr(f"sum(weight * (rating - {mean!r}D)) AS residual"),
+    )
+    own_penalty = f"{2 * penalty}D / (1 + residual * residual / (squares + {penalty}D) / {variance or 1!r}D)"
+    state = stage(
+        alone.withColumn("penalty", F.expr(own_penalty))
+        .withColumn("diagonal", F.expr("squares + penalty"))
+        .withColumns({"coefficient": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     )
-    examples = rated.join(entries, "row_id", "left").select("rating", _sparse_vector(len(chosen)).alias("features"))
-    # MLlib averages the loss over the rows and divides the penalty by the labels' deviation.
-    fitted = LinearRegression(
-        labelCol="rating", solver="normal", standardization=False, regParam=penalty * deviation / count
-    ).fit(checkpoint(examples))
-    return RatingModel(fitted.intercept, dict(zip(chosen, fitted.coefficients.toArray().tolist())))
-
-
-def _sparse_vector(size: int) -> Column:
-    """``entries`` as an MLlib vector. Spark has no function for this, but reads vectors from JSON."""
-    parts = F.expr(
-        f"""named_struct('vector', named_struct('type', 0, 'size', {size},
-            'indices', coalesce(entries.place, array()), 'values', coalesce(entries.weight, array())))"""
+
+    first = size = state.frame.selectExpr("coalesce(sum(residual * residual / diagonal), 0)").first()[0]
+    for _ in range(MAX_STEPS):
+        if size <= tolerance**2 * first:
+            break
+        state, size = _step(cells, state, size)
+    return RatingModel(mean, state.narrowed(lambda terms: terms.select("term", "n_books", "coefficient")))
+
+
+def _step(cells: DataFrame, state: Staged, size: float) -> tuple[Staged, float]:
+    """One pass over the books moves the coefficients along ``direction``. ``size`` measures the ``residual``."""
+    directions = state.narrowed(lambda terms: terms.select("term", "n_books", "direction"))
+    per_book = F.sum(F.expr("weight * direction")).over(Window.partitionBy("row_id"))
+    echoes = lookup_in_place(cells, directions, ["term"], load="n_books").select(
+        "term", (F.col("weight") * per_book).alias("image")
     )
-    return F.from_json(F.to_json(parts), StructType([StructField("vector", VectorUDT())]))["vector"]
+    images = stack([echoes, state.frame.selectExpr("term", "penalty * direction AS image")])
+    mapped = stage(state.frame.join(images.groupBy("term").agg(F.sum("image").alias("image")), "term"))
+
+    curvature, overlap, image_size = mapped.frame.selectExpr(
+        "sum(direction * image)", "sum(residual * image / diagonal)", "sum(image * image / diagonal)"
+    ).first()
+    length = size / curvature
+    new_size = size - 2 * length * overlap + length**2 * image_size
+    residual = F.col("residual") - length * F.col("image")
+    moved = {
+        "coefficient": F.col("coefficient") + length * F.col("direction"),
+        "residual": residual,
+        "direction": residual / F.col("diagonal") + new_size / size * F.col("direction"),
+    }
+    return mapped.narrowed(lambda terms: terms.withColumns(moved).drop("image")), new_size
