@@ -56,15 +56,18 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 
 def with_update_columns(catalog: DataFrame) -> DataFrame:
-    """Add the columns in which ``apply_updates`` keeps track, as far as the catalog lacks them."""
+    """Add the columns in which ``apply_updates`` keeps track, as far as the catalog lacks them.
+
+    They are its own: ``status`` belongs to ``upsert_catalog``, whose new rows have had no update.
+    """
     defaults = {
-        "status": "'kept'",
+        "update_status": "'kept'",
         "update_id": "CAST(NULL AS bigint)",
         "observed_at": "CAST(NULL AS timestamp)",
         "withdrawn": "false",
     }
     lacking = (f"{value} AS {name}" for name, value in defaults.items() if name not in catalog.columns)
-    return catalog.selectExpr("*", *lacking)
+    return catalog.selectExpr("*", *lacking).fillna({"update_status": "kept"})
 
 
 def with_withdrawn(catalog: DataFrame, withdrawn: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     is_newer = """_new_update_id IS NOT NULL AND (update_id IS NULL OR _new_observed_at > observed_at
                   OR (_new_observed_at = observed_at AND _new_update_id > update_id))"""
     changes = {name: f"IF({is_newer}, {new}, {name})" for name, new in incoming.items()}
-    changes["status"] = f"IF({is_newer} AND status = 'kept', 'updated', status)"
+    changes["update_status"] = f"IF({is_newer} AND update_status = 'kept', 'updated', update_status)"
     updated = (
         lookup(catalog, latest, BOOK_KEY, "left")
         .withColumns({name: F.expr(change) for name, change in changes.items()})
@@ -98,7 +101,7 @@ def apply_updates(catalog: DataFrame, updates: DataFrame) -> DataFrame:
     known = lookup(catalog, latest, BOOK_KEY, "left_semi").select(*BOOK_KEY).distinct()
     unknown = latest.frame.join(known, BOOK_KEY, "left_anti").toDF(*BOOK_KEY, *incoming)
     inserted = number_rows(unknown, ["update_id"], "row_id", next_row_id(catalog)).frame.withColumns(
-        {"description": F.lit(NO_DESCRIPTION), "status": F.lit("inserted")}
+        {"description": F.lit(NO_DESCRIPTION), "update_status": F.lit("inserted")}
     )
     return stack([catalog.limit(0), updated, inserted])
 

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators import cleaning, maintenance
 from shelfmark.plans.inputs import DataDir, Inputs
+from shelfmark.sources.schemas import DERIVED_COLUMNS
+from shelfmark.sources.staging import checkpoint
 from shelfmark.sources.store import Store, Version
 from shelfmark.sources.tables import fingerprint
 
-# Changing the catalog outdates these columns. The later preparation stages add them again.
-_DERIVED = ["genre", "combined_features", "popularity", "cluster"]
-
 
 def _catalog(stored: Version, inputs: Inputs) -> DataFrame:
-    return (stored.read("books") if "books" in stored else inputs.books).drop(*_DERIVED)
+    """Changing the catalog outdates its derived columns. The later preparation stages add them again."""
+    return (stored.read("books") if "books" in stored else inputs.books).drop(*DERIVED_COLUMNS)
 
 
 def upsert_catalog(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
@@ -43,15 +43,15 @@ def apply_listing_updates(spark: SparkSession, data_dir: DataDir, out_dir: str |
     if "withdrawn_books" in stored:
         catalog = maintenance.with_withdrawn(catalog, stored.read("withdrawn_books"))
         ignored = updates.unionByName(stored.read("ignored_updates"), allowMissingColumns=True)
-    merged = maintenance.apply_updates(catalog, updates)
+    merged = checkpoint(maintenance.apply_updates(catalog, updates))
     books = store.overwrite(
         books=merged.where("NOT withdrawn").drop("withdrawn"),
         withdrawn_books=merged.where("withdrawn"),
         ignored_updates=maintenance.ignored_updates(ignored),
     ).read("books")
     return books.selectExpr(
-        "status",
-        "IF(status = 'inserted', coalesce(update_id, row_id), row_id) AS source_id",
+        "update_status AS status",
+        "IF(update_status = 'inserted', coalesce(update_id, row_id), row_id) AS source_id",
         "book_name",
         "author",
         "rating",

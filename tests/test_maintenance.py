@@ -57,3 +57,13 @@ def test_deliveries_and_updates_share_one_catalog_without_reusing_ids(spark, tmp
     maintenance.apply_listing_updates(spark, shop.write(tmp_path / "second", listing_updates=[back]), store.root)
     stored = store.read("books").select("row_id", "book_name")
     assert_same_rows(stored, [(0, "Title 0"), (1, "Title 1"), (2, "Title")])
+
+
+def test_updates_after_a_delivery_have_statuses_of_their_own(spark, tmp_path):
+    rows = [listing(number, book_name=title) for number, title in enumerate(["Title 0", "Title 1", "Delivered"])]
+    updates = [update(8, 1), update(9, 1, book_name="New")]
+    tables = {"books": [book(0), book(1)], "catalog_base": rows, "catalog_detail": rows, "listing_updates": updates}
+    data_dir = shop.write(tmp_path / "in", **tables)
+    maintenance.upsert_catalog(spark, data_dir, tmp_path / "out")
+    result = maintenance.apply_listing_updates(spark, data_dir, tmp_path / "out").select("book_name", "status")
+    assert_same_rows(result, [("Title 0", "updated"), ("Title 1", "kept"), ("Delivered", "kept"), ("New", "inserted")])
