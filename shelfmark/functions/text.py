@@ -12,8 +12,8 @@ TERM_PATTERN = r"[\p{L}\p{N}_]{2,}"
 _TITLE_FLAGS = "(?iUd)"
 
 _PATTERN_PIECE = re.compile(
-    r"""(?P<same>\\[pPxN]\{[^}]*\} | \\. | \{\d+(?:,\d*)?\})
-      | \[(?P<negated>\^?+)(?P<members>\]?+(?:\\.|[^\]\\])*)\]
+    r"""(?P<same>\\Q.*?(?:\\E|\Z) | \\[pPxN]\{[^}]*\} | \\. | \{\d+(?:,\d*)?\})
+      | \[(?P<negated>\^?+)(?P<members>\]?+(?:\\.|\[:\^?[a-z]+:\]|[^\]\\])*)\]
       | \{,(?P<at_most>\d*)\}
       | (?P<brace>\{)
       | (?P<named>\(\?P<)""",
@@ -36,10 +36,19 @@ def title_regex(pattern: str, is_literal: bool = False) -> str:
 def _jvm_spelling(piece: re.Match) -> str:
     """Whole titles get pasted in as patterns, and the JVM reads their braces and brackets unlike Perl."""
     if piece["members"] is not None:
-        members = re.sub(r"(?s)(\\.)|[\[\]&]", lambda found: found[1] or "\\" + found[0], piece["members"])
+        members = re.sub(r"(?s)(\\.)|\[:(\^?)([a-z]+):\]|[\[\]&]", _jvm_member, piece["members"])
         return f"[{piece['negated']}{members}]"
     if piece["at_most"] is not None:
         return "{0," + piece["at_most"] + "}"
     if piece["brace"]:
         return r"\{"
     return "(?<" if piece["named"] else piece["same"]
+
+
+def _jvm_member(member: re.Match) -> str:
+    """Within brackets, a POSIX class such as ``[:digit:]`` is a property, and ``[`` and ``&`` need a backslash."""
+    escape, negation, posix_name = member.groups()
+    if posix_name:
+        name = "ASCII" if posix_name == "ascii" else f"Is{posix_name}"
+        return rf"\{'P' if negation else 'p'}{{{name}}}"
+    return escape or "\\" + member[0]

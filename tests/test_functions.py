@@ -62,6 +62,14 @@ def test_title_patterns_match_as_they_do_in_python(spark, pattern):
     evaluate(spark, matches, "title string", {title: found is not None for title, found in cases.items()})
 
 
+@pytest.mark.parametrize(
+    ("pattern", "found", "missed"),
+    [("[[:digit:]]+", "Book 12", "digit:]"), ("^[x[:^alpha:]]$", "7", "É"), (r"\Qa {x}[\E$", "A {x}[", "a x")],
+)
+def test_title_patterns_may_hold_posix_classes_and_quoted_text(spark, pattern, found, missed):
+    evaluate(spark, F.col("title").rlike(text.title_regex(pattern)), "title string", {found: True, missed: False})
+
+
 def test_plain_text_matches_itself_whatever_it_holds(spark):
     title = "\\E\\Q (É) [x] {1} ^$.*+?|#&~-\t\n"
     matches = F.col("title").rlike(text.title_regex(title.lower(), is_literal=True))
