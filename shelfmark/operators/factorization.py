@@ -1,34 +1,36 @@
-"""Latent factors of the author-by-title rating matrix, by alternating least squares.
+"""Biases and latent factors of the author-by-title rating matrix, by alternating least squares.
 
-MLlib's ALS keeps all ratings of one author in one task and needs 32-bit ids. Here each side's normal
-equations are plain sums, which Spark adds up in parts however prolific an author is.
+MLlib's ALS keeps all ratings of one author in one task, needs 32-bit ids and has no biases. Here each side's
+normal equations are plain sums, which Spark adds up in parts however prolific an author is.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.functions.books import HIGHEST_RATING, LOWEST_RATING
 from shelfmark.functions.scores import SLACK, best_first
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import Grid, lookup
 from shelfmark.operators.kernels.rows import comparable
-from shelfmark.operators.ordering import number_rows, top_per_group
-from shelfmark.settings import BROADCAST_MODEL_BYTES
+from shelfmark.operators.ordering import number_rows, stack, top_per_group
 from shelfmark.sources.staging import Staged, checkpoint, stage
 from shelfmark.sources.tables import literal_table
 
-FIRST_SHELF_ROWS = 32_768
+FIRST_SHELF_ROWS = 4096
+TILE_ROWS = 2048
 
 _SCORES = "author string, place bigint, score double"
-_SCORES_AT_ONCE = 1_000_000
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, value) -> total + value * value))"
 
 
 @dataclass(frozen=True)
 class Factors:
-    """A rating is predicted as ``mean`` plus the dot product of an author's and a title's ``factors``."""
+    """A rating is predicted as ``mean``, both sides' ``bias`` and the dot product of their ``factors``."""
 
     mean: float
     authors: Staged
@@ -36,100 +38,143 @@ class Factors:
 
 
 def factorize(
-    matrix: DataFrame, rank: int = 6, iterations: int = 4, shrinkage: float = 0.05, seed: int = 42
+    matrix: DataFrame,
+    rank: int = 6,
+    shrinkage: float = 2.0,
+    bias_shrinkage: float = 10.0,
+    tolerance: float = 0.02,
+    max_iterations: int = 15,
+    seed: int = 42,
 ) -> Factors:
-    """Fit the rated cells. The penalty on a row's factors grows with its number of ratings."""
-    mean = matrix.selectExpr("coalesce(avg(rating), 0D)").first()[0]
-    cells = matrix.select("author", "book_name", (F.col("rating") - mean).alias("residual"))
-    random = f"transform(sequence(1, {rank}), i -> xxhash64({seed}, i, author) / pow(2, 63)) AS factors"
-    authors = stage(cells.select("author").distinct().selectExpr("author", random))
-    for _ in range(iterations):
-        titles = stage(_solve_side(cells, "book_name", "author", authors, rank, shrinkage))
-        authors = stage(_solve_side(cells, "author", "book_name", titles, rank, shrinkage))
-    return Factors(mean, authors, titles)
-
-
-def _solve_side(cells: DataFrame, side: str, other: str, fixed: Staged, rank: int, shrinkage: float) -> DataFrame:
-    rows, columns = np.triu_indices(rank)
-    gram = ", ".join(f"sum(factors[{i}] * factors[{j}] + {shrinkage * (i == j)}D)" for i, j in zip(rows, columns))
-    target = ", ".join(f"sum(factors[{i}] * residual)" for i in range(rank))
+    """Fit the rated cells, until a round lowers the penalised error by less than the ``tolerance`` share.
+
+    The penalties do not grow with a row's ratings, so a row with one or two stays near the mean: a bias is
+    what it would be with ``bias_shrinkage`` more ratings right on it. A row with no more ratings than ``rank``
+    could fit them with any factors, so it gets a bias alone. Ratings off the scale count as its ends.
+    """
+    rated = matrix.select("author", "book_name", _on_scale(F.col("rating")).alias("rating"))
+    mean = rated.selectExpr("coalesce(avg(rating), 0D)").first()[0]
+    cells = rated.select("author", "book_name", (F.col("rating") - mean).alias("residual"))
+    random = f"transform(sequence(1, {rank}), i -> xxhash64({seed}, i, author) / pow(2, 65)) AS factors"
+    authors = stage(cells.select("author").distinct().selectExpr("author", "0D AS bias", random))
+    penalties, error = [bias_shrinkage, *[shrinkage] * rank], math.inf
+    for _ in range(max_iterations):
+        titles = stage(_solve_side(cells, "book_name", "author", authors, penalties))
+        authors = stage(_solve_side(cells, "author", "book_name", titles, penalties))
+        parts = authors.frame.select("error").union(titles.frame.select("penalty"))
+        before, error = error, parts.agg(F.sum("error")).first()[0] or 0.0
+        if error >= (1 - tolerance) * before:
+            break
+    return Factors(mean, *(side.narrowed(lambda rows: rows.drop("error", "penalty")) for side in (authors, titles)))
+
+
+def _solve_side(cells: DataFrame, side: str, other: str, fixed: Staged, penalties: list[float]) -> DataFrame:
+    """Each row's ``bias`` and ``factors``, its ``penalty``, and its squared ``error`` with that penalty."""
+    inputs = ["1D", *(f"factors[{i}]" for i in range(len(penalties) - 1))]
+    rows, columns = np.triu_indices(len(inputs))
+    gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(rows, columns))
+    target = ", ".join(f"sum({value} * (residual - bias))" for value in inputs)
 
     def solve(batches):
         for batch in batches:
             upper, targets = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("gram", "target"))
-            grams = np.empty((len(batch), rank, rank))
+            grams = np.empty((len(batch), len(inputs), len(inputs)))
             grams[:, rows, columns] = grams[:, columns, rows] = upper
-            solved = pa.FixedSizeListArray.from_arrays(np.linalg.solve(grams, targets[..., None]).ravel(), rank)
-            yield pa.record_batch({side: batch[side], "factors": solved.cast(pa.list_(pa.float64()))})
-
+            is_free = (grams[:, :1, 0] >= len(inputs)) | (np.arange(len(inputs)) == 0)
+            grams, targets = grams * is_free[:, None] * is_free[:, :, None], targets * is_free
+            solved = np.linalg.solve(grams + np.diag(penalties), targets[..., None])[..., 0]
+            factors = pa.FixedSizeListArray.from_arrays(solved[:, 1:].ravel(), len(inputs) - 1)
+            yield pa.record_batch(
+                {
+                    side: batch[side],
+                    "bias": solved[:, 0],
+                    "factors": factors.cast(pa.list_(pa.float64())),
+                    "penalty": solved**2 @ penalties,
+                    "error": batch["squares"].to_numpy() - (solved * targets).sum(axis=1),
+                }
+            )
+
+    sums = f"array({gram}) AS gram", f"array({target}) AS target", "sum(pow(residual - bias, 2)) AS squares"
     return (
         lookup(cells, fixed, [other], spread_by=[side])
         .groupBy(side)
-        .agg(F.expr(f"array({gram}) AS gram"), F.expr(f"array({target}) AS target"))
-        .mapInArrow(solve, f"{side} string, factors array<double>")
+        .agg(*map(F.expr, sums))
+        .mapInArrow(solve, f"{side} string, bias double, factors array<double>, penalty double, error double")
     )
 
 
 def predict_ratings(model: Factors, pairs: DataFrame) -> DataFrame:
-    """Add a ``prediction`` to rows of ``author`` and ``book_name``; the mean if either is unknown."""
-    authors = model.authors.narrowed(lambda rows: rows.withColumnRenamed("factors", "_taste"))
-    titles = model.titles.narrowed(lambda rows: rows.withColumnRenamed("factors", "_traits"))
+    """Add a ``prediction`` to rows of ``author`` and ``book_name``. An unknown one of the two adds nothing."""
+    authors = model.authors.narrowed(lambda rows: rows.toDF("author", "_leniency", "_taste"))
+    titles = model.titles.narrowed(lambda rows: rows.toDF("book_name", "_merit", "_traits"))
     both = lookup(lookup(pairs, authors, ["author"], "left", ["book_name"]), titles, ["book_name"], "left", ["author"])
-    dot = F.expr("coalesce(aggregate(zip_with(_taste, _traits, (a, b) -> a * b), 0D, (a, b) -> a + b), 0)")
-    return both.withColumn("prediction", dot + model.mean).drop("_taste", "_traits")
+    parts = "_leniency", "_merit", "aggregate(zip_with(_taste, _traits, (a, b) -> a * b), 0D, (a, b) -> a + b)"
+    score = F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts))
+    return both.withColumn("prediction", _on_scale(score + model.mean)).drop("_leniency", "_taste", "_merit", "_traits")
 
 
 def recommend_unrated(model: Factors, matrix: DataFrame, n: int = 5) -> DataFrame:
     """Per author exactly the ``n`` titles with the highest predicted rating, other than the author's own.
 
-    A dot product is at most the product of the two lengths. So titles are offered a shelf at a time, longest
-    factors first, and an author drops out once no later title can enter the list.
+    A dot product is at most the product of the two lengths. So titles are offered a shelf at a time, the most
+    promising first, and an author drops out once no later title can enter the list.
     """
-    spark = matrix.sparkSession
-    titles = number_rows(
-        model.titles.frame.selectExpr("*", f"round({_LENGTH}, 12) AS length"), [F.desc("length"), "book_name"], "place"
-    )
+    longest_taste = model.authors.frame.selectExpr(f"coalesce(max({_LENGTH}), 0)").first()[0]
+    promise = F.expr(f"round(bias + {longest_taste!r}D * {_LENGTH}, 12)")
+    titles = number_rows(model.titles.frame.withColumn("promise", promise), [F.desc("promise"), "book_name"], "place")
     places = titles.narrowed(lambda rows: rows.select("book_name", "place"))
-    own = lookup(matrix.select("author", "book_name"), places, ["book_name"], spread_by=["author"])
-    largest_shelf = max(BROADCAST_MODEL_BYTES.of(spark) * titles.rows // max(titles.bytes, 1), FIRST_SHELF_ROWS)
+    own = lookup(matrix.select("author", "book_name"), places, ["book_name"], spread_by=["author"]).drop("book_name")
 
-    best, pending, start = literal_table(spark, [], f"{_SCORES}, rank int"), model.authors, 0
+    best, pending, start = literal_table(matrix.sparkSession, [], f"{_SCORES}, rank int"), model.authors, 0
     while pending.rows:
-        stop = start + min(max(8 * start, FIRST_SHELF_ROWS), largest_shelf)
+        stop = min(start + max(8 * start, FIRST_SHELF_ROWS), titles.rows)
         on_shelf = f"place >= {start} AND place < {stop}"
-        scores = _best_on_shelf(pending.frame, titles.frame.where(on_shelf), own.where(on_shelf), n)
+        grid = Grid(math.ceil(pending.rows / TILE_ROWS), math.ceil((stop - start) / TILE_ROWS))
+        scores = _best_in_tiles(pending.frame, titles.frame.where(on_shelf), own.where(on_shelf), grid, n)
         best = checkpoint(top_per_group(best.drop("rank").unionByName(scores), ["author"], best_first("place"), n))
-        if stop >= titles.rows:
+        if stop == titles.rows:
             break
-        longest_left = titles.frame.where(f"place = {stop}").first().length
-        last_listed = best.where(f"rank = {n}").select("author", "score")
-        could_gain = f"score IS NULL OR {_LENGTH} * {longest_left!r}D > score - {SLACK}"
-        pending = stage(pending.frame.join(last_listed, "author", "left").where(could_gain).drop("score"))
+        rest = titles.frame.where(f"place >= {stop}").selectExpr("max(promise)", "max(bias)", f"max({_LENGTH})").first()
+        reachable = F.least(F.lit(rest[0]), rest[1] + rest[2] * F.expr(_LENGTH))
+        listed = pending.frame.join(best.where(f"rank = {n}").select("author", "score"), "author", "left")
+        pending = stage(listed.where(F.isnull("score") | (reachable > F.col("score") - SLACK)).drop("score"))
         start = stop
 
-    return lookup(best, places, ["place"], spread_by=["author"]).select(
-        "author", "rank", "book_name", (F.col("score") + model.mean).alias("predicted_rating")
-    )
-
-
-def _best_on_shelf(authors: DataFrame, shelf: DataFrame, own: DataFrame, n: int) -> DataFrame:
-    table = shelf.select("place", "factors").toArrow().sort_by("place")
-    first = table["place"][0].as_py()
-    traits = table["factors"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
-    shared = authors.sparkSession.sparkContext.broadcast(traits.T.copy())
-    step = max(_SCORES_AT_ONCE // len(table), 1)
-
-    def score(batches):
-        for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
-            everyone = np.arange(len(part))
-            scores = part["factors"].flatten().to_numpy().reshape(len(part), -1) @ shared.value
-            open_scores = comparable(scores)
-            open_scores[part["own"].value_parent_indices(), part["own"].flatten().to_numpy() - first] = -np.inf
-            for _ in range(n):
-                best = open_scores.argmax(axis=1)
-                found = {"author": part["author"], "place": best + first, "score": scores[everyone, best]}
-                yield pa.record_batch(found).filter(open_scores[everyone, best] > -np.inf)
-                open_scores[everyone, best] = -np.inf
-
-    owned = own.groupBy("author").agg(F.collect_list("place").alias("own"))
-    return authors.join(owned, "author", "left").mapInArrow(score, _SCORES)
+    named = lookup(best, places, ["place"], spread_by=["author"]).join(model.authors.frame, "author")
+    predicted = _on_scale(F.col("score") + F.col("bias") + model.mean)
+    return named.select("author", "rank", "book_name", predicted.alias("predicted_rating"))
+
+
+def _best_in_tiles(authors: DataFrame, shelf: DataFrame, own: DataFrame, grid: Grid, n: int) -> DataFrame:
+    """Each author's best titles in each tile, scored without the author's own bias."""
+
+    def matrix_of(rows: pa.Table) -> np.ndarray:
+        return rows["factors"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+
+    def score(tile: pa.Table) -> pa.Table:
+        asking, offered, owned = (tile.filter(pc.field("kind") == kind) for kind in ("author", "title", "own"))
+        if not (len(asking) and len(offered)):
+            return tile.select(["author", "place", "bias"]).rename_columns({"bias": "score"}).slice(0, 0)
+        offered = offered.sort_by("place")
+        scores = matrix_of(asking) @ matrix_of(offered).T + offered["bias"].to_numpy()
+        owned = owned.filter(pc.is_in(owned["author"], asking["author"]))
+        owners, titles = pc.index_in(owned["author"], asking["author"]), pc.index_in(owned["place"], offered["place"])
+        open_scores, everyone, found = comparable(scores), np.arange(len(asking)), []
+        open_scores[owners.to_numpy(), titles.to_numpy()] = -np.inf
+        for _ in range(n):
+            best = open_scores.argmax(axis=1)
+            entry = {"author": asking["author"], "place": offered["place"].take(best), "score": scores[everyone, best]}
+            found.append(pa.table(entry).filter(open_scores[everyone, best] > -np.inf))
+            open_scores[everyone, best] = -np.inf
+        return pa.concat_tables(found)
+
+    members = [
+        authors.selectExpr("'author' AS kind", "author", "factors", f"{grid.of_left('author')} AS tile"),
+        shelf.selectExpr("'title' AS kind", "place", "bias", "factors", f"{grid.of_right('place')} AS tile"),
+        own.selectExpr("'own' AS kind", "author", "place", f"{grid.of_pair('author', 'place')} AS tile"),
+    ]
+    return grid.each_tile(stack(members)).applyInArrow(score, _SCORES)
+
+
+def _on_scale(rating: Column) -> Column:
+    return F.least(F.greatest(rating, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))

@@ -1,22 +1,22 @@
 """Exact nearest neighbours among the rows or the columns of the rating matrix.
 
-An *item* (a title, say) is a vector over *features* (its authors). Pairing all titles of a prolific author
-would take quadratic time, and two things prevent it:
-
-* Items with equal vectors are searched for once, as one *seed*, and only the first few are searched among.
-* A seed's most widely shared feature, its *anchor*, is never expanded. Of the items that share only the
-  anchor just the heaviest can be listed, and of those that share nothing just the first by name. Both lists
-  are read to some depth, and *bounds* stand in for the best that their unread rest could offer. A seed
-  whose top list holds no bound is settled; the few others are tried again at a greater depth.
+An *item* (a title, say) is a vector over *features* (its authors). Items with equal vectors are searched for once,
+as one *seed*, and only the first few are searched among.
+
+Of the items that share only popular features with a seed just the best can be listed (see ``dot_products``), and
+of those that share nothing just the first by name. Ratings can be negative, so it is not known beforehand how
+many are needed. Both lists are read to some depth, and *bounds* stand in for the best that their unread rest
+could offer. A seed whose top list holds no bound is settled; the few others are tried again at a greater depth.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import best_first
-from shelfmark.operators.joins import lookup, pair_up
+from shelfmark.operators.dot_products import SparseVectors
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import number_rows, stack, top_per_group, top_rows
-from shelfmark.sources.staging import Staged, checkpoint, stage
+from shelfmark.sources.staging import checkpoint, stage
 
 # Unit weights are rounded at this scale, so that values which differ only by float noise count as equal.
 _WEIGHT_SCALE = "1e14"
@@ -32,122 +32,52 @@ def cosine_knn(matrix: DataFrame, item: str, feature: str, n: int = 5, wanted: D
     """
     entries = checkpoint(matrix.selectExpr(f"{item} AS item", f"{feature} AS feature", "rating"))
     asked = checkpoint(_describe_items(entries))
-    items = stage(top_per_group(asked, ["seed"], ["item"], n, "twin"))
-    described = lookup(entries, items, ["item"], spread_by=["feature"])
-    cells = stage(described.withColumn("weight", F.expr(_unit("rating"))).drop("rating", "length").where("weight <> 0"))
+    items = stage(top_per_group(asked, ["vector_id"], ["item"], n, "twin"))
+    weight = f"rint(try_divide(rating, length) * {_WEIGHT_SCALE}) / {_WEIGHT_SCALE} AS weight"
+    cells = lookup(entries, items, ["item"], spread_by=["feature"]).selectExpr("item", "feature", weight)
+    vectors = SparseVectors(checkpoint(cells.where("weight <> 0")))
 
-    pending = None
+    seeds = items.narrowed(lambda rows: rows.where("twin = 1").selectExpr("vector_id", "item AS seed"))
     if wanted is not None:
         asked = lookup(asked, wanted.selectExpr(f"{item} AS item").distinct(), ["item"], "left_semi", ["item"])
-        pending = stage(asked.select("seed").distinct())
+        seeds = stage(seeds.frame.join(asked, "vector_id", "left_semi"))
 
-    settled, depth = [], n + 2
+    pending, settled, depth = seeds, [], n + 2
     while not settled or pending.rows:
-        lists = checkpoint(_lists_at_depth(items, cells, pending, n, depth))
+        lists = checkpoint(_lists_at_depth(vectors, items.frame.select("item"), pending.frame.select("seed"), n, depth))
         settled.append(lists.where("NOT is_open").selectExpr("seed", "rank", "item AS neighbour", "score"))
         pending, depth = stage(lists.where("is_open AND rank = 1").select("seed")), depth * _DEEPENING
 
-    listed = lookup(asked, stack(settled), ["seed"], spread_by=["item"])
+    seeded = lookup(asked, seeds, ["vector_id"], spread_by=["item"])
+    listed = lookup(seeded, stack(settled), ["seed"], spread_by=["item"])
     return listed.selectExpr(f"item AS {item}", "rank", "neighbour", "score")
 
 
-def _unit(rating: str) -> str:
-    return f"rint(try_divide({rating}, length) * {_WEIGHT_SCALE}) / {_WEIGHT_SCALE}"
-
-
 def _describe_items(entries: DataFrame) -> DataFrame:
-    """Per item its ``length``, ``anchor`` and ``anchor_weight``, and ``seed``, a 128-bit hash of its vector."""
+    """Per item its ``length``, and ``vector_id``, a 128-bit hash of its vector."""
 
     def digest(value: str) -> str:
         halves = (f"bit_xor(IF(rating = 0, 0, xxhash64({half}, feature, {value})))" for half in (1, 2))
         return f"concat_ws(':', {', '.join(f'hex({half})' for half in halves)})"
 
-    shared = entries.groupBy("feature").agg(F.count("*").alias("sharers")).where("sharers > 1")
-    return (
-        lookup(entries, shared, ["feature"], "left", spread_by=["item"])
-        .groupBy("item")
-        .agg(
-            F.expr("sqrt(sum(rating * rating)) AS length"),
-            F.expr("max(IF(rating = 0, NULL, struct(coalesce(sharers, 1) AS sharers, feature, rating))) AS top"),
-            # With a single feature, only the sign of the rating is left after scaling.
-            F.expr(f"IF(count_if(rating <> 0) = 1, {digest('sign(rating)')}, {digest('rating')}) AS seed"),
-        )
-        .selectExpr("item", "seed", "length", "top.feature AS anchor", f"{_unit('top.rating')} AS anchor_weight")
-    )
-
-
-def _lists_at_depth(items: Staged, cells: Staged, pending: Staged | None, n: int, depth: int) -> DataFrame:
-    """The top lists of the ``pending`` seeds, or of all. A list ``is_open`` if it holds a bound."""
-    seeds, seed_cells, anchor_cells = items.frame.where("twin = 1"), cells.frame.where("twin = 1"), cells.frame
-    if pending:
-        seeds = lookup(seeds, pending, ["seed"], "left_semi", spread_by=["item"])
-        seed_cells = lookup(seed_cells, pending, ["seed"], "left_semi", spread_by=["feature"])
-        anchors = seeds.selectExpr("anchor AS feature").distinct()
-        anchor_cells = lookup(anchor_cells, anchors, ["feature"], "left_semi", spread_by=["item"])
-
-    candidates = stack([_off_anchor(seed_cells, cells), _to_depth(seeds, items.frame, anchor_cells, depth)])
-    scored = candidates.groupBy("seed", "item", "is_bound").agg(
-        F.expr("coalesce(max(off_anchor), 0) + coalesce(max(on_anchor), 0) AS score")
-    )
-    best = top_per_group(scored, ["seed"], [*best_first("item"), "is_bound"], n)
-    return best.withColumn("is_open", F.max("is_bound").over(Window.partitionBy("seed")))
-
-
-def _off_anchor(seed_cells: DataFrame, cells: Staged) -> DataFrame:
-    """All items that share with a seed some feature other than its anchor, with both parts of the score."""
-    asking = seed_cells.where("feature <> anchor").drop("item").withColumnRenamed("weight", "seed_weight")
-    weights = cells.narrowed(lambda rows: rows.select("item", "feature", "weight"))
-    partners = (
-        pair_up(asking, weights.frame, ["feature"], "seed", "item")
-        .groupBy("seed", "item", F.col("anchor").alias("feature"), "anchor_weight")
-        .agg(F.expr("sum(seed_weight * weight) AS off_anchor"))
-    )
-    return lookup(partners, weights, ["item", "feature"], "left", spread_by=["seed"]).selectExpr(
-        "seed", "item", "false AS is_bound", "off_anchor", "anchor_weight * weight AS on_anchor"
+    return entries.groupBy("item").agg(
+        F.expr("sqrt(sum(rating * rating)) AS length"),
+        # With a single feature, only the sign of the rating is left after scaling.
+        F.expr(f"IF(count_if(rating <> 0) = 1, {digest('sign(rating)')}, {digest('rating')}) AS vector_id"),
     )
 
 
-def _to_depth(seeds: DataFrame, items: DataFrame, cells: DataFrame, depth: int) -> DataFrame:
-    """For each seed the first ``depth`` items by name and by weight on its anchor, and bounds for the rest."""
-    names = items.select("item")
+def _lists_at_depth(vectors: SparseVectors, names: DataFrame, seeds: DataFrame, n: int, depth: int) -> DataFrame:
+    """The top lists of some seeds. A list ``is_open`` if it holds a bound."""
     if depth < _MAX_TOP_ROWS:
-        first_names = stage(top_rows(names, ["item"], depth + 1, "place"))
+        first_names = stage(top_rows(names, ["item"], depth + 1, "rank"))
     else:
-        first_names = stage(number_rows(names, ["item"], "place", start=1).frame.where(f"place <= {depth + 1}"))
-    places = seeds.selectExpr("seed", f"explode(sequence(1, {first_names.rows})) AS place")
-    by_name = lookup(places, first_names, ["place"], spread_by=["seed"]).selectExpr(
-        "seed", "item", f"place > {depth} AS is_bound"
-    )
-
-    # The first names need their true scores, so seeds of either sign are offered their cells too.
-    named = first_names.narrowed(lambda rows: rows.where(f"place <= {depth}"))
-    named_cells = lookup(cells, named, ["item"], "left_semi", spread_by=["feature"]).selectExpr(
-        "feature", "explode(array(1D, -1D)) AS sign", "item", "weight", "false AS is_bound"
-    )
-    anchors = seeds.selectExpr("seed", "anchor AS feature", "sign(anchor_weight) AS sign", "anchor_weight")
-    offers = _heaviest(cells, depth).unionByName(named_cells)
-    by_weight = lookup(anchors, offers, ["feature", "sign"], spread_by=["seed"]).selectExpr(
-        "seed", "item", "is_bound", "anchor_weight * weight AS on_anchor"
-    )
-    return stack([by_weight, by_name])
-
-
-def _heaviest(cells: DataFrame, depth: int) -> DataFrame:
-    """Per feature and sign the ``depth`` heaviest cells, and two bounds if there are more.
-
-    One bound is the next cell. The other has the next lower weight and no name, which sorts first: scores
-    are compared rounded, so a slightly lighter item could still win a tie by its name.
-    """
-    group, heaviest_first = ["feature", "sign"], F.abs("weight").desc()
-    signed = cells.selectExpr("feature", "sign(weight) AS sign", "item", "weight")
-    leading = top_per_group(signed, group, [heaviest_first, "item"], depth + 1)
-    levels = top_per_group(signed.drop("item").distinct(), group, [heaviest_first], depth + 2).select(
-        *group, "weight", F.lead("weight").over(Window.partitionBy(*group).orderBy(heaviest_first)).alias("lighter")
-    )
-    lighter = leading.where(f"rank > {depth}").join(levels.where("lighter IS NOT NULL"), [*group, "weight"])
-    return stack(
-        [
-            leading.selectExpr(*group, "item", "weight", f"rank > {depth} AS is_bound"),
-            lighter.selectExpr(*group, "lighter AS weight", "true AS is_bound"),
-        ]
-    )
+        first_names = stage(number_rows(names, ["item"], "rank", start=1).frame.where(f"rank <= {depth + 1}"))
+    places = seeds.selectExpr("seed", f"explode(sequence(1, {first_names.rows})) AS rank", "0D AS score")
+    by_name = lookup(places, first_names, ["rank"], spread_by=["seed"])
+    offers = by_name.unionByName(vectors.best_by_profile(seeds, depth + 1))
+
+    scored = vectors.scores(seeds, offers.where(f"rank <= {depth}")).withColumn("is_bound", F.lit(False))
+    bounds = offers.where(f"rank > {depth}").selectExpr("seed", "item", "score", "true AS is_bound")
+    best = top_per_group(scored.union(bounds), ["seed"], [*best_first("item"), "is_bound"], n)
+    return best.withColumn("is_open", F.max("is_bound").over(Window.partitionBy("seed")))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators import evaluation, kmeans, tfidf
+from shelfmark.operators import collaborative, evaluation, factorization, kmeans, tfidf
 from shelfmark.operators.joins import attach_rows
 from shelfmark.operators.ordering import stack
 from shelfmark.operators.recommend import Recommender
@@ -51,6 +51,14 @@ def predict_rating_from_text(spark: SparkSession, data_dir: DataDir, out_dir: st
     return predictions
 
 
+def evaluate_factorization(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Check whether the training books' biases and latent factors predict test ratings better than their mean."""
+    split = evaluation.split_train_test(Inputs(spark, data_dir).books.select("row_id", *BOOK_CARD))
+    model = factorization.factorize(checkpoint(collaborative.rating_matrix(split.where("side = 'train'"))))
+    predictions = factorization.predict_ratings(model, split.where("side = 'test'"))
+    return evaluation.prediction_metrics({"factors": predictions, "overall": evaluation.mean_baseline(split)})
+
+
 def recommender_precision(spark: SparkSession, data_dir: DataDir, n: int = 5) -> DataFrame:
     """Score the content, cluster and hybrid recommenders by the share of well-rated books they list."""
     recommender = Inputs(spark, data_dir).hybrid_recommender()

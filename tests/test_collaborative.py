@@ -1,13 +1,14 @@
+import math
 import random
 
 import numpy as np
 import pytest
 
 from shelfmark.functions.scores import rmse
-from shelfmark.operators import collaborative, factorization
+from shelfmark.operators import collaborative, dot_products, factorization
 from shelfmark.operators.rating_neighbours import cosine_knn
 from shelfmark.operators.search import title_query
-from shelfmark.plans import recommendation
+from shelfmark.plans import evaluation, recommendation
 from shelfmark.sources.store import Store
 from shelfmark.sources.tables import literal_table
 from tests import shop
@@ -34,6 +35,11 @@ def mixed_signs() -> list[tuple]:
 
 HARD_MATRICES = {
     "mixed signs": mixed_signs(),
+    "three prolific authors and no two titles alike": [
+        (author, f"T{i:03}", 3 * math.sin(i * step) + 1)
+        for i in range(300)
+        for author, step in (("A", 1), ("B", 2.3), ("C", 0.7), (f"D{i // 3}", 5))[i % 3 :]
+    ],
     "zeros lie far down the alphabet": [("A", "U", -1.0), ("B", "V", 4.0), ("B", "W", 0.0)]
     + [(author, f"T{i:03}", 4.0) for i in range(150) for author in ("A", f"C{i}")],
     "lighter titles win rounded ties by name": [("A", "Z", 4.0)]
@@ -43,7 +49,9 @@ HARD_MATRICES = {
 
 @pytest.mark.parametrize("job", [recommendation.title_neighbours, recommendation.author_neighbours])
 @pytest.mark.parametrize("case", HARD_MATRICES)
-def test_neighbours_stay_exact_where_shallow_lists_would_mislead(spark, tmp_path, case, job):
+def test_neighbours_stay_exact_where_shallow_lists_would_mislead(spark, tmp_path, monkeypatch, case, job):
+    monkeypatch.setattr(dot_products, "POPULAR_ABOVE", 3)
+    monkeypatch.setattr(dot_products, "BLOCK_ROWS", 16)
     books = [
         shop.book(row_id, author=author, book_name=title, rating=rating)
         for row_id, (author, title, rating) in enumerate(HARD_MATRICES[case])
@@ -65,11 +73,18 @@ def test_nor_are_the_titles_that_two_prolific_authors_share(spark):
     assert_same_rows(lists, [(f"0000{first}", 20_000) for first in range(3)])
 
 
+def test_nor_are_they_if_no_two_of_those_titles_are_alike(spark):
+    titles = spark.range(60_000).selectExpr("explode(array('A', 'B')) AS author", "lpad(id, 5, '0') AS book_name", "id")
+    matrix = titles.selectExpr("*", "IF(author = 'A', cos(id / 1e4), sin(id / 1e4)) AS rating")
+    lists = cosine_knn(matrix, "book_name", "author", n=2).selectExpr("rank", "int(neighbour) - int(book_name) AS step")
+    assert_same_rows(lists.groupBy("rank", "step").count(), [(1, 0, 60_000), (2, -1, 59_999), (2, 1, 1)])
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
-    """A matrix of rank two, cut into known and held-out cells, and the factors learnt from the known ones."""
+    """Ratings from 1 to 5 of rank two, cut into known and held-out cells, and the factors learnt from the known ones."""
     chance = np.random.default_rng(2)
-    ratings = 3 + chance.normal(0, 0.8, (40, 2)) @ chance.normal(0, 0.8, (2, 50))
+    ratings = 3 + chance.choice([-1, 1], (40, 2)) @ chance.uniform(-1, 1, (2, 50))
     cells = [(f"A{a}", f"T{t}", ratings[a, t]) for a, t in chance.permutation(np.argwhere(ratings)).tolist()]
     known = literal_table(spark, cells[:1200], MATRIX)
     return known, cells[1200:], factorization.factorize(known)
@@ -77,7 +92,7 @@ def planted(spark):
 
 def test_factors_predict_held_out_ratings(spark, planted):
     _, held_out, model = planted
-    predicted = factorization.predict_ratings(model, literal_table(spark, [*held_out, ("new", "T1", None)], MATRIX))
+    predicted = factorization.predict_ratings(model, literal_table(spark, [*held_out, ("new", "new", None)], MATRIX))
     assert predicted.agg(rmse()).first()[0] < 0.3 * np.std([rating for _, _, rating in held_out])
     assert predicted.where("author = 'new'").first().prediction == model.mean
 
@@ -85,13 +100,14 @@ def test_factors_predict_held_out_ratings(spark, planted):
 @pytest.mark.parametrize("shelf_rows", [2, 1000])
 def test_recommendations_are_exactly_the_best_unrated_titles(planted, monkeypatch, shelf_rows):
     monkeypatch.setattr(factorization, "FIRST_SHELF_ROWS", shelf_rows)
+    monkeypatch.setattr(factorization, "TILE_ROWS", 16)
     known, held_out, model = planted
-    authors, titles = dict(rows_of(model.authors.frame)), dict(rows_of(model.titles.frame))
-    expected = []
-    for author, taste in authors.items():
-        scores = [(model.mean + np.dot(taste, titles[title]), title) for name, title, _ in held_out if name == author]
+    titles, expected = {title: (bias, traits) for title, bias, traits in rows_of(model.titles.frame)}, []
+    for author, bias, taste in rows_of(model.authors.frame):
+        unrated = (title for name, title, _ in held_out if name == author)
+        scores = [(model.mean + bias + titles[title][0] + np.dot(taste, titles[title][1]), title) for title in unrated]
         best = sorted(scores, reverse=True)[:3]
-        expected += [(author, rank, title, score) for rank, (score, title) in enumerate(best, 1)]
+        expected += [(author, rank, title, np.clip(score, 1, 5)) for rank, (score, title) in enumerate(best, 1)]
     assert_same_rows(factorization.recommend_unrated(model, known, 3), expected)
 
 
@@ -102,3 +118,11 @@ def test_factorizing_awkward_books_stores_factors_and_lists_only_other_titles(ei
     assert {author for author, *_ in lists} == {author for author, _ in own}
     assert np.isfinite([rating for *_, rating in lists]).all()
     assert Store(either_spark, tmp_path).read("title_factors").count() == len({title for _, title in own})
+
+
+def test_on_a_catalog_the_factors_list_good_books_and_predict_no_worse_than_the_mean(spark, medium_dir):
+    lists = recommendation.factorize_rating_matrix(spark, medium_dir).toPandas()
+    stars = defined_result(medium_dir, "rating_matrix").to_pandas().groupby("book_name").rating.mean()
+    assert lists.predicted_rating.between(1, 5).all() and stars[lists.book_name].min() > stars.mean()
+    errors = dict(rows_of(evaluation.evaluate_factorization(spark, medium_dir).select("predictor", "rmse")))
+    assert errors["factors"] <= errors["overall"]
