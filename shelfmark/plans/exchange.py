@@ -10,6 +10,7 @@ from shelfmark.sources.delivery_folder import read_delivery_folder
 from shelfmark.sources.schemas import FEED_COLUMNS
 from shelfmark.sources.staging import checkpoint
 from shelfmark.sources.store import Store
+from shelfmark.sources.tables import fingerprint
 
 
 def _records(spark: SparkSession, data_dir: DataDir, csv_dir: str | None) -> DataFrame:
@@ -34,7 +35,7 @@ def quarantine_feed_records(
     """Store the files and records that cannot be loaded as ``quarantine``, with their text and a reason."""
     faulty = deliveries.quarantined_rows(deliveries.parse_records(_records(spark, data_dir, csv_dir)))
     stored = Store(spark, out_dir).overwrite(quarantine=faulty).read("quarantine")
-    return stored.select("file_name", "record_no", "reason")
+    return stored.where("coalesce(line_no, 1) = 1").select("file_name", "record_no", "reason")
 
 
 def infer_feed_schema(spark: SparkSession, data_dir: DataDir, csv_dir: str | None = None) -> DataFrame:
@@ -57,6 +58,13 @@ def clean_feed_files(
 
 
 def write_catalog_csv(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
-    """Export the catalog as CSV, replacing any earlier export, and return what the files hold."""
-    with Store(spark, out_dir).commit() as draft:
-        return draft.overwrite_csv("books", Inputs(spark, data_dir).books)
+    """Export the catalog as CSV, replacing any earlier export, and return what the files hold.
+
+    If the last export already holds these very rows, nothing is written.
+    """
+    books, store = Inputs(spark, data_dir).books, Store(spark, out_dir)
+    source = f"export of {fingerprint(books)}"
+    if not store.current().was_made_from(source):
+        with store.commit(made_from=source) as draft:
+            draft.overwrite_csv("books", books)
+    return store.read("books")

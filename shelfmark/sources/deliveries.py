@@ -5,6 +5,8 @@ Deliveries come as a table with one row per file (``file_name``, ``feed``, ``csv
 
 * ``record_no`` 0 stands for the file itself, and ``rejected`` says why the whole file is unusable, if it is;
 * 1, 2, ... are the records of an accepted file, each with its ``text`` and its file's ``header``.
+
+A rejected file keeps its whole ``text``. One too large for a single value has a row for each ``line_no``, from 1.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +29,8 @@ def rejection(well_quoted: Column, header: Column) -> Column:
     title, author = (F.array_contains(header, FEED_HEADERS[key]) for key in BOOK_KEY)
     names_repeat = F.array_size(F.array_distinct(header)) < F.array_size(header)
     return (
-        F.when(~well_quoted, "bad_quotes")
+        F.when(F.isnull("feed"), "unknown_feed")
+        .when(~well_quoted, "bad_quotes")
         .when(header.isNull(), "empty_file")
         .when(~(title & author) | names_repeat, "bad_header")
     )
@@ -45,6 +48,7 @@ def split_deliveries(files: DataFrame) -> DataFrame:
     return (
         checked.selectExpr("*", "posexplode(IF(rejected IS NULL, records, array(csv_text))) AS (place, text)")
         .selectExpr("file_name", "feed", "CAST(place AS bigint) AS record_no", "rejected", "header", "text")
+        .withColumn("line_no", F.lit(None).cast("bigint"))
         .repartition("file_name", "record_no")
     )
 
@@ -77,7 +81,7 @@ def parse_records(records: DataFrame) -> DataFrame:
     )
     # Spark would push a filter on these columns down, with a copy of the whole parse for each field that it
     # touches. It pushes none through a generator.
-    return typed.select("file_name", "record_no", "feed", F.inline(F.array(outcome)))
+    return typed.select("file_name", "record_no", "feed", "line_no", F.inline(F.array(outcome)))
 
 
 def _other_columns() -> Column:
@@ -96,12 +100,23 @@ def _other_columns() -> Column:
 
 
 def loaded_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where("record_no > 0 AND reason IS NULL").drop("reason", "text")
+    return parsed.where("record_no > 0 AND reason IS NULL").drop("reason", "line_no", "text")
+
+
+def feed_table(parsed: DataFrame, feed: str) -> DataFrame:
+    """A feed's good rows, ready for cleaning, with a text column for each unknown header.
+
+    Cleaning only compares row ids, so a row's place in the deliveries serves as its ``row_id``.
+    """
+    rows = loaded_rows(parsed).where(F.col("feed") == feed).withColumn("row_id", F.struct("file_name", "record_no"))
+    headers = rows.select(F.explode(F.map_keys("other_columns"))).distinct()
+    unknown = sorted({name for (name,) in headers.collect()} - {"", "row_id", *FEED_COLUMNS[feed]})
+    return rows.select("row_id", *FEED_COLUMNS[feed], *(F.col("other_columns")[name].alias(name) for name in unknown))
 
 
 def quarantined_rows(parsed: DataFrame) -> DataFrame:
     """Rejected files and bad records, with their text and the reason."""
-    return parsed.where("reason IS NOT NULL").select("file_name", "record_no", "feed", "reason", "text")
+    return parsed.where("reason IS NOT NULL").select("file_name", "record_no", "feed", "reason", "line_no", "text")
 
 
 def file_log(parsed: DataFrame) -> DataFrame:

@@ -1,43 +1,48 @@
 """A folder of delivered CSV files, read into the table of records that ``deliveries`` describes.
 
-A file belongs to the feed that its name starts with, ``base`` or ``detail``; other files are passed over.
+Either each feed is given its own path, or a file belongs to the feed that its name mentions, ``base`` or ``detail``
+in any case. One that mentions neither is rejected as ``unknown_feed``. Names that start with a dot or an underscore
+are hidden, as everywhere in Spark.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import csv_text
 from shelfmark.operators.joins import lookup
-from shelfmark.operators.ordering import running_total, stack
+from shelfmark.operators.ordering import number_within, running_total, stack
 from shelfmark.settings import WHOLE_FILE_BYTES
 from shelfmark.sources.deliveries import header_names, rejection, split_deliveries
 from shelfmark.sources.staging import checkpoint, stage
-from shelfmark.sources.tables import FILES_PER_BATCH, file_stream, literal_table
+from shelfmark.sources.tables import FILES_PER_BATCH, escape_glob, file_stream, literal_table
 
-_FEED_FILES = "{base,detail}*"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _named(files: DataFrame, url: str = "_metadata.file_path") -> DataFrame:
+def _named(files: DataFrame, feed: str | None, url: str = "_metadata.file_path") -> DataFrame:
     name = F.expr(f"url_decode(replace(substring_index({url}, '/', -1), '+', '%2B'))")
-    return files.withColumns({"file_name": name, "feed": F.regexp_extract(name, "^(base|detail)", 1)})
+    mentioned = F.regexp_substr(F.lower(name), F.lit(r"(?<!\p{L})(?:base|detail)"))
+    return files.withColumns({"file_name": name, "feed": F.lit(feed) if feed else mentioned})
 
 
 def _files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", _FEED_FILES).load(paths)
+    return spark.read.format("binaryFile").load(paths)
+
+
+def read_delivery_folder(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
+    return _records(spark, folder, feed).unionByName(empty_files(spark, folder, feed))
 
 
-def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return _records(spark, folder).unionByName(empty_files(spark, folder))
+def read_feed_files(spark: SparkSession, **paths: str) -> DataFrame:
+    """The records of one file or folder per feed, whatever the files are called."""
+    return stack([read_delivery_folder(spark, escape_glob(str(path)), feed) for feed, path in paths.items()])
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def empty_files(spark: SparkSession, folder: str, feed: str | None = None) -> DataFrame:
     """Spark lists files of no bytes but never reads them, so they are found by their absence."""
     files = _files(spark, folder)
-    listed = _named(literal_table(spark, ([url] for url in files.inputFiles()), "url string"), "url")
-    unread = listed.join(_named(files).select("file_name"), "file_name", "left_anti")
+    listed = _named(literal_table(spark, ([url] for url in files.inputFiles()), "url string"), feed, "url")
+    unread = listed.join(_named(files, feed).select("file_name"), "file_name", "left_anti")
     return split_deliveries(unread.withColumn("csv_text", F.lit("")))
 
 
@@ -46,27 +51,26 @@ def watch_delivery_folder(spark: SparkSession, folder: str, files_per_batch: int
 
     A name with a glob character makes Spark deliver the folder's other files again, so expect repeats.
     """
-    reader = file_stream(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile")
-    arrivals = reader.option("pathGlobFilter", _FEED_FILES).load(folder)
+    arrivals = file_stream(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile").load(folder)
     return arrivals.selectExpr("path", "substring_index(path, '/', -1) AS file_name")
 
 
 def read_arrivals(batch: DataFrame) -> DataFrame:
     """The records of the files that one batch of ``watch_delivery_folder`` names."""
-    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in batch.select("path").distinct().collect()]
+    paths = [escape_glob(path) for (path,) in batch.select("path").distinct().collect()]
     if not paths:
         return split_deliveries(batch.selectExpr("file_name", "'' AS feed", "'' AS csv_text"))
     return _records(batch.sparkSession, paths)
 
 
-def _records(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+def _records(spark: SparkSession, paths: str | list[str], feed: str | None = None) -> DataFrame:
     files, limit = _files(spark, paths), WHOLE_FILE_BYTES.of(spark)
-    small = _named(files.where(f"length <= {limit}")).withColumn("csv_text", F.col("content").cast("string"))
+    small = _named(files.where(f"length <= {limit}"), feed).withColumn("csv_text", F.col("content").cast("string"))
     if files.where(f"length > {limit}").isEmpty():
         return split_deliveries(small)
-    lines = spark.read.text(paths, lineSep="\n", pathGlobFilter=_FEED_FILES).where(f"_metadata.file_size > {limit}")
+    lines = spark.read.text(paths, lineSep="\n").where(f"_metadata.file_size > {limit}")
     place = F.expr("struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial)")
-    return split_deliveries(small).unionByName(_join_lines(checkpoint(_named(lines).withColumn("place", place))))
+    return stack([split_deliveries(small), _join_lines(checkpoint(_named(lines, feed).withColumn("place", place)))])
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
@@ -90,14 +94,19 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     all_lines_sound = F.every(csv_text.is_well_quoted(F.concat("reopening", "line", "closing")))
     well_quoted = all_lines_sound & (F.sum("quotes") % 2 == 0)
     files = stage(marked.groupBy("file_name", "feed").agg(well_quoted.alias("well_quoted")))
-    sound = lookup(numbered, files, ["file_name", "feed"], spread_by=["place"]).where("well_quoted")
-    records = sound.groupBy("file_name", "feed", F.expr("number - 1 AS record_no")).agg(
+    sound = lookup(numbered.drop("feed"), files, ["file_name"], spread_by=["place"]).where("well_quoted")
+    records = sound.groupBy("file_name", F.expr("number - 1 AS record_no")).agg(
         F.array_join(F.expr("sort_array(collect_list(struct(place, line))).line"), "\n").alias("text")
     )
     heads = stage(
-        files.frame.join(records.where("record_no = 0"), ["file_name", "feed"], "left")
+        files.frame.join(records.where("record_no = 0"), "file_name", "left")
         .withColumn("header", header_names(F.col("text")))
         .select("file_name", "feed", rejection(F.col("well_quoted"), F.col("header")).alias("rejected"), "header")
     )
-    body = lookup(records.where("record_no > 0"), heads, ["file_name", "feed"], spread_by=["record_no"])
-    return stack([body.where("rejected IS NULL"), heads.frame.selectExpr("*", "0L AS record_no")])
+    accepted = heads.narrowed(lambda rows: rows.where("rejected IS NULL"))
+    refused = heads.narrowed(lambda rows: rows.where("rejected IS NOT NULL"))
+    body = lookup(records.where("record_no > 0"), accepted, ["file_name"], spread_by=["record_no"])
+    texts = lines.selectExpr("file_name", "place", "value AS text")
+    set_aside = lookup(texts, refused, ["file_name"], spread_by=["place"])
+    kept_lines = number_within(set_aside, ["file_name"], ["place"], "line_no").drop("place")
+    return stack([body, stack([accepted.frame, kept_lines]).selectExpr("*", "0L AS record_no")])

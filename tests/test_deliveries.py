@@ -229,3 +229,17 @@ def test_files_that_land_between_runs_are_loaded_once(spark, tmp_path):
     assert_same_rows(log, expected.log)
     assert_same_rows(store.read("base").union(store.read("detail")).drop("other_columns"), expected.loaded)
     assert_same_rows(store.read("quarantine").select("file_name", "record_no", "reason"), expected.faults)
+
+
+def test_no_file_is_passed_over_and_a_rejected_one_keeps_its_text_at_any_size(either_spark, tmp_path):
+    good, broken, headless = "Book Name,Author\nT,A", 'Book Name,Author\r\n\nx,"open\nend', "Title\nT\nU"
+    texts = {"Base_3.csv": good, "shop_detail.csv": good, "notes.csv": good, "base1": broken, "base2": headless}
+    folder = land(tmp_path / "landed", [{"file_name": name, "csv_text": text} for name, text in texts.items()])
+    loaded = exchange.read_catalog_csv(either_spark, [], csv_dir=folder).select("file_name", "feed")
+    assert_same_rows(loaded, [("Base_3.csv", "base"), ("shop_detail.csv", "detail")])
+
+    faults = exchange.quarantine_feed_records(either_spark, [], tmp_path / "out", folder)
+    assert_same_rows(faults, [("notes.csv", 0, "unknown_feed"), ("base1", 0, "bad_quotes"), ("base2", 0, "bad_header")])
+    stored = Store(either_spark, tmp_path / "out").read("quarantine").orderBy("line_no").collect()
+    for name in ("notes.csv", "base1", "base2"):
+        assert "\n".join(row.text for row in stored if row.file_name == name) == texts[name]

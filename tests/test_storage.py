@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pandas as pd
 import pytest
 
-from shelfmark.plans import exchange
+from shelfmark.plans import exchange, preparation
 from shelfmark.plans.inputs import Inputs
 from shelfmark.sources.schemas import SchemaError
 from shelfmark.sources.staging import shared_folder, stage
@@ -35,16 +35,21 @@ def test_a_failing_write_fails_the_whole_commit(spark, tmp_path):
     assert store.current().number == 0
 
 
-def test_appended_parts_are_merged_generation_by_generation(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("shelfmark.sources.store.PARTS_PER_MERGE", 2)
-    store, parts = Store(spark, tmp_path), []
-    for number in range(6):
+def test_every_append_is_found_in_the_latest_version(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    for number in range(9):
         with store.commit() as draft:
             draft.append("numbers", spark.range(number, number + 1))
-        parts.append(store.current().folders("numbers"))
-    assert [len(folders) for folders in parts] == [1, 1, 2, 1, 2, 2]
-    assert parts[3][0] == parts[5][0]
-    assert sorted(row.id for row in store.read("numbers").collect()) == list(range(6))
+        assert store.current().number == len(store.current().folders("numbers")) == number + 1
+    assert sorted(row.id for row in store.read("numbers").collect()) == list(range(9))
+
+
+@pytest.mark.parametrize("job", [exchange.write_catalog_csv, preparation.publish_clustered_catalog])
+def test_storing_the_same_books_twice_leaves_one_copy(spark, tmp_path, job):
+    for number, (texts, copies) in enumerate([(["red"], 1), (["red"], 1), (["red", "blue"], 2)]):
+        job(spark, shop.write(tmp_path / f"in{number}", books=shop.books_about(*texts)), tmp_path / "out")
+        assert len(list((tmp_path / "out" / "books").iterdir())) == copies
+        assert Store(spark, tmp_path / "out").read("books").count() == len(texts)
 
 
 def test_weights_are_not_reused_once_the_books_have_changed(spark, tmp_path):
