@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from shelfmark.functions.scores import best_first
 from shelfmark.operators.clusters import cluster_sizes
 from shelfmark.operators.joins import attach_rows, lookup
+from shelfmark.operators.neighbours import nearest_books
 from shelfmark.operators.ordering import priority_union, top_per_group
 from shelfmark.operators.search import resolve_seeds, title_query
 from shelfmark.operators.selection import book_cards, filter_hidden_gems
 from shelfmark.operators.similarity import best_matches, cosine_scores, top_similar, weights_of_seeds
+from shelfmark.operators.tfidf import Vectors
 from shelfmark.sources.schemas import BOOK_KEY
 from shelfmark.sources.staging import Staged, stage
 
@@ -23,6 +25,9 @@ class Recommender:
     Each query starts from its *seed*, the first book whose title matches; a query without one gets no rows.
     Content lists need the catalog's long-form ``weights``, cluster lists its ``labels``. A list comes as
     ``query_id``, ``rank`` and the catalog row of each listed book, and is computed once for all methods.
+
+    Queries may also name their seeds, as ``seed_row_id``. For very many seeds, give the catalog's ``vectors``:
+    content lists then come from a search in tiles rather than from a join on terms.
     """
 
     def __init__(
@@ -32,10 +37,12 @@ class Recommender:
         weights: DataFrame | None = None,
         labels: DataFrame | None = None,
         regex: bool = True,
+        vectors: Vectors | None = None,
     ):
         if isinstance(queries, str):
             queries = title_query(catalog.sparkSession, queries, regex)
-        self.seeds = resolve_seeds(catalog, queries)
+        self.seeds = stage(queries) if "seed_row_id" in queries.columns else resolve_seeds(catalog, queries)
+        self._vectors = vectors
         self._catalog = catalog.drop("cluster")
         self._weights = weights
         self._labels = labels.select("row_id", "cluster") if labels else None
@@ -99,7 +106,11 @@ class Recommender:
         return self.seeds.frame.join(lists, "seed_row_id").drop("seed_row_id")
 
     def _content_lists(self, n: int) -> DataFrame:
-        return self._per_query(top_similar(self._scores(self._weights), self._catalog, self.seeds.frame, n))
+        if self._vectors:
+            scores = nearest_books(stage(weights_of_seeds(self._vectors.frame, self.seeds)), self._vectors, n + 1)
+        else:
+            scores = self._scores(self._weights)
+        return self._per_query(top_similar(scores, self._catalog, self.seeds.frame, n))
 
     def _cluster_lists(self, n: int) -> DataFrame:
         firsts = top_per_group(self._labels, ["cluster"], ["row_id"], n).join(cluster_sizes(self._labels), "cluster")
