@@ -13,9 +13,11 @@ from shelfmark.plans import (
     evaluation,
     exchange,
     exploration,
+    files,
     maintenance,
     preparation,
     quality,
+    readers,
     recommendation,
     streams,
     text,
@@ -24,6 +26,7 @@ from shelfmark.session import build_session
 from shelfmark.sources.schemas import SchemaError
 from shelfmark.sources.store import Store
 
+# The jobs that need nothing but a folder of tables. Those in ``files`` must also be given paths.
 _JOB_MODULES = (
     exchange,
     quality,
@@ -33,13 +36,21 @@ _JOB_MODULES = (
     text,
     clustering,
     recommendation,
+    readers,
     evaluation,
     streams,
 )
+_ALL_MODULES = (*_JOB_MODULES, files)
 
 _OPTION_HELP = {
     "out_dir": "where to store the job's tables (default: a new folder under spark.checkpoint.dir)",
-    "csv_dir": "read deliveries from the base* and detail* CSV files in this folder",
+    "csv_dir": "read deliveries from this folder, whose files have base or detail in their names",
+    "base_csv": "the first feed: a CSV file, or a folder of them",
+    "detail_csv": "the second feed, which has the descriptions",
+    "catalog_csv": "a plain catalog CSV: a file, or a folder of them",
+    "genre": "the dashboard's genre control; All for every genre",
+    "min_rating": "the dashboard's minimum rating",
+    "tolerance": "k-means stops once at most this share of the books would change cluster",
     "model_dir": "the --out-dir of an earlier fit_kmeans",
     "title": "one title pattern to answer",
     "literal": "read --title as plain text, not as a regular expression",
@@ -69,7 +80,7 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
-def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _ALL_MODULES) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmark", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs(modules).items():
@@ -80,7 +91,7 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
             "--data-dir",
             action="append",
             default=[],
-            help="a folder of input tables, or an earlier job's --out-dir; may be given several times",
+            help="a folder of tables, an earlier job's --out-dir, or a catalog .csv; may be given several times",
         )
         for option in _options(job):
             flag, explanation = "--" + option.name.replace("_", "-"), _OPTION_HELP.get(option.name, "")
@@ -88,6 +99,9 @@ def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.Argum
                 command.add_argument(flag, action="store_true", help=explanation)
                 continue
             kind = (typing.get_args(option.annotation) or [option.annotation])[0]
+            if option.default is option.empty:
+                command.add_argument(flag, type=kind, required=True, help=explanation)
+                continue
             default = "" if option.default is None else f" (default: {option.default})"
             command.add_argument(flag, type=kind, default=option.default, help=explanation + default)
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
@@ -113,7 +127,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(f"{table}: {' '.join(stored.folders(table))}")
 
 
-def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _ALL_MODULES) -> None:
     parser = build_parser(modules)
     arguments = parser.parse_args(argv)
     try:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.books import (
@@ -37,6 +37,11 @@ def filter_min_rating(catalog: DataFrame, min_rating: float = GOOD_RATING) -> Da
     return catalog.where(F.col("rating") >= min_rating)
 
 
+def one_setting(spark: SparkSession, genre: str = ALL_GENRES, min_rating: float = GOOD_RATING) -> DataFrame:
+    """A table of dashboard settings with a single row."""
+    return literal_table(spark, [(0, genre, float(min_rating))], "filter_id bigint, genre string, min_rating double")
+
+
 def apply_filters(
     rows: DataFrame, filters: DataFrame | Staged, spread_by: Sequence[str] = ("row_id",)
 ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""The dashboard, the descriptive report, and the single tables that they are made of."""
+"""The dashboard, the descriptive report, and the single tables that they are made of.
+
+Dashboard jobs work for every setting in ``dashboard_filters``, or for one ``genre`` and ``min_rating`` if given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +14,16 @@ from shelfmark.sources.schemas import BOOK_CARD
 from shelfmark.sources.store import Store
 
 
-def dashboard_tables(spark: SparkSession, data_dir: DataDir, out_dir: str | None = None) -> DataFrame:
+def dashboard_tables(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out_dir: str | None = None,
+    genre: str | None = None,
+    min_rating: float | None = None,
+) -> DataFrame:
     """Store all tables of the dashboard for every setting of its controls, and return its panels."""
     inputs = Inputs(spark, data_dir)
-    tables = reports.dashboard_tables(inputs.books, inputs.table("dashboard_filters"))
+    tables = reports.dashboard_tables(inputs.books, inputs.filters(genre, min_rating))
     return Store(spark, out_dir).overwrite(**tables).read("panels")
 
 
@@ -29,13 +38,15 @@ def preview_catalog(spark: SparkSession, data_dir: DataDir, n: int = 5) -> DataF
     return selection.preview(Inputs(spark, data_dir).books_with_genre, n)
 
 
-def _shown(inputs: Inputs) -> DataFrame:
-    return selection.apply_filters(inputs.books_with_genre, inputs.table("dashboard_filters"))
+def _shown(inputs: Inputs, genre: str | None, min_rating: float | None) -> DataFrame:
+    return selection.apply_filters(inputs.books_with_genre, inputs.filters(genre, min_rating))
 
 
-def filter_catalog(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def filter_catalog(
+    spark: SparkSession, data_dir: DataDir, genre: str | None = None, min_rating: float | None = None
+) -> DataFrame:
     """List the books that pass each setting of the dashboard's genre and rating controls."""
-    return _shown(Inputs(spark, data_dir)).select("filter_id", "row_id", *BOOK_CARD, "genre")
+    return _shown(Inputs(spark, data_dir), genre, min_rating).select("filter_id", "row_id", *BOOK_CARD, "genre")
 
 
 def genre_options(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -43,9 +54,11 @@ def genre_options(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return selection.genre_options(Inputs(spark, data_dir).books_with_genre)
 
 
-def title_options(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def title_options(
+    spark: SparkSession, data_dir: DataDir, genre: str | None = None, min_rating: float | None = None
+) -> DataFrame:
     """List the titles that can be picked under each dashboard setting, in first-seen order."""
-    return selection.title_options(_shown(Inputs(spark, data_dir)))
+    return selection.title_options(_shown(Inputs(spark, data_dir), genre, min_rating))
 
 
 def top_rated_books(
@@ -89,6 +102,11 @@ def genre_counts(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return statistics.rank_genres(with_genre(Inputs(spark, data_dir).books, UNKNOWN_GENRE))
 
 
+def count_genres(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Count the distinct genres. Books without one have the genre "Unknown"."""
+    return statistics.count_genres(with_genre(Inputs(spark, data_dir).books, UNKNOWN_GENRE))
+
+
 def top_genres(spark: SparkSession, data_dir: DataDir, n: int = 10) -> DataFrame:
     """List the most frequent genres; books without one count as "Unknown"."""
     return statistics.top_genres(with_genre(Inputs(spark, data_dir).books, UNKNOWN_GENRE), n)

@@ -14,6 +14,8 @@ from shelfmark.operators.clusters import assign_clusters
 from shelfmark.operators.features import engineer_features, new_listings, with_genre
 from shelfmark.operators.recommend import Recommender
 from shelfmark.operators.search import title_query
+from shelfmark.operators.selection import one_setting
+from shelfmark.sources.plain_csv import read_plain_catalog
 from shelfmark.sources.staging import checkpoint
 from shelfmark.sources.store import Store, Version
 from shelfmark.sources.tables import checked, literal_table, stream_table, table_path
@@ -21,11 +23,16 @@ from shelfmark.sources.tables import checked, literal_table, stream_table, table
 DataDir = str | Sequence[str]
 
 
+def _is_csv(path: str) -> bool:
+    return path.lower().endswith(".csv")
+
+
 class Inputs:
     """Finds tables in one folder, or in the first of several that has them.
 
     A folder may also be the ``out_dir`` of an earlier job, which is how jobs are chained. Labels and term
     weights that were stored with the books are then used instead of being computed again.
+    In place of a folder, a path that ends in ``.csv`` gives the books as a plain catalog CSV.
     """
 
     def __init__(self, spark: SparkSession, data_dir: DataDir):
@@ -34,6 +41,10 @@ class Inputs:
 
     def _find(self, name: str) -> str | Version:
         for folder in self._folders:
+            if _is_csv(folder):
+                if name == "books":
+                    return folder
+                continue
             store = Store(self._spark, folder)
             if store.holds_file(f"{name}.parquet"):
                 return folder
@@ -42,7 +53,11 @@ class Inputs:
         raise FileNotFoundError(f"there is no table {name!r} in {', '.join(self._folders)}")
 
     def _read(self, name: str, place: str | Version) -> DataFrame:
-        return place.read(name) if isinstance(place, Version) else self._spark.read.parquet(table_path(place, name))
+        if isinstance(place, Version):
+            return place.read(name)
+        if _is_csv(place):
+            return read_plain_catalog(self._spark, place)
+        return self._spark.read.parquet(table_path(place, name))
 
     def table(self, name: str) -> DataFrame:
         return checked(self._read(name, self._find(name)), name)
@@ -125,6 +140,11 @@ class Inputs:
     def queries(self, title: str | None = None, literal: bool = False) -> DataFrame:
         return self.table("title_queries") if title is None else title_query(self._spark, title, not literal)
 
+    def filters(self, genre: str | None = None, min_rating: float | None = None) -> DataFrame:
+        """The table of dashboard settings, or one setting if either of its values is given."""
+        given = {name: value for name, value in (("genre", genre), ("min_rating", min_rating)) if value is not None}
+        return one_setting(self._spark, **given) if given else self.table("dashboard_filters")
+
     def content_recommender(self, title: str | None = None, literal: bool = False) -> Recommender:
         return Recommender(self.books, self.queries(title, literal), self.weights)
 

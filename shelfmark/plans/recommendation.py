@@ -6,7 +6,7 @@ from shelfmark.operators import cleaning, collaborative, factorization, features
 from shelfmark.operators.joins import attach_rows
 from shelfmark.operators.ordering import stack
 from shelfmark.operators.rating_neighbours import cosine_knn
-from shelfmark.operators.recommend import Recommender
+from shelfmark.operators.recommend import Recommender, same_cluster_rows
 from shelfmark.plans.inputs import DataDir, Inputs
 from shelfmark.sources.schemas import BOOK_CARD, BOOK_KEY
 from shelfmark.sources.staging import checkpoint
@@ -71,6 +71,15 @@ def recommend_cluster(
     return lists if full_rows else lists.select(*_ENTRY, "cluster", "cluster_size")
 
 
+def cluster_mates(spark: SparkSession, data_dir: DataDir, title: str = "ring", literal: bool = False) -> DataFrame:
+    """List the whole cluster of the first book that matches a title, that book included."""
+    inputs = Inputs(spark, data_dir)
+    labels = inputs.labels(inputs.weights)
+    seed = search.resolve_seeds(inputs.books, inputs.queries(title, literal)).frame.selectExpr("seed_row_id AS row_id")
+    mates = same_cluster_rows(labels, attach_rows(labels, seed))
+    return inputs.books.drop("cluster").join(mates, "row_id").select("row_id", *BOOK_CARD, "cluster")
+
+
 def recommend_hybrid(
     spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 5
 ) -> DataFrame:
@@ -138,7 +147,7 @@ def author_neighbours(spark: SparkSession, data_dir: DataDir, n: int = 5) -> Dat
 def factorize_rating_matrix(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, n: int = 5
 ) -> DataFrame:
-    """Learn and store latent factors, and list for each author the other titles predicted to rate best."""
+    """Learn and store biases and latent factors, and list for each author the best predicted other titles."""
     matrix = checkpoint(rating_matrix(spark, data_dir))
     model = factorization.factorize(matrix)
     with Store(spark, out_dir).commit(mean_rating=model.mean) as draft:

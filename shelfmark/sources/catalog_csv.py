@@ -29,9 +29,15 @@ def write_catalog_csv(frame: DataFrame, folder: str) -> None:
     frame.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
-def read_catalog_csv(spark: SparkSession, path: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read exported files back. Missing-value markers become null; a wrong header or record is an error."""
+def read_catalog_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None) -> DataFrame:
+    """Read exported files back, as text if there is no schema.
+
+    Missing-value markers become null; a wrong header or record is an error.
+    """
     options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-    frame = spark.read.schema(schema).options(**options).csv(path)
+    if schema is None:
+        # Such files may come from other tools, so Spark takes each one's line ends from its header.
+        del options["lineSep"]
+    frame = spark.read.options(**options).csv(path, schema)
     texts = [field.name for field in frame.schema if isinstance(field.dataType, StringType)]
     return frame.withColumns({name: null_if_missing(F.col(quoted(name))) for name in texts})

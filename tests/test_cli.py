@@ -2,6 +2,7 @@ import pytest
 
 from shelfmark import cli
 from tests import shop
+from tests.comparison import assert_same_rows
 
 
 def run(spark, *words) -> None:
@@ -26,6 +27,16 @@ def test_a_folder_of_csv_files_is_cleaned_into_a_named_folder(spark, tmp_path, c
     assert written.read_text().splitlines()[1] == "0,T,A,,,,,No description,,,4.5"
 
 
+def test_the_dashboard_takes_one_setting_and_a_plain_catalog_csv(spark, tmp_path):
+    header = "Book Name,Author,Number of Reviews_x,Price_x,Number of Reviews_y,Price_y,Description,Listening Time"
+    books = [("B", "Crime", 3.5), ("C", "Crime", 2), ("D", "Poetry", 5), ("A", "Crime", 4)]
+    records = "".join(f'{title},X,12.0,,,,text,,"{genre},#1",{rating}\r\n' for title, genre, rating in books)
+    (tmp_path / "shop.csv").write_text(f"{header},Ranks and Genre,Rating\r\n{records}")
+    options = ["--genre", "Crime", "--min-rating", 3, "--save", tmp_path / "titles"]
+    run(spark, "title_options", "--data-dir", tmp_path / "shop.csv", *options)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "titles")), [(0, 1, "B", 0), (0, 2, "A", 3)])
+
+
 def test_every_job_explains_itself(capsys):
     parser = cli.build_parser()
     for job in cli.jobs():
