@@ -7,7 +7,7 @@ fairness in text classification through robustness", 2019).
 
 The model is logistic in the hashed words, word beginnings and word pairs of a passage. A text scores as its worst
 passage, so abuse cannot hide in a long text. Only features that are significantly commoner in toxic texts get a
-weight, so harmless padding is no evidence either way.
+weight, and none is negative, so no harmless word can cancel an insult.
 """
 
 import re
@@ -51,11 +51,11 @@ PASSAGE_CHARACTERS = 3000
 
 _FEATURE_BITS = 26
 _PREFIXES = (4, 5, 6, 7)
-_STEPS, _STEP_SIZE = 400, 2.0
+_STEPS, _STEP_SIZE = 300, 0.5
 _TEXTS_AT_ONCE = 256
 
-# A feature gets a weight if its G statistic reaches this value, which chance does once in ten thousand times.
-_SIGNIFICANCE = 15.0
+# A feature gets a weight if its G statistic reaches this value, which chance does once in two hundred times.
+_SIGNIFICANCE = 7.9
 
 _EXAMPLE = "draw long, part int, label int, columns array<int>, values array<float>"
 _SWAP = -1
@@ -80,7 +80,7 @@ def fit_toxicity(
     labels: DataFrame,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     counterfactual_weight: float = 1.0,
-    ridge: float = 0.002,
+    ridge: float = 0.03,
     max_rows: int = MAX_TRAINING_ROWS,
     max_bytes: int = MAX_TRAINING_BYTES,
     seed: int = 42,
@@ -91,7 +91,7 @@ def fit_toxicity(
     of 0 turns the swap penalty off. Null labels are ignored. Without a toxic example, nothing scores as toxic.
     """
     sample = draw_sample(docs, labels, max_rows, max_bytes, seed)
-    features = _telling_features(sample)
+    features, scale = _telling_features(sample)
     examples = sample.frame.mapInArrow(partial(_examples, features, identity_terms), _EXAMPLE).toArrow()
     examples = examples.sort_by([("draw", "ascending"), ("part", "ascending")])
     is_swap = examples["label"].to_numpy() == _SWAP
@@ -104,18 +104,20 @@ def fit_toxicity(
     balance, owner = class_balance(truth), np.repeat(np.arange(len(truth)), np.diff(bounds))
 
     def gradient(at: Parameters) -> Parameters:
-        evidence = passages.times(at["weights"])
+        weights = np.abs(at["signed"]) * scale
+        evidence = passages.times(weights)
         worst = np.maximum.reduceat(evidence, bounds[:-1])
         error = (sigmoid(worst + at["bias"]) - truth) * balance
         is_worst = evidence == worst[owner]
         blame = (error / np.add.reduceat(is_worst, bounds[:-1]))[owner] * is_worst
-        drift = 2 * counterfactual_weight * changes.times(at["weights"]) / max(changes.count, 1)
+        drift = 2 * counterfactual_weight * changes.times(weights) / max(changes.count, 1)
         slope = passages.weighted_sum(blame, len(features)) + changes.weighted_sum(drift, len(features))
-        return {"weights": slope + ridge / len(truth) * at["weights"], "bias": error.sum(keepdims=True)}
+        shrinking = ridge / len(truth) * at["signed"]
+        return {"signed": slope * scale * np.sign(at["signed"]) + shrinking, "bias": error.sum(keepdims=True)}
 
-    fitted = descend({"weights": np.zeros(len(features)), "bias": np.zeros(1)}, gradient, _STEPS, _STEP_SIZE)
+    fitted = descend({"signed": np.ones(len(features)), "bias": np.zeros(1)}, gradient, _STEPS, _STEP_SIZE)
     # However little the features explain, a text without any evidence is not toxic.
-    return ToxicityModel(features, fitted["weights"], min(float(fitted["bias"][0]), -1.0))
+    return ToxicityModel(features, np.abs(fitted["signed"]) * scale, min(float(fitted["bias"][0]), -1.0))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -218,10 +220,13 @@ def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return (batch.slice(at, _TEXTS_AT_ONCE) for batch in batches for at in range(0, len(batch), _TEXTS_AT_ONCE))
 
 
-def _telling_features(sample: Sample) -> np.ndarray:
-    """The sorted features that occur in significantly more of the toxic texts, by a likelihood-ratio test."""
+def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted features that occur in significantly more of the toxic texts, by a likelihood-ratio test.
+
+    Each comes with its log-count ratio, the scale on which its weight is penalised (Wang and Manning, 2012).
+    """
     if not (sample.positives and sample.negatives):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
 
     def fit_of(hits: str, texts: int) -> str:
         return " + ".join(f"({n}) * coalesce(ln(({n}) / {texts}), 0)" for n in (hits, f"{texts} - ({hits})"))
@@ -234,8 +239,11 @@ def _telling_features(sample: Sample) -> np.ndarray:
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where(f"toxic * {sample.negatives} > clean * {sample.positives}")
         .where(f"2 * ({apart} - ({together})) >= {_SIGNIFICANCE}")
+        .selectExpr("feature", f"ln((toxic + 0.5D) / (clean + 0.5D) * {sample.negatives / sample.positives}) AS ratio")
+        .toArrow()
+        .sort_by("feature")
     )
-    return np.sort(telling.select("feature").toArrow()["feature"].to_numpy())
+    return telling["feature"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
