@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions.columns import quoted
-from shelfmark.llm.batches import task_count
 from shelfmark.llm.components import component_minima
 from shelfmark.llm.corpus import join_side
 from shelfmark.llm.neighbour_graph import Graph, Search, grow_graph, unit_rows
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import lookup, task_count
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
 TARGET_RECALL = 0.99

@@ -23,9 +23,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.llm.batches import map_slices, offsets_of, task_count
+from shelfmark.llm.batches import map_slices, offsets_of
 from shelfmark.llm.corpus import join_side, keep_documents, row_key, text_bytes
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import lookup, task_count
 from shelfmark.settings import MIB
 from shelfmark.sources.staging import checkpoint, fresh_folder, stage
 

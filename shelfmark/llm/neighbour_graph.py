@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfmark.llm.batches import map_slices, run_bounds, task_count
+from shelfmark.llm.batches import map_slices, run_bounds
 from shelfmark.llm.components import spanning_links
 from shelfmark.llm.corpus import join_side
+from shelfmark.operators.joins import task_count
 from shelfmark.operators.ordering import number_rows, top_per_group
 from shelfmark.sources.staging import Staged, checkpoint, stage
 

@@ -24,10 +24,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.llm.batches import map_slices, run_bounds, task_count
+from shelfmark.llm.batches import map_slices, run_bounds
 from shelfmark.llm.components import component_minima, spanning_links
 from shelfmark.llm.corpus import join_side, keep_documents, row_key, text_bytes
-from shelfmark.operators.joins import lookup
+from shelfmark.operators.joins import lookup, task_count
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
 SHINGLE_WORDS = 3

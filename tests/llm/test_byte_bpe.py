@@ -3,6 +3,7 @@ import hashlib
 import os
 import random
 import struct
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -34,7 +35,8 @@ def plain_encode():
 
 def tricky_texts() -> list[str]:
     chance = random.Random(5)
-    pieces = [*"  \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u200b\u3000\ufeff'a1.é—€日😀\x00", "'s", "'ll", "the"]
+    blanks = "  \n\t\r\x0b\x1c\x85\xa0\u1680\u180e\u2003\u2028\u200b\u3000\ufeff"
+    pieces = [*blanks, *"'a1.é—€日😀\x00", "'s", "'ll", "the"]
     return ["<|endoftext|>", *("".join(chance.choices(pieces, k=chance.randint(0, 14))) for _ in range(5000))]
 
 
@@ -55,8 +57,8 @@ def test_cutting_into_words_changes_neither_ids_nor_offsets(spark, vocabulary, p
 
 
 def test_every_code_point_is_split_as_tiktoken_splits_it(spark, vocabulary, plain_encode):
-    codes = [*range(0xD800), *range(0xE000, 0x34000)]
-    texts = ["".join(f"{chr(code)}'s {chr(code)}1 " for code in codes[at : at + 500]) for at in range(0, len(codes), 500)]
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x34000)])
+    texts = ["".join(f"{char}'s {char}1 " for char in block) for block in batched(characters, 500)]
     found = encode(documents(spark, texts), vocabulary, ["token_ids"]).toArrow().to_pylist()
     assert [hex(ord(row["text"][0])) for row in found if row["token_ids"] != plain_encode(row["text"])] == []
 

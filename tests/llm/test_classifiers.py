@@ -24,13 +24,14 @@ def test_held_out_labels_are_predicted(spark, large_dir, job, column, parts, rem
     found = by_id(job(spark, large_dir))
     assert all(row["held_out"] == (zlib.crc32(b"%d" % doc_id) % parts == remainder) for doc_id, row in found.items())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found.values())
-    held_out = [row for row in pq.read_table(f"{large_dir}/labels.parquet").to_pylist() if found[row["doc_id"]]["held_out"]]
+    marks = pq.read_table(f"{large_dir}/labels.parquet").to_pylist()
+    held_out = [row for row in marks if found[row["doc_id"]]["held_out"]]
     for label in (0, 1):
         assert np.mean([found[row["doc_id"]]["predicted"] == label for row in held_out if row[column] == label]) > 0.93
 
 
 @pytest.mark.parametrize(("job", "column", "parts", "remainder"), JOBS)
-def test_neither_held_out_labels_nor_metadata_change_a_score(spark, medium_dir, tmp_path, job, column, parts, remainder):
+def test_held_out_labels_and_metadata_change_no_score(spark, medium_dir, tmp_path, job, column, parts, remainder):
     marks = pq.read_table(f"{medium_dir}/labels.parquet").to_pylist()
     for row in marks:
         row[column] ^= zlib.crc32(b"%d" % row["doc_id"]) % parts == remainder

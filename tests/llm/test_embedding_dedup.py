@@ -70,7 +70,7 @@ def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
-    rows += [(None, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (30, [1.0, 0.0], 1), (31, [3e38, -0.0], 1), (32, [1e-40, 0], 1)]
+    rows += [(None, [1.0, 0.0], 1), *[(30, [1.0, 0.0], 1)] * 2, (31, [3e38, -0.0], 1), (32, [1e-40, 0], 1)]
     frame = literal_table(spark, rows, EMBEDDINGS).selectExpr("*", "1 AS id", "2 AS block", "3 AS vector", "4 AS kept")
     expected = [(row[0], 3, 30, row[0] == 30) if (row[0] or 0) >= 30 else (row[0], 0, row[0], True) for row in rows]
     assert_same_rows(embedding_duplicates(frame, within="label").rows, expected)

@@ -33,7 +33,8 @@ def test_the_curve_visits_every_cell_once_and_never_jumps(dimensions, bits):
 
 def test_the_corpus_is_cut_into_sixteen_even_shards(spark, medium_dir):
     rows = shard_documents(spark, medium_dir).collect()
-    texts = {row["doc_id"]: row["text"].encode() for row in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()}
+    docs = pq.read_table(f"{medium_dir}/documents.parquet").to_pylist()
+    texts = {doc["doc_id"]: doc["text"].encode() for doc in docs}
     expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()]
     assert_same_rows([row[:3] for row in rows], expected)
     counts = Counter(row.shard for row in rows)
