@@ -6,12 +6,15 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.settings import MIB
 
 SLICE_BYTES = MIB
+BATCH_BYTES = 6 * MIB
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 
@@ -20,6 +23,7 @@ def map_slices(
     column: Column, start_task: Callable[[], ArrayFunction], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Map a column of strings, bytes or arrays with the function that ``start_task`` makes once in each task."""
+    limit_batches(SparkSession.active())
 
     def mapped(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = None
@@ -30,6 +34,16 @@ def map_slices(
     return F.arrow_udf(mapped, returns)(column)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send small Arrow batches to Python, unless it has a limit of its own.
+
+    By default a batch holds up to 64 MiB. Each task keeps several copies of it outside the JVM's heap, in memory
+    that an executor is slow to give back.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+
+
 def _slices(values: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Cut between rows, so that a slice passes the limit by less than the size of its last row."""
     is_list = pa.types.is_list(values.type)

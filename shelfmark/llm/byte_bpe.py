@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfmark.functions.columns import quoted
-from shelfmark.llm.batches import ArrayFunction, map_slices, offsets_of
+from shelfmark.llm.batches import BATCH_BYTES, ArrayFunction, map_slices, offsets_of
 from shelfmark.llm.corpus import valid_text
-from shelfmark.settings import MIB
 
 OUTPUTS = {
     "n_tokens": "long",
@@ -33,7 +32,6 @@ OUTPUTS = {
     "decoded_bytes": "binary",
 }
 
-_SLICE_BYTES = 6 * MIB
 _WORDS_PER_SEQUENCE = 128
 _SEQUENCES_PER_CALL = 256
 _REPLACEMENT = "\ufffd".encode()
@@ -111,7 +109,7 @@ def encode(
         return encoded
 
     fields = ", ".join(f"{name}: {OUTPUTS[name]}" for name in outputs)
-    result = map_slices(valid_text(quoted(text)), start_task, f"struct<{fields}>", _SLICE_BYTES)
+    result = map_slices(valid_text(quoted(text)), start_task, f"struct<{fields}>", BATCH_BYTES)
     return docs.withColumns({name: result[name] for name in outputs})
 
 
@@ -134,7 +132,7 @@ def decode(frame: DataFrame, vocabulary: Vocabulary, token_ids: str = "token_ids
         return decoded
 
     ids = F.col(quoted(token_ids)).cast("array<long>")
-    result = map_slices(ids, start_task, "struct<decoded_bytes: binary, decoded_text: string>", _SLICE_BYTES)
+    result = map_slices(ids, start_task, "struct<decoded_bytes: binary, decoded_text: string>", BATCH_BYTES)
     return frame.withColumns({name: result[name] for name in ("decoded_bytes", "decoded_text")})
 
 
