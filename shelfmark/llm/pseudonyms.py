@@ -12,8 +12,9 @@ a phone number or an IBAN, and a mail address's top-level domain.
 import re
 import string
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -38,14 +39,18 @@ SHAPES = {
     + r"|\+[2-9](?:(?:[ .-]| ?\(|\) ?)?\d){7,14})"
     + _THEN_NO_DIGITS,
     "ipv4": _ALONE + r"\d{1,3}(?:\.\d{1,3}){3}" + _THEN_NO_DIGITS,
-    "date": _ALONE + r"(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?!\d|[.-]\d)",
+    "date": _ALONE
+    + r"(?:\d{4}-\d\d-\d\d|(?:\d\d?/\d\d?/|\d\d?\.\d\d?\.|\d\d? [A-Z][a-z]{2,8} |[A-Z][a-z]{2,8} \d\d?, )\d{4})"
+    + r"(?!\d|[.-]\d)",
 }
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
 _RESULT = "struct<text: string, spans: array<struct<kind: string, start: int, end: int>>>"
 
-# The order of the fields of a date, by its separator.
-_DATE_FIELDS = {"-": ("year", "month", "day"), "/": ("month", "day", "year"), ".": ("day", "month", "year")}
+# The orders in which the fields of a date are tried, by its first separator.
+_MONTH_FIRST, _DAY_FIRST = ("month", "day", "year"), ("day", "month", "year")
+_DATE_ORDERS = {"-": [("year", "month", "day")], ".": [_DAY_FIRST]} | dict.fromkeys("/ ", [_MONTH_FIRST, _DAY_FIRST])
+_MONTHS = "January February March April May June July August September October November December".split()
 
 # The values of an octet by its number of digits, and the areas in which social security numbers are issued.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
@@ -149,16 +154,15 @@ class Rewriter:
         return parts and ".".join(map(str, parts))
 
     def date(self, value: str) -> str | None:
-        separator = value.strip(string.digits)[0]
-        fields = dict(zip(_DATE_FIELDS[separator], value.split(separator)))
-        try:
-            day = date(**{name: int(number) for name, number in fields.items()}).toordinal()
-        except ValueError:
+        """A layout such as ``3/4/1990`` cannot show every day, so the date moves on until it fits."""
+        if not (reading := _read_date(value)):
             return None
-        if not (moved := self._choices([day], [range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)], "date")):
-            return None
-        new = date.fromordinal(moved[0])
-        return separator.join(str(getattr(new, name)).zfill(len(number)) for name, number in fields.items())
+        day, order, _ = reading
+        while True:
+            place = self.cipher.shift((day - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, "date", self.step)
+            day = FIRST_DAY + timedelta(place)
+            if _read_date(written := _write_date(day, order, value)) == (day, *reading[1:]):
+                return written
 
     def email(self, value: str) -> str:
         """Case is ignored but kept, addresses of one domain stay in one domain, and letters beyond ASCII stay."""
@@ -190,6 +194,29 @@ def _stretches(text: str) -> list[tuple[int, int]]:
     return [(max(cue.start() - 64, 0), cue.end(1)) for cue in cues]
 
 
+def _read_date(value: str) -> tuple[date, tuple[str, ...], list[int]] | None:
+    """The day, the order of its fields and their widths."""
+    months = {name: number for number, month in enumerate(_MONTHS, 1) for name in (month, month[:3])}
+    fields = re.findall(r"\w+", value)
+    for order in _DATE_ORDERS[re.search(r"\W", value)[0]]:
+        named = dict(zip(order, fields))
+        with suppress(ValueError):
+            day = date(int(named["year"]), int(months.get(named["month"], named["month"])), int(named["day"]))
+            return (day, order, list(map(len, fields))) if FIRST_DAY <= day <= LAST_DAY else None
+    return None
+
+
+def _write_date(day: date, order: Sequence[str], layout: str) -> str:
+    numbers = (getattr(day, name) for name in order)
+
+    def field(old: re.Match) -> str:
+        if old[0].isdigit():
+            return str(next(numbers)).zfill(len(old[0]))
+        return _MONTHS[next(numbers) - 1][: 3 if len(old[0]) == 3 else None]
+
+    return re.sub(r"\w+", field, layout)
+
+
 def _digits(value: str) -> str:
     return re.sub("[^0-9]", "", value)
 

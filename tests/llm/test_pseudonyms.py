@@ -21,7 +21,7 @@ VALID = {
     "ssn": ["078-05-1120"],
     "phone": ["+1 (316) 555-2121", "316-555-2121", "+10165552121", "+44 20 7946 0958", "+353 1 234 5678"],
     "ipv4": ["192.0.2.17", "10.255.100.9"],
-    "date": ["2020-02-29", "12/31/1999", "01.03.2004"],
+    "date": ["2020-02-29", "12/31/1999", "31/12/1999", "01.03.2004", "3/4/1990", "9 May 1950", "March 13, 1987"],
     "email": ["Jo.81@mail7.example.com", "zoë+x@example.org"],
 }
 
@@ -30,6 +30,11 @@ def shape(text: str) -> str:
     return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub("[0-9]", "9", text)))
 
 
+def has_check_digit(number: str) -> bool:
+    doubled = "".join(str(2 * int(digit)) for digit in number[-2::-2])
+    return sum(map(int, doubled + number[::-2])) % 10 == 0
+
+
 def pseudonym(text: str) -> str:
     return FORWARD.rewrite(text)[0]
 
@@ -55,7 +60,7 @@ def test_a_pseudonym_is_another_valid_value_of_the_same_format(kind, value):
 @pytest.mark.parametrize(
     "text",
     ["4111111111111112", "GB82WEST12345698765433", "666-05-1120", "116-555-2121", "256.1.1.1", "1.2.3.4.5"]
-    + ["10.01.2.3", "2021-02-29", "1492-10-12", "a@b", "CC BY-NC 4.0.", "ab4111111111111111cd"],
+    + ["10.01.2.3", "2021-02-29", "1492-10-12", "a@b", "12 Monkeys 1995", "CC BY-NC 4.0.", "ab4111111111111111cd"],
 )
 def test_look_alikes_are_left_alone(text):
     assert FORWARD.rewrite(text) == (text, [])
@@ -82,8 +87,10 @@ def test_the_job_replaces_personal_data_and_nothing_else(spark, medium_dir):
     found, changed = by_id(pseudonymise_documents(spark, medium_dir)), 0
     private = re.compile(r"[\w.]+@[\w.]+\w|\+1 \(\d{3}\) \d{3}-\d{4}|\b\d+(?:\.\d+){3}\b|\b\d{16}\b")
     for doc in pq.read_table(f"{medium_dir}/documents.parquet").to_pylist():
-        text, values = found[doc["doc_id"]]["text"], private.findall(doc["text"])
-        assert private.sub("", text) == private.sub("", doc["text"]) and not any(value in text for value in values)
+        text, look_alikes = found[doc["doc_id"]]["text"], private.findall(doc["text"])
+        values = [value for value in look_alikes if not value.isdigit() or has_check_digit(value)]
+        assert private.sub("", text) == private.sub("", doc["text"])
+        assert [value for value in look_alikes if value not in text] == values
         assert found[doc["doc_id"]]["n_replaced"] == len(values)
         changed += bool(values)
     assert changed
