@@ -40,6 +40,7 @@ _LINK_BYTES = 100
 _BUCKETS_PER_TASK = 4
 _MERGE_BYTES = 16 * MIB
 _LINKS_PER_BATCH = 10_000
+_MAX_FILTER_BUCKETS = 2000
 
 _CLAIM = "key long, digest binary, content binary, keep_id long, keep_length long, group_size long"
 _LINK = "bucket long, key long, link long, digest binary, keep_id long, keep_length long, group_size long"
@@ -51,6 +52,7 @@ class HashIndex:
 
     spark: SparkSession
     folder: str
+    key_bits: int = KEY_BITS
 
     @property
     def directory(self) -> DataFrame:
@@ -62,6 +64,21 @@ class HashIndex:
         """One row per distinct text, in key order: its bucket, key, link in the chain, SHA-256 and group."""
         return self.spark.read.schema(_LINK).parquet(f"{self.folder}/buckets")
 
+    def find(self, docs: DataFrame) -> DataFrame:
+        """``doc_id`` and ``keep_id`` for those rows of a later batch whose text is in the index, by its SHA-256.
+
+        The directory names the buckets to look in, so a small batch reads little of a large index.
+        """
+        records, depth = _records(_texts(docs), self.key_bits), self.directory.count().bit_length() - 1
+        slots = records.select(F.shiftright("key", KEY_BITS - depth).alias("slot")).distinct()
+        wanted = self.directory.join(slots, "slot").select("bucket").distinct().take(_MAX_FILTER_BUCKETS + 1)
+        links = self.buckets
+        if len(wanted) <= _MAX_FILTER_BUCKETS:
+            links = links.where(F.col("bucket").isin([bucket for (bucket,) in wanted]))
+        known = links.join(join_side(stage(records.select("key", "digest").distinct())), ["key", "digest"])
+        found = lookup(records, known, ["key", "digest"], spread_by=["row_key"])
+        return found.selectExpr("row_key.id AS doc_id", "keep_id")
+
 
 def exact_duplicates(
     docs: DataFrame, index_dir: str | None = None, bucket_bytes: int = BUCKET_BYTES, key_bits: int = KEY_BITS
@@ -76,15 +93,9 @@ def exact_duplicates(
     """
     if not 0 < key_bits <= KEY_BITS:
         raise ValueError(f"key_bits must be 1 to {KEY_BITS}")
-    texts = docs.select(
-        row_key().alias("row_key"),
-        text_bytes().alias("text"),
-        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("length"),
-    )
-    digests = texts.select("row_key", "length", map_slices(F.col("text"), lambda: _digests, "binary").alias("digest"))
-    records = checkpoint(digests).withColumn("key", _key(F.col("digest"), key_bits))
-
-    index = HashIndex(docs.sparkSession, index_dir or fresh_folder(docs.sparkSession))
+    texts = _texts(docs)
+    records = _records(texts, key_bits)
+    index = HashIndex(docs.sparkSession, index_dir or fresh_folder(docs.sparkSession), key_bits)
     _build(index, texts, records, bucket_bytes)
 
     groups = index.buckets.where("group_size > 1").drop("bucket", "link")
@@ -123,6 +134,16 @@ def grow_directory(loads: np.ndarray, capacity: float) -> tuple[np.ndarray, np.n
             depth, local_depth = depth + 1, np.repeat(local_depth, 2)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    length = F.coalesce(F.length("text"), F.lit(0)).cast("long")
+    return docs.select(row_key().alias("row_key"), text_bytes().alias("text"), length.alias("length"))
+
+
+def _records(texts: DataFrame, key_bits: int) -> DataFrame:
+    digests = texts.select("row_key", "length", map_slices(F.col("text"), lambda: _digests, "binary").alias("digest"))
+    return checkpoint(digests).withColumn("key", _key(F.col("digest"), key_bits))
+
+
 def _build(index: HashIndex, texts: DataFrame, records: DataFrame, bucket_bytes: int) -> None:
     shared_keys = stage(records.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"))
     marked = lookup(records, shared_keys, ["key"], "left", spread_by=["row_key"])
