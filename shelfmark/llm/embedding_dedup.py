@@ -6,6 +6,7 @@ a new forest. Points with more links than a list holds have theirs counted exact
 """
 
 import logging
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from shelfmark.llm.components import component_minima
 from shelfmark.llm.corpus import join_side
 from shelfmark.llm.neighbour_graph import Graph, Search, grow_graph, unit_rows
 from shelfmark.operators.joins import lookup, task_count
+from shelfmark.operators.ordering import top_per_group
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
 TARGET_RECALL = 0.99
@@ -131,16 +133,36 @@ def _linked_points(points: Staged, graph: Graph, threshold: float, tile_points:
 def _count_in_tiles(
     points: Staged, components: Staged, crowded: Staged, threshold: float, tile_points: int
 ) -> DataFrame:
-    """Compare the crowded points with their whole component, slice against slice. Only counts leave a task."""
-    members = components.frame.join(join_side(crowded), "id", "left")
-    sizes = members.groupBy("component_id").agg(
-        F.ceil(F.count("is_crowded") / tile_points).alias("asking"), F.ceil(F.count("*") / tile_points).alias("asked")
+    """Compare the crowded points with their whole component, slice against slice. Only counts leave a task.
+
+    The points of a component's core are known to link with each other, so a tight cluster costs linear time.
+    """
+    flagged = components.frame.join(join_side(crowded), "id", "left")
+    busy = flagged.where("is_crowded").select("component_id").distinct()
+    members = lookup(flagged, busy, ["component_id"], "left_semi", spread_by=["id"]).join(points.frame, "id")
+    members = checkpoint(_with_core(checkpoint(members), threshold))
+
+    cores = members.where("is_core").groupBy("component_id").agg(F.count("*").alias("n"), F.sum("copies").alias("rows"))
+    within_cores = lookup(members.where("is_core AND is_crowded"), cores, ["component_id"], spread_by=["id"])
+
+    # Each crowded point asks the fringe of its component, and one in the fringe asks the core as well.
+    roles = [
+        "(is_core AS about_core, false AS asks)",
+        "IF(is_crowded, (false AS about_core, true AS asks), NULL)",
+        "IF(is_crowded AND NOT is_core, (true AS about_core, true AS asks), NULL)",
+    ]
+    cast = members.selectExpr("*", f"inline(array_compact(array({', '.join(roles)})))")
+    panel = ["component_id", "about_core"]
+    sizes = cast.groupBy(*panel).agg(
+        F.expr(f"ceil(count_if(asks) / {tile_points}) AS asking"),
+        F.expr(f"ceil(count_if(NOT asks) / {tile_points}) AS asked"),
+    )
+    seated = (
+        lookup(cast, sizes.where("asking > 0 AND asked > 0"), panel, spread_by=["id"])
+        .withColumn("across", F.expr("explode(IF(asks, array(pmod(id, asking)), sequence(0L, asking - 1)))"))
+        .withColumn("down", F.expr("explode(IF(asks, sequence(0L, asked - 1), array(pmod(id, asked))))"))
+        .select(*panel, "across", "down", "asks", "id", "copies", "vector")
     )
-    sliced = lookup(members, sizes.where("asking > 0"), ["component_id"], spread_by=["id"])
-    as_asked = "transform(sequence(0L, asking - 1), n -> (n AS across, pmod(id, asked) AS down, false AS asks))"
-    as_asking = "transform(sequence(0L, asked - 1), n -> (pmod(id, asking) AS across, n AS down, true AS asks))"
-    seats = f"concat({as_asked}, IF(is_crowded, {as_asking}, array()))"
-    seated = sliced.join(points.frame, "id").selectExpr("component_id", f"inline({seats})", "id", "copies", "vector")
 
     def count(tile: pa.Table) -> pa.Table:
         asking, asked = tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"]))
@@ -148,9 +170,26 @@ def _count_in_tiles(
         copies = asked["copies"].to_numpy()
         return pa.table({"id": asking["id"], "n_points": is_link.sum(axis=1), "n_rows": is_link @ copies})
 
-    keys = ["component_id", "across", "down"]
+    keys = [*panel, "across", "down"]
     tiles = seated.repartition(task_count(seated.sparkSession), *keys).groupBy(*keys)
-    return tiles.applyInArrow(count, "id long, n_points long, n_rows long")
+    counted = tiles.applyInArrow(count, "id long, n_points long, n_rows long")
+    return counted.union(within_cores.selectExpr("id", "n - 1", "rows - copies"))
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    """Add ``is_core``: whether a point is within half a link's angle of its component's first point."""
+    least_cosine = math.cos(math.acos(threshold) / 2) + 1e-12
+
+    def is_close(vectors: pa.Array, anchors: pa.Array) -> pa.Array:
+        lengths, close = vectors.value_lengths().to_numpy(), np.zeros(len(vectors), bool)
+        for alike in (lengths == length for length in np.unique(lengths)):
+            cosines = (unit_rows(vectors.filter(alike)) * unit_rows(anchors.filter(alike))).sum(axis=1)
+            close[alike] = cosines >= least_cosine
+        return pa.array(close)
+
+    firsts = top_per_group(members.where("first_id = component_id"), ["component_id"], ["id"], 1)
+    anchored = lookup(members, firsts.selectExpr("component_id", "vector AS anchor"), ["component_id"], "inner", ["id"])
+    return anchored.withColumn("is_core", F.arrow_udf(is_close, "boolean")("vector", "anchor")).drop("anchor")
 
 
 def _true_link_counts(points: Staged, search: Search, audit_points: int) -> Staged:

@@ -40,7 +40,7 @@ def recall(found, vectors) -> float:
 
 def test_pairs_copies_and_a_group_with_a_third_of_the_rows(either_spark):
     chance = np.random.default_rng(0)
-    groups = [(700, 0.125), (60, 0.0), (40, 0.1), *[(3, 0.14)] * 100]
+    groups = [(700, 0.125), (60, 0.0), (40, 0.1), (150, 0.07), *[(3, 0.14)] * 100]
     near = [chance.normal(size=48) + noise * chance.normal(size=(size, 48)) for size, noise in groups]
     vectors = chance.permutation(np.vstack([chance.normal(size=(1000, 48)), *near, near[0][:30], near[2][:9]]))
     labels = chance.integers(0, 2, len(vectors))
@@ -50,6 +50,13 @@ def test_pairs_copies_and_a_group_with_a_third_of_the_rows(either_spark):
     assert found.recall == 1
 
 
+def test_a_huge_tight_cluster_is_counted_without_comparing_its_pairs(spark):
+    jitter = "transform(sequence(1, 8), i -> float(i + xxhash64(id, i) / pow(2, 70))) AS embedding"
+    frame = spark.range(30_000).selectExpr("id AS vec_id", jitter)
+    found = embedding_duplicates(frame, Search(neighbours=2, max_neighbours=2, trees=3, leaf_size=64), tile_points=8)
+    assert_same_rows(found.rows.groupBy("n_links", "component_id").count(), [(29_999, 0, 30_000)])
+
+
 def test_the_descent_finds_what_the_trees_miss(spark, sheet):
     def found(rounds: int):
         search = Search(neighbours=4, trees=2, leaf_size=16, max_rounds=rounds)
