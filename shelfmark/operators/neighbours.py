@@ -31,12 +31,12 @@ from shelfmark.sources.staging import Staged, checkpoint, stage
 # The effort of the approximate search, the same for a catalog of any size: champions per term, how many of them
 # are scored in full per entry of a list, orders by MinHash, and the length of the runs compared in each order.
 CHAMPIONS = 24
-CANDIDATES_PER_ENTRY = 4
+CANDIDATES_PER_ENTRY = 2
 ORDERS = 8
 RUN_ROWS = 512
 
 _HASHES_PER_ORDER = 4
-_INTRODUCERS = 4
+_INTRODUCERS = 2
 
 # Two 64-bit hashes of a vector, which stand for it when twins are looked for.
 _DIGEST = ["_hash", "_second_hash"]
