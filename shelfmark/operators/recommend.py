@@ -1,11 +1,13 @@
 """Content, cluster and hybrid recommendations for title queries."""
 
 from collections.abc import Callable
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmark.functions.scores import best_first
-from shelfmark.operators.clusters import cluster_sizes
+from shelfmark.operators.clusters import assign_clusters, cluster_sizes
 from shelfmark.operators.joins import attach_rows, lookup
 from shelfmark.operators.neighbours import nearest_books
 from shelfmark.operators.ordering import priority_union, top_per_group
@@ -14,10 +16,13 @@ from shelfmark.operators.selection import book_cards, filter_hidden_gems
 from shelfmark.operators.similarity import best_matches, cosine_scores, top_similar, weights_of_seeds
 from shelfmark.operators.tfidf import Vectors
 from shelfmark.sources.schemas import BOOK_KEY
-from shelfmark.sources.staging import Staged, stage
+from shelfmark.sources.staging import Staged, checkpoint, side_by_side, stage
 
 CLUSTER_LIST_LENGTH = 10
 
+# How many of the first books are labelled in the hope that they fill every cluster's list.
+LEADING_BOOKS = 1000
+
 
 class Recommender:
     """Answers one title pattern, or a table of title queries, from a catalog.
@@ -26,26 +31,27 @@ class Recommender:
     Content lists need the catalog's long-form ``weights``, cluster lists its ``labels``. A list comes as
     ``query_id``, ``rank`` and the catalog row of each listed book, and is computed once for all methods.
 
-    Queries may also name their seeds, as ``seed_row_id``. For very many seeds, give the catalog's ``vectors``:
-    content lists then come from a search in tiles rather than from a join on terms.
+    Queries may also come resolved, as from ``resolve_seeds``. For very many, give the catalog's ``vectors``:
+    content lists then come from a search in tiles rather than from a join on terms. If ``labels`` is a
+    function, the hybrids call it while the content lists are being computed.
     """
 
     def __init__(
         self,
         catalog: DataFrame,
-        queries: DataFrame | str,
+        queries: DataFrame | Staged | str,
         weights: DataFrame | None = None,
-        labels: DataFrame | None = None,
+        labels: DataFrame | Callable[[], DataFrame] | None = None,
         regex: bool = True,
         vectors: Vectors | None = None,
     ):
         if isinstance(queries, str):
             queries = title_query(catalog.sparkSession, queries, regex)
-        self.seeds = stage(queries) if "seed_row_id" in queries.columns else resolve_seeds(catalog, queries)
+        self.seeds = queries if isinstance(queries, Staged) else resolve_seeds(catalog, queries)
         self._vectors = vectors
         self._catalog = catalog.drop("cluster")
         self._weights = weights
-        self._labels = labels.select("row_id", "cluster") if labels else None
+        self._labels = labels
         self._lists: dict[str, tuple[int, Staged]] = {}
 
     def content(self, n: int = 10) -> DataFrame:
@@ -58,12 +64,13 @@ class Recommender:
 
     def hybrid(self, n: int = 5) -> DataFrame:
         """The content list without repeated books, topped up from the cluster list. Scores are not blended."""
-        legs = {"content": self.content(n), "cluster": self.cluster()}
+        legs = self._legs(n, CLUSTER_LIST_LENGTH)
         return priority_union(legs, ["query_id"], self._catalog.drop("row_id").columns, n)
 
     def hybrid_cards(self, n: int = 5) -> DataFrame:
         """Like ``hybrid``, but content entries repeat if their cards do, and a book may be in both legs."""
-        legs = {"content": book_cards(self.content(n), "query_id", "rank", "row_id"), "cluster": self.cluster(n)}
+        legs = self._legs(n, n)
+        legs["content"] = book_cards(legs["content"], "query_id", "rank", "row_id")
         return priority_union(legs, ["query_id"], ["leg", *self._catalog.drop("row_id").columns], n)
 
     def hidden_gems(self, n: int = 5) -> DataFrame:
@@ -94,7 +101,15 @@ class Recommender:
         return lookup(self._scores(self._weights), self.seeds, ["seed_row_id"])
 
     def seed_clusters(self) -> DataFrame:
-        return attach_rows(self._labels, self._seed_rows()).select("query_id", "cluster")
+        return attach_rows(self.labels, self._seed_rows()).select("query_id", "cluster")
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        return (self._labels() if callable(self._labels) else self._labels).select("row_id", "cluster")
+
+    def _legs(self, n_content: int, n_cluster: int) -> dict[str, DataFrame]:
+        steps = partial(self.content, n_content), partial(self.cluster, n_cluster)
+        return dict(zip(("content", "cluster"), side_by_side(self._catalog.sparkSession, *steps)))
 
     def _seed_rows(self) -> Staged:
         return self.seeds.narrowed(lambda seeds: seeds.withColumnRenamed("seed_row_id", "row_id"))
@@ -113,7 +128,7 @@ class Recommender:
         return self._per_query(top_similar(scores, self._catalog, self.seeds.frame, n))
 
     def _cluster_lists(self, n: int) -> DataFrame:
-        firsts = top_per_group(self._labels, ["cluster"], ["row_id"], n).join(cluster_sizes(self._labels), "cluster")
+        firsts = top_per_group(self.labels, ["cluster"], ["row_id"], n).join(cluster_sizes(self.labels), "cluster")
         return self.seed_clusters().join(firsts, "cluster")
 
     def _staged(self, build: Callable[[int], DataFrame], n: int) -> Staged:
@@ -125,6 +140,22 @@ class Recommender:
         return lists.narrowed(lambda entries: entries.where(f"rank <= {n}"))
 
 
+def label_enough(catalog: DataFrame, seeds: Staged, weights: DataFrame, centres: DataFrame, n: int) -> DataFrame:
+    """Labels that cover the seeds and the first ``n`` books of their clusters, which is all that a hybrid lists.
+
+    The start of the table nearly always has those books. Only if it does not is the whole catalog labelled.
+    """
+    ids = catalog.select("row_id")
+    leading = ids.orderBy("row_id").limit(LEADING_BOOKS).selectExpr("row_id", "true AS is_leading", "false AS is_seed")
+    roles = leading.union(seeds.frame.selectExpr("seed_row_id", "false", "true")).groupBy("row_id")
+    chosen = stage(roles.agg(*(F.max(role).alias(role) for role in ("is_leading", "is_seed"))))
+    labels = checkpoint(assign_clusters(chosen.frame, attach_rows(weights, chosen), centres))
+    is_short = F.expr(f"max(is_seed) AND count_if(is_leading) < {n} AS is_short")
+    if labels.groupBy("cluster").agg(is_short).where("is_short").isEmpty():
+        return labels
+    return checkpoint(assign_clusters(ids, weights, centres))
+
+
 def same_cluster_rows(labelled: DataFrame, seeds: DataFrame) -> DataFrame:
     """All rows that share a cluster with one of the labelled ``seeds``, these included."""
     return lookup(labelled, seeds.select("cluster").distinct(), ["cluster"], "left_semi")

@@ -7,10 +7,11 @@ from shelfmark.operators import collaborative, evaluation, factorization, kmeans
 from shelfmark.operators.joins import attach_rows
 from shelfmark.operators.ordering import stack
 from shelfmark.operators.recommend import Recommender
+from shelfmark.operators.search import resolve_seeds
 from shelfmark.operators.text_regression import fit_rating_model
 from shelfmark.plans.inputs import DataDir, Inputs
 from shelfmark.sources.schemas import BOOK_CARD
-from shelfmark.sources.staging import checkpoint
+from shelfmark.sources.staging import checkpoint, side_by_side
 from shelfmark.sources.store import Store
 
 
@@ -61,7 +62,7 @@ def evaluate_factorization(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def recommender_precision(spark: SparkSession, data_dir: DataDir, n: int = 5) -> DataFrame:
     """Score the content, cluster and hybrid recommenders by the share of well-rated books they list."""
-    recommender = Inputs(spark, data_dir).hybrid_recommender()
+    recommender = Inputs(spark, data_dir).hybrid_recommender(n=n)
     lists = {"hybrid": recommender.hybrid(n), "content": recommender.content(n), "cluster": recommender.cluster(n)}
     return evaluation.list_precision(lists)
 
@@ -69,11 +70,12 @@ def recommender_precision(spark: SparkSession, data_dir: DataDir, n: int = 5) ->
 def compare_recommenders(spark: SparkSession, data_dir: DataDir, n: int = 5) -> DataFrame:
     """Fit weights and clusters once, and show content, cluster and hybrid lists side by side."""
     inputs = Inputs(spark, data_dir)
-    labels = kmeans.fit_labels(inputs.vectors)
-    weights = tfidf.postings(inputs.vectors.frame.repartition("row_id")).withColumnRenamed("term_id", "term")
-    recommender = Recommender(inputs.books, inputs.queries(), weights, labels)
-    methods = {"content": recommender.content, "cluster": recommender.cluster, "hybrid": recommender.hybrid_cards}
+    books, queries = inputs.books, inputs.queries()
+    resolved, vectors = side_by_side(spark, lambda: resolve_seeds(books, queries), lambda: inputs.vectors)
+    weights = tfidf.postings(vectors.frame.repartition("row_id")).withColumnRenamed("term_id", "term")
+    recommender = Recommender(books, resolved, weights, lambda: kmeans.fit_labels(vectors))
+    methods = {"hybrid": recommender.hybrid_cards, "content": recommender.content, "cluster": recommender.cluster}
     shown = ["query_id", "method", "rank", "row_id", *BOOK_CARD]
     entries = stack([method(n).withColumn("method", F.lit(name)).select(*shown) for name, method in methods.items()])
     seeds = recommender.seed_clusters().withColumnRenamed("cluster", "seed_cluster")
-    return attach_rows(labels, entries).join(seeds, "query_id").select(*shown, "cluster", "seed_cluster")
+    return attach_rows(recommender.labels, entries).join(seeds, "query_id").select(*shown, "cluster", "seed_cluster")

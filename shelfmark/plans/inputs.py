@@ -12,11 +12,11 @@ from shelfmark.operators import tfidf
 from shelfmark.operators.cleaning import PAIR_IDS, with_row_ids
 from shelfmark.operators.clusters import assign_clusters
 from shelfmark.operators.features import engineer_features, new_listings, with_genre
-from shelfmark.operators.recommend import Recommender
-from shelfmark.operators.search import title_query
+from shelfmark.operators.recommend import CLUSTER_LIST_LENGTH, Recommender, label_enough
+from shelfmark.operators.search import resolve_seeds, title_query
 from shelfmark.operators.selection import one_setting
 from shelfmark.sources.plain_csv import read_plain_catalog
-from shelfmark.sources.staging import checkpoint
+from shelfmark.sources.staging import checkpoint, side_by_side
 from shelfmark.sources.store import Store, Version
 from shelfmark.sources.tables import checked, literal_table, stream_table, table_path
 
@@ -148,6 +148,11 @@ class Inputs:
     def content_recommender(self, title: str | None = None, literal: bool = False) -> Recommender:
         return Recommender(self.books, self.queries(title, literal), self.weights)
 
-    def hybrid_recommender(self, title: str | None = None, literal: bool = False) -> Recommender:
-        weights = self.shared_weights
-        return Recommender(self.books, self.queries(title, literal), weights, self.labels(weights))
+    def hybrid_recommender(self, title: str | None = None, literal: bool = False, n: int = 5) -> Recommender:
+        """For lists of up to ``n`` books. It labels only what those need, so its cluster sizes are partial."""
+        books, queries = self.books, self.queries(title, literal)
+        seeds, weights = side_by_side(self._spark, lambda: resolve_seeds(books, queries), lambda: self.weights)
+        if "cluster" in books.columns:
+            return Recommender(books, seeds, weights, books)
+        length = max(n, CLUSTER_LIST_LENGTH)
+        return Recommender(books, seeds, weights, lambda: label_enough(books, seeds, weights, self.centres, length))

@@ -84,14 +84,14 @@ def recommend_hybrid(
     spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 5
 ) -> DataFrame:
     """The dashboard's recommender: books of similar text first, then books of the same cluster."""
-    return Inputs(spark, data_dir).hybrid_recommender(title, literal).hybrid(n).select(*_ENTRY, "leg")
+    return Inputs(spark, data_dir).hybrid_recommender(title, literal, n).hybrid(n).select(*_ENTRY, "leg")
 
 
 def recommend_hybrid_cards(
     spark: SparkSession, data_dir: DataDir, title: str | None = None, literal: bool = False, n: int = 5
 ) -> DataFrame:
     """A hybrid whose content results are told apart only by title, author and rating."""
-    return Inputs(spark, data_dir).hybrid_recommender(title, literal).hybrid_cards(n).select(*_ENTRY, "leg")
+    return Inputs(spark, data_dir).hybrid_recommender(title, literal, n).hybrid_cards(n).select(*_ENTRY, "leg")
 
 
 def recommend_hidden_gems(

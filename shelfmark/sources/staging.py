@@ -3,9 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from threading import Thread
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,6 +73,13 @@ def stage(table: DataFrame | Staged) -> Staged:
     return Staged(frame, **(_reported(observation) or frame.agg(*measures).first().asDict()))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable) -> list:
+    """Run independent steps at once, so that the last tasks of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def _reported(observation: Observation) -> dict:
     """The observed values, or none. They travel as an event, which a busy cluster may drop for good."""
     values = {}

@@ -10,16 +10,15 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfmark.sources.catalog_csv import read_catalog_csv, write_catalog_csv
-from shelfmark.sources.staging import fresh_folder
+from shelfmark.sources.staging import fresh_folder, side_by_side
 from shelfmark.sources.tables import escape_glob, literal_table
 
 
@@ -93,18 +92,10 @@ class Draft(Version):
         return self.read(name, buckets)
 
     def overwrite_all(self, **frames: DataFrame) -> None:
-        self._side_by_side(self.overwrite, frames)
+        side_by_side(self.spark, *(partial(self.overwrite, *table) for table in frames.items()))
 
     def append_all(self, **frames: DataFrame) -> None:
-        self._side_by_side(self.append, frames)
-
-    def _side_by_side(self, write, frames: dict[str, DataFrame]) -> None:
-        """Run independent writes at once, so that the last tasks of one do not leave the cluster idle."""
-        with ThreadPoolExecutor(len(frames)) as pool:
-            in_session = inheritable_thread_target(self.spark)
-            writes = [pool.submit(in_session(write), name, frame) for name, frame in frames.items()]
-        for finished in writes:
-            finished.result()
+        side_by_side(self.spark, *(partial(self.append, *table) for table in frames.items()))
 
     def _start_table(self, name: str, frame: DataFrame, file_format: str) -> str:
         folder = f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"

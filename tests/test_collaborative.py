@@ -82,7 +82,7 @@ def test_nor_are_they_if_no_two_of_those_titles_are_alike(spark):
 
 @pytest.fixture(scope="module")
 def planted(spark):
-    """Ratings from 1 to 5 of rank two, cut into known and held-out cells, and the factors learnt from the known ones."""
+    """Ratings from 1 to 5 of rank two, cut into known and held-out cells, and the factors of the known ones."""
     chance = np.random.default_rng(2)
     ratings = 3 + chance.choice([-1, 1], (40, 2)) @ chance.uniform(-1, 1, (2, 50))
     cells = [(f"A{a}", f"T{t}", ratings[a, t]) for a, t in chance.permutation(np.argwhere(ratings)).tolist()]

@@ -80,3 +80,10 @@ def test_the_comparison_equals_the_single_recommenders_on_the_fitted_catalog(spa
 
     seeds = dict(rows_of(defined_result(awkward_dir, "resolve_seed").select(["query_id", "row_id"])))
     assert all((row.cluster, row.seed_cluster) == (labels[row.row_id], labels[seeds[row.query_id]]) for row in compared)
+
+
+@pytest.mark.parametrize("leading_books", [1, 140])
+def test_hybrids_are_the_same_however_few_books_are_labelled_at_first(spark, awkward_dir, monkeypatch, leading_books):
+    monkeypatch.setattr("shelfmark.operators.recommend.LEADING_BOOKS", leading_books)
+    lists = recommendation.recommend_hybrid(spark, awkward_dir)
+    assert_same_rows(lists, defined_result(awkward_dir, "recommend_hybrid"))
