@@ -8,6 +8,9 @@ from shelfmark.operators.ordering import number_rows
 from shelfmark.operators.rating_neighbours import cosine_knn
 from shelfmark.sources.staging import Staged
 
+# The matrix's columns under the names that ``factorization`` knows them by.
+AS_RATERS = {"author": "rater", "book_name": "title"}
+
 
 def rating_matrix(catalog: DataFrame) -> DataFrame:
     """The author-by-title matrix of mean ratings in long form; an absent cell is 0."""

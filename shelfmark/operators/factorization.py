@@ -1,7 +1,10 @@
-"""Biases and latent factors of the author-by-title rating matrix, by alternating least squares.
+"""Biases and latent factors of a rating matrix, by alternating least squares.
 
-MLlib's ALS keeps all ratings of one author in one task, needs 32-bit ids and has no biases. Here each side's
-normal equations are plain sums, which Spark adds up in parts however prolific an author is.
+A matrix has rows of ``rater``, ``title`` and ``rating``. Raters are readers, or authors standing in for them; names
+and numbers both serve as keys.
+
+MLlib's ALS keeps all ratings of one rater in one task, needs 32-bit ids and has no biases. Here each side's
+normal equations are plain sums, which Spark adds up in parts however prolific a rater is.
 """
 
 import math
@@ -24,7 +27,6 @@ from shelfmark.sources.tables import literal_table
 FIRST_SHELF_ROWS = 4096
 TILE_ROWS = 2048
 
-_SCORES = "author string, place bigint, score double"
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, value) -> total + value * value))"
 
 
@@ -33,7 +35,7 @@ class Factors:
     """A rating is predicted as ``mean``, both sides' ``bias`` and the dot product of their ``factors``."""
 
     mean: float
-    authors: Staged
+    raters: Staged
     titles: Staged
 
 
@@ -52,20 +54,20 @@ def factorize(
     what it would be with ``bias_shrinkage`` more ratings right on it. A row with no more ratings than ``rank``
     could fit them with any factors, so it gets a bias alone. Ratings off the scale count as its ends.
     """
-    rated = matrix.select("author", "book_name", _on_scale(F.col("rating")).alias("rating"))
+    rated = matrix.select("rater", "title", _on_scale(F.col("rating")).alias("rating"))
     mean = rated.selectExpr("coalesce(avg(rating), 0D)").first()[0]
-    cells = rated.select("author", "book_name", (F.col("rating") - mean).alias("residual"))
-    random = f"transform(sequence(1, {rank}), i -> xxhash64({seed}, i, author) / pow(2, 65)) AS factors"
-    authors = stage(cells.select("author").distinct().selectExpr("author", "0D AS bias", random))
+    cells = rated.select("rater", "title", (F.col("rating") - mean).alias("residual"))
+    random = f"transform(sequence(1, {rank}), i -> xxhash64({seed}, i, rater) / pow(2, 65)) AS factors"
+    raters = stage(cells.select("rater").distinct().selectExpr("rater", "0D AS bias", random))
     penalties, error = [bias_shrinkage, *[shrinkage] * rank], math.inf
     for _ in range(max_iterations):
-        titles = stage(_solve_side(cells, "book_name", "author", authors, penalties))
-        authors = stage(_solve_side(cells, "author", "book_name", titles, penalties))
-        parts = authors.frame.select("error").union(titles.frame.select("penalty"))
+        titles = stage(_solve_side(cells, "title", "rater", raters, penalties))
+        raters = stage(_solve_side(cells, "rater", "title", titles, penalties))
+        parts = raters.frame.select("error").union(titles.frame.select("penalty"))
         before, error = error, parts.agg(F.sum("error")).first()[0] or 0.0
         if error >= (1 - tolerance) * before:
             break
-    return Factors(mean, *(side.narrowed(lambda rows: rows.drop("error", "penalty")) for side in (authors, titles)))
+    return Factors(mean, *(side.narrowed(lambda rows: rows.drop("error", "penalty")) for side in (raters, titles)))
 
 
 def _solve_side(cells: DataFrame, side: str, other: str, fixed: Staged, penalties: list[float]) -> DataFrame:
@@ -95,85 +97,91 @@ def _solve_side(cells: DataFrame, side: str, other: str, fixed: Staged, penaltie
             )
 
     sums = f"array({gram}) AS gram", f"array({target}) AS target", "sum(pow(residual - bias, 2)) AS squares"
+    solution = "bias double, factors array<double>, penalty double, error double"
     return (
         lookup(cells, fixed, [other], spread_by=[side])
         .groupBy(side)
         .agg(*map(F.expr, sums))
-        .mapInArrow(solve, f"{side} string, bias double, factors array<double>, penalty double, error double")
+        .mapInArrow(solve, f"{side} {dict(cells.dtypes)[side]}, {solution}")
     )
 
 
 def predict_ratings(model: Factors, pairs: DataFrame) -> DataFrame:
-    """Add a ``prediction`` to rows of ``author`` and ``book_name``. An unknown one of the two adds nothing."""
-    authors = model.authors.narrowed(lambda rows: rows.toDF("author", "_leniency", "_taste"))
-    titles = model.titles.narrowed(lambda rows: rows.toDF("book_name", "_merit", "_traits"))
-    both = lookup(lookup(pairs, authors, ["author"], "left", ["book_name"]), titles, ["book_name"], "left", ["author"])
+    """Add a ``prediction`` to rows of ``rater`` and ``title``. An unknown one of the two adds nothing."""
+    raters = model.raters.narrowed(lambda rows: rows.toDF("rater", "_leniency", "_taste"))
+    titles = model.titles.narrowed(lambda rows: rows.toDF("title", "_merit", "_traits"))
+    both = lookup(lookup(pairs, raters, ["rater"], "left", ["title"]), titles, ["title"], "left", ["rater"])
     parts = "_leniency", "_merit", "aggregate(zip_with(_taste, _traits, (a, b) -> a * b), 0D, (a, b) -> a + b)"
     score = F.expr(" + ".join(f"coalesce({part}, 0)" for part in parts))
     return both.withColumn("prediction", _on_scale(score + model.mean)).drop("_leniency", "_taste", "_merit", "_traits")
 
 
 def recommend_unrated(model: Factors, matrix: DataFrame, n: int = 5) -> DataFrame:
-    """Per author exactly the ``n`` titles with the highest predicted rating, other than the author's own.
+    """Per rater exactly the ``n`` titles with the highest predicted rating, other than the rater's own.
 
     A dot product is at most the product of the two lengths. So titles are offered a shelf at a time, the most
-    promising first, and an author drops out once no later title can enter the list.
+    promising first, and a rater drops out once no later title can enter the list.
     """
-    longest_taste = model.authors.frame.selectExpr(f"coalesce(max({_LENGTH}), 0)").first()[0]
+    longest_taste = model.raters.frame.selectExpr(f"coalesce(max({_LENGTH}), 0)").first()[0]
     promise = F.expr(f"round(bias + {longest_taste!r}D * {_LENGTH}, 12)")
-    titles = number_rows(model.titles.frame.withColumn("promise", promise), [F.desc("promise"), "book_name"], "place")
-    places = titles.narrowed(lambda rows: rows.select("book_name", "place"))
-    own = lookup(matrix.select("author", "book_name"), places, ["book_name"], spread_by=["author"]).drop("book_name")
+    titles = number_rows(model.titles.frame.withColumn("promise", promise), [F.desc("promise"), "title"], "place")
+    places = titles.narrowed(lambda rows: rows.select("title", "place"))
+    own = lookup(matrix.select("rater", "title"), places, ["title"], spread_by=["rater"]).drop("title")
 
-    best, pending, start = literal_table(matrix.sparkSession, [], f"{_SCORES}, rank int"), model.authors, 0
+    best = literal_table(matrix.sparkSession, [], f"{_score_columns(matrix)}, rank int")
+    pending, start = model.raters, 0
     while pending.rows:
         stop = min(start + max(8 * start, FIRST_SHELF_ROWS), titles.rows)
         on_shelf = f"place >= {start} AND place < {stop}"
         grid = Grid(math.ceil(pending.rows / TILE_ROWS), math.ceil((stop - start) / TILE_ROWS))
         scores = _best_in_tiles(pending.frame, titles.frame.where(on_shelf), own.where(on_shelf), grid, n)
-        best = checkpoint(top_per_group(best.drop("rank").unionByName(scores), ["author"], best_first("place"), n))
+        best = checkpoint(top_per_group(best.drop("rank").unionByName(scores), ["rater"], best_first("place"), n))
         if stop == titles.rows:
             break
         rest = titles.frame.where(f"place >= {stop}").selectExpr("max(promise)", "max(bias)", f"max({_LENGTH})").first()
         reachable = F.least(F.lit(rest[0]), rest[1] + rest[2] * F.expr(_LENGTH))
-        listed = pending.frame.join(best.where(f"rank = {n}").select("author", "score"), "author", "left")
+        listed = pending.frame.join(best.where(f"rank = {n}").select("rater", "score"), "rater", "left")
         pending = stage(listed.where(F.isnull("score") | (reachable > F.col("score") - SLACK)).drop("score"))
         start = stop
 
-    named = lookup(best, places, ["place"], spread_by=["author"]).join(model.authors.frame, "author")
+    named = lookup(best, places, ["place"], spread_by=["rater"]).join(model.raters.frame, "rater")
     predicted = _on_scale(F.col("score") + F.col("bias") + model.mean)
-    return named.select("author", "rank", "book_name", predicted.alias("predicted_rating"))
+    return named.select("rater", "rank", "title", predicted.alias("predicted_rating"))
 
 
-def _best_in_tiles(authors: DataFrame, shelf: DataFrame, own: DataFrame, grid: Grid, n: int) -> DataFrame:
-    """Each author's best titles in each tile, scored without the author's own bias."""
+def _best_in_tiles(raters: DataFrame, shelf: DataFrame, own: DataFrame, grid: Grid, n: int) -> DataFrame:
+    """Each rater's best titles in each tile, scored without the rater's own bias."""
 
     def matrix_of(rows: pa.Table) -> np.ndarray:
         return rows["factors"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
     def score(tile: pa.Table) -> pa.Table:
-        asking, offered, owned = (tile.filter(pc.field("kind") == kind) for kind in ("author", "title", "own"))
+        asking, offered, owned = (tile.filter(pc.field("kind") == kind) for kind in ("rater", "title", "own"))
         if not (len(asking) and len(offered)):
-            return tile.select(["author", "place", "bias"]).rename_columns({"bias": "score"}).slice(0, 0)
+            return tile.select(["rater", "place", "bias"]).rename_columns({"bias": "score"}).slice(0, 0)
         offered = offered.sort_by("place")
         scores = matrix_of(asking) @ matrix_of(offered).T + offered["bias"].to_numpy()
-        owned = owned.filter(pc.is_in(owned["author"], asking["author"]))
-        owners, titles = pc.index_in(owned["author"], asking["author"]), pc.index_in(owned["place"], offered["place"])
+        owned = owned.filter(pc.is_in(owned["rater"], asking["rater"]))
+        owners, titles = pc.index_in(owned["rater"], asking["rater"]), pc.index_in(owned["place"], offered["place"])
         open_scores, everyone, found = comparable(scores), np.arange(len(asking)), []
         open_scores[owners.to_numpy(), titles.to_numpy()] = -np.inf
         for _ in range(n):
             best = open_scores.argmax(axis=1)
-            entry = {"author": asking["author"], "place": offered["place"].take(best), "score": scores[everyone, best]}
+            entry = {"rater": asking["rater"], "place": offered["place"].take(best), "score": scores[everyone, best]}
             found.append(pa.table(entry).filter(open_scores[everyone, best] > -np.inf))
             open_scores[everyone, best] = -np.inf
         return pa.concat_tables(found)
 
     members = [
-        authors.selectExpr("'author' AS kind", "author", "factors", f"{grid.of_left('author')} AS tile"),
+        raters.selectExpr("'rater' AS kind", "rater", "factors", f"{grid.of_left('rater')} AS tile"),
         shelf.selectExpr("'title' AS kind", "place", "bias", "factors", f"{grid.of_right('place')} AS tile"),
-        own.selectExpr("'own' AS kind", "author", "place", f"{grid.of_pair('author', 'place')} AS tile"),
+        own.selectExpr("'own' AS kind", "rater", "place", f"{grid.of_pair('rater', 'place')} AS tile"),
     ]
-    return grid.each_tile(stack(members)).applyInArrow(score, _SCORES)
+    return grid.each_tile(stack(members)).applyInArrow(score, _score_columns(raters))
+
+
+def _score_columns(raters: DataFrame) -> str:
+    return f"rater {dict(raters.dtypes)['rater']}, place bigint, score double"
 
 
 def _on_scale(rating: Column) -> Column:

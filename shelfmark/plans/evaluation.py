@@ -55,8 +55,9 @@ def predict_rating_from_text(spark: SparkSession, data_dir: DataDir, out_dir: st
 def evaluate_factorization(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Check whether the training books' biases and latent factors predict test ratings better than their mean."""
     split = evaluation.split_train_test(Inputs(spark, data_dir).books.select("row_id", *BOOK_CARD))
-    model = factorization.factorize(checkpoint(collaborative.rating_matrix(split.where("side = 'train'"))))
-    predictions = factorization.predict_ratings(model, split.where("side = 'test'"))
+    sides = collaborative.rating_matrix(split.where("side = 'train'")), split.where("side = 'test'")
+    matrix, test = (side.withColumnsRenamed(collaborative.AS_RATERS) for side in sides)
+    predictions = factorization.predict_ratings(factorization.factorize(checkpoint(matrix)), test)
     return evaluation.prediction_metrics({"factors": predictions, "overall": evaluation.mean_baseline(split)})
 
 

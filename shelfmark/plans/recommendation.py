@@ -148,8 +148,8 @@ def factorize_rating_matrix(
     spark: SparkSession, data_dir: DataDir, out_dir: str | None = None, n: int = 5
 ) -> DataFrame:
     """Learn and store biases and latent factors, and list for each author the best predicted other titles."""
-    matrix = checkpoint(rating_matrix(spark, data_dir))
+    matrix = checkpoint(rating_matrix(spark, data_dir).withColumnsRenamed(collaborative.AS_RATERS))
     model = factorization.factorize(matrix)
     with Store(spark, out_dir).commit(mean_rating=model.mean) as draft:
-        draft.overwrite_all(author_factors=model.authors.frame, title_factors=model.titles.frame)
-    return factorization.recommend_unrated(model, matrix, n)
+        draft.overwrite_all(author_factors=model.raters.frame, title_factors=model.titles.frame)
+    return factorization.recommend_unrated(model, matrix, n).toDF("author", "rank", "book_name", "predicted_rating")

@@ -15,6 +15,7 @@ from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
 
 MATRIX = "author string, book_name string, rating double"
+RATINGS = "rater string, title string, rating double"
 
 
 def test_nearest_titles_of_a_worked_example(spark):
@@ -86,15 +87,15 @@ def planted(spark):
     chance = np.random.default_rng(2)
     ratings = 3 + chance.choice([-1, 1], (40, 2)) @ chance.uniform(-1, 1, (2, 50))
     cells = [(f"A{a}", f"T{t}", ratings[a, t]) for a, t in chance.permutation(np.argwhere(ratings)).tolist()]
-    known = literal_table(spark, cells[:1200], MATRIX)
+    known = literal_table(spark, cells[:1200], RATINGS)
     return known, cells[1200:], factorization.factorize(known)
 
 
 def test_factors_predict_held_out_ratings(spark, planted):
     _, held_out, model = planted
-    predicted = factorization.predict_ratings(model, literal_table(spark, [*held_out, ("new", "new", None)], MATRIX))
+    predicted = factorization.predict_ratings(model, literal_table(spark, [*held_out, ("new", "new", None)], RATINGS))
     assert predicted.agg(rmse()).first()[0] < 0.3 * np.std([rating for _, _, rating in held_out])
-    assert predicted.where("author = 'new'").first().prediction == model.mean
+    assert predicted.where("rater = 'new'").first().prediction == model.mean
 
 
 @pytest.mark.parametrize("shelf_rows", [2, 1000])
@@ -103,7 +104,7 @@ def test_recommendations_are_exactly_the_best_unrated_titles(planted, monkeypatc
     monkeypatch.setattr(factorization, "TILE_ROWS", 16)
     known, held_out, model = planted
     titles, expected = {title: (bias, traits) for title, bias, traits in rows_of(model.titles.frame)}, []
-    for author, bias, taste in rows_of(model.authors.frame):
+    for author, bias, taste in rows_of(model.raters.frame):
         unrated = (title for name, title, _ in held_out if name == author)
         scores = [(model.mean + bias + titles[title][0] + np.dot(taste, titles[title][1]), title) for title in unrated]
         best = sorted(scores, reverse=True)[:3]

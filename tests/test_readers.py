@@ -1,8 +1,8 @@
 from shelfmark.operators.readers import also_liked
-from shelfmark.plans.readers import clean_reader_ratings
+from shelfmark.plans.readers import clean_reader_ratings, evaluate_reader_tastes, recommend_for_readers
 from shelfmark.sources.store import Store
 from tests import shop
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, defined_result, rows_of
 
 
 def test_a_later_invalid_rating_displaces_nothing_and_is_set_aside(spark, tmp_path):
@@ -22,3 +22,15 @@ def test_readers_who_like_everything_count_without_their_books_being_paired(spar
     liked = spark.range(50_000).selectExpr("id AS row_id", "explode(array(-1, -2, id div 2)) AS reader_id")
     lists = also_liked(liked, n=2).selectExpr("rank", "n_both", "IF(rank = 1, row_id ^ seed_row_id, row_id) AS other")
     assert_same_rows(lists.groupBy(lists.columns).count(), [(1, 3, 1, 50_000), (2, 2, 0, 49_998), (2, 2, 2, 2)])
+
+
+def test_tastes_predict_held_out_ratings_clearly_better_than_the_mean(spark, medium_dir):
+    errors = dict(rows_of(evaluate_reader_tastes(spark, medium_dir).select("predictor", "rmse")))
+    assert errors["factors"] < 0.92 * errors["overall"]
+
+
+def test_every_reader_gets_books_that_they_have_not_rated(spark, small_dir):
+    rated = set(rows_of(defined_result(small_dir, "clean_reader_ratings").select(["reader_id", "row_id"])))
+    lists = recommend_for_readers(spark, small_dir, n=2).collect()
+    assert not rated & {(entry.reader_id, entry.row_id) for entry in lists}
+    assert_same_rows([entry[:2] for entry in lists], {(reader, rank) for reader, _ in rated for rank in (1, 2)})
