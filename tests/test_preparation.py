@@ -87,6 +87,6 @@ def test_publishing_replaces_the_earlier_version_unless_rows_went_missing(spark,
         assert_same_rows(summary.select("n_books", "n_weights"), [(size, size)])
 
     monkeypatch.setattr(Inputs, "labels", lambda inputs, _: inputs.books.limit(1).selectExpr("row_id", "0 AS cluster"))
-    with pytest.raises(RuntimeError, match="1 of 2 books"):
-        preparation.publish_clustered_catalog(spark, data_dir, store.root)
+    with pytest.raises(RuntimeError, match="1 of 3 books"):
+        preparation.publish_clustered_catalog(spark, tmp_path / "in3", store.root)
     assert store.read("books").count() == 2
