@@ -54,8 +54,10 @@ _PREFIXES = (4, 5, 6, 7)
 _STEPS, _STEP_SIZE = 300, 0.5
 _TEXTS_AT_ONCE = 256
 
-# A feature gets a weight if its G statistic reaches this value, which chance does once in two hundred times.
+# A feature gets a weight if its G statistic reaches this value, which chance does once in two hundred times,
+# and if it is over twice as common in toxic texts. In a large sample even the slant of a function word is significant.
 _SIGNIFICANCE = 7.9
+_LEAST_RATIO = 2
 
 _EXAMPLE = "draw long, part int, label int, columns array<int>, values array<float>"
 _SWAP = -1
@@ -237,7 +239,7 @@ def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
         sample.frame.mapInArrow(_count_texts, "feature long, toxic long, clean long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic * {sample.negatives} > clean * {sample.positives}")
+        .where(f"toxic * {sample.negatives} > clean * {_LEAST_RATIO * sample.positives}")
         .where(f"2 * ({apart} - ({together})) >= {_SIGNIFICANCE}")
         .selectExpr("feature", f"ln((toxic + 0.5D) / (clean + 0.5D) * {sample.negatives / sample.positives}) AS ratio")
         .toArrow()
