@@ -147,6 +147,8 @@ def _records(texts: DataFrame, key_bits: int) -> DataFrame:
 def _build(index: HashIndex, texts: DataFrame, records: DataFrame, bucket_bytes: int) -> None:
     shared_keys = stage(records.groupBy("key").agg(F.count("*").alias("rows")).where("rows > 1"))
     marked = lookup(records, shared_keys, ["key"], "left", spread_by=["row_key"])
+    if not shared_keys.fits_broadcast:
+        marked = checkpoint(marked)
     lone = marked.where("rows IS NULL").selectExpr(
         "key", "digest", "X'' AS content", "row_key.id AS keep_id", "length AS keep_length", "1L AS group_size"
     )
