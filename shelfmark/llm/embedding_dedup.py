@@ -26,7 +26,7 @@ from shelfmark.sources.staging import Staged, checkpoint, stage
 
 TARGET_RECALL = 0.99
 AUDIT_POINTS = 2000
-MAX_FORESTS = 8
+MAX_FORESTS = 32
 TILE_POINTS = 1024
 
 

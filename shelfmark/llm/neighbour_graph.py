@@ -21,11 +21,13 @@ from shelfmark.llm.batches import map_slices, run_bounds
 from shelfmark.llm.components import spanning_links
 from shelfmark.llm.corpus import join_side
 from shelfmark.operators.joins import task_count
-from shelfmark.operators.ordering import number_rows, top_per_group
+from shelfmark.operators.ordering import number_within, top_per_group
+from shelfmark.settings import MIB
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
 _EDGE = "src long, dst long, cosine double, is_bridge boolean"
 _CODE_BITS = 62
+_BRANCH_BYTES = 32 * MIB
 _MEMBERS_PER_JOIN = 20_000
 
 
@@ -37,13 +39,17 @@ class Search:
     neighbours: int = 8
     max_neighbours: int = 32
     trees: int = 8
+    trunks: int = 2
     leaf_size: int = 512
+    branch_leaves: int = 32
     max_rounds: int = 12
     seed: int = 42
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.neighbours <= self.max_neighbours <= 1000):
             raise ValueError("the threshold must lie between 0 and 1, and 0 < neighbours <= max_neighbours <= 1000")
+        if min(self.trees, self.trunks, self.leaf_size, self.branch_leaves) < 1:
+            raise ValueError("trees, trunks, leaf_size and branch_leaves must be at least 1")
 
     @property
     def horizon(self) -> float:
@@ -87,30 +93,48 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 def _forest_candidates(points: Staged, search: Search, forest_no: int) -> DataFrame:
     """A tree sorts points by the sides of random planes that they lie on. Leaves are even runs of that order.
 
-    So no leaf is overfull, however the vectors crowd.
+    So no leaf is overfull, however the vectors crowd. Several trees share their upper levels, a *trunk*, which cuts
+    a block into branches that fit a task. The lower levels grow in that task, so a vector travels once per trunk.
     """
-    codes = map_slices(F.col("vector"), lambda: partial(_side_codes, search, forest_no), "array<long>")
-    coded = checkpoint(points.frame.select("id", "block", F.posexplode(codes).alias("tree", "code")))
-    order = ["tree", "block", "code", F.xxhash64("id", "tree", F.lit(forest_no)), "id"]
-    ordered = number_rows(coded, order, "position").frame
-    leaves = ordered.selectExpr("id", "tree", f"position div {search.leaf_size} AS leaf")
+    trunks = min(search.trunks, search.trees)
+
+    def trunk_codes(vectors: pa.Array) -> pa.Array:
+        codes = _side_codes(vectors, [search.seed, forest_no], trunks)
+        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * trunks, codes.ravel())
+
+    def compare(branch: pa.Table) -> pa.Table:
+        branch, trunk = branch.sort_by("id"), branch["trunk"][0].as_py()
+        ids, vectors = branch["id"].to_numpy(), branch["vector"].combine_chunks()
+        seed, trees = [search.seed, forest_no, trunk + 1], len(range(trunk, search.trees, trunks))
+        rows, chance, found = unit_rows(vectors), np.random.default_rng(seed), []
+        for codes in _side_codes(vectors, seed, trees).T:
+            order = np.lexsort((chance.random(len(ids)), codes))
+            leaves = np.array_split(order, math.ceil(len(ids) / search.leaf_size))
+            found += [_compare(ids[leaf], rows[leaf], search) for leaf in leaves]
+        return _edges(found, search)
 
-    def compare(rows: pa.Table) -> pa.Table:
-        return _edges([_compare(rows["id"].to_numpy(), unit_rows(rows["vector"]), search)], search)
+    codes = map_slices(F.col("vector"), lambda: trunk_codes, "array<long>")
+    coded = checkpoint(points.frame.select("id", "block", F.posexplode(codes).alias("trunk", "code")))
+    by_code = ["code", F.xxhash64("id", "trunk", F.lit(forest_no)), "id"]
+    ordered = number_within(coded, ["trunk", "block"], by_code, "place")
+    fitting = _BRANCH_BYTES * points.rows // max(points.bytes, 1)
+    branch_size = max(min(search.branch_leaves * search.leaf_size, fitting), search.leaf_size)
+    branches = ordered.selectExpr("id", "trunk", f"(place - 1) div {branch_size} AS branch")
 
-    keys = ["leaf", "tree", "block"]
-    members = leaves.join(points.frame.select("id", "block", "vector"), "id")
+    keys = ["branch", "trunk", "block"]
+    members = branches.join(points.frame.select("id", "block", "vector"), "id")
     return members.repartition(task_count(members.sparkSession), *keys).groupBy(*keys).applyInArrow(compare, _EDGE)
 
 
-def _side_codes(search: Search, forest_no: int, vectors: pa.Array) -> pa.Array:
+def _side_codes(vectors: pa.Array, seed: list[int], count: int) -> np.ndarray:
+    """For each vector ``count`` numbers, whose bits tell the sides of random planes that it lies on."""
     lengths = vectors.value_lengths().to_numpy()
-    codes = np.zeros((len(vectors), search.trees), np.int64)
+    codes = np.zeros((len(vectors), count), np.int64)
     for length in np.unique(lengths):
-        planes = np.random.default_rng([search.seed, forest_no]).normal(size=(length, search.trees * _CODE_BITS))
-        sides = unit_rows(vectors.filter(lengths == length)) @ planes > 0
-        codes[lengths == length] = sides.reshape(-1, search.trees, _CODE_BITS) @ (1 << np.arange(_CODE_BITS))
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * search.trees, codes.ravel())
+        rows = unit_rows(vectors.filter(lengths == length))
+        for number, planes in enumerate(np.random.default_rng(seed).normal(size=(count, length, _CODE_BITS))):
+            codes[lengths == length, number] = (rows @ planes > 0) @ (1 << np.arange(_CODE_BITS))
+    return codes
 
 
 def _neighbours_of_neighbours(points: Staged, lists: DataFrame, search: Search) -> DataFrame:

@@ -73,6 +73,13 @@ def test_a_failed_audit_brings_in_more_trees(spark, sheet):
     assert found.recall >= 0.92 and recall(found, sheet) >= 0.9
 
 
+def test_lone_pairs_are_found_although_their_block_is_cut_into_many_branches(spark):
+    chance = np.random.default_rng(2)
+    vectors = np.repeat(chance.normal(size=(1500, 48)), 2, axis=0) + 0.11 * chance.normal(size=(3000, 48))
+    found = embedding_duplicates(table(spark, vectors), Search(leaf_size=16, branch_leaves=8), target_recall=0.97)
+    assert recall(found, vectors) >= 0.95
+
+
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
