@@ -9,8 +9,8 @@ Points are rows of ``id``, ``block`` and ``vector``. Only points of one block ar
 """
 
 import math
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.batches import map_slices, run_bounds
 from shelfmark.llm.components import spanning_links
 from shelfmark.llm.corpus import join_side
-from shelfmark.operators.joins import task_count
+from shelfmark.operators.joins import lookup, task_count
 from shelfmark.operators.ordering import number_within, top_per_group
 from shelfmark.settings import MIB
 from shelfmark.sources.staging import Staged, checkpoint, stage
@@ -28,7 +28,7 @@ from shelfmark.sources.staging import Staged, checkpoint, stage
 _EDGE = "src long, dst long, cosine double, is_bridge boolean"
 _CODE_BITS = 62
 _BRANCH_BYTES = 32 * MIB
-_MEMBERS_PER_JOIN = 20_000
+_SEATS_PER_HOST = 20_000
 
 
 @dataclass(frozen=True)
@@ -141,37 +141,44 @@ def _neighbours_of_neighbours(points: Staged, lists: DataFrame, search: Search)
     """The local join around every pivot that has a fresh entry.
 
     A hub is listed by many. They are cut into parties of a list's greatest length, each of which meets the hub's list.
+    Pivots whose guests have the same smallest id form a *circle*, and mostly invite the same points. One task hosts
+    them all, and is sent each vector once. The circle of a hub is cut like its parties.
     """
     sides = lists.selectExpr("stack(2, src, dst, false, dst, src, true) AS (pivot, id, is_reverse)", "is_fresh")
     pivots = stage(
         sides.groupBy("pivot")
         .agg(
-            F.bool_or("is_fresh").alias("is_active"),
-            (F.min("id") < F.max("id")).alias("has_pair"),
+            (F.bool_or("is_fresh") & (F.min("id") < F.max("id"))).alias("is_active"),
+            F.least("pivot", F.min("id")).alias("least_id"),
             F.greatest(F.ceil(F.count_if("is_reverse") / search.max_neighbours), F.lit(1)).alias("parties"),
         )
-        .where("is_active AND has_pair")
-        .select("pivot", "parties")
+        .where("is_active OR parties > 1")
     )
+    hubs = pivots.narrowed(lambda rows: rows.where("parties > 1").selectExpr("pivot AS least_id", "parties AS slices"))
+    circle = "xxhash64(least_id, pmod(xxhash64(pivot), coalesce(slices, 1))) AS circle"
+    circles = lookup(pivots.frame.where("is_active"), hubs, ["least_id"], "left", spread_by=["pivot"])
+    active = replace(pivots, frame=circles.selectExpr("pivot", "parties", circle))
     party = "explode(IF(is_reverse, array(pmod(xxhash64(id), parties)), sequence(0L, parties - 1))) AS party"
-    invited = sides.join(join_side(pivots), "pivot").selectExpr("pivot", party, "id", "is_fresh")
-    members = invited.join(points.frame.select("id", "vector"), "id")
+    invited = sides.join(join_side(active), "pivot").selectExpr("circle", "pivot", party, "id", "is_fresh")
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("pivot", "ascending"), ("party", "ascending")])
-        ids, vectors, is_fresh = rows["id"].to_numpy(), unit_rows(rows["vector"]), rows["is_fresh"].to_numpy()
-        bounds = np.union1d(run_bounds(rows["pivot"].to_numpy()), run_bounds(rows["party"].to_numpy()))
+        ids, vectors, seats = rows["id"].to_numpy(), unit_rows(rows["vector"]), rows["seats"].combine_chunks()
+        seated = pa.Table.from_struct_array(seats.flatten()).append_column("guest", seats.value_parent_indices())
+        seated = seated.sort_by([("pivot", "ascending"), ("party", "ascending")])
+        pivot, party, is_fresh, guest = (column.to_numpy() for column in seated.columns)
         found = [_compare(ids[:0], vectors[:0], search)]
-        for start, end in zip(bounds, bounds[1:]):
+        for start, end in pairwise(np.union1d(run_bounds(pivot), run_bounds(party))):
             if is_fresh[start:end].any():
-                guests, places = np.unique(ids[start:end], return_index=True)
-                found.append(_compare(guests, vectors[start + places], search))
+                guests = np.unique(guest[start:end])
+                found.append(_compare(ids[guests], vectors[guests], search))
         return _edges(found, search)
 
     tasks = task_count(lists.sparkSession)
-    joins = max(math.ceil(pivots.rows * 2 * search.max_neighbours / _MEMBERS_PER_JOIN), tasks)
-    dealt = members.selectExpr("*", f"pmod(xxhash64(pivot, party), {joins}) AS join_no", "size(vector) AS width")
-    return dealt.repartition(tasks, "join_no", "width").groupBy("join_no", "width").applyInArrow(compare, _EDGE)
+    hosts = max(math.ceil(pivots.rows * 2 * search.max_neighbours / _SEATS_PER_HOST), tasks)
+    guests = invited.groupBy(F.pmod(F.xxhash64("circle", "party"), F.lit(hosts)).alias("host"), "id")
+    seats = guests.agg(F.collect_set(F.struct("pivot", "party", "is_fresh")).alias("seats"))
+    members = seats.join(points.frame.selectExpr("id", "vector", "size(vector) AS width"), "id")
+    return members.repartition(tasks, "host", "width").groupBy("host", "width").applyInArrow(compare, _EDGE)
 
 
 def _compare(ids: np.ndarray, vectors: np.ndarray, search: Search) -> tuple[np.ndarray, ...]:
