@@ -12,6 +12,8 @@ _DEFAULTS = {
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With ICU, an executor's first lower() builds a large case table, and all its tasks wait for up to a minute.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

@@ -46,6 +46,7 @@ def test_terms_are_runs_of_unicode_letters_numbers_and_underscores(spark):
     cases = {
         "It's a WELL-known <b>x_1</b>, Été": ["it", "well", "known", "x_1", "été"],
         "cafe\u0301s 霧 灯霧 𠀀 𠀀𠀁 ΟΔΟΣ": ["cafe", "灯霧", "𠀀𠀁", "οδος"],
+        "STRAẞE ǄEP ЁЛКА ΣΟΦΟΣ, 𐐀𐐁": ["straße", "ǆep", "ёлка", "σοφος", "𐐨𐐩"],
         " \t": [],
     }
     evaluate(spark, text.terms("value"), "value string", cases)
