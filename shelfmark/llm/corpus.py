@@ -28,6 +28,11 @@ def valid_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(as_column(text), F.lit("")))
 
 
+def lower_hex(value: str) -> str:
+    """SQL for a value's lower-case hex digits. ``lower`` would make each new executor build ICU's case table."""
+    return f"translate(hex({value}), 'ABCDEF', 'abcdef')"
+
+
 def row_key(*content: str) -> Column:
     """Names a document by its id and a hash of its content, which works even if ids are null or repeated."""
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text", *content).alias("content"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import map_slices, offsets_of
-from shelfmark.llm.corpus import join_side, keep_documents, row_key, text_bytes
+from shelfmark.llm.corpus import join_side, keep_documents, lower_hex, row_key, text_bytes
 from shelfmark.operators.joins import lookup, task_count
 from shelfmark.settings import MIB
 from shelfmark.sources.staging import checkpoint, fresh_folder, stage
@@ -104,7 +104,7 @@ def exact_duplicates(
         "IF(group_size IS NULL, row_key.id, keep_id) AS keep_id",
         "coalesce(group_size, 1) AS group_size",
         "group_size IS NULL OR (row_key.id <=> keep_id AND length = keep_length) AS kept",
-        "lower(hex(digest)) AS text_sha256",
+        f"{lower_hex('digest')} AS text_sha256",
         "row_key",
     )
 

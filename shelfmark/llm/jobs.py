@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.llm import byte_bpe, mixing, quality, secret_scan, simhash, toxicity
-from shelfmark.llm.corpus import read_documents, read_table, text_bytes
+from shelfmark.llm.corpus import lower_hex, read_documents, read_table, text_bytes
 from shelfmark.llm.embedding_dedup import embedding_duplicates
 from shelfmark.llm.exact_dedup import exact_duplicates
 from shelfmark.llm.neighbour_graph import Search
@@ -71,7 +71,7 @@ def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 def dedup_simhash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the texts whose SimHash fingerprints are at most three bits apart, and keep one of each group."""
     return simhash.near_duplicates(read_documents(spark, data_dir)).selectExpr(
-        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id", "kept"
+        "doc_id", f"lpad({lower_hex('fingerprint')}, 16, '0') AS fingerprint", "component_id", "kept"
     )
 
 
