@@ -1,8 +1,9 @@
 """Near duplicates among embeddings, from the threshold edges of a neighbour graph.
 
-Equal vectors are merged into one point, and ``neighbour_graph`` finds the points' links by NN-descent. An audit
-then compares a sample of points with all others. While it finds too many links missing, the descent goes on from
-a new forest. Points with more links than a list holds have theirs counted exactly, in tiles, within their component.
+Equal vectors are merged into one point, and ``neighbour_graph`` finds the points' links by NN-descent. No neighbour
+leads to a lone pair, so the size of the largest block sets a least number of forests. An audit then compares a sample
+of points with all others. While it finds too many links missing, the descent goes on from a new forest. Points with
+more links than a list holds have theirs counted exactly, in tiles, within their component.
 """
 
 import logging
@@ -19,9 +20,10 @@ from pyspark.sql import functions as F
 from shelfmark.functions.columns import quoted
 from shelfmark.llm.components import component_minima
 from shelfmark.llm.corpus import join_side
-from shelfmark.llm.neighbour_graph import Graph, Search, grow_graph, unit_rows
+from shelfmark.llm.neighbour_graph import Graph, Search, grow_graph, miss_chance, unit_rows
 from shelfmark.operators.joins import lookup, task_count
 from shelfmark.operators.ordering import top_per_group
+from shelfmark.settings import MIB
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
 TARGET_RECALL = 0.99
@@ -29,16 +31,22 @@ AUDIT_POINTS = 2000
 MAX_FORESTS = 32
 TILE_POINTS = 1024
 
+# The audit's sample grows until it has this many points with a single link, or holds this share of all points.
+_AUDIT_LONE_POINTS = 500
+_AUDIT_SHARE = 1 / 20
+_AUDIT_BYTES_AT_ONCE = 32 * MIB
+
 
 @dataclass(frozen=True)
 class EmbeddingDuplicates:
     """``rows`` has ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
-    ``recall`` is the share of its true links that an audited point has, on average; 1 if none has any.
+    ``recall`` is the share of its true links that an audited point has. It is averaged apart over points with one
+    link, with several, and crowded ones, and the lowest average counts. It is None if no audited point has a link.
     """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def embedding_duplicates(
@@ -66,14 +74,15 @@ def embedding_duplicates(
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     )
 
-    graph, truth = None, _true_link_counts(points, search, audit_points)
+    least_forests = _least_forests(miss_chance(points, search), target_recall, max_forests)
+    graph, truth = None, _audit_sample(points, search, audit_points)
     for forest_no in range(max_forests):
         graph = grow_graph(points, search, graph, forest_no)
+        if forest_no + 1 < least_forests:
+            continue
         linked = _linked_points(points, graph, search.threshold, tile_points)
-        audited = linked.frame.join(F.broadcast(truth.frame), "id")
-        (found,) = audited.agg(F.sum(F.least(F.col("n_points") / F.col("n_true"), F.lit(1.0)))).first()
-        recall = (found or 0.0) / truth.rows if truth.rows else 1.0
-        if recall >= target_recall:
+        recall = _audited_recall(linked, truth, search)
+        if recall is None or recall >= target_recall:
             break
     else:
         logging.getLogger(__name__).warning("the audited recall is still %.3f after %d forests", recall, max_forests)
@@ -192,24 +201,55 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     return anchored.withColumn("is_core", F.arrow_udf(is_close, "boolean")("vector", "anchor")).drop("anchor")
 
 
-def _true_link_counts(points: Staged, search: Search, audit_points: int) -> Staged:
-    """``(id, n_true)`` for those of a sample of points that have links, by comparing the sample with all points."""
+def _least_forests(miss: float, target_recall: float, max_forests: int) -> int:
+    """How many forests reach the target for lone pairs, if each misses the share ``miss`` of them."""
+    for forests in range(1, max_forests + 1):
+        if 1 - miss**forests >= target_recall:
+            return forests
+    logging.getLogger(__name__).warning("%d forests may miss %.3f of the lone pairs", max_forests, miss**max_forests)
+    return max_forests
+
+
+def _audited_recall(linked: Staged, truth: Staged, search: Search) -> float | None:
+    """The recall of the kind of point that fares worst. Groups are easy to find, and must not hide lost pairs."""
+    audited = truth.frame.join(linked.frame.join(join_side(truth), "id", "left_semi"), "id", "left")
+    kinds = audited.groupBy(F.col("n_true") > 1, F.col("n_true") >= search.max_neighbours)
+    recalls = kinds.agg(F.expr("avg(least(coalesce(n_points, 0) / n_true, 1D)) AS recall"))
+    return recalls.agg(F.min("recall")).first()[0]
+
+
+def _audit_sample(points: Staged, search: Search, audit_points: int) -> Staged:
+    """``(id, n_true)`` for the linked points of a sample. It starts at about ``audit_points`` and grows in steps."""
     vectors = points.frame.select("id", "block", "vector")
-    sample = vectors.orderBy(F.xxhash64(F.lit(search.seed), "id")).limit(audit_points).toArrow()
+    lot = F.pmod(F.xxhash64(F.lit(search.seed), "id"), F.lit(max(points.rows, 1)))
+    most = math.ceil(points.rows * _AUDIT_SHARE)
+    fitting = _AUDIT_BYTES_AT_ONCE * points.rows // max(points.bytes, 1)
+    truth, start, end = None, 0, audit_points
+    while True:
+        counts = _true_link_counts(vectors, vectors.where(lot.between(start, end - 1)).toArrow(), search.threshold)
+        truth = stage(counts.union(truth.frame) if truth else counts)
+        if end >= most or truth.frame.where("n_true = 1").count() >= _AUDIT_LONE_POINTS:
+            return truth
+        start, end = end, min(end + max(min(end, fitting), 1), most)
+
+
+def _true_link_counts(vectors: DataFrame, sample: pa.Table, threshold: float) -> DataFrame:
+    """``(id, n_true)`` for those of a sample of points that have links, by comparing the sample with all points."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_true = np.zeros(len(sample), np.int64)
         for batch in batches:
             blocks = pc.unique(batch["block"])
             for block in blocks.filter(pc.is_in(blocks, sample["block"])):
-                asks = pc.equal(sample["block"], block).to_numpy()
+                places = np.flatnonzero(pc.equal(sample["block"], block).to_numpy())
                 others = batch.filter(pc.equal(batch["block"], block))
-                for start in range(0, len(others), TILE_POINTS):
-                    is_link = _link_matrix(sample.filter(asks), others.slice(start, TILE_POINTS), search.threshold)
-                    n_true[asks] += is_link.sum(axis=1)
+                for asks in np.array_split(places, math.ceil(len(places) / TILE_POINTS)):
+                    asking = sample.take(asks)
+                    for start in range(0, len(others), TILE_POINTS):
+                        n_true[asks] += _link_matrix(asking, others.slice(start, TILE_POINTS), threshold).sum(axis=1)
         yield pa.record_batch({"id": sample["id"].to_numpy()[n_true > 0], "n_true": n_true[n_true > 0]})
 
-    return stage(vectors.mapInArrow(count, "id long, n_true long").groupBy("id").agg(F.sum("n_true").alias("n_true")))
+    return vectors.mapInArrow(count, "id long, n_true long").groupBy("id").agg(F.sum("n_true").alias("n_true"))
 
 
 def _link_matrix(left: pa.Table, right: pa.Table | pa.RecordBatch, threshold: float) -> np.ndarray:

@@ -51,7 +51,7 @@ def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 16) -> D
 def dedup_embeddings(spark: SparkSession, data_dir: str, threshold: float = 0.98) -> DataFrame:
     """Group the nearly equal embeddings of each label, and keep one of each group."""
     found = embedding_duplicates(read_table(spark, data_dir, "embeddings"), Search(threshold), within="label")
-    return found.rows.withColumn("audited_recall", F.lit(found.recall))
+    return found.rows.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def dedup_exact(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:

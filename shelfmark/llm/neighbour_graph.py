@@ -82,6 +82,25 @@ def grow_graph(points: Staged, search: Search, earlier: Graph | None = None, for
     return graph
 
 
+def miss_chance(points: Staged, search: Search) -> float:
+    """About how often one forest never compares a pair right at the threshold, in the largest block.
+
+    A random plane parts two vectors with a chance of their angle over pi. If vectors are spread evenly, each plane
+    halves a run, and the cut into even runs costs up to one plane more. A pair must pass a trunk and one of its trees.
+    """
+    (largest,) = points.frame.groupBy("block").count().agg(F.max("count")).first()
+    same_side = 1 - math.acos(search.threshold) / math.pi
+
+    def stays_together(size: int, part: int) -> float:
+        return same_side ** (math.log2(size / part) + 1) if size > part else 1.0
+
+    block_size, branch_size, trunks = largest or 0, _branch_size(points, search), min(search.trunks, search.trees)
+    in_branch = stays_together(block_size, branch_size)
+    in_leaf = stays_together(min(block_size, branch_size), search.leaf_size)
+    trees_per_trunk = (len(range(trunk, search.trees, trunks)) for trunk in range(trunks))
+    return math.prod(1 - in_branch * (1 - (1 - in_leaf) ** trees) for trees in trees_per_trunk)
+
+
 def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Non-zero vectors of one length as the rows of a matrix, in double precision and of length 1."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -117,15 +136,18 @@ def _forest_candidates(points: Staged, search: Search, forest_no: int) -> DataFr
     coded = checkpoint(points.frame.select("id", "block", F.posexplode(codes).alias("trunk", "code")))
     by_code = ["code", F.xxhash64("id", "trunk", F.lit(forest_no)), "id"]
     ordered = number_within(coded, ["trunk", "block"], by_code, "place")
-    fitting = _BRANCH_BYTES * points.rows // max(points.bytes, 1)
-    branch_size = max(min(search.branch_leaves * search.leaf_size, fitting), search.leaf_size)
-    branches = ordered.selectExpr("id", "trunk", f"(place - 1) div {branch_size} AS branch")
+    branches = ordered.selectExpr("id", "trunk", f"(place - 1) div {_branch_size(points, search)} AS branch")
 
     keys = ["branch", "trunk", "block"]
     members = branches.join(points.frame.select("id", "block", "vector"), "id")
     return members.repartition(task_count(members.sparkSession), *keys).groupBy(*keys).applyInArrow(compare, _EDGE)
 
 
+def _branch_size(points: Staged, search: Search) -> int:
+    fitting = _BRANCH_BYTES * points.rows // max(points.bytes, 1)
+    return max(min(search.branch_leaves * search.leaf_size, fitting), search.leaf_size)
+
+
 def _side_codes(vectors: pa.Array, seed: list[int], count: int) -> np.ndarray:
     """For each vector ``count`` numbers, whose bits tell the sides of random planes that it lies on."""
     lengths = vectors.value_lengths().to_numpy()

@@ -80,6 +80,41 @@ def test_lone_pairs_are_found_although_their_block_is_cut_into_many_branches(spa
     assert recall(found, vectors) >= 0.95
 
 
+def lone_pairs(pairs: int, others: int) -> np.ndarray:
+    """Pairs with a cosine of 0.981, followed by vectors that are close to nothing."""
+    chance = np.random.default_rng(3)
+    planes = np.linalg.qr(chance.normal(size=(pairs, 48, 2)))[0]
+    return np.vstack([planes[:, :, 0], planes @ [0.981, (1 - 0.981**2) ** 0.5], chance.normal(size=(others, 48))])
+
+
+def test_a_large_block_gets_more_forests_however_little_the_audit_sees(spark):
+    vectors = lone_pairs(60, 2500)
+    found = embedding_duplicates(table(spark, vectors), Search(leaf_size=8, branch_leaves=2), audit_points=1)
+    assert recall(found, vectors) >= 0.98
+
+
+@pytest.mark.parametrize("group_size", [5, 100], ids=["uncrowded", "crowded"])
+def test_groups_do_not_hide_lost_pairs_from_the_audit(spark, group_size):
+    groups = 1 + 0.01 * np.random.default_rng(4).normal(size=(500, 48))
+    vectors, labels = np.vstack([lone_pairs(50, 900), groups]), np.r_[[-1] * 1000, np.arange(500) // group_size]
+    search = Search(max_neighbours=8, trees=1, leaf_size=16, max_rounds=0)
+    found = embedding_duplicates(table(spark, vectors, labels), search, within="label", max_forests=1)
+    share_of_pairs = found.rows.where("vec_id < 100 AND n_links = 1").count() / 100
+    assert found.recall <= share_of_pairs < 0.9
+
+
+def test_the_audit_grows_while_it_has_few_linked_points(spark):
+    vectors = lone_pairs(1000, 1000)
+    found = embedding_duplicates(table(spark, vectors), Search(trees=1, leaf_size=16), audit_points=2, max_forests=1)
+    assert found.recall not in (0, 0.5, 1) and found.recall == pytest.approx(recall(found, vectors), abs=0.15)
+
+
+@pytest.mark.parametrize("size", [0, 50])
+def test_an_audit_without_links_claims_no_recall(spark, size):
+    found = embedding_duplicates(table(spark, lone_pairs(0, size)))
+    assert found.recall is None and found.rows.where("kept").count() == size
+
+
 def test_awkward_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0], [float("-inf"), 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]
