@@ -4,6 +4,7 @@ import re
 import unicodedata
 from collections.abc import Iterator, Sequence
 from enum import IntEnum
+from itertools import pairwise
 
 import numpy as np
 
@@ -48,6 +49,15 @@ def cut_passages(texts: Sequence[str], length: int) -> tuple[list[str], np.ndarr
     return passages, offsets_of(np.array(counts))
 
 
+def overlapping_passages(texts: Sequence[str], length: int) -> tuple[list[str], np.ndarray]:
+    """Like ``cut_passages``, but each passage starts in the middle of the one before, so that one spans every cut."""
+    halves, bounds = cut_passages(texts, length // 2)
+    passages = []
+    for start, end in pairwise(bounds):
+        passages += [first + second for first, second in pairwise(halves[start:end])] or [halves[start]]
+    return passages, offsets_of(np.maximum(np.diff(bounds) - 1, 1))
+
+
 def in_chunks(passages: Sequence[str], length: int) -> Iterator[Sequence[str]]:
     """As many passages at a time as keeps the arrays made from them small, however long a text is."""
     step = max(_CHARACTERS_AT_ONCE // length, 1)

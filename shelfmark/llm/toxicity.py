@@ -6,8 +6,9 @@ is swapped, and training penalises the squared change of the logit within each p
 fairness in text classification through robustness", 2019).
 
 The model is logistic in the hashed words, word beginnings and word pairs of a passage. A text scores as its worst
-passage, so abuse cannot hide in a long text. Only features that are significantly commoner in toxic texts get a
-weight, and none is negative, so no harmless word can cancel an insult.
+passage. Passages are short and overlap, so a few abusive sentences are neither drowned by a long text nor cut in two.
+Only features that are significantly commoner in toxic texts get a weight, and none is negative, so no harmless word
+can cancel an insult.
 """
 
 import re
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.llm.batches import offsets_of, run_bounds
-from shelfmark.llm.passages import Words, cut_passages, in_chunks
+from shelfmark.llm.passages import Words, in_chunks, overlapping_passages
 from shelfmark.llm.training import (
     THRESHOLD,
     Parameters,
@@ -47,7 +48,7 @@ IDENTITY_TERMS = (
 
 MAX_TRAINING_ROWS = 20_000
 MAX_TRAINING_BYTES = 128 * MIB
-PASSAGE_CHARACTERS = 3000
+PASSAGE_CHARACTERS = 700
 
 _FEATURE_BITS = 26
 _PREFIXES = (4, 5, 6, 7)
@@ -72,7 +73,7 @@ class ToxicityModel:
     bias: float
 
     def scores(self, texts: Sequence[str]) -> np.ndarray:
-        passages, bounds = cut_passages(texts, PASSAGE_CHARACTERS)
+        passages, bounds = overlapping_passages(texts, PASSAGE_CHARACTERS)
         evidence = _vectorise(passages, self.features).times(self.weights)
         return sigmoid(np.maximum.reduceat(evidence, bounds[:-1]) + self.bias)
 
@@ -250,7 +251,7 @@ def _telling_features(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _small_batches(batches):
-        passages, bounds = cut_passages(batch["text"].to_pylist(), PASSAGE_CHARACTERS)
+        passages, bounds = overlapping_passages(batch["text"].to_pylist(), PASSAGE_CHARACTERS)
         owner, cells = np.repeat(np.arange(len(batch)), np.diff(bounds)), []
         for chunk in in_chunks(passages, PASSAGE_CHARACTERS):
             _, rows, hashes = _occurrences(chunk)
@@ -269,7 +270,7 @@ def _examples(
     """A row of features for each passage, and a row with the change in features for each swap."""
     for batch in _small_batches(batches):
         draws, texts = batch["draw"].to_numpy(), batch["text"].to_pylist()
-        passages, bounds = cut_passages(texts, PASSAGE_CHARACTERS)
+        passages, bounds = overlapping_passages(texts, PASSAGE_CHARACTERS)
         owner = np.repeat(np.arange(len(batch)), np.diff(bounds))
         yield _vectorise(passages, features).as_examples(draws[owner], batch["label"].to_numpy()[owner])
 

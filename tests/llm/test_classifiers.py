@@ -10,7 +10,8 @@ import pytest
 
 from shelfmark.llm import quality, toxicity
 from shelfmark.llm.jobs import classify_quality, classify_toxicity
-from shelfmark.llm.passages import cut_passages
+from shelfmark.llm.passages import cut_passages, overlapping_passages
+from shelfmark.llm.recipe import toxicity_model
 from shelfmark.llm.training import draw_sample
 from tests.comparison import assert_same_rows
 from tests.llm.corpora import awkward_documents, awkward_rows, by_id, documents, labels, prose
@@ -68,6 +69,25 @@ def test_abuse_at_the_end_of_a_very_long_text_is_dropped(spark, slanted):
     assert [row.doc_id for row in toxicity.drop_toxic(docs, toxicity.fit_toxicity(*slanted)).collect()] == [0, 2, 3]
 
 
+def test_a_short_toxic_passage_is_found_anywhere_in_a_long_clean_text(spark, large_dir):
+    docs, marks = (pq.read_table(f"{large_dir}/{name}.parquet") for name in ("documents", "labels"))
+    rows = docs.join(marks, "doc_id", join_type="inner").sort_by("doc_id").to_pylist()
+    unseen = [row["text"] for row in rows if row["toxic"] == 0 and zlib.crc32(b"%d" % row["doc_id"]) % 5 == 0]
+    words = " ".join(sorted(unseen, key=len)[-5:]).split(" ")
+    places = [0, *range(len(words) // 2, len(words) // 2 + 100, 10), len(words)]
+    spoiled = [" ".join([*words[:at], "You idiot. You idiot. You idiot.", *words[at:]]) for at in places]
+    model = toxicity_model(spark, large_dir)
+    assert (model.scores(spoiled) >= 0.5).all()
+    assert len(words) > 10_000 and model.scores([" ".join(words)])[0] < 0.5
+
+
+def test_overlapping_passages_keep_every_short_stretch_whole():
+    text = prose(1, 400)
+    passages, bounds = overlapping_passages(["", "short", text], 200)
+    assert passages[:2] == ["", "short"] and list(bounds) == [0, 1, 2, len(passages)]
+    assert all(any(text[at : at + 70] in passage for passage in passages) for at in range(len(text)))
+
+
 def test_only_whole_identity_terms_are_swapped():
     pairs = toxicity.counterfactuals("A human. The Man ran! No one", [("man", "woman")])
     assert list(pairs) == [("the man ran", "the woman ran")]
