@@ -13,7 +13,7 @@ from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import number_within, running_total, stack
 from shelfmark.settings import WHOLE_FILE_BYTES
 from shelfmark.sources.deliveries import header_names, rejection, split_deliveries
-from shelfmark.sources.staging import checkpoint, stage
+from shelfmark.sources.staging import Staged, checkpoint, stage
 from shelfmark.sources.tables import FILES_PER_BATCH, escape_glob, file_stream, literal_table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -73,15 +73,16 @@ def _records(spark: SparkSession, paths: str | list[str], feed: str | None = Non
     return stack([split_deliveries(small), _join_lines(checkpoint(_named(lines, feed).withColumn("place", place)))])
 
 
-def _join_lines(lines: DataFrame) -> DataFrame:
-    """Records from the lines of files that are too large for one task.
+def join_records(lines: DataFrame, file_column: str) -> tuple[Staged, DataFrame]:
+    """From lines ``(file_name, place, value)``, the files and the ``(file_name, record_no, text)`` of the sound ones.
 
+    The files have ``file_name``, ``well_quoted`` and ``file_column``, in which all lines of a file must agree.
     A line continues a record exactly if an odd number of quotes comes before it in its file.
     """
     counted = lines.withColumn("quotes", F.expr("length(value) - length(replace(value, '\"', ''))"))
     marked = running_total(counted, ["file_name"], "place", "quotes", "so_far").selectExpr(
         "file_name",
-        "feed",
+        file_column,
         "place",
         "quotes",
         "IF((so_far - quotes) % 2 = 1, '\"', '') AS reopening",
@@ -93,11 +94,17 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
     all_lines_sound = F.every(csv_text.is_well_quoted(F.concat("reopening", "line", "closing")))
     well_quoted = all_lines_sound & (F.sum("quotes") % 2 == 0)
-    files = stage(marked.groupBy("file_name", "feed").agg(well_quoted.alias("well_quoted")))
-    sound = lookup(numbered.drop("feed"), files, ["file_name"], spread_by=["place"]).where("well_quoted")
+    files = stage(marked.groupBy("file_name", file_column).agg(well_quoted.alias("well_quoted")))
+    sound = lookup(numbered.drop(file_column), files, ["file_name"], spread_by=["place"]).where("well_quoted")
     records = sound.groupBy("file_name", F.expr("number - 1 AS record_no")).agg(
         F.array_join(F.expr("sort_array(collect_list(struct(place, line))).line"), "\n").alias("text")
     )
+    return files, records
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Records from the lines of files that are too large for one task."""
+    files, records = join_records(lines, "feed")
     heads = stage(
         files.frame.join(records.where("record_no = 0"), "file_name", "left")
         .withColumn("header", header_names(F.col("text")))

@@ -1,5 +1,6 @@
 """Catalogs as plain CSV: a header, but neither ids nor a schema. Order is file name, then position in the file."""
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -8,9 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import csv_text
 from shelfmark.functions.columns import quoted
+from shelfmark.operators.joins import lookup
 from shelfmark.operators.ordering import number_rows
+from shelfmark.settings import MIB, WHOLE_FILE_BYTES
 from shelfmark.sources.catalog_csv import read_catalog_csv
+from shelfmark.sources.delivery_folder import join_records
 from shelfmark.sources.schemas import DERIVED_COLUMNS, TABLES
+from shelfmark.sources.staging import checkpoint, stage
 from shelfmark.sources.tables import escape_glob
 
 _KNOWN = TABLES["books"] | DERIVED_COLUMNS
@@ -22,9 +27,15 @@ def read_plain_catalog(spark: SparkSession, path: str) -> DataFrame:
     Catalog columns are recognised in any case and spacing (``Book Name``, ``Price_x``) and typed. A malformed
     number is an error. Other columns stay text under their own names, and a ``row_id`` column is kept.
     """
-    text = read_catalog_csv(spark, escape_glob(str(path)))
-    place = F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id()).alias("_place")
-    catalog = text.select(*map(_typed, text.columns), place)
+    pattern = escape_glob(str(path))
+    text = read_catalog_csv(spark, pattern)
+    records = text.withColumn("_place", F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id()))
+    if not spark.read.format("binaryFile").load(pattern).where(f"length > {WHOLE_FILE_BYTES.of(spark)}").isEmpty():
+        if (split := _read_in_pieces(spark, pattern, text.columns)) is None:
+            logging.getLogger(__name__).warning("%s is irregular CSV, so one task reads each file whole", path)
+        else:
+            records = split
+    catalog = records.select(*map(_typed, text.columns), "_place")
     return (catalog if "row_id" in catalog.columns else number_rows(catalog, ["_place"], "row_id").frame).drop("_place")
 
 
@@ -33,6 +44,36 @@ def in_file_order(catalog: DataFrame, ids: Sequence[str] = ("row_id",)) -> DataF
     return catalog.repartitionByRange(*ids).sortWithinPartitions(*ids).drop(*ids)
 
 
+def _read_in_pieces(spark: SparkSession, pattern: str, headers: list[str]) -> DataFrame | None:
+    """The records as text with their ``_place``, read by many tasks per file.
+
+    None if the files need Spark's own parser: for stray quotes, lines that end in a lone CR, or differing headers.
+    """
+    short_lines = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", MIB)
+    first = short_lines.text(pattern, lineSep="\n").first()
+    if first is None or "\r" in first.value[:-1]:
+        return None
+    place = "struct(_metadata.file_block_start AS block, monotonically_increasing_id() AS serial) AS place"
+    lines = spark.read.text(pattern, lineSep="\n")
+    lines = checkpoint(lines.selectExpr("_metadata.file_path AS file_name", place, "value"))
+    ends = lines.where("place.block = 0").groupBy("file_name")
+    ends = stage(ends.agg(F.min_by(F.col("value").endswith("\r"), "place.serial").alias("is_crlf")))
+    files, records = join_records(lookup(lines, ends, ["file_name"], spread_by=["place"]), "is_crlf")
+    if not files.frame.where("NOT well_quoted").isEmpty():
+        return None
+
+    # Like Spark's parser, read a file's own line end as LF within quotes too.
+    fields = csv_text.split_fields(F.expr(r"IF(is_crlf, replace(text, '\r\n', '\n'), text)")).alias("fields")
+    records = lookup(records, files, ["file_name"], spread_by=["record_no"])
+    records = checkpoint(records.select(F.struct("file_name", "record_no").alias("_place"), fields))
+    if not records.where("_place.record_no = 0").where(F.col("fields") != F.lit(headers)).isEmpty():
+        return None
+    if malformed := records.where(F.size("fields") != len(headers)).select("_place.*").first():
+        raise ValueError(f"record {malformed.record_no} of {malformed.file_name} does not have {len(headers)} fields")
+    columns = (csv_text.null_if_missing(F.col("fields")[at]).alias(header) for at, header in enumerate(headers))
+    return records.where("_place.record_no > 0").select(*columns, "_place")
+
+
 def _typed(header: str) -> Column:
     name, field = re.sub(r"\W+", "_", header.strip().lower()), F.col(quoted(header))
     if name not in _KNOWN:

@@ -7,6 +7,7 @@ import pytest
 
 from shelfmark.functions.csv_text import MISSING_MARKERS
 from shelfmark.plans import files
+from shelfmark.settings import WHOLE_FILE_BYTES
 from shelfmark.sources.plain_csv import read_plain_catalog
 from shelfmark.sources.schemas import FEED_COLUMNS, FEED_HEADERS
 from shelfmark.sources.store import Store
@@ -68,3 +69,35 @@ def test_a_malformed_number_in_a_catalog_is_an_error(spark, tmp_path):
     (tmp_path / "catalog.csv").write_text("Book Name,Rating\nT,good\n")
     with pytest.raises(Exception, match="Rating is not a number: good"):
         read_plain_catalog(spark, tmp_path / "catalog.csv").collect()
+
+
+@pytest.fixture(scope="module")
+def splitting(spark):
+    session = spark.newSession()
+    session.conf.set(WHOLE_FILE_BYTES.key, "0")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_a_large_catalog_is_read_by_many_tasks_with_the_same_result(spark, splitting, tmp_path, line_end):
+    texts = ['a "b", c', "x\n\ny", "x\r\ny", "x\ry", " é\\ ", "", "NA", '"', "line\n" * 300] * 2
+    path, ids = tmp_path / "catalog.csv", "row_id" if line_end == "\n" else "Shelf"
+    with open(path, "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([[ids, "Description"], [], *enumerate(texts)])
+    catalog = read_plain_catalog(splitting, path)
+    assert catalog.selectExpr("spark_partition_id()").distinct().count() > 1
+    assert_same_rows(catalog, read_plain_catalog(spark, path))
+
+
+@pytest.mark.parametrize("text", ['Book Name\n12" one\n7" two\n', 'Book Name\r12" one\r7" two\r'], ids=["quotes", "cr"])
+def test_a_large_catalog_in_irregular_csv_keeps_its_rows(splitting, tmp_path, text):
+    (tmp_path / "catalog.csv").write_bytes(text.encode())
+    assert_same_rows(read_plain_catalog(splitting, tmp_path / "catalog.csv"), [(0, '12" one'), (1, '7" two')])
+
+
+def test_a_large_catalog_with_a_short_record_is_an_error(splitting, tmp_path):
+    (tmp_path / "catalog.csv").write_text("Book Name,Rating\nT,4\nU\n")
+    with pytest.raises(ValueError, match="record 2 of .* does not have 2 fields"):
+        read_plain_catalog(splitting, tmp_path / "catalog.csv")
