@@ -78,6 +78,20 @@ def test_random_keys_of_no_known_shape_are_found(spark, alphabet, length):
     assert sum((2, 2 + length) in {span[1:] for span in spans} for spans in found_in(spark, texts)) >= 294
 
 
+@pytest.mark.parametrize("length", [20, 21, 22, 23, 24])
+def test_short_mixed_case_keys_are_found(spark, length):
+    chance = random.Random(7)
+    keys = ["".join(chance.choices(string.ascii_letters + string.digits + "+/", k=length)) for _ in range(300)]
+    assert sum(("entropy_base64", 0, length) in spans for spans in found_in(spark, keys)) >= 288
+
+
+def test_a_placeholder_spares_only_its_own_segment(spark):
+    key = "q8Lr2VxT0bNw5KcY7mHd3JfP"
+    texts = [f"com/example/hooks/{key}", f"{key}_dummy", f"id12345678-myExample-{key}", f"com/hooks/{key}EXAMPLE/a"]
+    spans = [[("entropy_base64", 12, 42)], [("entropy_base64", 0, 24)], [("entropy_base64", 21, 45)], []]
+    assert found_in(spark, texts) == spans
+
+
 def test_a_key_is_found_inside_a_long_dull_string(spark):
     (spans,) = found_in(spark, ["z" * 3000 + "q8Lr2VxT0bNw5KcY7mHd3JfP" + "z" * 3000])
     assert ("entropy_base64", 0, 6024) in spans
