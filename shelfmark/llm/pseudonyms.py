@@ -13,7 +13,7 @@ import re
 import string
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 import pyarrow as pa
@@ -60,6 +60,7 @@ _SSN_AREAS = (*range(1, 666), *range(667, 900))
 _COUNTRY_CODE = r"7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 
 _ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+_REMEMBERED_VALUES = 50_000
 
 
 def pseudonymise(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(SHAPES), text: str = "text") -> DataFrame:
@@ -79,14 +80,16 @@ def reidentify(docs: DataFrame, key: bytes, kinds: Sequence[str] = tuple(SHAPES)
 def _rewrite_column(docs: DataFrame, rewriter: "Rewriter", text: str) -> DataFrame:
     def rewritten(texts: pa.Array) -> pa.Array:
         is_suspect = pc.match_substring_regex(texts, "[0-9@]").fill_null(False)
-        results = [rewriter.rewrite(suspect) for suspect in texts.filter(is_suspect).to_pylist()]
-        new_texts = pc.replace_with_mask(texts, is_suspect, pa.array([new for new, _ in results], texts.type))
-        found = (spans for _, spans in results)
-        spans = pa.array([next(found) if suspect else [] for suspect in is_suspect.to_pylist()], pa.list_(_SPAN))
+        results = map(rewriter.rewrite, texts.filter(is_suspect).to_pylist())
+        outcomes = [next(results) if suspect else (None, []) for suspect in is_suspect.to_pylist()]
+        # Only the texts that have changed travel back.
+        new_texts = pa.array([new if spans else None for new, spans in outcomes], texts.type)
+        spans = pa.array([spans for _, spans in outcomes], pa.list_(_SPAN))
         return pa.StructArray.from_arrays([new_texts, spans], ["text", "spans"])
 
-    result = map_slices(F.make_valid_utf8(quoted(text)), lambda: rewritten, _RESULT)
-    return docs.withColumns({text: result["text"], "pii_spans": result["spans"]})
+    original = F.make_valid_utf8(quoted(text))
+    result = map_slices(original, lambda: rewritten, _RESULT)
+    return docs.withColumns({text: F.coalesce(result["text"], original), "pii_spans": result["spans"]})
 
 
 @dataclass(frozen=True)
@@ -96,6 +99,7 @@ class Rewriter:
     cipher: Feistel
     kinds: tuple[str, ...] = tuple(SHAPES)
     step: int = 1
+    _recent: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         if not self.cipher.key or not self.kinds or not set(self.kinds) <= set(SHAPES):
@@ -108,12 +112,20 @@ class Rewriter:
             while match := shapes.search(text, max(start, done), end):
                 # A rejected match may overlap a valid one, so the search goes on right after its start.
                 start = match.start() + 1
-                if pseudonym := getattr(self, match.lastgroup)(match[0]):
+                if pseudonym := self._pseudonym(match.lastgroup, match[0]):
                     pieces += [text[done : match.start()], pseudonym]
                     done = match.start() + len(pseudonym)
                     spans.append((match.lastgroup, match.start(), done))
         return "".join([*pieces, text[done:]]), spans
 
+    def _pseudonym(self, kind: str, value: str) -> str | None:
+        """The cipher costs far more than the search, so recent values are remembered."""
+        if (kind, value) not in self._recent:
+            if len(self._recent) >= _REMEMBERED_VALUES:
+                self._recent.clear()
+            self._recent[kind, value] = getattr(self, kind)(value)
+        return self._recent[kind, value]
+
     def card(self, value: str) -> str | None:
         digits = _digits(value)
         if _luhn_digit(digits[:-1]) != digits[-1]:
@@ -209,12 +221,12 @@ def _read_date(value: str) -> tuple[date, tuple[str, ...], list[int]] | None:
 def _write_date(day: date, order: Sequence[str], layout: str) -> str:
     numbers = (getattr(day, name) for name in order)
 
-    def field(old: re.Match) -> str:
+    def written(old: re.Match) -> str:
         if old[0].isdigit():
             return str(next(numbers)).zfill(len(old[0]))
         return _MONTHS[next(numbers) - 1][: 3 if len(old[0]) == 3 else None]
 
-    return re.sub(r"\w+", field, layout)
+    return re.sub(r"\w+", written, layout)
 
 
 def _digits(value: str) -> str:

@@ -106,3 +106,10 @@ def test_the_key_holder_gets_the_texts_back(spark):
 def test_awkward_rows_pass_unchanged(spark):
     rows = pseudonymise(awkward_documents(spark), KEY).collect()
     assert [row[:5] for row in rows] == awkward_rows() and not any(row.pii_spans for row in rows)
+
+
+def test_a_value_that_comes_again_is_not_enciphered_again(monkeypatch):
+    expected, calls, shift = pseudonym("192.0.2.17, ") * 500, [], Feistel.shift
+    monkeypatch.setattr(Feistel, "shift", lambda *arguments: calls.append(arguments) or shift(*arguments))
+    assert Rewriter(Feistel(KEY)).rewrite("192.0.2.17, " * 500)[0] == expected
+    assert len(calls) == 1
