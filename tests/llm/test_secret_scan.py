@@ -23,7 +23,7 @@ KNOWN_SHAPES = [
 
 def known_spans(text: str) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in KNOWN_SHAPES
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -108,9 +108,14 @@ def test_the_allow_list_spares_look_alikes_but_no_known_shape(spark):
     ]
     assert all(found_in(spark, harmless, allow=()))
     assert not any(found_in(spark, [*harmless, prose(1, 3000), "a_" * 50_000]))
-    assert found_in(spark, ["password=changeme"]) == [[("assign", 9, 17)]]
+    assert found_in(spark, ["password=changeme"]) == [[("assign", 0, 17)]]
 
 
 def test_awkward_rows_have_no_secrets(spark):
     rows = scan_secrets(awkward_documents(spark)).select("secrets", "size").collect()
     assert rows and all(row == ([], "size") for row in rows)
+
+
+def test_an_assignment_spans_its_name_and_value_but_only_the_value_must_be_long(spark):
+    texts = ['😀 Token = "' + "f" * 24 + '"', "password: abcde", "password: abcdef"]
+    assert found_in(spark, texts, classes=()) == [[("assign", 2, 35), ("hex", 11, 35)], [], [("assign", 0, 16)]]
