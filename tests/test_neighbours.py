@@ -4,11 +4,14 @@ from itertools import groupby
 import numpy as np
 import pytest
 
+from shelfmark.operators import neighbours
 from shelfmark.plans import text
+from shelfmark.plans.inputs import Inputs
 from shelfmark.settings import BLOCK_BYTES
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.dense import DenseBooks
+from tests.traffic import shuffled_bytes
 
 
 @pytest.fixture
@@ -75,3 +78,18 @@ def test_books_without_any_terms_list_each_other_in_table_order(either_spark, tm
     expected = [(seed, rank, rank, 0.0) for seed in range(3) for rank in (1, 2)]
     assert_same_rows(text.similar_books(either_spark, data_dir), expected)
     assert text.approx_similar_books(either_spark, data_dir).isEmpty()
+
+
+def vectors_in_small_blocks(spark, data_dir: str):
+    session = spark.newSession()
+    session.conf.set(BLOCK_BYTES.key, "150000")
+    session.conf.set("spark.sql.shuffle.partitions", "17")
+    return Inputs(session, data_dir).vectors
+
+
+def test_the_nearest_books_are_found_without_a_copy_of_each_block_per_tile(spark, common_words_dir):
+    vectors, found = vectors_in_small_blocks(spark, common_words_dir), []
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(neighbours.nearest_books(vectors.table, vectors))))
+    whole = Inputs(spark, common_words_dir).vectors
+    assert_same_rows(neighbours.nearest_books(whole.table, whole), found)
+    assert moved < 8 * vectors.table.bytes
