@@ -93,3 +93,10 @@ def test_the_nearest_books_are_found_without_a_copy_of_each_block_per_tile(spark
     whole = Inputs(spark, common_words_dir).vectors
     assert_same_rows(neighbours.nearest_books(whole.table, whole), found)
     assert moved < 8 * vectors.table.bytes
+
+
+def test_the_lists_of_all_books_shuffle_a_few_times_the_vectors(spark, common_words_dir):
+    vectors, found = vectors_in_small_blocks(spark, common_words_dir), []
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(neighbours.similar_books(vectors))))
+    assert_same_rows(neighbours.similar_books(Inputs(spark, common_words_dir).vectors), found)
+    assert moved < 12 * vectors.table.bytes
