@@ -100,3 +100,12 @@ def test_the_lists_of_all_books_shuffle_a_few_times_the_vectors(spark, common_wo
     moved = shuffled_bytes(spark, lambda: found.extend(rows_of(neighbours.similar_books(vectors))))
     assert_same_rows(neighbours.similar_books(Inputs(spark, common_words_dir).vectors), found)
     assert moved < 12 * vectors.table.bytes
+
+
+def test_pairs_that_prove_weak_are_never_shuffled(spark, common_words_dir):
+    vectors, dense, found = vectors_in_small_blocks(spark, common_words_dir), DenseBooks(common_words_dir), []
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(neighbours.similar_pairs(vectors))))
+    cosines = dense.matrix @ dense.matrix.T
+    pairs = np.argwhere(np.triu(cosines.round(9) >= 0.8, 1))
+    assert_same_rows(found, [(dense.ids[a], dense.ids[b], cosines[a, b]) for a, b in pairs])
+    assert len(found) == 1500 and moved < vectors.table.bytes
