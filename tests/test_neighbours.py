@@ -7,7 +7,7 @@ import pytest
 from shelfmark.operators import neighbours
 from shelfmark.plans import text
 from shelfmark.plans.inputs import Inputs
-from shelfmark.settings import BLOCK_BYTES
+from shelfmark.settings import BLOCK_BYTES, BROADCAST_TABLE_BYTES
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.dense import DenseBooks
@@ -109,3 +109,19 @@ def test_pairs_that_prove_weak_are_never_shuffled(spark, common_words_dir):
     pairs = np.argwhere(np.triu(cosines.round(9) >= 0.8, 1))
     assert_same_rows(found, [(dense.ids[a], dense.ids[b], cosines[a, b]) for a, b in pairs])
     assert len(found) == 1500 and moved < vectors.table.bytes
+
+
+def test_approximate_lists_shuffle_neither_a_vector_per_pair_nor_champions_per_term(spark, common_words_dir):
+    vectors, found = vectors_in_small_blocks(spark, common_words_dir), []
+    vectors.frame.sparkSession.conf.set(BROADCAST_TABLE_BYTES.key, "10000")
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(neighbours.approx_similar_books(vectors))))
+    assert_same_rows(neighbours.approx_similar_books(Inputs(spark, common_words_dir).vectors), found)
+    assert moved < 25 * vectors.table.bytes
+
+
+def test_given_pairs_are_scored_without_shuffling_a_vector_for_each(spark, common_words_dir):
+    vectors = vectors_in_small_blocks(spark, common_words_dir)
+    partners = "explode(transform(sequence(1, 22), step -> (row_id + 131 * step) % 3000)) AS row_id"
+    pairs = vectors.frame.selectExpr("row_id AS seed_row_id", partners)
+    moved = shuffled_bytes(spark, lambda: rows_of(neighbours._score_pairs(pairs, vectors.table)))
+    assert moved < 3 * vectors.table.bytes
