@@ -1,16 +1,22 @@
 """Predicting a book's rating from its text, by ridge regression on TF-IDF weights.
 
-Every term of the vocabulary has a coefficient. The normal equations are solved by conjugate gradients, with the
-coefficients as a table, so neither the books nor the vocabulary have to fit in one process.
+Every term of the vocabulary has a coefficient. The normal equations are solved by conjugate gradients. The books stay
+where they are, and a step shuffles only each task's sums per term. Coefficients that are too many to broadcast stay
+a table and are joined, so neither the books nor the vocabulary have to fit in one process.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import lookup_in_place
+from shelfmark.operators.kernels.rows import Rows
 from shelfmark.operators.ordering import stack
+from shelfmark.operators.tfidf import Vectors, postings
+from shelfmark.settings import BROADCAST_MODEL_BYTES
 from shelfmark.sources.staging import Staged, checkpoint, stage
 
 PENALTY = 4.0
@@ -36,7 +42,7 @@ class RatingModel:
 
 
 def fit_rating_model(
-    training: DataFrame, weights: DataFrame, penalty: float = PENALTY, tolerance: float = TOLERANCE
+    training: DataFrame, vectors: Vectors, penalty: float = PENALTY, tolerance: float = TOLERANCE
 ) -> RatingModel:
     """Learn from the rated rows of ``training``, until the gradient is down to the ``tolerance`` share.
 
@@ -45,9 +51,9 @@ def fit_rating_model(
     """
     rated = training.where("rating IS NOT NULL").select("row_id", "rating")
     mean, variance = rated.selectExpr("coalesce(avg(rating), 0D)", "var_pop(rating)").first()
-    cells = checkpoint(weights.join(rated, "row_id"))
+    books = checkpoint(vectors.frame.join(rated, "row_id"))
 
-    alone = cells.groupBy("term").agg(
+    alone = postings(books, "rating").groupBy("term_id").agg(
         F.expr("count(*) AS n_books"),
         F.expr("sum(weight * weight) AS squares"),
         F.expr(f"sum(weight * (rating - {mean!r}D)) AS residual"),
@@ -59,23 +65,83 @@ def fit_rating_model(
         .withColumns({"coefficient": F.lit(0.0), "direction": F.expr("residual / diagonal")})
     )
 
+    n_terms = vectors.vocabulary.rows
+    # A task holds two numbers per term, the direction and its sum.
+    if 16 * n_terms <= BROADCAST_MODEL_BYTES.of(books.sparkSession):
+        solved = _by_broadcast(books, state.frame, n_terms, tolerance)
+    else:
+        solved = _by_join(books, state, tolerance)
+    named = solved.join(vectors.vocabulary.frame.select("term_id", "term"), "term_id")
+    return RatingModel(mean, stage(named.select("term", "n_books", "coefficient")))
+
+
+def _by_broadcast(books: DataFrame, terms: DataFrame, n_terms: int, tolerance: float) -> DataFrame:
+    residual, penalty, diagonal = _by_term_id(terms, n_terms, residual=0, penalty=0, diagonal=1)
+    coefficients, direction = np.zeros(n_terms), residual / diagonal
+    first = size = residual @ direction
+    for _ in range(MAX_STEPS):
+        if size <= tolerance**2 * first:
+            break
+        image = _echoes(books, direction) + penalty * direction
+        length = size / (direction @ image)
+        coefficients += length * direction
+        residual -= length * image
+        before, size = size, residual @ (residual / diagonal)
+        direction = residual / diagonal + size / before * direction
+    shared = books.sparkSession.sparkContext.broadcast(coefficients)
+
+    def coefficient(term_ids: pa.Array) -> pa.Array:
+        return pa.array(shared.value[term_ids.to_numpy()])
+
+    return terms.withColumn("coefficient", F.arrow_udf(coefficient, "double")("term_id"))
+
+
+def _echoes(books: DataFrame, direction: np.ndarray) -> np.ndarray:
+    """Per term, the sum of its weights, each times its book's product with ``direction``."""
+    context = books.sparkSession.sparkContext
+    shared = context.broadcast(direction)
+
+    def add_up(batches):
+        sums = np.zeros(len(shared.value))
+        for rows in map(Rows, batches):
+            per_book = rows.totals(rows.weights * shared.value[rows.terms])
+            np.add.at(sums, rows.terms, rows.weights * per_book[rows.owners])
+        used = np.flatnonzero(sums)
+        yield pa.record_batch({"term_id": used, "image": sums[used]})
+
+    parts = books.coalesce(context.defaultParallelism).mapInArrow(add_up, "term_id bigint, image double")
+    (image,) = _by_term_id(parts.groupBy("term_id").agg(F.sum("image").alias("image")), len(direction), image=0)
+    shared.destroy()
+    return image
+
+
+def _by_term_id(terms: DataFrame, n_terms: int, **defaults: float) -> list[np.ndarray]:
+    """The named columns as arrays over the whole vocabulary, with the given values for absent terms."""
+    table = terms.select("term_id", *defaults).toArrow()
+    arrays = [np.full(n_terms, float(default)) for default in defaults.values()]
+    for array, name in zip(arrays, defaults):
+        array[table["term_id"].to_numpy()] = table[name].to_numpy()
+    return arrays
+
+
+def _by_join(books: DataFrame, state: Staged, tolerance: float) -> DataFrame:
     first = size = state.frame.selectExpr("coalesce(sum(residual * residual / diagonal), 0)").first()[0]
     for _ in range(MAX_STEPS):
         if size <= tolerance**2 * first:
             break
-        state, size = _step(cells, state, size)
-    return RatingModel(mean, state.narrowed(lambda terms: terms.select("term", "n_books", "coefficient")))
+        state, size = _step(postings(books), state, size)
+    return state.frame
 
 
 def _step(cells: DataFrame, state: Staged, size: float) -> tuple[Staged, float]:
     """One pass over the books moves the coefficients along ``direction``. ``size`` measures the ``residual``."""
-    directions = state.narrowed(lambda terms: terms.select("term", "n_books", "direction"))
+    directions = state.narrowed(lambda terms: terms.select("term_id", "n_books", "direction"))
     per_book = F.sum(F.expr("weight * direction")).over(Window.partitionBy("row_id"))
-    echoes = lookup_in_place(cells, directions, ["term"], load="n_books").select(
-        "term", (F.col("weight") * per_book).alias("image")
+    echoes = lookup_in_place(cells, directions, ["term_id"], load="n_books").select(
+        "term_id", (F.col("weight") * per_book).alias("image")
     )
-    images = stack([echoes, state.frame.selectExpr("term", "penalty * direction AS image")])
-    mapped = stage(state.frame.join(images.groupBy("term").agg(F.sum("image").alias("image")), "term"))
+    images = stack([echoes, state.frame.selectExpr("term_id", "penalty * direction AS image")])
+    mapped = stage(state.frame.join(images.groupBy("term_id").agg(F.sum("image").alias("image")), "term_id"))
 
     curvature, overlap, image_size = mapped.frame.selectExpr(
         "sum(direction * image)", "sum(residual * image / diagonal)", "sum(image * image / diagonal)"

@@ -43,10 +43,11 @@ def predict_rating_from_text(spark: SparkSession, data_dir: DataDir, out_dir: st
     """Predict test ratings from text; store the ``predictions``, and their ``metrics`` beside the baseline's."""
     inputs = Inputs(spark, data_dir)
     split = evaluation.split_train_test(inputs.books.select("row_id", "rating"))
-    model = fit_rating_model(split.where("side = 'train'"), inputs.shared_weights)
+    model = fit_rating_model(split.where("side = 'train'"), inputs.vectors)
     test = split.where("side = 'test'").drop("side")
+    weights = tfidf.tfidf_weights(inputs.engineered.join(test, "row_id", "left_semi"), inputs.vectors.vocabulary)
     with Store(spark, out_dir).commit() as draft:
-        predictions = draft.overwrite("predictions", model.predict(test, inputs.shared_weights))
+        predictions = draft.overwrite("predictions", model.predict(test, checkpoint(weights)))
         predictors = {"text": predictions, "overall": evaluation.mean_baseline(split)}
         draft.overwrite("metrics", evaluation.prediction_metrics(predictors))
     return predictions

@@ -1,11 +1,15 @@
+import random
+
 import pytest
 
-from shelfmark.operators import evaluation
+from shelfmark.operators import evaluation, text_regression
 from shelfmark.plans.evaluation import predict_rating_from_text, split_train_test
+from shelfmark.settings import BROADCAST_MODEL_BYTES
 from shelfmark.sources.store import Store
 from shelfmark.sources.tables import literal_table
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
+from tests.traffic import shuffled_bytes
 
 
 @pytest.mark.parametrize(("rows", "share", "expected"), [(11, 0.2, 3), (15, 0.2, 3), (1, 0.2, 1), (5, 0, 0), (5, 1, 5)])
@@ -57,3 +61,18 @@ def test_a_prediction_is_made_even_with_nothing_to_learn_from(spark, tmp_path, r
     books = [shop.book(row_id, "same text", rating=rating) for row_id, rating in enumerate(ratings)]
     predictions = predict_rating_from_text(spark, shop.write(tmp_path, books=books))
     assert predictions.where("prediction BETWEEN 0 AND 5").count() == 2
+
+
+def test_further_steps_of_the_fit_do_not_shuffle_the_books_again(spark, tmp_path, monkeypatch):
+    chance, words = random.Random(3), [f"w{number}" for number in range(200)]
+    books = [shop.book(n, " ".join(chance.sample(words, 40)), rating=chance.uniform(1, 5)) for n in range(3000)]
+    data_dir = shop.write(tmp_path, books=books)
+    in_full = shuffled_bytes(spark, lambda: predict_rating_from_text(spark, data_dir))
+    monkeypatch.setattr(text_regression, "MAX_STEPS", 1)
+    assert in_full < 1.1 * shuffled_bytes(spark, lambda: predict_rating_from_text(spark, data_dir))
+
+
+def test_coefficients_too_many_to_broadcast_predict_the_same(spark, awkward_dir):
+    joining = spark.newSession()
+    joining.conf.set(BROADCAST_MODEL_BYTES.key, "-1")
+    assert_same_rows(*(predict_rating_from_text(session, awkward_dir) for session in (spark, joining)))
