@@ -4,11 +4,13 @@ A matrix has rows of ``rater``, ``title`` and ``rating``. Raters are readers, or
 and numbers both serve as keys.
 
 MLlib's ALS keeps all ratings of one rater in one task, needs 32-bit ids and has no biases. Here each side's
-normal equations are plain sums, which Spark adds up in parts however prolific a rater is.
+ratings are packed into blocks once, and a round sends every block just the factors that it needs. For a rater too
+prolific for a block, Spark adds up the normal equations in parts.
 """
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +20,20 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.books import HIGHEST_RATING, LOWEST_RATING
 from shelfmark.functions.scores import SLACK, best_first
-from shelfmark.operators.joins import Grid, lookup
+from shelfmark.operators.blocks import block_of, pack, unpack
+from shelfmark.operators.joins import Grid, each_group, lookup, task_count
 from shelfmark.operators.kernels.rows import comparable
 from shelfmark.operators.ordering import number_rows, stack, top_per_group
+from shelfmark.settings import BLOCK_BYTES
 from shelfmark.sources.staging import Staged, checkpoint, stage
 from shelfmark.sources.tables import literal_table
 
 FIRST_SHELF_ROWS = 4096
 TILE_ROWS = 2048
 
+_CELL_BYTES = 16
+_CELLS_AT_ONCE = 50_000
+_SOLUTION = "bias double, factors array<double>, penalty double, error double"
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, value) -> total + value * value))"
 
 
@@ -55,14 +62,15 @@ def factorize(
     could fit them with any factors, so it gets a bias alone. Ratings off the scale count as its ends.
     """
     rated = matrix.select("rater", "title", _on_scale(F.col("rating")).alias("rating"))
-    mean = rated.selectExpr("coalesce(avg(rating), 0D)").first()[0]
+    mean, n_cells = rated.selectExpr("coalesce(avg(rating), 0D)", "count(*)").first()
     cells = rated.select("rater", "title", (F.col("rating") - mean).alias("residual"))
     random = f"transform(sequence(1, {rank}), i -> xxhash64({seed}, i, rater) / pow(2, 65)) AS factors"
     raters = stage(cells.select("rater").distinct().selectExpr("rater", "0D AS bias", random))
     penalties, error = [bias_shrinkage, *[shrinkage] * rank], math.inf
+    by_title, by_rater = _Side(cells, n_cells, "title", "rater"), _Side(cells, n_cells, "rater", "title")
     for _ in range(max_iterations):
-        titles = stage(_solve_side(cells, "title", "rater", raters, penalties))
-        raters = stage(_solve_side(cells, "rater", "title", titles, penalties))
+        titles = stage(by_title.solve(raters, penalties))
+        raters = stage(by_rater.solve(titles, penalties))
         parts = raters.frame.select("error").union(titles.frame.select("penalty"))
         before, error = error, parts.agg(F.sum("error")).first()[0] or 0.0
         if error >= (1 - tolerance) * before:
@@ -70,42 +78,97 @@ def factorize(
     return Factors(mean, *(side.narrowed(lambda rows: rows.drop("error", "penalty")) for side in (raters, titles)))
 
 
-def _solve_side(cells: DataFrame, side: str, other: str, fixed: Staged, penalties: list[float]) -> DataFrame:
-    """Each row's ``bias`` and ``factors``, its ``penalty``, and its squared ``error`` with that penalty."""
+class _Side:
+    """The cells, laid out for solving the rows of ``side`` again and again while those of ``other`` are fixed."""
+
+    def __init__(self, cells: DataFrame, n_cells: int, side: str, other: str):
+        spark = cells.sparkSession
+        room = max(BLOCK_BYTES.of(spark) // _CELL_BYTES, 1)
+        self._side, self._other, self._schema = side, other, f"{side} {dict(cells.dtypes)[side]}, {_SOLUTION}"
+        self._blocks = max(math.ceil(n_cells / room), spark.sparkContext.defaultParallelism)
+        self._of_prolific = None
+        if n_cells > room:
+            keyed = cells.withColumn("key", F.xxhash64(side))
+            prolific = stage(keyed.groupBy("key").count().where(f"count > {room}").select("key"))
+            if prolific.rows:
+                self._of_prolific = checkpoint(lookup(keyed, prolific, ["key"], "left_semi", [other]).drop("key"))
+                cells = lookup(keyed, prolific, ["key"], "left_anti", [other]).drop("key")
+        block = block_of(side, self._blocks)
+        self._packed = pack(cells, block, min(self._blocks, task_count(spark)), [side, other])
+        self._routes = checkpoint(cells.repartition(other).groupBy(other).agg(F.collect_set(block).alias("blocks")))
+
+    def solve(self, fixed: Staged, penalties: list[float]) -> DataFrame:
+        """Each row's ``bias`` and ``factors``, its ``penalty``, and its squared ``error`` with that penalty."""
+        side, other = self._side, self._other
+
+        def solve(block: pa.Table) -> pa.Table:
+            return _solve_block(unpack(block["packed"].drop_null()[0]), side, other, block, penalties)
+
+        routed = fixed.frame.join(self._routes, other).selectExpr(other, "bias", "factors", "explode(blocks) AS block")
+        solved = each_group(stack([routed, self._packed]), "block", self._blocks).applyInArrow(solve, self._schema)
+        if self._of_prolific is None:
+            return solved
+        return solved.unionByName(_solve_in_parts(self._of_prolific, side, other, fixed, penalties))
+
+
+def _solve_block(cells: pa.Table, side: str, other: str, sent: pa.Table, penalties: list[float]) -> pa.Table:
+    """Solve the rows of ``cells``, which are sorted by ``side``, with the factors that were ``sent``."""
+    fixed = sent.select([other, "bias", "factors"]).filter(sent["bias"].is_valid())
+    biases = fixed["bias"].to_numpy()
+    factors = pc.list_flatten(fixed["factors"]).to_numpy().reshape(len(fixed), len(penalties) - 1)
+    places = pc.index_in(cells[other], fixed[other].combine_chunks())
+    cells, places = cells.filter(places.is_valid()), places.drop_null().to_numpy()
+    keys, residuals = cells[side].combine_chunks().dictionary_encode("encode"), cells["residual"].to_numpy()
+    bounds = np.searchsorted(keys.indices.to_numpy(), np.arange(len(keys.dictionary) + 1))
+    cuts, parts = np.flatnonzero(np.diff(bounds[:-1] // _CELLS_AT_ONCE)) + 1, []
+    for first, last in pairwise([0, *cuts.tolist(), len(keys.dictionary)]):
+        own, starts = slice(bounds[first], bounds[last]), bounds[first:last] - bounds[first]
+        wanted = residuals[own] - biases[places[own]]
+        inputs = np.vstack([np.ones(len(wanted)), factors[places[own]].T])
+        upper = [np.add.reduceat(inputs[i] * inputs[j], starts) for i, j in zip(*np.triu_indices(len(inputs)))]
+        targets, squares = np.add.reduceat(inputs * wanted, starts, axis=1), np.add.reduceat(wanted**2, starts)
+        solutions = _solutions(np.stack(upper, axis=1), targets.T, squares, penalties)
+        parts.append(pa.table({side: keys.dictionary[first:last]} | solutions))
+    return pa.concat_tables(parts)
+
+
+def _solve_in_parts(cells: DataFrame, side: str, other: str, fixed: Staged, penalties: list[float]) -> DataFrame:
     inputs = ["1D", *(f"factors[{i}]" for i in range(len(penalties) - 1))]
-    rows, columns = np.triu_indices(len(inputs))
-    gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(rows, columns))
+    gram = ", ".join(f"sum({inputs[i]} * {inputs[j]})" for i, j in zip(*np.triu_indices(len(inputs))))
     target = ", ".join(f"sum({value} * (residual - bias))" for value in inputs)
 
     def solve(batches):
         for batch in batches:
             upper, targets = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in ("gram", "target"))
-            grams = np.empty((len(batch), len(inputs), len(inputs)))
-            grams[:, rows, columns] = grams[:, columns, rows] = upper
-            is_free = (grams[:, :1, 0] >= len(inputs)) | (np.arange(len(inputs)) == 0)
-            grams, targets = grams * is_free[:, None] * is_free[:, :, None], targets * is_free
-            solved = np.linalg.solve(grams + np.diag(penalties), targets[..., None])[..., 0]
-            factors = pa.FixedSizeListArray.from_arrays(solved[:, 1:].ravel(), len(inputs) - 1)
-            yield pa.record_batch(
-                {
-                    side: batch[side],
-                    "bias": solved[:, 0],
-                    "factors": factors.cast(pa.list_(pa.float64())),
-                    "penalty": solved**2 @ penalties,
-                    "error": batch["squares"].to_numpy() - (solved * targets).sum(axis=1),
-                }
-            )
+            solutions = _solutions(upper, targets, batch["squares"].to_numpy(), penalties)
+            yield pa.record_batch({side: batch[side]} | solutions)
 
     sums = f"array({gram}) AS gram", f"array({target}) AS target", "sum(pow(residual - bias, 2)) AS squares"
-    solution = "bias double, factors array<double>, penalty double, error double"
     return (
         lookup(cells, fixed, [other], spread_by=[side])
         .groupBy(side)
         .agg(*map(F.expr, sums))
-        .mapInArrow(solve, f"{side} {dict(cells.dtypes)[side]}, {solution}")
+        .mapInArrow(solve, f"{side} {dict(cells.dtypes)[side]}, {_SOLUTION}")
     )
 
 
+def _solutions(upper: np.ndarray, targets: np.ndarray, squares: np.ndarray, penalties: list[float]) -> dict:
+    """Solve one set of normal equations per row, given the upper triangle of its matrix."""
+    size = len(penalties)
+    rows, columns = np.triu_indices(size)
+    grams = np.empty((len(upper), size, size))
+    grams[:, rows, columns] = grams[:, columns, rows] = upper
+    is_free = (grams[:, :1, 0] >= size) | (np.arange(size) == 0)
+    grams, targets = grams * is_free[:, None] * is_free[:, :, None], targets * is_free
+    solved = np.linalg.solve(grams + np.diag(penalties), targets[..., None])[..., 0]
+    return {
+        "bias": solved[:, 0],
+        "factors": pa.FixedSizeListArray.from_arrays(solved[:, 1:].ravel(), size - 1).cast(pa.list_(pa.float64())),
+        "penalty": solved**2 @ penalties,
+        "error": squares - (solved * targets).sum(axis=1),
+    }
+
+
 def predict_ratings(model: Factors, pairs: DataFrame) -> DataFrame:
     """Add a ``prediction`` to rows of ``rater`` and ``title``. An unknown one of the two adds nothing."""
     raters = model.raters.narrowed(lambda rows: rows.toDF("rater", "_leniency", "_taste"))

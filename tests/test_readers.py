@@ -1,8 +1,11 @@
+from shelfmark.operators import factorization
 from shelfmark.operators.readers import also_liked
 from shelfmark.plans.readers import clean_reader_ratings, evaluate_reader_tastes, recommend_for_readers
+from shelfmark.settings import BLOCK_BYTES, BROADCAST_TABLE_BYTES
 from shelfmark.sources.store import Store
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
+from tests.traffic import shuffled_bytes
 
 
 def test_a_later_invalid_rating_displaces_nothing_and_is_set_aside(spark, tmp_path):
@@ -34,3 +37,25 @@ def test_every_reader_gets_books_that_they_have_not_rated(spark, small_dir):
     lists = recommend_for_readers(spark, small_dir, n=2).collect()
     assert not rated & {(entry.reader_id, entry.row_id) for entry in lists}
     assert_same_rows([entry[:2] for entry in lists], {(reader, rank) for reader, _ in rated for rank in (1, 2)})
+
+
+def scattered_ratings(spark, cells: int, rater: str):
+    columns = f"{rater} AS rater", f"pmod(xxhash64(id), {cells // 10}) AS title", "1D + pmod(hash(id), 5) AS rating"
+    return spark.range(cells, numPartitions=8).selectExpr(*columns)
+
+
+def test_a_round_of_the_fit_shuffles_a_few_bytes_per_rating(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_TABLE_BYTES.key, "1000")
+    matrix = scattered_ratings(session, 40_000, "id % 1000")
+    assert shuffled_bytes(spark, lambda: factorization.factorize(matrix, max_iterations=2)) < 200 * 40_000
+
+
+def test_a_rater_too_prolific_for_a_block_gets_the_same_factors(spark):
+    def fitted(session):
+        matrix = scattered_ratings(session, 600, "IF(id % 2 = 0, -1, nullif(id % 30, 1))")
+        return factorization.factorize(matrix, max_iterations=2).raters.frame.selectExpr("rater", "bias", "factors[0]")
+
+    cramped = spark.newSession()
+    cramped.conf.set(BLOCK_BYTES.key, "1600")
+    assert_same_rows(fitted(cramped), fitted(spark))
