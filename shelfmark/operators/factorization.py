@@ -29,10 +29,12 @@ from shelfmark.sources.staging import Staged, checkpoint, stage
 from shelfmark.sources.tables import literal_table
 
 FIRST_SHELF_ROWS = 4096
-TILE_ROWS = 2048
+TILE_ROWS = 131_072
 
 _CELL_BYTES = 16
 _CELLS_AT_ONCE = 50_000
+_RATERS_AT_ONCE = 256
+_TITLES_AT_ONCE = 2048
 _SOLUTION = "bias double, factors array<double>, penalty double, error double"
 _LENGTH = "sqrt(aggregate(factors, 0D, (total, value) -> total + value * value))"
 
@@ -192,19 +194,23 @@ def recommend_unrated(model: Factors, matrix: DataFrame, n: int = 5) -> DataFram
     own = lookup(matrix.select("rater", "title"), places, ["title"], spread_by=["rater"]).drop("title")
 
     best = literal_table(matrix.sparkSession, [], f"{_score_columns(matrix)}, rank int")
-    pending, start = model.raters, 0
+    pending = model.raters.narrowed(lambda rows: rows.withColumn("floor", F.lit(-math.inf)))
+    start, cores = 0, matrix.sparkSession.sparkContext.defaultParallelism
     while pending.rows:
         stop = min(start + max(8 * start, FIRST_SHELF_ROWS), titles.rows)
         on_shelf = f"place >= {start} AND place < {stop}"
-        grid = Grid(math.ceil(pending.rows / TILE_ROWS), math.ceil((stop - start) / TILE_ROWS))
+        title_blocks = max(math.ceil((stop - start) / TILE_ROWS), 1)
+        for_all_cores = min(math.ceil(cores / title_blocks), math.ceil(pending.rows / _RATERS_AT_ONCE))
+        grid = Grid(max(math.ceil(pending.rows / TILE_ROWS), for_all_cores), title_blocks)
         scores = _best_in_tiles(pending.frame, titles.frame.where(on_shelf), own.where(on_shelf), grid, n)
         best = checkpoint(top_per_group(best.drop("rank").unionByName(scores), ["rater"], best_first("place"), n))
         if stop == titles.rows:
             break
         rest = titles.frame.where(f"place >= {stop}").selectExpr("max(promise)", "max(bias)", f"max({_LENGTH})").first()
         reachable = F.least(F.lit(rest[0]), rest[1] + rest[2] * F.expr(_LENGTH))
-        listed = pending.frame.join(best.where(f"rank = {n}").select("rater", "score"), "rater", "left")
-        pending = stage(listed.where(F.isnull("score") | (reachable > F.col("score") - SLACK)).drop("score"))
+        floors = best.where(f"rank = {n}").selectExpr("rater", f"score - {SLACK} AS floor")
+        listed = pending.frame.drop("floor").join(floors, "rater", "left").fillna(-math.inf, "floor")
+        pending = stage(listed.where(reachable > F.col("floor")))
         start = stop
 
     named = lookup(best, places, ["place"], spread_by=["rater"]).join(model.raters.frame, "rater")
@@ -213,36 +219,58 @@ def recommend_unrated(model: Factors, matrix: DataFrame, n: int = 5) -> DataFram
 
 
 def _best_in_tiles(raters: DataFrame, shelf: DataFrame, own: DataFrame, grid: Grid, n: int) -> DataFrame:
-    """Each rater's best titles in each tile, scored without the rater's own bias."""
-
-    def matrix_of(rows: pa.Table) -> np.ndarray:
-        return rows["factors"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    """Each rater's best titles above their ``floor`` in each tile, scored without the rater's own bias."""
 
     def score(tile: pa.Table) -> pa.Table:
         asking, offered, owned = (tile.filter(pc.field("kind") == kind) for kind in ("rater", "title", "own"))
         if not (len(asking) and len(offered)):
             return tile.select(["rater", "place", "bias"]).rename_columns({"bias": "score"}).slice(0, 0)
-        offered = offered.sort_by("place")
-        scores = matrix_of(asking) @ matrix_of(offered).T + offered["bias"].to_numpy()
-        owned = owned.filter(pc.is_in(owned["rater"], asking["rater"]))
-        owners, titles = pc.index_in(owned["rater"], asking["rater"]), pc.index_in(owned["place"], offered["place"])
-        open_scores, everyone, found = comparable(scores), np.arange(len(asking)), []
-        open_scores[owners.to_numpy(), titles.to_numpy()] = -np.inf
-        for _ in range(n):
-            best = open_scores.argmax(axis=1)
-            entry = {"rater": asking["rater"], "place": offered["place"].take(best), "score": scores[everyone, best]}
-            found.append(pa.table(entry).filter(open_scores[everyone, best] > -np.inf))
-            open_scores[everyone, best] = -np.inf
-        return pa.concat_tables(found)
+        return _best_titles(asking, offered.sort_by("place"), owned, n)
 
     members = [
-        raters.selectExpr("'rater' AS kind", "rater", "factors", f"{grid.of_left('rater')} AS tile"),
+        raters.selectExpr("'rater' AS kind", "rater", "factors", "floor", f"{grid.of_left('rater')} AS tile"),
         shelf.selectExpr("'title' AS kind", "place", "bias", "factors", f"{grid.of_right('place')} AS tile"),
         own.selectExpr("'own' AS kind", "rater", "place", f"{grid.of_pair('rater', 'place')} AS tile"),
     ]
     return grid.each_tile(stack(members)).applyInArrow(score, _score_columns(raters))
 
 
+def _best_titles(asking: pa.Table, offered: pa.Table, owned: pa.Table, n: int) -> pa.Table:
+    """Go through the titles a stretch at a time, with only the raters whose lists that stretch could enter."""
+    tastes, traits = (pc.list_flatten(rows["factors"]).to_numpy().reshape(len(rows), -1) for rows in (asking, offered))
+    biases, floors, lengths = offered["bias"].to_numpy(), asking["floor"].to_numpy(), np.linalg.norm(tastes, axis=1)
+    owned = owned.filter(pc.is_in(owned["rater"], asking["rater"]))
+    owners = pc.index_in(owned["rater"], asking["rater"]).to_numpy()
+    by_owner = np.argsort(owners)
+    owners, own_titles = owners[by_owner], pc.index_in(owned["place"], offered["place"]).to_numpy()[by_owner]
+    listed, listed_scores = np.zeros((len(asking), n), int), np.full((len(asking), n), -np.inf)
+
+    for start in range(0, len(offered), _TITLES_AT_ONCE):
+        stretch = slice(start, start + _TITLES_AT_ONCE)
+        least = np.maximum(floors, listed_scores[:, -1] - SLACK)
+        hopeful = biases[stretch].max() + lengths * np.linalg.norm(traits[stretch], axis=1).max() > least
+        is_here = (own_titles >= start) & (own_titles < stretch.stop) & hopeful[owners]
+        barred_raters, barred_titles, waiting = owners[is_here], own_titles[is_here] - start, np.flatnonzero(hopeful)
+        for first in range(0, len(waiting), _RATERS_AT_ONCE):
+            some = waiting[first : first + _RATERS_AT_ONCE]
+            scores = tastes[some] @ traits[stretch].T + biases[stretch]
+            barred = slice(*np.searchsorted(barred_raters, [some[0], some[-1] + 1]))
+            scores[np.searchsorted(some, barred_raters[barred]), barred_titles[barred]] = -np.inf
+            gains = scores.max(axis=1) > least[some]
+            some, rows = some[gains], np.arange(gains.sum())
+            scores, before = np.hstack([listed_scores[some], scores[gains]]), listed[some]
+            rounded = comparable(scores)
+            for rank in range(n):
+                best = rounded.argmax(axis=1)
+                listed[some, rank] = np.where(best < n, before[rows, best % n], start + best - n)
+                listed_scores[some, rank] = scores[rows, best]
+                rounded[rows, best] = scores[rows, best] = -np.inf
+
+    filled = np.nonzero(listed_scores > floors[:, None])
+    found = asking["rater"].take(filled[0]), offered["place"].take(listed[filled]), listed_scores[filled]
+    return pa.table(found, ["rater", "place", "score"])
+
+
 def _score_columns(raters: DataFrame) -> str:
     return f"rater {dict(raters.dtypes)['rater']}, place bigint, score double"
 

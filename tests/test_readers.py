@@ -1,7 +1,10 @@
+import math
+
 from shelfmark.operators import factorization
 from shelfmark.operators.readers import also_liked
 from shelfmark.plans.readers import clean_reader_ratings, evaluate_reader_tastes, recommend_for_readers
 from shelfmark.settings import BLOCK_BYTES, BROADCAST_TABLE_BYTES
+from shelfmark.sources.staging import stage
 from shelfmark.sources.store import Store
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
@@ -59,3 +62,15 @@ def test_a_rater_too_prolific_for_a_block_gets_the_same_factors(spark):
     cramped = spark.newSession()
     cramped.conf.set(BLOCK_BYTES.key, "1600")
     assert_same_rows(fitted(cramped), fitted(spark))
+
+
+def test_lists_shuffle_little_even_if_no_title_can_be_ruled_out(spark):
+    size, found = 20_000, []
+    angle = f"id * {2 * math.pi / size}D"
+    circle = spark.range(size).selectExpr("id", "0D AS bias", f"array(cos({angle}), sin({angle})) AS factors")
+    model = factorization.Factors(3.0, *(stage(circle.withColumnRenamed("id", key)) for key in ("rater", "title")))
+    matrix = spark.range(size).selectExpr("id AS rater", "id AS title")
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(factorization.recommend_unrated(model, matrix, 6))))
+    expected = {(rater, (rater + step) % size) for rater in range(size) for step in (-3, -2, -1, 1, 2, 3)}
+    assert {(rater, title) for rater, _, title, _ in found} == expected
+    assert moved < 800 * size
