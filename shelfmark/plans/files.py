@@ -13,7 +13,7 @@ from shelfmark.operators import cleaning, features, kmeans, reports, selection,
 from shelfmark.plans.inputs import DataDir, Inputs
 from shelfmark.sources import deliveries
 from shelfmark.sources.delivery_folder import read_feed_files
-from shelfmark.sources.plain_csv import in_file_order, read_plain_catalog
+from shelfmark.sources.plain_csv import in_file_order, read_exported_catalog, read_plain_catalog
 from shelfmark.sources.schemas import FEED_COLUMNS, require_columns
 from shelfmark.sources.staging import checkpoint, stage
 from shelfmark.sources.store import Store
@@ -90,4 +90,4 @@ def _export(store: Store, name: str, catalog: DataFrame) -> None:
 
 
 def _stored(store: Store, name: str) -> DataFrame:
-    return read_plain_catalog(store.spark, *store.current().folders(name))
+    return read_exported_catalog(store.spark, *store.current().folders(name))

@@ -8,12 +8,14 @@ import pytest
 from shelfmark.functions.csv_text import MISSING_MARKERS
 from shelfmark.plans import files
 from shelfmark.settings import WHOLE_FILE_BYTES
-from shelfmark.sources.plain_csv import read_plain_catalog
+from shelfmark.sources.catalog_csv import write_catalog_csv
+from shelfmark.sources.plain_csv import in_file_order, read_exported_catalog, read_plain_catalog
 from shelfmark.sources.schemas import FEED_COLUMNS, FEED_HEADERS
 from shelfmark.sources.store import Store
 from tests import shop
 from tests.comparison import assert_same_rows, defined_result, rows_of
 from tests.test_cli import run
+from tests.traffic import shuffled_bytes
 
 
 def as_read(value):
@@ -101,3 +103,12 @@ def test_a_large_catalog_with_a_short_record_is_an_error(splitting, tmp_path):
     (tmp_path / "catalog.csv").write_text("Book Name,Rating\nT,4\nU\n")
     with pytest.raises(ValueError, match="record 2 of .* does not have 2 fields"):
         read_plain_catalog(splitting, tmp_path / "catalog.csv")
+
+
+def test_an_export_of_large_files_is_numbered_without_shuffling_its_text(spark, splitting, tmp_path):
+    text = r"concat(sha2(string(id), 512), '\n\"', sha2(string(-id), 512)) AS description"
+    catalog, folder, found = spark.range(2000).selectExpr("id AS row_id", text), str(tmp_path / "export"), []
+    write_catalog_csv(in_file_order(catalog), folder)
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(read_exported_catalog(splitting, folder))))
+    assert_same_rows(catalog, found)
+    assert moved < 10_000
