@@ -1,7 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfmark.operators import clusters, kmeans
+from shelfmark.operators.kernels import centres as kernels
 from shelfmark.plans import clustering, preparation
 from shelfmark.plans.inputs import Inputs
 from shelfmark.settings import BROADCAST_MODEL_BYTES
@@ -124,3 +126,13 @@ def test_silhouettes_of_twins_loners_and_a_single_cluster(spark, assigned, expec
     weights = spark.sql("SELECT * FROM VALUES (0L, 'a', 1D), (1L, 'a', 1D), (2L, 'b', 1D) AS w(row_id, term, weight)")
     labels = spark.createDataFrame(list(enumerate(assigned)), "row_id bigint, cluster int")
     assert_same_rows(clusters.silhouette(weights, labels), expected)
+
+
+def test_a_shard_is_clustered_without_a_pass_over_its_terms_per_step(monkeypatch):
+    chance = np.random.default_rng(1)
+    terms = [[*(row % 3 * 6 + np.sort(chance.choice(6, 3, replace=False))), 18 + row % 150] for row in range(450)]
+    table = pa.table({"row_id": range(450), "term_ids": terms, "weights": [[0.5] * 4] * 450, "mass": [2.0] * 450})
+    monkeypatch.setattr(kernels, "sq_distances", None)
+    summary = kernels.Shard(table).summarise(3, [1]).to_pylist()
+    assert [centre["mass"] for centre in summary] == [300] * 3
+    assert sorted(sorted(centre["term_ids"][:6]) for centre in summary) == np.arange(18).reshape(3, 6).tolist()
