@@ -1,3 +1,5 @@
+import pickle
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -136,3 +138,25 @@ def test_a_shard_is_clustered_without_a_pass_over_its_terms_per_step(monkeypatch
     summary = kernels.Shard(table).summarise(3, [1]).to_pylist()
     assert [centre["mass"] for centre in summary] == [300] * 3
     assert sorted(sorted(centre["term_ids"][:6]) for centre in summary) == np.arange(18).reshape(3, 6).tolist()
+
+
+def largest_broadcast(spark, monkeypatch, work) -> int:
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    work()
+    return max(sizes)
+
+
+def texts_of_rare_words() -> list[str]:
+    """Fifty texts with 5,000 words, each of which occurs once."""
+    return [" ".join(f"w{text}x{word}" for word in range(100)) for text in range(50)]
+
+
+def test_tasks_hold_a_rare_term_once_and_not_once_per_cluster(spark, tmp_path, monkeypatch):
+    data_dir = shop.write(tmp_path, books=shop.books_about(*texts_of_rare_words()))
+    assert largest_broadcast(spark, monkeypatch, lambda: fitted(spark, data_dir)) < 16 * 5000
