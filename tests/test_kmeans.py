@@ -160,3 +160,10 @@ def texts_of_rare_words() -> list[str]:
 def test_tasks_hold_a_rare_term_once_and_not_once_per_cluster(spark, tmp_path, monkeypatch):
     data_dir = shop.write(tmp_path, books=shop.books_about(*texts_of_rare_words()))
     assert largest_broadcast(spark, monkeypatch, lambda: fitted(spark, data_dir)) < 16 * 5000
+
+
+def test_so_they_do_when_the_catalog_is_prepared_from_its_feeds(spark, tmp_path, monkeypatch):
+    base = [{"row_id": number, "book_name": f"Title {number}", "author": "A"} for number in range(50)]
+    detail = [row | {"description": text} for row, text in zip(base, texts_of_rare_words())]
+    data_dir = shop.write(tmp_path, catalog_base=base, catalog_detail=detail)
+    assert largest_broadcast(spark, monkeypatch, lambda: preparation.prepare_catalog(spark, data_dir)) < 16 * 5000
