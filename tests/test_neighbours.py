@@ -2,9 +2,12 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfmark.operators import neighbours
+from shelfmark.operators.kernels.best_lists import BestLists, TermIndex
+from shelfmark.operators.kernels.rows import Rows
 from shelfmark.plans import text
 from shelfmark.plans.inputs import Inputs
 from shelfmark.settings import BLOCK_BYTES, BROADCAST_TABLE_BYTES
@@ -125,3 +128,33 @@ def test_given_pairs_are_scored_without_shuffling_a_vector_for_each(spark, commo
     pairs = vectors.frame.selectExpr("row_id AS seed_row_id", partners)
     moved = shuffled_bytes(spark, lambda: rows_of(neighbours._score_pairs(pairs, vectors.table)))
     assert moved < 3 * vectors.table.bytes
+
+
+def test_the_lists_of_all_books_shuffle_the_vectors_only_once(spark, common_words_dir):
+    vectors = vectors_in_small_blocks(spark, common_words_dir)
+    assert shuffled_bytes(spark, lambda: rows_of(neighbours.similar_books(vectors))) < 2 * vectors.table.bytes
+
+
+def test_lists_from_several_stripes_of_books_merge_into_the_exact_ones(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "_BLOCKS_PER_STRIPE", 2)
+    session = spark.newSession()
+    vectors = Inputs(session, awkward_dir).vectors
+    session.conf.set(BLOCK_BYTES.key, str(vectors.table.bytes // 3))
+    assert_same_rows(neighbours.similar_books(vectors), defined_result(awkward_dir, "similar_books"))
+
+
+@pytest.mark.parametrize("longest", [60, 5000])
+def test_lists_kept_over_many_blocks_equal_brute_force(longest):
+    chance, ranks = np.random.default_rng(3), np.arange(1, 5001)
+    matrix = (chance.random((900, 5000)) < 4 / (ranks + 6)) * np.log(ranks + 1) * chance.integers(1, 3, (900, 5000))
+    matrix[:10, :longest], matrix[10:40, 8:], matrix[40:70, :2000], matrix[70:90] = 1, 0, 0, matrix[90]
+    matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-9)
+    terms = list(map(np.flatnonzero, matrix))
+    table = pa.table({"row_id": range(900), "term_ids": terms, "weights": list(map(np.take, matrix, terms))})
+
+    lists = BestLists(Rows(table), 6)
+    for block in np.split(chance.permutation(900), [3, 310, 311, 650]):
+        lists.offer(TermIndex(Rows(table.take(block))))
+    for found, scores in zip(lists.result().to_pylist(), matrix @ matrix.T, strict=True):
+        best = [row for row in np.argsort(-scores.round(9), kind="stable")[:6] if scores[row] > 0]
+        assert found["row_ids"] == best and found["scores"] == pytest.approx(scores[best])
