@@ -1,8 +1,15 @@
 import math
+import random
 
 from shelfmark.operators import factorization
 from shelfmark.operators.readers import also_liked
-from shelfmark.plans.readers import clean_reader_ratings, evaluate_reader_tastes, recommend_for_readers
+from shelfmark.plans.inputs import Inputs
+from shelfmark.plans.readers import (
+    backtest_recommenders,
+    clean_reader_ratings,
+    evaluate_reader_tastes,
+    recommend_for_readers,
+)
 from shelfmark.settings import BLOCK_BYTES, BROADCAST_TABLE_BYTES
 from shelfmark.sources.staging import stage
 from shelfmark.sources.store import Store
@@ -74,3 +81,17 @@ def test_lists_shuffle_little_even_if_no_title_can_be_ruled_out(spark):
     expected = {(rater, (rater + step) % size) for rater in range(size) for step in (-3, -2, -1, 1, 2, 3)}
     assert {(rater, title) for rater, _, title, _ in found} == expected
     assert moved < 800 * size
+
+
+def test_the_backtest_shuffles_the_vectors_only_once(spark, tmp_path):
+    chance = random.Random(5)
+    books = shop.books_about(*(" ".join(f"w{word}" for word in chance.sample(range(2000), 300)) for _ in range(1000)))
+    ratings = [
+        {"rating_id": number, "reader_id": number % 10, "rating": 5.0, "rated_at": shop.moment(number)}
+        | {name: book[name] for name in ("book_name", "author")}
+        for number, book in enumerate(books[:100])
+    ]
+    data_dir, found = shop.write(tmp_path, books=books, reader_ratings=ratings), []
+    moved = shuffled_bytes(spark, lambda: found.extend(rows_of(backtest_recommenders(spark, data_dir))))
+    assert_same_rows(found, defined_result(data_dir, "backtest_recommenders"))
+    assert moved < 1.5 * Inputs(spark, data_dir).vectors.table.bytes
