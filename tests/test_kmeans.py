@@ -3,6 +3,7 @@ import pickle
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import Broadcast
 
 from shelfmark.operators import clusters, kmeans
 from shelfmark.operators.kernels import centres as kernels
@@ -167,3 +168,23 @@ def test_so_they_do_when_the_catalog_is_prepared_from_its_feeds(spark, tmp_path,
     detail = [row | {"description": text} for row, text in zip(base, texts_of_rare_words())]
     data_dir = shop.write(tmp_path, catalog_base=base, catalog_detail=detail)
     assert largest_broadcast(spark, monkeypatch, lambda: preparation.prepare_catalog(spark, data_dir)) < 16 * 5000
+
+
+def test_the_centres_before_and_after_a_move_share_the_terms_that_it_left_alone(spark, tmp_path, monkeypatch):
+    """Cluster 1 starts so far out that it first gets only one of the two books about owls."""
+    texts = [*(f"{'fox ' * 40}{text}" for text in texts_of_rare_words()), "owl", "owl moth"]
+    starts = [{"cluster_no": 0, "term": "fox", "weight": 0.1}, {"cluster_no": 1, "term": "owl", "weight": 1.9}]
+    inputs = Inputs(spark, shop.write(tmp_path, books=shop.books_about(*texts), start_centroids=starts))
+    held, totals, broadcast = {}, [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sent = broadcast(value)
+        held[sent] = len(pickle.dumps(value))
+        totals.append(sum(held.values()))
+        return sent
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    monkeypatch.setattr(Broadcast, "destroy", lambda sent: held.pop(sent))
+    labels = kmeans.refine(inputs.vectors, inputs.centres)
+    assert_same_rows(labels.groupBy("cluster", "iterations").count(), [(0, 2, 50), (1, 2, 2)])
+    assert max(totals) < 10 * 5000
